@@ -1,0 +1,57 @@
+"""Tables that only grow."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from keyloom.functions.dates import utc_now
+from keyloom.sources import schemas
+from keyloom.sources.files import Folder, glob_escape
+from keyloom.sources.parquet import local_frame, write_parquet
+
+
+class AppendTable:
+    """A Parquet folder that rows are added to. It reads as empty until the first are."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        """The rows added so far. Later appends do not change what this frame reads."""
+        if not self.folder.exists():
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(glob_escape(self.folder.path))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        write_parquet(rows, self.folder.path, append=True)
+
+    def append_values(self, *rows: tuple) -> None:
+        """Add a few rows of Python values, as one file."""
+        self.append(local_frame(self.spark, rows, self.schema).coalesce(1))
+
+
+class LoadControl(AppendTable):
+    """The last session loaded from each source. ``start`` says where sources stood at first."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, start: Mapping[int, int] | None = None
+    ) -> None:
+        super().__init__(spark, path, schemas.LOAD_CONTROL)
+        self._start = dict(start or {})
+
+    def last_session(self, source_id: int) -> int | None:
+        """The source's last loaded session, or ``None`` if it was never loaded."""
+        records = self.read().where(F.col("src_stm_id") == source_id)
+        last = records.agg(F.max("last_ssn")).first()[0]
+        return self._start.get(source_id) if last is None else last
+
+    def advance(self, source_id: int, session: int) -> None:
+        """Record that the source is loaded up to and including the session."""
+        self.append_values((source_id, session, utc_now()))
