@@ -75,12 +75,15 @@ def json_elements(column: str, *members: str, inside: str | None = None) -> Colu
         has_fraction = has_double & text.rlike(_LOOKS_LIKE_FRACTION)
         return F.when(~(has_fraction | texts.contains(_SURROGATE_ESCAPE)), elements)
 
-    def read_element(element: Column) -> Column:
-        unmasked = let(
-            F.from_json(element, record, _STANDARD_JSON),
-            lambda found: F.struct(*[_unmask(found[name]).alias(name) for name in members]),
+    def unmasked(found: Column) -> Column:
+        return let(
+            F.transform(F.array(*[found[name] for name in members]), _unmask),
+            lambda texts: F.struct(*[texts[i].alias(name) for i, name in enumerate(members)]),
         )
-        return F.when(element.startswith("{"), unmasked)
+
+    def read_element(element: Column) -> Column:
+        found = F.from_json(element, record, _STANDARD_JSON)
+        return F.when(element.startswith("{"), let(found, unmasked))
 
     in_one_step = let(_parse_array(text, record, inside), unless_rewritten)
     one_by_one = F.transform(_parse_array(_mask(text), "string", inside), read_element)

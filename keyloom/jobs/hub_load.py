@@ -19,7 +19,16 @@ from keyloom.functions.dates import time_literal, utc_now
 from keyloom.functions.keys import business_key, surrogate_key
 from keyloom.operators import kv
 from keyloom.operators.history import as_of
-from keyloom.operators.hubs import ADDRESS, HUB_KEY, Hub, KeyFeed, at_hub, match_keys, offer_keys
+from keyloom.operators.hubs import (
+    ADDRESS,
+    HUB_KEY,
+    Hub,
+    KeyFeed,
+    at_hub,
+    match_keys,
+    narrow_hubs,
+    offer_keys,
+)
 from keyloom.operators.relational import union_all
 from keyloom.operators.sessions import parse_session_list, select_sessions, session_sizes
 from keyloom.plans.hub_plan import Metadata, Source, SourcePlan, plan_sources
@@ -234,7 +243,10 @@ def _append_new_keys(
     """Returns each hub's numbers of distinct offered keys and of rows written."""
     offers = union_all(*batch.offers)
     identity = [name for name in HUB_KEY if name in offers.columns]
-    keys = match_keys(offers, store.read(hubs), identity=identity, max_offers=batch.max_offers)
+    hub_rows = store.read(hubs)
+    if batch.max_offers is not None:
+        hub_rows = narrow_hubs(hub_rows, offers, batch.max_offers, identity)
+    keys = match_keys(offers, hub_rows, identity)
     metrics = {}
     for number, hub in enumerate(hubs):
         is_here = at_hub(hub)

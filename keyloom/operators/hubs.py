@@ -25,6 +25,9 @@ OWN_GK = "gk_pk"
 # Up to this many offers, their 8-byte hashes are broadcast: about 200 MB as a hash table.
 MAX_BROADCAST_OFFERS = 4_000_000
 
+# That pays from about this many hub rows per offer on.
+_WORTH_NARROWING = 4
+
 
 class Hub(NamedTuple):
     """The part of a hub that holds the keys of one source."""
@@ -107,29 +110,32 @@ def distinct_keys(offers: DataFrame) -> DataFrame:
     return offers.groupBy(*HUB_KEY).agg(F.min("origin").alias("origin"))
 
 
+def narrow_hubs(
+    hub_rows: DataFrame, offers: DataFrame, max_offers: int, identity: Sequence[str] = HUB_KEY
+) -> DataFrame:
+    """Spare a small batch the shuffle of large hubs, by keeping just the rows that it may match.
+
+    ``max_offers`` is a counted upper bound on the offers. Their hashes are broadcast to the scan of
+    the hubs only if that bound is small, and the hubs far larger. Otherwise all rows are kept.
+    """
+    if max_offers > MAX_BROADCAST_OFFERS or hub_rows.count() < _WORTH_NARROWING * max_offers:
+        return hub_rows
+    key_hash = F.xxhash64(*identity)
+    hashes = F.broadcast(offers.select(key_hash.alias("_hash")))
+    return hub_rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
 def match_keys(
-    offers: DataFrame,
-    hub_rows: DataFrame,
-    *,
-    identity: Sequence[str] = HUB_KEY,
-    max_offers: int | None = None,
+    offers: DataFrame, hub_rows: DataFrame, identity: Sequence[str] = HUB_KEY
 ) -> DataFrame:
     """Each offered key once, with its lowest ``origin`` and whether it ``is_new`` to the hubs.
 
     Offers and hub rows meet in one aggregate. So there is a single shuffle, and the repeats of a
     hot key, on either side, collapse before it.
-
-    ``max_offers`` is a counted upper bound on the offers. If it is small, their hashes are broadcast
-    to the scan of the hubs, and only the few hub rows that may match are shuffled at all.
     """
-    known = hub_rows.select(*identity)
-    if max_offers is not None and max_offers <= MAX_BROADCAST_OFFERS:
-        key_hash = F.xxhash64(*identity)
-        hashes = F.broadcast(offers.select(key_hash.alias("_hash")))
-        known = known.join(hashes, key_hash == F.col("_hash"), "left_semi")
     both = union_all(
         offers.select(*identity, "origin", F.lit(True).alias("_offered")),
-        known.withColumn("_offered", F.lit(False)),
+        hub_rows.select(*identity, F.lit(False).alias("_offered")),
     )
     keys = both.groupBy(*identity).agg(
         F.min("origin").alias("origin"),
