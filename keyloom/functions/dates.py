@@ -7,6 +7,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyloom.functions.keys import quoted
+
 # The stored bounds of a version that has always been valid, and of one that still is.
 ALWAYS = date(1900, 1, 1)
 OPEN_END = date(9999, 12, 31)
@@ -19,26 +21,28 @@ def utc_now() -> datetime:
 
 def day_literal(day: date) -> Column:
     """A date as a constant column."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def time_literal(moment: datetime) -> Column:
     """A time as a constant column without zone. A time with a zone is converted to UTC first."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+
 
+def valid_on(day: date | str) -> Column:
+    """Whether ``eff_dt`` to ``end_dt``, both included, covers a day, or that in the named column.
 
-def valid_on(day: date | Column) -> Column:
-    """Whether ``eff_dt`` to ``end_dt``, both included, covers the day. A null bound is no bound."""
-    day = day_literal(day) if isinstance(day, date) else day
-    first, last = F.col("eff_dt"), F.col("end_dt")
-    return (first.isNull() | (first <= day)) & (last.isNull() | (last >= day))
+    A null bound is no bound.
+    """
+    on = f"DATE '{day.isoformat()}'" if isinstance(day, date) else quoted(day)
+    return F.expr(f"(eff_dt IS NULL OR eff_dt <= {on}) AND (end_dt IS NULL OR end_dt >= {on})")
 
 
 def is_inverted() -> Column:
     """Whether a version ends before it starts. Never null."""
-    return F.coalesce(F.col("eff_dt") > F.col("end_dt"), F.lit(False))
+    return F.expr("(eff_dt > end_dt) IS TRUE")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

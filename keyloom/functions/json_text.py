@@ -13,6 +13,7 @@ The expressions are large, so those that take the name of a column are built onl
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from uuid import uuid4
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import quoted
-from keyloom.functions.logic import let
+from keyloom.functions.logic import all_of, let
 
 # No document can contain this token, so what is marked with it can be told apart again.
 _TOKEN = uuid4().hex
@@ -42,6 +43,16 @@ _LOOKS_LIKE_FRACTION = r"\d[.eE][-+\deE]++" + _VALUE_ENDS
 _SURROGATE_ESCAPE = r"\uD"
 
 
+def may_contain(column: str, text: str) -> Column:
+    """False if no string in the JSON can contain the words of the text. Far cheaper than parsing.
+
+    JSON writes a letter or digit either as itself or as a Unicode escape.
+    """
+    document = F.col(column)
+    words = re.findall("[A-Za-z0-9]+", text)
+    return all_of(document.contains(word) for word in words) | document.contains("\\u")
+
+
 @cache
 def is_json(column: str) -> Column:
     """Whether the text is exactly one standard JSON value. False for null."""

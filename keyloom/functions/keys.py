@@ -22,12 +22,12 @@ def quoted(name: str) -> str:
 
 def as_text(name: str) -> Column:
     """The named column as text."""
-    return F.col(quoted(name)).cast("string")
+    return F.expr(_text(name))
 
 
 def business_key(name: str) -> Column:
     """The named column as text. Null becomes the key of the hub's "unknown" member."""
-    return F.coalesce(as_text(name), F.lit(UNKNOWN))
+    return F.expr(_text_or(name, UNKNOWN))
 
 
 def composite_key(names: Sequence[str], *, keep_order: bool = False) -> Column:
@@ -38,9 +38,9 @@ def composite_key(names: Sequence[str], *, keep_order: bool = False) -> Column:
     """
     if len(names) == 1:
         return business_key(names[0])
-    parts = [as_text(name) for name in (names if keep_order else sorted(names))]
-    joined = F.concat_ws(PART_SEPARATOR, *[F.coalesce(part, F.lit("")) for part in parts])
-    return F.when(F.coalesce(*parts).isNull(), UNKNOWN).otherwise(joined)
+    parts = ", ".join(_text_or(name, "") for name in (names if keep_order else sorted(names)))
+    all_null = " AND ".join(f"{quoted(name)} IS NULL" for name in names)
+    return F.expr(f"if({all_null}, '{UNKNOWN}', concat_ws('{PART_SEPARATOR}', {parts}))")
 
 
 def surrogate_key(key: Column) -> Column:
@@ -55,4 +55,13 @@ def hash_diff(names: Sequence[str]) -> Column:
     The format has no separator and writes null as ``-1``, so it cannot see text that moves into the
     next column, or a null that becomes ``-1``. ``operators.scd2.hash_misses`` finds such edits.
     """
-    return F.md5(F.concat(*[business_key(name) for name in names]))
+    texts = ", ".join(_text_or(name, UNKNOWN) for name in names)
+    return F.expr(f"md5(concat({texts}))")
+
+
+def _text(name: str) -> str:
+    return f"CAST({quoted(name)} AS string)"
+
+
+def _text_or(name: str, default: str) -> str:
+    return f"coalesce({_text(name)}, '{default}')"

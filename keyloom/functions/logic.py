@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyloom.functions.keys import quoted
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def none_null(*names: str) -> Column:
     """Whether all the columns hold a value. Unlike ``dropna``, this reaches the file scan."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -42,3 +43,11 @@ def nulls_last(*names: str) -> list[Column]:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _balanced(join: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """Joined as a tree, since a chain of a few hundred would overflow the optimizer's stack."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0]
+    return join(_balanced(join, conditions[:half]), _balanced(join, conditions[half:]))

@@ -49,9 +49,9 @@ def merge_history(
             if found.metrics["most_pending"] > 1 and dimension.order is None:
                 raise Refused("The snapshot repeats a key, and no column says which row counts")
             if check.rej_qty:
-                warehouse.versioned(f"{table}_rejected").write(snapshot.where(~has_key))
+                warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
                 check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
-            target.write(scd2.apply_changes(history, found.rows, dimension, day))
+            target.publish(scd2.apply_changes(history, found.rows, dimension, day))
             step.set_counts(found.metrics)
     return run
 

@@ -32,8 +32,8 @@ from keyloom.operators.hubs import (
 from keyloom.operators.relational import union_all
 from keyloom.operators.sessions import parse_session_list, select_sessions, session_sizes
 from keyloom.plans.hub_plan import Metadata, Source, SourcePlan, plan_sources
-from keyloom.sources.appended import LoadControl
 from keyloom.sources.hub_store import HubStore
+from keyloom.sources.journal import LoadControl
 from keyloom.sources.parquet import observed
 from keyloom.sources.run_log import ERROR, Run
 from keyloom.sources.warehouse import Warehouse
@@ -201,7 +201,7 @@ def load_from_documents(
     gets a derived key.
     """
     with warehouse.log.run(JOB, hub.name) as run:
-        pairs = kv.flatten(documents.select(id_column, column), column).where(F.col("jkey") == key)
+        pairs = kv.values_of(documents.select(id_column, column), column, key)
         offers = pairs.select(
             F.lit(hub.name).alias("hub_nm"),
             F.lit(hub.source_id).cast("bigint").alias("src_stm_id"),

@@ -11,8 +11,8 @@ from keyloom.functions.dates import time_literal, utc_now
 from keyloom.operators import hub_audit, sketches
 from keyloom.operators.hubs import Hub, KeyFeed, distinct_keys, offer_keys
 from keyloom.operators.relational import union_all
-from keyloom.sources.appended import AppendTable
 from keyloom.sources.hub_store import HubStore
+from keyloom.sources.versioned import GrowingTable
 from keyloom.sources.warehouse import Warehouse
 
 
@@ -40,7 +40,7 @@ def record_collisions(
     """Add the collisions that are not yet on record to ``collision_hist``, and return that table."""
     hub_rows = warehouse.hubs.read({feed.hub for feed in feeds})
     findings = hub_audit.collisions(staging, feeds, hub_rows)
-    history = AppendTable(warehouse.spark, warehouse.path("collision_hist"), findings.schema)
+    history = GrowingTable(warehouse.spark, warehouse.path("collision_hist"), findings.schema)
     identity = [name for name in findings.columns if name != "upd_dttm"]
     history.append(findings.join(history.read(), identity, "left_anti"))
     return history.read()

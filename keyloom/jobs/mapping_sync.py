@@ -59,7 +59,7 @@ def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day:
             raise Refused(UNREGISTERED)
         # The flags are published last: flagged rows that the history lacks would be lost for good.
         with stage_table.writing(scd2.mark_applied(stage, found.rows, MAPPING)):
-            mapping_table.write(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
+            mapping_table.publish(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
         step.set_counts(found.metrics)
 
 

@@ -31,7 +31,7 @@ def as_of(history: DataFrame, day: date) -> DataFrame:
 def as_of_days(history: DataFrame, days: Iterable[date]) -> DataFrame:
     """The versions valid on each of the days (``as_of_dt``), from one scan."""
     each_day = F.explode(F.array(*map(day_literal, days))).alias("as_of_dt")
-    return history.select(each_day, "*").where(valid_on(F.col("as_of_dt")))
+    return history.select(each_day, "*").where(valid_on("as_of_dt"))
 
 
 def diff_days(

@@ -12,6 +12,7 @@ from keyloom.functions.logic import any_of
 from keyloom.operators.graph import components
 from keyloom.operators.hubs import ADDRESS, HUB_KEY, KeyFeed, at_hub, at_hubs, offer_keys
 from keyloom.operators.relational import lookup, union_all
+from keyloom.sources.scratch import materialize
 
 
 def deduplicate(hub_rows: DataFrame) -> DataFrame:
@@ -50,20 +51,26 @@ def split_keys(hub_rows: DataFrame) -> DataFrame:
 def same_as_groups(hub_rows: DataFrame) -> DataFrame:
     """Business keys that chains of shared surrogate keys tie together, within a hub and source.
 
-    Each gets its group's smallest key as ``group_bk``, and the ``group_size``. The keys of one gk
-    are linked to their smallest only, not pairwise, so a hot gk gives no more links than rows.
+    Each gets its group's smallest key as ``group_bk``, and the ``group_size``.
+
+    The keys of one gk are tied to their smallest, the *anchor*, not pairwise, so a hot gk gives no
+    more ties than rows. Only the rare keys with several anchors go through the graph iteration.
     """
     keyed = hub_rows.where("gk IS NOT NULL").select(*HUB_KEY)
     shared = (
         keyed.groupBy(*ADDRESS, "gk")
-        .agg(F.min("bk").alias("smallest"), F.max("bk").alias("greatest"))
-        .where("smallest <> greatest")
+        .agg(F.min("bk").alias("anchor"), F.max("bk").alias("greatest"))
+        .where("anchor <> greatest")
     )
-    links = lookup(keyed, shared, [*ADDRESS, "gk"], "inner").select(
-        F.struct(*ADDRESS, "bk").alias("src"),
-        F.struct(*ADDRESS, F.col("smallest").alias("bk")).alias("dst"),
+    ties = materialize(lookup(keyed, shared, [*ADDRESS, "gk"], "inner").select(*ADDRESS, "bk", "anchor"))
+    keys = ties.groupBy(*ADDRESS, "bk").agg(F.min("anchor").alias("low"), F.max("anchor").alias("high"))
+    bridges = lookup(ties, keys.where("low <> high"), [*ADDRESS, "bk"], "inner").select(
+        F.struct(*ADDRESS, F.col("low").alias("anchor")).alias("src"),
+        F.struct(*ADDRESS, "anchor").alias("dst"),
     )
-    members = components(links).select("node.*", F.col("component.bk").alias("group_bk"))
+    roots = components(bridges).select("node.*", F.col("component.anchor").alias("root"))
+    members = lookup(keys.withColumnRenamed("low", "anchor"), roots, [*ADDRESS, "anchor"])
+    members = members.select(*ADDRESS, "bk", F.coalesce("root", "anchor").alias("group_bk"))
     sizes = members.groupBy(*ADDRESS, "group_bk").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, [*ADDRESS, "group_bk"])
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.json_text import has_member, is_json, is_json_array, json_elements
+from keyloom.functions.json_text import has_member, is_json, is_json_array, json_elements, may_contain
 from keyloom.functions.logic import none_null
 from keyloom.functions.xml_answers import answer_fields
 from keyloom.operators.relational import union_all
@@ -88,9 +88,15 @@ def flatten_deep(documents: DataFrame, column: str) -> DataFrame:
         rows = opened.rows.where("_pairs IS NOT NULL")
 
 
+def values_of(documents: DataFrame, column: str, key: str) -> DataFrame:
+    """The pairs with exactly this key."""
+    return flatten(documents.where(may_contain(column, key)), column).where(F.col("jkey") == key)
+
+
 def search(documents: DataFrame, column: str, pattern: str = ANSWER_KEYS) -> DataFrame:
     """The pairs whose key matches a LIKE pattern, with the ``value_length`` in characters."""
-    found = flatten(documents, column).where(F.col("jkey").like(pattern))
+    pairs = flatten(documents.where(may_contain(column, pattern)), column)
+    found = pairs.where(F.col("jkey").like(pattern))
     return found.withColumn("value_length", F.length("jvalue"))
 
 
@@ -167,7 +173,7 @@ def value_history(
 
     ``order`` is a document's time and then its id. A document delivered twice counts once.
     """
-    values = documents.where(none_null(entity, *order)).select(
+    values = documents.where(none_null(entity, *order) & may_contain(column, key)).select(
         entity, *order, F.explode(_last_pair(_pairs(column), key)["value"]).alias("jvalue")
     )
     return value_runs(values.distinct(), entity, order, "jvalue")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import quoted
-from keyloom.functions.logic import nulls_last
+from keyloom.functions.logic import any_of, nulls_last
 from keyloom.sources.scratch import materialize
 
 
@@ -80,7 +80,7 @@ def filtered_counts(rows: DataFrame, by: Sequence[str], condition: Column) -> Da
 def union_counts(rows: DataFrame, by: Sequence[str], conditions: Sequence[Column]) -> DataFrame:
     """The distinct union of ``filtered_counts`` for each condition, in one scan and one shuffle."""
     counts = F.array(*[F.count_if(condition).cast("int") for condition in conditions])
-    wanted = rows.where(reduce(lambda left, right: left | right, conditions))
+    wanted = rows.where(any_of(conditions))
     per_group = wanted.groupBy(*by).agg(F.array_remove(F.array_distinct(counts), 0).alias("_counts"))
     return per_group.select(*by, F.explode("_counts").alias("rowcount"))
 

@@ -7,6 +7,7 @@ rows or valid versions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.dates import OPEN_END, day_literal, is_inverted, valid_on
-from keyloom.functions.keys import hash_diff
+from keyloom.functions.keys import hash_diff, quoted
 from keyloom.functions.logic import any_of, names_where, none_null
 from keyloom.operators.relational import lookup, union_all
 
@@ -69,10 +70,10 @@ def classify_changes(current: DataFrame, snapshot: DataFrame, dimension: Dimensi
         )
         .select(*keys, "_row.*", "pending_qty")
     )
+    compared = dimension.tracked
     if dimension.by_hash:
-        compared = {"hash_diff": hash_diff(dimension.tracked)}
-    else:
-        compared = {name: F.col(name) for name in dimension.tracked}
+        compared, change_hash = ("hash_diff",), hash_diff(dimension.tracked)
+        staged, current = (rows.withColumn("hash_diff", change_hash) for rows in (staged, current))
     stored = current.groupBy(*keys).agg(
         *_extremes(compared),
         *[F.min(name).alias(name) for name in dimension.inherited],
@@ -185,30 +186,25 @@ def version_counts(current: DataFrame, dimension: Dimension) -> DataFrame:
 
 def hash_misses(current: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """Staged rows that differ from a valid version with the same hash, with ``changed_columns``."""
-    compared = {name: F.col(name) for name in dimension.tracked}
     change_hash, same_hash = hash_diff(dimension.tracked), [*dimension.keys, "_hash"]
     versions = current.where(none_null(*dimension.keys)).withColumn("_hash", change_hash)
-    stored = versions.groupBy(*same_hash).agg(*_extremes(compared))
+    stored = versions.groupBy(*same_hash).agg(*_extremes(dimension.tracked))
     matched = lookup(snapshot.withColumn("_hash", change_hash), stored, same_hash, "inner")
-    changed = names_where(_differences(compared)).alias("changed_columns")
+    changed = names_where(_differences(dimension.tracked)).alias("changed_columns")
     return matched.select(*snapshot.columns, changed).where("changed_columns <> ''")
 
 
-def _extremes(values: dict[str, Column]) -> list[Column]:
+def _extremes(names: Sequence[str]) -> list[Column]:
     """Aggregates that suffice to tell whether any row of a group differs from a given value."""
     return [
-        F.struct(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.bool_or(value.isNull()).alias("has_null"),
-        ).alias(f"_seen_{name}")
-        for name, value in values.items()
+        F.expr(f"struct(min({column}), max({column}), bool_or({column} IS NULL)) AS _seen_{number}")
+        for number, column in enumerate(map(quoted, names))
     ]
 
 
-def _differences(values: dict[str, Column]) -> dict[str, Column]:
-    """Per name, whether the value differs from any that went into ``_extremes``."""
+def _differences(names: Sequence[str]) -> dict[str, Column]:
+    """Per column, whether its value differs from any that went into ``_extremes``."""
     return {
-        name: F.struct(value, value, value.isNull()) != F.col(f"_seen_{name}")
-        for name, value in values.items()
+        name: F.expr(f"struct({column}, {column}, {column} IS NULL) <> _seen_{number}")
+        for number, (name, column) in enumerate(zip(names, map(quoted, names)))
     }

@@ -6,6 +6,7 @@ of the sources being loaded are then fetched, checked against the real table and
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
+from keyloom.functions.logic import any_of
 from keyloom.operators.hubs import OWN_GK, Hub, KeyFeed
 from keyloom.operators.relational import union_all
 from keyloom.plans.conditions import check_conditions, collect_plan
@@ -21,7 +23,7 @@ from keyloom.plans.mappings import (
     DIRECT,
     ROUTED,
     key_targets,
-    reference_type,
+    reference_columns,
     staging_table,
     targets_with_rules,
 )
@@ -93,14 +95,13 @@ class SourcePlan:
         problems |= _column_problems(records, dict(staging.dtypes))
         if problems:
             raise Refused(f"Source {self.source}: " + "; ".join(sorted(problems)))
+        ways = defaultdict(set)
+        for record in records:
+            hub = Hub(record.hub_nm, record.owner_id)
+            ways[hub, tuple(record.key_columns), record.gk_column].add(record.condition_text)
         return [
-            KeyFeed(
-                Hub(record.hub_nm, record.owner_id),
-                tuple(record.key_columns),
-                record.gk_column,
-                conditions.usable.get(record.condition_text),
-            )
-            for record in records
+            KeyFeed(*way, None if ALL_ROWS in texts else any_of(map(conditions.usable.get, sorted(texts))))
+            for way, texts in ways.items()
         ]
 
     def hubs(self, staging: DataFrame) -> set[Hub]:
@@ -136,7 +137,8 @@ def plan_sources(metadata: Metadata, sources: Sequence[Source]) -> list[SourcePl
 
 def _reference_records(mappings: DataFrame, registry: DataFrame) -> DataFrame:
     column = ["src_stm_id", "tbl_nm_sdv", "column_name_stg", "kind"]
-    references = mappings.withColumn("kind", reference_type())
+    references = reference_columns(mappings, ["src_stm_id", "tbl_nm_sdv"])
+    references = references.withColumnRenamed("ref_tp", "kind")
     direct = references.where(F.col("kind") == DIRECT).selectExpr(
         *column, "ref_to_hub", "ref_to_stg AS source_nm", f"'{ALL_ROWS}' AS condition_text"
     )

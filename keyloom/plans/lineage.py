@@ -15,14 +15,16 @@ from keyloom.sources.scratch import materialize
 
 def referenced_sources(mappings: DataFrame, registry: DataFrame) -> DataFrame:
     """Each name that mappings refer to, as written: how many do, and what it resolves to."""
-    names = mappings.where("ref_to_stg IS NOT NULL").select(_each_name(F.col("ref_to_stg"), "source_nm"))
-    return resolve_names(names.groupBy("source_nm").agg(F.count("*").alias("mapping_qty")), registry)
+    references = mappings.where("ref_to_stg IS NOT NULL").groupBy("ref_to_stg").count()
+    names = references.select(_each_name(F.col("ref_to_stg"), "source_nm"), "count")
+    return resolve_names(names.groupBy("source_nm").agg(F.sum("count").alias("mapping_qty")), registry)
 
 
 def reference_edges(mappings: DataFrame) -> DataFrame:
     """An edge from each mapped table (``src``) to each source name that it refers to (``dst``)."""
     referring = mappings.where(none_null(*TABLE, "ref_to_stg"))
-    return referring.select(source_name().alias("src"), _each_name(F.trim("ref_to_stg"), "dst"))
+    distinct = referring.select(source_name().alias("src"), "ref_to_stg").distinct()
+    return distinct.select("src", _each_name(F.trim("ref_to_stg"), "dst"))
 
 
 def impact(mappings: DataFrame) -> DataFrame:

@@ -161,7 +161,8 @@ def own_key_targets(mappings: DataFrame, rules: DataFrame, columns: DataFrame) -
 def drift(mappings: DataFrame, columns: DataFrame) -> DataFrame:
     """The mapped columns that do not fit the column catalog, with each ``finding``."""
     table, column = ["table_schema", "table_name"], ["table_schema", "table_name", "column_name_stg"]
-    mapped = _with_catalog_names(mappings.where(none_null(*COLUMN)))
+    needs_gk = reference_type().isin(DIRECT, ROUTED).alias("needs_gk")
+    mapped = mappings.where(none_null(*COLUMN)).select(*COLUMN, "datatype_stg", needs_gk).distinct()
     tables = columns.selectExpr(*table, "true AS has_table").distinct()
     types = columns.selectExpr(*table, "column_name AS column_name_stg", "data_type")
     gks = columns.where(F.col("column_name").startswith("gk_")).selectExpr(
@@ -170,10 +171,11 @@ def drift(mappings: DataFrame, columns: DataFrame) -> DataFrame:
     in_table = F.array(
         F.when(F.isnull("data_type"), "no_column"),
         F.when(F.col("datatype_stg") != F.col("data_type"), "type_differs"),
-        F.when(reference_type().isin(DIRECT, ROUTED) & F.isnull("has_gk"), "no_gk_column"),
+        F.when(F.col("needs_gk") & F.isnull("has_gk"), "no_gk_column"),
     )
     findings = F.when(F.col("has_table"), F.array_compact(in_table)).otherwise(F.lit(["no_table"]))
-    looked_up = lookup(lookup(lookup(mapped, tables, table), types, column), gks, column)
+    looked_up = lookup(_with_catalog_names(mapped), tables, table)
+    looked_up = lookup(lookup(looked_up, types, column), gks, column)
     return looked_up.select(*COLUMN, F.explode(findings).alias("finding")).distinct()
 
 

@@ -54,7 +54,7 @@ def route_coverage(
     ``mappings`` are those of the table. A route that cannot be applied picks nothing.
     """
     is_list = (F.col("column_name_stg") == column) & (reference_type() == ROUTED)
-    routes = route_records(mappings.where(is_list).select("ref_to_stg")).drop("pos").distinct()
+    routes = route_records(mappings.where(is_list).select("ref_to_stg").distinct()).drop("pos").distinct()
     known = routes.where(F.col("fld_nm").isin(staging.columns)).select(route_condition())
     texts = [text for (text,) in collect_plan(known) if text is not None]
     usable = check_conditions(staging, texts).usable

@@ -17,7 +17,7 @@ from keyloom.operators.hubs import HUB_COLUMNS, HUB_KEY
 from keyloom.operators.sessions import latest_session
 from keyloom.queries import shop
 from keyloom.queries.shop import LOAD_DAY, LOAD_TS, ORDER_LINES, fresh_warehouse, table
-from keyloom.sources.appended import LoadControl
+from keyloom.sources.journal import LoadControl
 from keyloom.sources.warehouse import Warehouse
 
 _SOURCES = (shop.ORDER_LINE_SOURCE, shop.PERSON_SOURCE)

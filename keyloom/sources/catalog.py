@@ -29,12 +29,15 @@ class Catalog:
         """A table with the columns that its files really have."""
         return self.spark.read.parquet(self._pattern(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """A declared table as a stream of its present and future files."""
+    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+        """A declared table as a stream of its present and future files.
+
+        A backlog is worked off in batches of about ``batch_bytes``, so a stop loses little work.
+        """
         # The file source takes folders and patterns only. In braces, a single file is a pattern.
         pattern = f"{glob_escape(self.path)}/{{{_file_pattern(name)}}}"
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[name]).options(**options)
-        return reader.parquet(pattern)
+        reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     def _pattern(self, name: str) -> str:
         return f"{glob_escape(self.path)}/{_file_pattern(name)}"

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, Hub, at_hubs
 from keyloom.sources import schemas
-from keyloom.sources.parquet import read_parts, write_parquet
+from keyloom.sources.parquet import read_parts
 from keyloom.sources.versioned import VersionedTable
 
 
 class HubStore:
-    """All hubs, as insert-only Parquet with one folder per hub and source id.
+    """All hubs, as insert-only Parquet with a folder per load, hub and source id.
 
     ``inherited`` holds keys that were registered elsewhere before. They count as present without
     being copied, until the first ``rewrite``.
 
-    An append that stops midway leaves some whole files or none, and loading again adds the rest.
-    Different hubs and sources may be loaded at the same time, but each by one load only, and none
-    during a rewrite.
+    An append reaches all its hubs or none. Only one job may write at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
@@ -31,30 +29,36 @@ class HubStore:
 
     def read(self, hubs: Collection[Hub] | None = None) -> DataFrame:
         """All rows of the given hubs, or of every hub."""
-        rows = self.stored(hubs).select(*HUB_COLUMNS)
-        if self._inherited is None or self._table.live_versions():
-            return rows
-        inherited = self._inherited if hubs is None else self._inherited.where(at_hubs(hubs))
-        return rows.unionByName(inherited.select(*HUB_COLUMNS))
+        rows = self._files(hubs).drop("origin")
+        if self._inherited is not None and not self._table.was_replaced():
+            rows = rows.unionByName(self._inherited.selectExpr(*HUB_COLUMNS))
+        return rows if hubs is None else rows.where(at_hubs(hubs))
 
-    def stored(self, hubs: Collection[Hub] | None = None) -> DataFrame:
+    def stored(self) -> DataFrame:
         """The rows in this store's own files, with the ``origin`` that first offered each key."""
-        folder, version = self._table.folder, self._version()
-        sources = "*" if hubs is None else "{" + ",".join({str(hub.source_id) for hub in hubs}) + "}"
-        parts = folder.find(f"{version}/hub_nm=*/src_stm_id={sources}")
-        rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
-        # A folder name cannot be empty, so an empty hub name comes back as null.
-        rows = rows.select(*HUB_COLUMNS, "origin").fillna({"hub_nm": ""})
-        return rows if hubs is None else rows.where(at_hubs(hubs))
+        return self._files(None)
 
     def append(self, rows: DataFrame) -> None:
         """Add hub rows. The caller has made sure that they are new."""
-        path = f"{self._table.folder.path}/{self._version()}"
-        write_parquet(rows, path, partition_by=ADDRESS, append=True)
+        self._table.publish(rows, patch=True)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace all hubs at once, and return the rows as stored, extra columns included."""
-        return self._table.write(rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint")))
+        stored = self._table.write(rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint")))
+        return _with_empty_names(stored)
+
+    def _files(self, hubs: Collection[Hub] | None) -> DataFrame:
+        folder, versions = self._table.folder, self._table.live_versions()
+        sources = "*" if hubs is None else _one_of({hub.source_id for hub in hubs})
+        parts = folder.find(f"{_one_of(versions)}/hub_nm=*/src_stm_id={sources}") if versions else []
+        rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
+        return _with_empty_names(rows.selectExpr(*HUB_COLUMNS, "origin"))
+
+
+def _one_of(names: Iterable[object]) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
+
 
-    def _version(self) -> str:
-        return next(iter(self._table.live_versions()), "version=0")
+def _with_empty_names(rows: DataFrame) -> DataFrame:
+    """A folder name cannot be empty, so an empty hub name comes back as null."""
+    return rows.fillna({"hub_nm": ""})

@@ -1,12 +1,12 @@
-"""Tables that only grow."""
+"""Control tables, to which jobs add a few rows at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keyloom.functions.dates import utc_now
 from keyloom.sources import schemas
@@ -14,30 +14,28 @@ from keyloom.sources.files import Folder, glob_escape
 from keyloom.sources.parquet import local_frame, write_parquet
 
 
-class AppendTable:
-    """A Parquet folder that rows are added to. It reads as empty until the first are."""
+class Journal:
+    """A table that starts empty. Each entry has its own folder, so any jobs may write at once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
 
     def read(self) -> DataFrame:
-        """The rows added so far. Later appends do not change what this frame reads."""
+        """The rows added so far. Later entries do not change what this frame reads."""
         if not self.folder.exists():
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(glob_escape(self.folder.path))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(glob_escape(self.folder.path))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        write_parquet(rows, self.folder.path, append=True)
-
-    def append_values(self, *rows: tuple) -> None:
+    def add(self, *rows: tuple) -> None:
         """Add a few rows of Python values, as one file."""
-        self.append(local_frame(self.spark, rows, self.schema).coalesce(1))
+        entry = local_frame(self.spark, rows, self.schema).coalesce(1)
+        write_parquet(entry, f"{self.folder.path}/{uuid4().hex}")
 
 
-class LoadControl(AppendTable):
+class LoadControl(Journal):
     """The last session loaded from each source. ``start`` says where sources stood at first."""
 
     def __init__(
@@ -54,4 +52,4 @@ class LoadControl(AppendTable):
 
     def advance(self, source_id: int, session: int) -> None:
         """Record that the source is loaded up to and including the session."""
-        self.append_values((source_id, session, utc_now()))
+        self.add((source_id, session, utc_now()))

@@ -23,18 +23,15 @@ def read_parts(
     spark: SparkSession, path: str, parts: Sequence[str], schema: str | StructType
 ) -> DataFrame:
     """Read some partition folders of a table without listing the others. None gives no rows."""
-    reader = spark.read.schema(schema).option("basePath", path)
     if not parts:
         return local_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*[glob_escape(f"{path}/{part}") for part in parts])
 
 
-def write_parquet(
-    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), append: bool = False
-) -> None:
-    """Write to a new folder, or add files to one. Nothing that exists is ever replaced."""
-    mode = "append" if append else "errorifexists"
-    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by), compression="zstd")
+def write_parquet(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
+    """Write to a new folder. Nothing that exists is ever replaced."""
+    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
 
 
 def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.dates import utc_now
 from keyloom.sources import schemas
-from keyloom.sources.appended import AppendTable
+from keyloom.sources.journal import Journal
 
 # The values of log_tp, and the name of the step that ends a complete run.
 INFO, WARNING, ERROR = 1, 2, 3
@@ -92,7 +92,7 @@ class Run:
         return json.dumps(filled, default=str, ensure_ascii=False)
 
 
-class RunLog(AppendTable):
+class RunLog(Journal):
     """The table that runs are recorded in."""
 
     def __init__(self, spark: SparkSession, path: str, environment: str | None = None) -> None:
@@ -124,7 +124,7 @@ class RunLog(AppendTable):
         # There is no sequence to draw from, so the clock gives the rows their arrival order.
         first_id = time.time_ns()
         job, place = (run.job_id, run.job_nm, run.job_prm), (self.environment, "spark")
-        self.append_values(
+        self.add(
             *[
                 (first_id + number, *job, str(number), *astuple(step), None, None, *place)
                 for number, step in steps

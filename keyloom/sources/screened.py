@@ -55,7 +55,7 @@ class ScreenedTable:
         counts = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in Tally._fields}
         judged, observation = observed(with_verdict(rows, is_rejected), counts)
         if sessions is None:
-            self._table.write(judged)
+            self._table.publish(judged)
         else:
             self._table.replace_sessions(judged, sessions)
         tally = Tally(**observation.get)

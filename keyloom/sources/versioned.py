@@ -4,6 +4,9 @@ A version is the folder ``version=<n>``. It counts only once its marker file exi
 last. So a job that stops midway leaves the table as it was, and a job can read the table that it is
 replacing. A *full* version replaces all before it; a *patch* changes part of the table.
 
+Appends get a folder of their own too. Written into a shared one, the finished tasks of a killed
+application would be committed along with the rerun, and their rows doubled.
+
 Each table has one writer at a time. Nothing is deleted: see ``superseded``.
 """
 
@@ -16,9 +19,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyloom.functions.keys import quoted
 from keyloom.operators.relational import latest_per_key
 from keyloom.sources.files import Folder
-from keyloom.sources.parquet import read_parts, write_parquet
+from keyloom.sources.parquet import local_frame, read_parts, write_parquet
 
 _FULL, _PATCH = "_full", "_patch"
 _SCHEMA_FILE = "_schema.json"
@@ -54,10 +58,14 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as stored."""
-        with self.writing(rows):
-            pass
+        self.publish(rows)
         return self.read()
 
+    def publish(self, rows: DataFrame, *, patch: bool = False) -> None:
+        """Write a version and make it count."""
+        with self.writing(rows, patch=patch):
+            pass
+
     @contextmanager
     def writing(self, rows: DataFrame, *, patch: bool = False) -> Iterator[str]:
         """Write a version now and publish it when the block ends well. Yields its folder name."""
@@ -77,6 +85,10 @@ class VersionedTable:
             live.append(f"version={_number(marker)}")
         return live
 
+    def was_replaced(self) -> bool:
+        """Whether a full version has been written."""
+        return bool(self.folder.find(f"{_FULL}=*"))
+
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need, for a retention job to remove."""
         oldest = min(map(_number, self.live_versions()), default=0)
@@ -89,7 +101,21 @@ class VersionedTable:
     def _read_parts(self, parts: Sequence[str], newest: str) -> DataFrame:
         stored = json.loads(self.folder.read_file(f"{newest}/{_SCHEMA_FILE}"))
         schema = StructType.fromJson(stored).add("version", "long")
-        return read_parts(self.spark, self.folder.path, parts, schema).select(*schema.names)
+        rows = read_parts(self.spark, self.folder.path, parts, schema)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+
+class GrowingTable(VersionedTable):
+    """A table that starts empty and is added to."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, *, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, partition_by=partition_by, initial=local_frame(spark, [], schema))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add all of the rows, or none if the job stops."""
+        self.publish(rows, patch=True)
 
 
 class SessionTable(VersionedTable):
@@ -125,23 +151,22 @@ class KeyedTable(VersionedTable):
         self,
         spark: SparkSession,
         path: str,
+        schema: StructType,
         keys: Sequence[str],
         *,
         newest_by: Sequence[str] = (),
-        initial: DataFrame | None = None,
         max_patches: int = 30,
     ) -> None:
-        super().__init__(spark, path, initial=initial)
+        super().__init__(spark, path, initial=local_frame(spark, [], schema))
         self.keys = tuple(keys)
         self.newest_by = tuple(newest_by)
         self.max_patches = max_patches
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. They must have distinct keys."""
-        with self.writing(rows, patch=True):
-            pass
+        self.publish(rows, patch=True)
         if len(self.live_versions()) > self.max_patches:
-            self.write(self.read())
+            self.publish(self.read())
 
     def _combine(self, versions: list[str]) -> DataFrame:
         rows = self._read_parts(versions, versions[-1])

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.functions.logic import none_null
 from keyloom.operators import kv
-from keyloom.operators.relational import latest_per_key
-from keyloom.sources.appended import AppendTable
-from keyloom.sources.parquet import local_frame
+from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.screened import ACCEPTED, QUARANTINED, having_verdict, with_verdict
-from keyloom.sources.versioned import KeyedTable
+from keyloom.sources.versioned import GrowingTable, KeyedTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
 
@@ -22,23 +19,22 @@ from keyloom.streaming.runner import start
 class FlattenedPairs:
     """The pairs of every document, once however often and however late it is delivered again.
 
-    The ids seen so far are the query's state, and are kept on disk. Pairs and quarantine go through
-    one file sink, which commits each batch exactly once.
+    The table itself says which ids have been seen, so the query holds no state, and a replayed batch
+    adds nothing. Unlike with a streaming ``dropDuplicates``, the copies of a busy id collapse before
+    the shuffle. Pairs and quarantine are published together.
     """
 
     def __init__(
         self, warehouse: Warehouse, table: str, documents: DataFrame, id_column: str, column: str
     ) -> None:
         self._warehouse, self._name = warehouse, table
-        flattened = kv.flatten_checked(documents.dropDuplicates([id_column]), column)
-        self._rows = with_verdict(flattened, F.isnotnull("problem"))
-        self._table = AppendTable(warehouse.spark, warehouse.path(table), self._rows.schema)
+        self._documents, self._id, self._column = documents, id_column, column
+        schema = self._flatten(documents).schema
+        self._table = GrowingTable(warehouse.spark, warehouse.path(table), schema, partition_by=["verdict"])
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start appending the stream to the table."""
-        writer = self._rows.writeStream.format("parquet").partitionBy("verdict")
-        writer = writer.options(path=self._table.folder.path, compression="zstd")
-        return start(self._warehouse, self._name, writer, every, large_state=True)
+        return start(self._warehouse, self._name, self._documents, self._append, every)
 
     def pairs(self) -> DataFrame:
         """The pairs so far."""
@@ -48,6 +44,21 @@ class FlattenedPairs:
         """The malformed documents so far, with their ``problem`` and ``rejected_text``."""
         return having_verdict(self._table.read(), QUARANTINED).drop("pos", "jkey", "jvalue")
 
+    def _append(self, arrived: DataFrame) -> None:
+        unseen = arrived.dropDuplicates([self._id])
+        if self._table.live_versions():
+            unseen = lookup(unseen, self._stored_ids(arrived), [self._id], "left_anti")
+        self._table.append(self._flatten(unseen))
+
+    def _stored_ids(self, arrived: DataFrame) -> DataFrame:
+        """The stored ids in the batch's range. Ids mostly ascend, so the scan skips older batches."""
+        ids = F.col(self._id)
+        low, high = arrived.agg(F.min(ids), F.max(ids)).first()
+        return self._table.read().where(ids.between(low, high) | ids.isNull()).select(ids).distinct()
+
+    def _flatten(self, documents: DataFrame) -> DataFrame:
+        return with_verdict(kv.flatten_checked(documents, self._column), F.isnotnull("problem"))
+
 
 class LatestValues:
     """Each entity's latest value per key. ``order`` is a document's time and then its id.
@@ -66,24 +77,23 @@ class LatestValues:
         order: Sequence[str],
     ) -> None:
         self._warehouse, self._name = warehouse, table
-        pairs = kv.flatten(documents.select(entity, *order, column), column)
-        self._pairs = pairs.where(none_null(entity, "jkey"))
+        with_entity = documents.select(entity, *order, column).where(F.isnotnull(entity))
+        self._pairs = kv.flatten(with_entity, column).where("jkey IS NOT NULL")
         self._table = KeyedTable(
             warehouse.spark,
             warehouse.path(table),
+            self._pairs.schema,
             [entity, "jkey"],
             newest_by=[*order, "pos"],
-            initial=local_frame(warehouse.spark, [], pairs.schema),
         )
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start upserting the stream into the table."""
-        writer = self._pairs.writeStream.foreachBatch(self._upsert)
-        return start(self._warehouse, self._name, writer, every)
+        return start(self._warehouse, self._name, self._pairs, self._upsert, every)
 
     def read(self) -> DataFrame:
         """The latest values so far."""
         return self._table.read()
 
-    def _upsert(self, pairs: DataFrame, _batch_id: int) -> None:
+    def _upsert(self, pairs: DataFrame) -> None:
         self._table.upsert(latest_per_key(pairs, self._table.keys, self._table.newest_by))

@@ -10,7 +10,6 @@ from keyloom.functions.dates import OPEN_END, day_literal
 from keyloom.functions.logic import none_null
 from keyloom.operators.relational import latest_per_key, lookup, union_all
 from keyloom.operators.scd2 import Dimension
-from keyloom.sources.parquet import local_frame
 from keyloom.sources.versioned import KeyedTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
@@ -31,24 +30,19 @@ class ObservedHistory:
         self._stream = stream.where(none_null(*dimension.keys, day)).select(
             *dimension.keys, *dimension.tracked, dimension.order, F.col(day).alias("eff_dt")
         )
-        empty = local_frame(warehouse.spark, [], self._stream.schema)
-        self._table = KeyedTable(
-            warehouse.spark,
-            warehouse.path(table),
-            [*dimension.keys, "eff_dt"],
-            initial=empty.withColumn("end_dt", F.lit(None).cast("date")),
-        )
+        schema = self._stream.withColumn("end_dt", F.col("eff_dt")).schema
+        keys = [*dimension.keys, "eff_dt"]
+        self._table = KeyedTable(warehouse.spark, warehouse.path(table), schema, keys)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start merging the stream into the table."""
-        writer = self._stream.writeStream.foreachBatch(self._merge)
-        return start(self._warehouse, self._name, writer, every)
+        return start(self._warehouse, self._name, self._stream, self._merge, every)
 
     def versions(self) -> DataFrame:
         """The history as it stands."""
         return self._table.read().where("end_dt IS NOT NULL").drop(self._dimension.order)
 
-    def _merge(self, arrived: DataFrame, _batch_id: int) -> None:
+    def _merge(self, arrived: DataFrame) -> None:
         keys, stored = self._dimension.keys, self._table.read()
         touched = lookup(stored, arrived.select(*keys).distinct(), keys, "left_semi")
         both = union_all(touched.withColumn("_stored", F.lit(True)), arrived)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.jobs.hub_load import Batch, register
-from keyloom.operators.hubs import KeyFeed
+from keyloom.operators.hubs import KeyFeed, offer_keys
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
 
@@ -26,9 +26,10 @@ def stream_into_hubs(
     The hubs themselves say which keys are known. So the query holds no state, and a batch that is
     replayed after a stop adds only what is missing.
     """
+    hubs = {feed.hub for feed in feeds}
 
-    def load(rows: DataFrame, _batch_id: int) -> None:
+    def load(offers: DataFrame) -> None:
         with warehouse.log.run("hub_stream", name) as run:
-            register(run, warehouse.hubs, Batch().add(rows, rows.count(), feeds))
+            register(run, warehouse.hubs, Batch([offers], offers.count(), hubs))
 
-    return start(warehouse, name, staging.writeStream.foreachBatch(load), every)
+    return start(warehouse, name, offer_keys(staging, feeds), load, every)

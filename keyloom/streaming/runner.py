@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections.abc import Callable
 
-from keyloom.sources.warehouse import Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from keyloom.sources.warehouse import Warehouse
 
 
 def start(
     warehouse: Warehouse,
     name: str,
-    writer: DataStreamWriter,
+    stream: DataFrame,
+    store: Callable[[DataFrame], None],
     every: str | None,
-    *,
-    large_state: bool = False,
 ) -> StreamingQuery:
-    """Start a query, with a checkpoint of that name. ``large_state`` keeps state off the heap."""
+    """Pass each batch of new or updated rows to ``store``, with a checkpoint of that name.
+
+    After a stop the last batch may come again, so ``store`` must be safe to repeat.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
     writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if not large_state:
-        return writer.start()
-    # A query copies the session's settings when it starts, so this affects no other.
-    settings = warehouse.spark.conf
-    previous = settings.get(_STATE_STORE)
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.set(_STATE_STORE, previous)
+    return writer.start()

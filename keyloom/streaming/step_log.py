@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.step_log import hourly_totals
-from keyloom.sources.parquet import local_frame
 from keyloom.sources.versioned import KeyedTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
@@ -22,21 +21,13 @@ class HourlyTotals:
     def __init__(self, warehouse: Warehouse, table: str, log: DataFrame) -> None:
         self._warehouse, self._name = warehouse, table
         self._totals = hourly_totals(log)
-        self._table = KeyedTable(
-            warehouse.spark,
-            warehouse.path(table),
-            ["hour_dttm", "job_nm"],
-            initial=local_frame(warehouse.spark, [], self._totals.schema),
-        )
+        keys = ["hour_dttm", "job_nm"]
+        self._table = KeyedTable(warehouse.spark, warehouse.path(table), self._totals.schema, keys)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start keeping the table up to date."""
-        writer = self._totals.writeStream.outputMode("update").foreachBatch(self._upsert)
-        return start(self._warehouse, self._name, writer, every)
+        return start(self._warehouse, self._name, self._totals, self._table.upsert, every)
 
     def read(self) -> DataFrame:
         """The totals so far."""
         return self._table.read()
-
-    def _upsert(self, totals: DataFrame, _batch_id: int) -> None:
-        self._table.upsert(totals)
