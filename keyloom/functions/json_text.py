@@ -117,19 +117,18 @@ def _parse_array(text: Column, element_type: str, inside: str | None) -> Column:
 
 
 def _parse_alone(text: Column, data_type: str) -> Column:
-    """An array that starts with the parsed text; null unless the text is one value of the type.
+    """An array of just the parsed text; null unless the text is exactly one value of the type.
 
-    The text is parsed inside an envelope, ahead of two nulls. The parser comes to these only if
-    nothing else follows the value.
+    The text is parsed inside an envelope, in which the token comes next only if nothing else does.
     """
-    envelope = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(",null,null]}"))
+    envelope = F.concat(F.lit(f'{{"{_BODY}":{{"text":['), text, F.lit(f'],"{_TOKEN}":[]}}}}'))
 
     def if_whole(parsed: Column) -> Column:
         body = parsed[_BODY]
-        reached_end = (F.size(body) == 3) & F.coalesce(body[1], body[2]).isNull()
-        return F.when(parsed[_FAULT].isNull() & reached_end, body)
+        is_alone = (F.size(body["text"]) == 1) & (F.get(F.map_keys(body), 1) == _TOKEN)
+        return F.when(parsed[_FAULT].isNull() & is_alone, body["text"])
 
-    schema = f"{_BODY} array<{data_type}>, {_FAULT} string"
+    schema = f"{_BODY} map<string,array<{data_type}>>, {_FAULT} string"
     return let(F.from_json(envelope, schema, _STANDARD_JSON), if_whole)
 
 

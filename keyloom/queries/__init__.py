@@ -4,3 +4,24 @@ Each takes a session and the folder of input tables, and returns a DataFrame. A
 so in a fresh folder under ``spark.checkpoint.dir``, and returns what it stored. Beside each module,
 ``<module>_sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keyloom.queries import documents, graphs, history, hub_checks, hub_loads, logs, mappings, staging, streams
+
+MODULES = (hub_loads, hub_checks, mappings, history, staging, documents, logs, graphs, streams)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that these modules define."""
+    return {
+        name: function
+        for module in MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
