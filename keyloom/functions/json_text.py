@@ -80,11 +80,13 @@ def json_elements(column: str, *members: str, inside: str | None = None) -> Colu
     text = F.col(column)
     record = "struct<" + ",".join(f"{quoted(name)}:string" for name in members) + ">"
 
+    def is_rewritten(texts: Column) -> Column:
+        has_double = texts.contains(".") | texts.contains("Infinity")
+        return (has_double & text.rlike(_LOOKS_LIKE_FRACTION)) | texts.contains(_SURROGATE_ESCAPE)
+
     def unless_rewritten(elements: Column) -> Column:
         texts = F.concat_ws("", *[elements[name] for name in members])
-        has_double = texts.contains(".") | texts.contains("Infinity")
-        has_fraction = has_double & text.rlike(_LOOKS_LIKE_FRACTION)
-        return F.when(~(has_fraction | texts.contains(_SURROGATE_ESCAPE)), elements)
+        return F.when(~let(texts, is_rewritten), elements)
 
     def unmasked(found: Column) -> Column:
         return let(

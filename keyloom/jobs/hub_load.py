@@ -20,10 +20,10 @@ from keyloom.functions.keys import business_key, surrogate_key
 from keyloom.operators import kv
 from keyloom.operators.history import as_of
 from keyloom.operators.hubs import (
-    ADDRESS,
     HUB_KEY,
     Hub,
     KeyFeed,
+    arrange_for_writing,
     at_hub,
     match_keys,
     narrow_hubs,
@@ -252,9 +252,8 @@ def _append_new_keys(
         is_here = at_hub(hub)
         metrics[f"keys_{number}"] = F.count_if(is_here)
         metrics[f"new_{number}"] = F.count_if(is_here & F.col("is_new"))
-    # Rebalancing gives each hub few, evenly sized files. Counted after it, in the writing stage, no
-    # row counts twice when tasks are repeated.
-    keys, observation = observed(keys.hint("rebalance", *ADDRESS), metrics)
+    # Counted after the last shuffle, in the writing stage, no row counts twice when tasks are repeated.
+    keys, observation = observed(arrange_for_writing(keys), metrics)
     new = keys.where("is_new").drop("is_new").withColumn("upd_dttm", time_literal(load_ts))
     store.append(new if "gk" in identity else new.withColumn("gk", surrogate_key(F.col("bk"))))
     seen = observation.get

@@ -19,7 +19,7 @@ from keyloom.functions.logic import none_null, nulls_last
 from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.parquet import local_frame
 
-# A version is filed under spans of 2**n days, for the least of these n that covers its length.
+# An interval is filed under spans of 2**n days, for the least of these n that covers its length.
 _SPAN_BITS = (5, 10, 31)
 
 
@@ -182,17 +182,22 @@ def point_in_time_join(
     Of several valid versions the latest to start counts, then the smallest values, nulls last.
 
     The answer is worked out once per distinct key and day. To keep a key's days from meeting all its
-    versions, time is cut into spans of a few sizes. A version is filed under the one or two spans
-    that it touches at the size that fits its length, and a day looks into one span of each size.
+    versions, those that start together are first cut into pieces that do not overlap. Then time is
+    cut into spans of a few sizes. A piece is filed under the one or two spans that it touches at the
+    size that fits its length, and a day looks into one span of each size.
     """
     choice = F.struct(F.negate(F.unix_date("eff_dt")).alias("_age"), *nulls_last(*values))
-    versions = (
+    longest_first = Window.partitionBy(*keys, "eff_dt").orderBy(F.desc("end_dt"))
+    after_shorter = F.date_add(F.lead("end_dt").over(longest_first), 1)
+    pieces = (
         history.where(none_null(*keys))
         .withColumn("eff_dt", F.coalesce("eff_dt", F.date_sub(day_literal(date.min), 1)))
         .withColumn("end_dt", F.coalesce("end_dt", day_literal(date.max)))
         .where("eff_dt <= end_dt")
         .groupBy(*keys, "eff_dt", "end_dt")
         .agg(F.min(choice).alias("_version"))
+        .withColumn("_version", F.min("_version").over(longest_first))
+        .withColumn("eff_dt", F.coalesce(after_shorter, "eff_dt"))
     )
     length = F.datediff("end_dt", "eff_dt")
     filed_under = F.coalesce(
@@ -205,7 +210,7 @@ def point_in_time_join(
     asked = facts.where(none_null(*keys, day)).select(*keys, day).distinct()
     answers = (
         asked.withColumn("_span", F.explode(looks_into))
-        .join(versions.withColumn("_span", F.explode(F.array_distinct(filed_under))), [*keys, "_span"])
+        .join(pieces.withColumn("_span", F.explode(F.array_distinct(filed_under))), [*keys, "_span"])
         .where(F.col(day).between(F.col("eff_dt"), F.col("end_dt")))
         .groupBy(*keys, day)
         .agg(F.min("_version").alias("_version"))
@@ -216,6 +221,21 @@ def point_in_time_join(
     )
 
 
+def remove_overlaps(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A history with at most one version per key and day: that which ``point_in_time_join`` picks.
+
+    The pick can change only on the first day of a version, or the day after its last. So it is looked
+    up on these days, and holds until the next. Gaps stay, and equal neighbours are fused.
+    """
+    versions = _bounded(history).where("eff_dt <= end_dt")
+    day_after = F.when(F.col("end_dt") < day_literal(OPEN_END), F.date_add("end_dt", 1))
+    turns = versions.select(*keys, F.explode(F.array("eff_dt", day_after)).alias("_day"))
+    picks = point_in_time_join(turns.where("_day IS NOT NULL").distinct(), versions, keys, "_day", values)
+    last_day = F.date_sub(F.lead("_day").over(Window.partitionBy(*keys).orderBy("_day")), 1)
+    pieces = picks.withColumns({"eff_dt": F.col("_day"), "end_dt": last_day}).where("has_version")
+    return fuse_versions(pieces, [*keys, *values]).drop("version_qty")
+
+
 def _span(day: str, bits: int) -> Column:
     """A number for the span of ``2**bits`` days that holds the day, unique across sizes."""
     return F.shiftright(F.unix_date(day), bits) * 32 + bits

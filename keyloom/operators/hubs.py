@@ -28,6 +28,8 @@ MAX_BROADCAST_OFFERS = 4_000_000
 # That pays from about this many hub rows per offer on.
 _WORTH_NARROWING = 4
 
+_SALTS_PER_HUB = 16
+
 
 class Hub(NamedTuple):
     """The part of a hub that holds the keys of one source."""
@@ -150,6 +152,16 @@ def new_keys(offers: DataFrame, hub_rows: DataFrame) -> DataFrame:
     return match_keys(offers, hub_rows).where("is_new").drop("is_new")
 
 
+def arrange_for_writing(hub_rows: DataFrame) -> DataFrame:
+    """The rows, partitioned so that each hub gets few files and no task gets much.
+
+    Straight from an aggregate, every task would write a small file for every hub. The salt spreads a
+    large hub over some tasks, and adaptive execution splits or merges these by their size.
+    """
+    salted = hub_rows.withColumn("_salt", F.pmod(F.hash("bk"), _SALTS_PER_HUB))
+    return salted.hint("rebalance", *ADDRESS, "_salt").drop("_salt")
+
+
 def add_surrogate_keys(
     rows: DataFrame, own_key: Sequence[str], references: Iterable[str]
 ) -> DataFrame:

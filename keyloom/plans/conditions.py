@@ -5,14 +5,16 @@ Spark parses the text. It can call any function of the session, so it is trusted
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
+from keyloom.functions.keys import quoted
 
 # Each record becomes code in one query. Far fewer than this already mean broken metadata.
 MAX_PLAN_RECORDS = 100_000
@@ -20,6 +22,9 @@ MAX_PLAN_RECORDS = 100_000
 # The classes of SQLSTATE that blame the condition: bad data, and bad syntax or names.
 _CONDITION_FAULTS = ("22", "42")
 
+# What Spark would read differently from a database: literals, quoted names, and casts to text.
+_DIALECT = re.compile(r"""(?P<literal>'[^']*')|`[^`]*`|"(?P<name>[^"]*)"|(?P<cast>::text\b)""", re.IGNORECASE)
+
 
 class Conditions(NamedTuple):
     """Condition texts: those that work as expressions, the others with what is wrong."""
@@ -39,23 +44,37 @@ def collect_plan(records: DataFrame) -> list[Row]:
 def check_conditions(table: DataFrame, texts: Iterable[str]) -> Conditions:
     """Try conditions on a table.
 
-    Some faults, such as text compared with a number, show only on real rows. So all conditions are
-    evaluated once, in one scan of their columns. Only if that fails are they narrowed down.
+    Bad syntax and unknown columns show without reading a row. Other faults, such as text compared
+    with a number, need real rows, so the remaining conditions share one scan of their columns.
     """
-    # In standard SQL a backslash in a literal is an ordinary character. To Spark it is an escape.
-    columns = {text: F.expr(text.replace("\\", "\\\\")) for text in sorted(set(texts))}
-    faults = _find_faults(table, list(columns.items())) if columns else {}
+    columns = {text: F.expr(_DIALECT.sub(_in_spark_sql, text)) for text in sorted(set(texts))}
+
+    def analyse(some: list[str]) -> DataFrame:
+        return table.agg(*[F.count_if(columns[text]) for text in some])
+
+    faults = _find_faults(list(columns), analyse)
+    faults |= _find_faults([text for text in columns if text not in faults], lambda some: analyse(some).first())
     return Conditions({text: column for text, column in columns.items() if text not in faults}, faults)
 
 
-def _find_faults(table: DataFrame, conditions: list[tuple[str, Column]]) -> dict[str, str]:
+def _in_spark_sql(token: re.Match) -> str:
+    if token["literal"]:
+        return token[0].replace("\\", "\\\\")
+    if token["name"]:
+        return quoted(token["name"])
+    return "::string" if token["cast"] else token[0]
+
+
+def _find_faults(texts: list[str], attempt: Callable[[list[str]], object]) -> dict[str, str]:
+    """Attempt all conditions at once, and only if that fails each half of them."""
     try:
-        table.agg(*[F.count_if(column) for _, column in conditions]).collect()
+        if texts:
+            attempt(texts)
     except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(_CONDITION_FAULTS):
+        if not (isinstance(error, AnalysisException) or (error.getSqlState() or "").startswith(_CONDITION_FAULTS)):
             raise
-        if len(conditions) == 1:
-            return {conditions[0][0]: str(error).strip().splitlines()[0]}
-        half = len(conditions) // 2
-        return _find_faults(table, conditions[:half]) | _find_faults(table, conditions[half:])
+        if len(texts) == 1:
+            return {texts[0]: str(error).strip().splitlines()[0]}
+        half = len(texts) // 2
+        return _find_faults(texts[:half], attempt) | _find_faults(texts[half:], attempt)
     return {}

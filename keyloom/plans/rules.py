@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import json_objects
 from keyloom.functions.logic import any_of
 from keyloom.functions.text import parse_integer
-from keyloom.plans.conditions import check_conditions, collect_plan
+from keyloom.plans.conditions import Conditions, check_conditions, collect_plan
+from keyloom.sources.parquet import local_frame
 
 ALL_ROWS = "1=1"
 
+_MALFORMED = "malformed rule"
 _TERM = ("grp", "num", "predicate", "where_type", "fld_nm", "func_nm", "equal_type", "val")
 
 
@@ -62,20 +64,40 @@ def split_by_rules(staging: DataFrame, rules: DataFrame) -> tuple[DataFrame, lis
     ``rules`` are those of the staging table. The ones that cannot be applied pass no row, and are
     returned as well.
     """
-    distinct = rules.where("table_name_rdv IS NOT NULL").select("table_name_rdv", "where_json").distinct()
-    records = collect_plan(rule_conditions(distinct).drop("outcome"))
-    conditions = check_conditions(staging, (text for _, _, text in records if text is not None))
+    records, conditions = _check_rules(staging, rules)
     passes, faults = defaultdict(list), []
     for target, where_json, text in records:
         if text in conditions.usable:
             passes[target].append(conditions.usable[text])
         else:
-            faults.append(RuleFault(target, where_json, conditions.faults.get(text, "malformed rule")))
+            faults.append(RuleFault(target, where_json, conditions.faults.get(text, _MALFORMED)))
     targets = F.array(*[F.when(any_of(passes[target]), target) for target in sorted(passes)])
     rows = staging.select(F.explode(targets.cast("array<string>")).alias("table_name_rdv"), "*")
     return rows.where("table_name_rdv IS NOT NULL"), sorted(faults)
 
 
+def rule_coverage(staging: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct rule with the ``row_qty`` that passes it, or else the ``problem`` that it has."""
+    records, conditions = _check_rules(staging, rules)
+    passed = F.array(*[F.when(holds, text) for text, holds in conditions.usable.items()])
+    counts = staging.select(F.explode(passed.cast("array<string>")).alias("condition_text")).groupBy("condition_text")
+    problems = {None: _MALFORMED, **conditions.faults}
+    checked = local_frame(
+        staging.sparkSession,
+        [(*record, problems.get(record.condition_text)) for record in records],
+        "table_name_rdv string, where_json string, condition_text string, problem string",
+    )
+    counted = checked.join(counts.agg(F.count("*").alias("row_qty")), "condition_text", "left")
+    return counted.select(*checked.columns, F.coalesce("row_qty", F.lit(0)).alias("row_qty"))
+
+
+def _check_rules(staging: DataFrame, rules: DataFrame) -> tuple[list[Row], Conditions]:
+    """The distinct targets, rules and condition texts, and how these texts fare on the table."""
+    distinct = rules.where("table_name_rdv IS NOT NULL").select("table_name_rdv", "where_json").distinct()
+    records = collect_plan(rule_conditions(distinct).drop("outcome"))
+    return records, check_conditions(staging, (text for _, _, text in records if text is not None))
+
+
 def _term(members: Column) -> Column:
     """A term's place and text. The comparison is null if any part of it is missing."""
     kind, space = parse_integer(members["where_type"]), F.lit(" ")

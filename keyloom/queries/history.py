@@ -103,6 +103,12 @@ def scd2_interval_check(spark: SparkSession, data_path: str) -> DataFrame:
     return history.check_intervals(table(spark, data_path, _HISTORY), PERSON.keys)
 
 
+def scd2_remove_overlaps(spark: SparkSession, data_path: str) -> DataFrame:
+    """The history with one version per person and day; of overlapping ones, the later start counts."""
+    versions = table(spark, data_path, _HISTORY)
+    return with_text_dates(history.remove_overlaps(versions, PERSON.keys, PERSON.tracked))
+
+
 def point_in_time_join(spark: SparkSession, data_path: str) -> DataFrame:
     """Each order line with its buyer's segment and branch as they were on the order date."""
     lines = table(spark, data_path, shop.ORDER_LINES)

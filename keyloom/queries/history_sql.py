@@ -132,6 +132,21 @@ SCD2_DAILY_COUNTS = f"""
           FROM person_hist)
     WHERE {valid_on("as_of_dt")} GROUP BY ALL"""
 
+SCD2_REMOVE_OVERLAPS = f"""
+    WITH
+    proper AS (SELECT * FROM {_BOUNDED} WHERE eff_dt <= end_dt),
+    turns AS (SELECT person_id, eff_dt AS turn FROM proper UNION SELECT person_id, end_dt + 1 FROM proper),
+    picks AS (
+        SELECT t.person_id, turn, {ATTRIBUTES}, eff_dt IS NOT NULL AS found
+        FROM turns t LEFT JOIN proper p ON p.person_id = t.person_id AND turn BETWEEN eff_dt AND end_dt
+        QUALIFY 1 = row_number() OVER (PARTITION BY t.person_id, turn ORDER BY eff_dt DESC, {ATTRIBUTES})),
+    changes AS (
+        SELECT *, struct_pack(found, {ATTRIBUTES}) AS state FROM picks
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY person_id ORDER BY turn))
+    SELECT person_id, {ATTRIBUTES}, CAST(turn AS VARCHAR) AS eff_dt,
+           CAST(lead(turn) OVER (PARTITION BY person_id ORDER BY turn) - 1 AS VARCHAR) AS end_dt
+    FROM changes QUALIFY found AND end_dt IS NOT NULL"""
+
 POINT_IN_TIME_JOIN = f"""
     WITH chosen AS (
         SELECT person_id, order_dt, segment, branch_cd, true AS found

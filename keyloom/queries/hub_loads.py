@@ -142,7 +142,7 @@ def append_hub(spark: SparkSession, data_path: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_path)
     offers = hubs.offer_keys(warehouse.catalog.table(ORDER_LINES), [shop.PRODUCT_FEED])
     new = hubs.new_keys(offers, warehouse.hubs.read([shop.PRODUCT_HUB]))
-    warehouse.hubs.append(new.withColumn("upd_dttm", time_literal(LOAD_TS)))
+    warehouse.hubs.append(hubs.arrange_for_writing(new).withColumn("upd_dttm", time_literal(LOAD_TS)))
     return warehouse.hubs.stored().select(*HUB_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from keyloom.functions import keys
 from keyloom.jobs import staging as jobs
 from keyloom.operators import relational, sessions, sketches
 from keyloom.operators.conform import Declaration, Field
-from keyloom.plans import routes
+from keyloom.plans import routes, rules
 from keyloom.plans.hub_plan import Metadata, plan_sources
 from keyloom.plans.mappings import in_scope
 from keyloom.queries import shop
@@ -89,12 +89,16 @@ def generate_surrogate_keys(spark: SparkSession, data_path: str) -> DataFrame:
 
 def rule_filter(spark: SparkSession, data_path: str) -> DataFrame:
     """Each order line once per vault table whose stored rules it passes."""
-    warehouse, source = fresh_warehouse(spark, data_path), shop.ORDER_LINE_SOURCE
-    rules = current(spark, data_path, "prm_s2t_rdv_rule").where(in_scope(source))
-    rows = jobs.assign_targets(warehouse, source, warehouse.catalog.table(ORDER_LINES), rules)
+    warehouse, lines = fresh_warehouse(spark, data_path), table(spark, data_path, ORDER_LINES)
+    rows = jobs.assign_targets(warehouse, shop.ORDER_LINE_SOURCE, lines, _line_rules(spark, data_path))
     return rows.select("table_name_rdv", *shop.ORDER_LINE_KEY, "ssn", "status", "qty")
 
 
+def rule_coverage(spark: SparkSession, data_path: str) -> DataFrame:
+    """How many order lines pass each stored rule, to find rules that are dead or cannot be applied."""
+    return rules.rule_coverage(table(spark, data_path, ORDER_LINES), _line_rules(spark, data_path))
+
+
 def route_coverage(spark: SparkSession, data_path: str) -> DataFrame:
     """Per document type, the order lines that the stored routes send to no hub, one or several."""
     mappings = current(spark, data_path, "prm_s2t_rdv").where(in_scope(shop.ORDER_LINE_SOURCE))
@@ -147,3 +151,7 @@ def approx_hot_keys(spark: SparkSession, data_path: str) -> DataFrame:
     """The keys on one percent or more of the order lines, which would skew their loads."""
     lines = table(spark, data_path, ORDER_LINES)
     return sketches.hot_keys(lines, ["person_id", "sku", "doc_ref", "store_cd"])
+
+
+def _line_rules(spark: SparkSession, data_path: str) -> DataFrame:
+    return current(spark, data_path, "prm_s2t_rdv_rule").where(in_scope(shop.ORDER_LINE_SOURCE))

@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution splits the partitions of hot join keys and sizes the written files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With a file open for each, accepted and quarantined rows need no sort to be stored apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, Hub, at_hubs
+from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, Hub, arrange_for_writing, at_hubs
 from keyloom.sources import schemas
 from keyloom.sources.parquet import read_parts
 from keyloom.sources.versioned import VersionedTable
@@ -39,13 +39,13 @@ class HubStore:
         return self._files(None)
 
     def append(self, rows: DataFrame) -> None:
-        """Add hub rows. The caller has made sure that they are new."""
+        """Add hub rows. The caller has made sure that they are new, and arranged them for writing."""
         self._table.publish(rows, patch=True)
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace all hubs at once, and return the rows as stored, extra columns included."""
-        stored = self._table.write(rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint")))
-        return _with_empty_names(stored)
+        typed = rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint"))
+        return _with_empty_names(self._table.write(arrange_for_writing(typed)))
 
     def _files(self, hubs: Collection[Hub] | None) -> DataFrame:
         folder, versions = self._table.folder, self._table.live_versions()

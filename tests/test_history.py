@@ -74,13 +74,25 @@ def test_interval_check_counts_each_flaw(spark):
     assert rows(history.check_intervals(table, ["key"])) == bag((1, 6, 1, 2, 1, 3), (3, 2, 0, 1, 0, 0))
 
 
+def picked(key, day):
+    """The key's version of a day, in a list of one or none."""
+    found = [row for row in valid_on(day) if row[0] == key] if day else []
+    return sorted(found, key=lambda row: (-(row[2] or date.min).toordinal(), row[1] is None, row[1]))[:1]
+
+
+def test_without_overlaps_each_day_keeps_just_its_picked_version(versions):
+    repaired = history.remove_overlaps(versions, ["key"], ["value"]).collect()
+    for day in [date(1900, 1, 1), *DAYS, date(2026, 6, 1), OPEN]:
+        covering = [row[:2] for row in repaired if row.eff_dt <= day <= row.end_dt]
+        assert Counter(covering) == Counter(row[:2] for key in range(30) for row in picked(key, day))
+
+
 def test_point_in_time_join(spark, versions):
     days = [*DAYS, date(1850, 1, 1), date(2026, 6, 1), OPEN, None]
     facts = [(key, day) for key in [0, *range(31), None] for day in days]
     expected = Counter()
     for key, day in facts:
-        found = [row for row in valid_on(day) if row[0] == key] if day else []
-        found.sort(key=lambda row: (-(row[2] or date.min).toordinal(), row[1] is None, row[1]))
+        found = picked(key, day)
         expected[key, day, bool(found), found[0][1] if found else None] += 1
     joined = history.point_in_time_join(frame(spark, "key int, day date", facts), versions, ["key"], "day", ["value"])
     assert rows(joined) == expected

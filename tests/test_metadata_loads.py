@@ -147,6 +147,16 @@ def test_rule_filter(spark, any_sample):
     any_sample.assert_same(staging.rule_filter(spark, any_sample.path), statement)
 
 
+def test_rule_coverage(spark, any_sample):
+    rules = current(any_sample, "prm_s2t_rdv_rule", f"{OF_LINES} AND table_name_rdv IS NOT NULL")
+    expected = {
+        (rule["table_name_rdv"], rule["where_json"], *count): 1
+        for rule in rules
+        for count in any_sample.rows(f"SELECT count(*) FROM {LINES} WHERE {rule_sql(rule['where_json'])}")
+    }
+    assert rows(staging.rule_coverage(spark, any_sample.path), "table_name_rdv", "where_json", "row_qty") == expected
+
+
 def test_route_coverage(spark, any_sample):
     lists = current(any_sample, "prm_s2t_rdv", f"{OF_LINES} AND column_name_stg = 'doc_ref'")
     routes = {json.dumps(route) for mapping in lists for route in json.loads(mapping["ref_to_stg"] or "[]")}

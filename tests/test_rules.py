@@ -7,7 +7,7 @@ import pytest
 from keyloom.errors import Refused
 from keyloom.jobs.staging import assign_targets
 from keyloom.plans import conditions, routes
-from keyloom.plans.rules import rule_conditions, split_by_rules
+from keyloom.plans.rules import rule_conditions, rule_coverage, split_by_rules
 from tests.support import bag, frame, rows, term
 
 ROWS = [(1, "A", 5), (2, "B", 50), (3, "B", 5), (4, "a\\b", 0), (5, None, 50)]
@@ -32,6 +32,8 @@ def test_each_target_gets_the_rows_that_pass_any_of_its_rules(spark, staged):
         "group linked by or": ([IS_A, term("qty", "between", "10 and 99", grp=10, link="or")], [1, 2, 5]),
         "expression": ([term("lower(kind)", "<>", "'a'")], [2, 3, 4]),
         "backslash": ([term("kind", "=", "'a\\b'")], [4]),
+        "doubled quote": ([term("length('a''b')", "=", "id")], [3]),
+        "quoted name and cast": ([term('"qty"::text', "like", "'5_'")], [2, 5]),
         "null": (None, [1, 2, 3, 4, 5]),
         "blank": ("", [1, 2, 3, 4, 5]),
         "two rules": ([IS_A], [1, 3]),
@@ -50,6 +52,14 @@ def test_rules_that_cannot_be_applied_pass_nothing_and_are_logged(spark, tables,
     assert rows(tables.warehouse.log.read().where("step_nm = 'skip_rule'"), "log_tp") == {(2,): 5}
 
 
+def test_coverage_tells_dead_rules_from_broken_ones(spark, staged):
+    rules = [("a", [IS_A]), ("b", [IS_A]), ("dead", [term("qty", "<", "0")]), ("broken", [term("absent", "=", "1")])]
+    found = rule_coverage(staged, stored(spark, [*rules, ("cut off", "[")]))
+    assert rows(found.selectExpr("table_name_rdv", "row_qty", "problem IS NULL")) == bag(
+        ("a", 1, True), ("b", 1, True), ("dead", 0, True), ("broken", 0, False), ("cut off", 0, False)
+    )
+
+
 def test_without_rules_no_row_goes_anywhere(spark, staged):
     assert not rows(split_by_rules(staged, stored(spark, []))[0])
 
