@@ -28,7 +28,7 @@ MAX_BROADCAST_OFFERS = 4_000_000
 # That pays from about this many hub rows per offer on.
 _WORTH_NARROWING = 4
 
-_SALTS_PER_HUB = 16
+_SALTS_PER_SOURCE = 16
 
 
 class Hub(NamedTuple):
@@ -153,13 +153,13 @@ def new_keys(offers: DataFrame, hub_rows: DataFrame) -> DataFrame:
 
 
 def arrange_for_writing(hub_rows: DataFrame) -> DataFrame:
-    """The rows, partitioned so that each hub gets few files and no task gets much.
+    """The rows, partitioned so that each source gets few files and no task gets much.
 
-    Straight from an aggregate, every task would write a small file for every hub. The salt spreads a
-    large hub over some tasks, and adaptive execution splits or merges these by their size.
+    Straight from an aggregate, every task would write a small file for every source. The salt spreads
+    a large source over some tasks, and adaptive execution splits or merges these by their size.
     """
-    salted = hub_rows.withColumn("_salt", F.pmod(F.hash("bk"), _SALTS_PER_HUB))
-    return salted.hint("rebalance", *ADDRESS, "_salt").drop("_salt")
+    salted = hub_rows.withColumn("_salt", F.pmod(F.hash("bk"), _SALTS_PER_SOURCE))
+    return salted.hint("rebalance", "src_stm_id", "_salt").drop("_salt")
 
 
 def add_surrogate_keys(

@@ -7,14 +7,14 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, Hub, arrange_for_writing, at_hubs
+from keyloom.operators.hubs import HUB_COLUMNS, Hub, arrange_for_writing, at_hubs
 from keyloom.sources import schemas
 from keyloom.sources.parquet import read_parts
 from keyloom.sources.versioned import VersionedTable
 
 
 class HubStore:
-    """All hubs, as insert-only Parquet with a folder per load, hub and source id.
+    """All hubs, as insert-only Parquet with a folder per load and source id.
 
     ``inherited`` holds keys that were registered elsewhere before. They count as present without
     being copied, until the first ``rewrite``.
@@ -24,19 +24,20 @@ class HubStore:
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
         self.spark = spark
-        self._table = VersionedTable(spark, path, partition_by=ADDRESS)
+        self._table = VersionedTable(spark, path, partition_by=["src_stm_id"])
         self._inherited = inherited
 
     def read(self, hubs: Collection[Hub] | None = None) -> DataFrame:
-        """All rows of the given hubs, or of every hub."""
-        rows = self._files(hubs).drop("origin")
+        """All rows of the given hubs, or of every hub. Other sources' folders are not even listed."""
+        sources = "*" if hubs is None else _one_of({hub.source_id for hub in hubs})
+        rows = self._files(sources).drop("origin")
         if self._inherited is not None and not self._table.was_replaced():
             rows = rows.unionByName(self._inherited.selectExpr(*HUB_COLUMNS))
         return rows if hubs is None else rows.where(at_hubs(hubs))
 
     def stored(self) -> DataFrame:
         """The rows in this store's own files, with the ``origin`` that first offered each key."""
-        return self._files(None)
+        return self._files("*")
 
     def append(self, rows: DataFrame) -> None:
         """Add hub rows. The caller has made sure that they are new, and arranged them for writing."""
@@ -45,20 +46,14 @@ class HubStore:
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace all hubs at once, and return the rows as stored, extra columns included."""
         typed = rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint"))
-        return _with_empty_names(self._table.write(arrange_for_writing(typed)))
+        return self._table.write(arrange_for_writing(typed))
 
-    def _files(self, hubs: Collection[Hub] | None) -> DataFrame:
+    def _files(self, sources: str) -> DataFrame:
         folder, versions = self._table.folder, self._table.live_versions()
-        sources = "*" if hubs is None else _one_of({hub.source_id for hub in hubs})
-        parts = folder.find(f"{_one_of(versions)}/hub_nm=*/src_stm_id={sources}") if versions else []
+        parts = folder.find(f"{_one_of(versions)}/src_stm_id={sources}") if versions else []
         rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
-        return _with_empty_names(rows.selectExpr(*HUB_COLUMNS, "origin"))
+        return rows.selectExpr(*HUB_COLUMNS, "origin")
 
 
 def _one_of(names: Iterable[object]) -> str:
     return "{" + ",".join(map(str, names)) + "}"
-
-
-def _with_empty_names(rows: DataFrame) -> DataFrame:
-    """A folder name cannot be empty, so an empty hub name comes back as null."""
-    return rows.fillna({"hub_nm": ""})

@@ -13,6 +13,7 @@ from keyloom.jobs.release import release
 from keyloom.operators import step_log
 from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, reference_feed
 from keyloom.operators.sessions import parse_session_list
+from keyloom.sources import schemas
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
 from tests.support import DAY, NOON, bag, document, frame, rows, term
@@ -241,10 +242,9 @@ def test_a_collision_goes_on_record_once(shop):
         assert rows(history) == bag(("rdv.h_cu", "g7", "007", "7", "cust", 11, EARLIER))
 
 
-def test_any_hub_name_survives_being_a_folder_name(spark, tmp_path):
-    names = ["rdv.h_ca", "rdv.h_/ *", "{a,b}=%41:", "007", ""]
-    values = [("k", None, -5, NOON, name) for name in names]
+def test_hubs_of_any_name_can_share_a_source(spark, tmp_path):
+    names = ["rdv.h_ca", "rdv.h_/ *", "a\x00b", "😀" * 300, ""]
     store = HubStore(spark, str(tmp_path / "hubs [1]"))
-    store.append(frame(spark, "bk string, gk string, src_stm_id bigint, upd_dttm timestamp_ntz, hub_nm string", values))
+    store.append(frame(spark, schemas.HUB_KEYS, [("k", None, -5, NOON, name) for name in names]))
     for name in names:
         assert rows(store.read([Hub(name, -5)])) == bag((name, -5, "k", None, NOON))
