@@ -27,8 +27,9 @@ def route_records(lists: DataFrame) -> DataFrame:
     A list that cannot be read gives one row with its ``rejected_text``; other references give none.
     """
     routes = json_records(lists.where(F.col("ref_to_stg").contains("[")), "ref_to_stg", _ROUTE)
+    # Naming ``pos`` keeps the filter after the parsing. Pushed ahead of it, it would parse too.
     return (
-        routes.where("rejected_text IS NULL OR startswith(trim(rejected_text), '[')")
+        routes.where("pos IS NOT NULL OR startswith(trim(rejected_text), '[')")
         .withColumn("val", F.translate("val", "[]", ""))
         .withColumnRenamed("val", "val_list")
     )

@@ -10,7 +10,9 @@ from keyloom.functions.text import parse_as
 from keyloom.jobs.documents import store_flattened, validate_documents
 from keyloom.operators import kv
 from keyloom.queries.shop import fresh_warehouse, table
+from keyloom.sources.catalog import Catalog
 
+_TABLE = "request_history"
 _ID, _OBJECT, _TIME, _DOCUMENT = "request_history_gid", "object_ref_id", "req_dttm", "properties"
 
 _REQUEST_FIELDS = {
@@ -36,7 +38,7 @@ def flatten_nested_kv(spark: SparkSession, data_path: str) -> DataFrame:
 
 def flatten_deep_kv(spark: SparkSession, data_path: str) -> DataFrame:
     """Each request's pairs, with messages in messages opened to any depth."""
-    return kv.flatten_deep(_requests(spark, data_path).distinct(), _DOCUMENT)
+    return kv.flatten_deep(_distinct_requests(spark, data_path), _DOCUMENT)
 
 
 def search_kv(spark: SparkSession, data_path: str) -> DataFrame:
@@ -51,14 +53,14 @@ def parse_xml_answers(spark: SparkSession, data_path: str) -> DataFrame:
 
 def validate_kv(spark: SparkSession, data_path: str) -> DataFrame:
     """Classify each request's document, and store the good and the bad apart."""
-    warehouse, requests = fresh_warehouse(spark, data_path), _requests(spark, data_path, _OBJECT, _TIME)
+    warehouse, requests = fresh_warehouse(spark, data_path), table(spark, data_path, _TABLE)
     stored = validate_documents(warehouse, "requests", requests, _DOCUMENT)
     return stored.read().select(_ID, "outcome", "pair_qty", "row_qty")
 
 
 def kv_key_profile(spark: SparkSession, data_path: str) -> DataFrame:
     """Which keys the requests use, how often and with how many values."""
-    profile = kv.key_profile(_requests(spark, data_path).distinct(), _DOCUMENT)
+    profile = kv.key_profile(_distinct_requests(spark, data_path), _DOCUMENT)
     return profile.withColumnRenamed("document_qty", "request_qty")
 
 
@@ -82,5 +84,9 @@ def kv_value_history(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_path: str, *columns: str) -> DataFrame:
-    """Request ids and documents. Rows with the same id are copies, so ``distinct`` leaves one each."""
-    return table(spark, data_path, "request_history").select(_ID, *columns, _DOCUMENT)
+    return Catalog(spark, data_path).spread(_TABLE).select(_ID, *columns, _DOCUMENT)
+
+
+def _distinct_requests(spark: SparkSession, data_path: str) -> DataFrame:
+    """Rows with the same id are copies, so this leaves one of each."""
+    return table(spark, data_path, _TABLE).select(_ID, _DOCUMENT).distinct()

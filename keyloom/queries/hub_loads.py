@@ -127,7 +127,7 @@ def load_hub_from_requests(spark: SparkSession, data_path: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_path)
     hub_load.load_from_documents(
         warehouse,
-        warehouse.catalog.table("request_history"),
+        warehouse.catalog.spread("request_history"),
         shop.PERSON_HUB,
         id_column="request_history_gid",
         column="properties",

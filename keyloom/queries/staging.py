@@ -82,7 +82,7 @@ def composite_key(spark: SparkSession, data_path: str) -> DataFrame:
 def generate_surrogate_keys(spark: SparkSession, data_path: str) -> DataFrame:
     """Store the order lines by session with surrogate keys derived from their business keys."""
     warehouse = fresh_warehouse(spark, data_path)
-    lines = warehouse.catalog.table(ORDER_LINES)
+    lines = warehouse.catalog.spread(ORDER_LINES)
     keyed = jobs.write_keyed_twin(warehouse, ORDER_LINES, lines, shop.ORDER_LINE_KEY, _KEYED_COLUMNS)
     return keyed.select("ssn", "bk_pk", "gk_pk", "gk_person_id", "gk_sku", "gk_order_dt")
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.sources import schemas
 from keyloom.sources.files import Folder, glob_escape
 
+# The size at which Parquet writers usually start a new row group.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Catalog:
     """A read-only folder in which table ``a.b`` or ``a_b`` is the file or folder ``a_b.parquet``."""
@@ -17,7 +20,7 @@ class Catalog:
 
     def exists(self, name: str) -> bool:
         """Whether the folder has such a table."""
-        return bool(Folder(self.spark, self.path).find(_file_pattern(name)))
+        return bool(Folder(self.spark, self.path).find(glob_escape(_file_name(name))))
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema or, if it has none, with that of its files."""
@@ -25,6 +28,16 @@ class Catalog:
             return self.as_stored(name)
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._pattern(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table that is to get costly work on each row, such as parsing.
+
+        A task reads whole row groups, so a small table would leave most cores idle, and is shuffled
+        first. One that is large enough for a row group per core is read in place.
+        """
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, f"{self.path}/{_file_name(name)}").size()
+        return rows.hint("rebalance") if size < cores * ROW_GROUP_BYTES else rows
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with the columns that its files really have."""
         return self.spark.read.parquet(self._pattern(name))
@@ -35,13 +48,13 @@ class Catalog:
         A backlog is worked off in batches of about ``batch_bytes``, so a stop loses little work.
         """
         # The file source takes folders and patterns only. In braces, a single file is a pattern.
-        pattern = f"{glob_escape(self.path)}/{{{_file_pattern(name)}}}"
+        pattern = f"{glob_escape(self.path)}/{{{glob_escape(_file_name(name))}}}"
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     def _pattern(self, name: str) -> str:
-        return f"{glob_escape(self.path)}/{_file_pattern(name)}"
+        return glob_escape(f"{self.path}/{_file_name(name)}")
 
 
-def _file_pattern(name: str) -> str:
-    return glob_escape(name.replace(".", "_") + ".parquet")
+def _file_name(name: str) -> str:
+    return name.replace(".", "_") + ".parquet"

@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder has been created."""
         return self._system.exists(self._to_path(self.path))
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._system.getContentSummary(self._to_path(self.path)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to the folder, that match a glob pattern."""
         found = self._system.globStatus(self._to_path(f"{glob_escape(self.path)}/{pattern}"))

@@ -9,7 +9,9 @@ from keyloom.operators import hub_audit, hubs, kv
 from keyloom.operators.history import point_in_time_join
 from keyloom.operators.relational import lookup
 from keyloom.operators.sessions import latest_session
+from keyloom.plans.routes import route_records
 from keyloom.queries import shop
+from keyloom.sources import catalog
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.versioned import SessionTable
 from tests.support import plan_of, settings
@@ -80,6 +82,19 @@ def test_the_hot_buyer_is_split_in_hub_and_history_lookups(spark, hot_lines):
         assert "skew=true" in executed_plan(point_in_time_join(hot_lines, versions, ["person_id"], "day", ["segment"]))
 
 
+def test_only_a_table_that_cannot_fill_the_cores_is_shuffled_before_parsing(spark, sample, monkeypatch):
+    tables = catalog.Catalog(spark, sample.path)
+    assert "Exchange" in plan_of(tables.spread("request_history"))
+    monkeypatch.setattr(catalog, "ROW_GROUP_BYTES", 1)
+    assert "Exchange" not in plan_of(tables.spread("request_history"))
+
+
+def test_copies_of_a_route_list_collapse_before_it_is_parsed(spark, sample):
+    lists = shop.table(spark, sample.path, "prm_s2t_rdv").select("ref_to_stg").distinct()
+    after_shuffle, _, before_shuffle = plan_of(route_records(lists)).partition("Exchange")
+    assert "from_json" in after_shuffle and "from_json" not in before_shuffle
+
+
 @pytest.mark.parametrize("operator", [kv.flatten, kv.search])
 def test_documents_are_flattened_in_the_scan_stage_without_python(spark, sample, operator):
     requests = shop.table(spark, sample.path, "request_history")
