@@ -29,6 +29,10 @@ Job = Callable[[Warehouse, Namespace], Run | None]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
     options = _parser().parse_args(arguments)
+    if options.command == "queries":
+        for name, query in queries.by_name().items():
+            print(f"{name:26}{query.__doc__}")
+        return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"keyloom {options.command}")
     if options.command == "query":
@@ -135,6 +139,7 @@ def _parser() -> ArgumentParser:
     add_job("compact-history", _compact_history, dated=False).add_argument("table")
     add_job("deduplicate-hubs", _deduplicate_hubs, dated=False)
 
+    commands.add_parser("queries", help="List the ready-made queries, with what each is for.")
     command = add_command("query", "Run a ready-made query.")
     command.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
     command.add_argument("--out", help="a new folder for the result; default: show its first rows")

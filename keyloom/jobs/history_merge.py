@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
-from keyloom.functions.dates import day_literal
+from keyloom.functions.dates import day_literal, is_inverted
 from keyloom.functions.logic import none_null
 from keyloom.operators import scd2
 from keyloom.operators.history import as_of, fuse_versions
@@ -42,20 +43,28 @@ def merge_history(
             if refuse_backdated and not history.where(F.col("eff_dt") > day_literal(day)).isEmpty():
                 raise Refused(f"The history has versions that start after {day}")
         changes = scd2.classify_changes(as_of(history, day), snapshot, dimension)
+        is_repeated = F.col("pending_qty") > 1
+        notable = changes.where(scd2.alters_history() | is_repeated)
         with (
             run.step("write_versions") as step,
-            ScratchTable(changes, most_pending=F.max("pending_qty"), **scd2.change_totals()) as found,
+            ScratchTable(notable, repeated_qty=F.count_if(is_repeated), **scd2.change_totals()) as found,
         ):
-            if found.metrics["most_pending"] > 1 and dimension.order is None:
+            if found.metrics["repeated_qty"] and dimension.order is None:
                 raise Refused("The snapshot repeats a key, and no column says which row counts")
             if check.rej_qty:
                 warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
                 check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
-            target.publish(scd2.apply_changes(history, found.rows, dimension, day))
+            if needs_rewrite(history, found.metrics):
+                target.publish(scd2.apply_changes(history, found.rows, dimension, day))
             step.set_counts(found.metrics)
     return run
 
 
+def needs_rewrite(history: DataFrame, totals: Mapping[str, int]) -> bool:
+    """Whether a merge with these ``change_totals`` would alter the history, if only by purging it."""
+    return any(totals[name] for name in scd2.change_totals()) or not history.where(is_inverted()).isEmpty()
+
+
 def compact_history(warehouse: Warehouse, table: str) -> DataFrame:
     """Replace a history by one without inverted versions and with equal neighbours fused.
 

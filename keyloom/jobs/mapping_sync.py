@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
 from keyloom.functions.dates import utc_now
+from keyloom.jobs.history_merge import needs_rewrite
 from keyloom.operators import scd2
 from keyloom.operators.history import as_of
 from keyloom.operators.sessions import single_source
@@ -57,9 +58,10 @@ def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day:
     ):
         if found.metrics["unregistered_qty"]:
             raise Refused(UNREGISTERED)
-        # The flags are published last: flagged rows that the history lacks would be lost for good.
-        with stage_table.writing(scd2.mark_applied(stage, found.rows, MAPPING)):
-            mapping_table.publish(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
+        if needs_rewrite(history, found.metrics):
+            # The flags are published last: flagged rows that the history lacks would be lost for good.
+            with stage_table.writing(scd2.mark_applied(stage, found.rows, MAPPING)):
+                mapping_table.publish(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
         step.set_counts(found.metrics)
 
 
@@ -73,7 +75,7 @@ def sync_report(log: DataFrame) -> DataFrame:
 
 def _with_source_ids(changes: DataFrame, registry: DataFrame) -> DataFrame:
     """The changes that alter anything, new keys having their table's id from the registry."""
-    effective = scd2.of_kind(changes, scd2.NEW, scd2.CHANGED, scd2.MISSING)
+    effective = changes.where(scd2.alters_history())
     resolved = resolve_names(effective.withColumn("source_nm", source_name()), registry)
     source_id = F.when(F.col("change_tp") == scd2.NEW, F.col("registry_id"))
     with_ids = resolved.withColumn("src_stm_id", source_id.otherwise(F.col("src_stm_id")))

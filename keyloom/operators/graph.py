@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from keyloom.operators.relational import lookup, union_all
 from keyloom.sources.scratch import ScratchTable
 
+# A walk to targets takes shortcuts while these add at most this many paths per edge, or few in all.
+PATHS_PER_EDGE = 32
+FEW_PATHS = 1_000_000
+
 
 def reachable(
     edges: DataFrame, *, seeds: DataFrame | None = None, targets: DataFrame | None = None
@@ -19,22 +23,16 @@ def reachable(
     """Each ``seed`` with every ``node`` that it reaches, itself included, and the fewest ``hops``.
 
     ``seeds`` and ``targets`` have one column of nodes each. By default every node with an outgoing
-    edge is a seed, and every node is a target.
-
-    Most nodes of a membership graph have no incoming edge, and such a node can only start a path.
-    They are left out while paths are extended, and joined on at the end.
+    edge is a seed, and every node is a target. With either, the work follows the size of the result,
+    however many paths there are between other nodes.
     """
-    edges = edges.select("src", "dst")
-    seeds = None if seeds is None else seeds.toDF("src").distinct()
-    onward = _shortest_paths(lookup(edges, _nodes(edges, "dst", "src"), ["src"], "left_semi"))
-    first_steps = _among(edges, "src", seeds).where("src <> dst").distinct()
-    starts = edges if seeds is None else seeds
-    short = union_all(
-        starts.select("src", F.col("src").alias("dst"), F.lit(0).alias("hops")),
-        first_steps.withColumn("hops", F.lit(1)),
-    )
-    longer = _extend(first_steps, 1, _among(onward, "dst", targets))
-    return _shortest(_among(short, "dst", targets), longer).toDF("seed", "node", "hops")
+    if seeds is None:
+        starts, paths = edges.select("src"), _paths_into(edges, targets)
+    else:
+        starts = seeds.toDF("src")
+        paths = _among(_reversed(_paths_into(_reversed(edges), seeds)), targets)
+    own = _among(starts.selectExpr("src", "src AS dst", "0 AS hops"), targets)
+    return _shortest(own, paths).toDF("seed", "node", "hops")
 
 
 def reached_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -120,37 +118,73 @@ def components(edges: DataFrame) -> DataFrame:
     return union_all(leaves, centres)
 
 
-def _shortest_paths(edges: DataFrame) -> DataFrame:
-    """All ``src``, ``dst`` and fewest ``hops``, doubling the longest known distance in each pass.
+def _paths_into(edges: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """Paths of ``src``, ``dst`` and ``hops`` that end in a target, among them all the shortest.
 
-    Once all distances up to n are known, a longer shortest path starts with one of exactly n.
+    Most nodes of a membership graph have no incoming edge, and such a node can only start a path.
+    They are left out while paths are extended, and joined on at the end.
     """
-    steps = edges.where("src <> dst").distinct().withColumn("hops", F.lit(1))
-    known, covered = ScratchTable(steps, longest=F.max("hops")), 1
-    while known.metrics["longest"] == covered:
-        longer = _extend(known.rows.where(f"hops = {covered}"), covered, known.rows)
-        known = known.advance(_shortest(known.rows, longer), longest=F.max("hops"))
-        covered *= 2
-    return known.rows
+    steps = edges.where("src <> dst").selectExpr("src", "dst", "1 AS hops").distinct()
+    inner = lookup(steps, _nodes(edges, "dst", "src"), ["src"], "left_semi")
+    shortcuts, span = _shortcuts(inner, complete=targets is None)
+    onward = shortcuts if targets is None else _walk_back(shortcuts, span, targets)
+    return union_all(_among(steps, targets), _extend(steps, onward))
 
 
-def _extend(heads: DataFrame, head_hops: int, tails: DataFrame) -> DataFrame:
-    joined = heads.selectExpr("src", "dst AS via").join(tails.withColumnRenamed("src", "via"), "via")
-    return joined.where("src <> dst").selectExpr("src", "dst", f"hops + {head_hops} AS hops")
+def _shortcuts(steps: DataFrame, *, complete: bool) -> tuple[DataFrame, int]:
+    """All shortest paths of up to some span of hops, and that span, which doubles in each pass.
+
+    Once all distances up to n are known, a longer shortest path starts with one of exactly n. Unless
+    the result must be ``complete``, doubling stops before a pass that would make too many paths.
+    """
+    known, span = ScratchTable(steps, longest=F.max("hops"), edge_qty=F.count("*")), 1
+    affordable = max(FEW_PATHS, PATHS_PER_EDGE * known.metrics["edge_qty"])
+    while known.metrics["longest"] == span:
+        heads = known.rows.where(f"hops = {span}")
+        if not complete and _extension_qty(heads, known.rows) > affordable:
+            break
+        known = known.advance(_shortest(known.rows, _extend(heads, known.rows)), longest=F.max("hops"))
+        span *= 2
+    return known.rows, span
+
+
+def _walk_back(shortcuts: DataFrame, span: int, targets: DataFrame) -> DataFrame:
+    """The shortest paths into the targets, found from their ends, a span of hops per pass."""
+    found, covered = ScratchTable(_among(shortcuts, targets), longest=F.max("hops")), span
+    while found.metrics["longest"] == covered:
+        longer = _extend(shortcuts, found.rows.where(f"hops = {covered}"))
+        found = found.advance(_shortest(found.rows, longer), longest=F.max("hops"))
+        covered += span
+    return found.rows
+
+
+def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    first_legs = heads.selectExpr("src", "dst AS via", "hops AS head_hops")
+    joined = first_legs.join(tails.withColumnRenamed("src", "via"), "via")
+    return joined.where("src <> dst").selectExpr("src", "dst", "head_hops + hops AS hops")
+
+
+def _extension_qty(heads: DataFrame, tails: DataFrame) -> float:
+    """How many paths ``_extend`` would make, from the numbers that meet at each node."""
+    ends = union_all(heads.selectExpr("dst AS via", "1 AS head"), tails.selectExpr("src AS via", "1 AS tail"))
+    meetings = ends.groupBy("via").agg(F.expr("double(count(head)) * count(tail) AS path_qty"))
+    return meetings.agg(F.sum("path_qty")).first()[0]
 
 
 def _shortest(*paths: DataFrame) -> DataFrame:
     return union_all(*paths).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
 
 
+def _reversed(paths: DataFrame) -> DataFrame:
+    return paths.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+
+
 def _nodes(edges: DataFrame, end: str, name: str) -> DataFrame:
     return edges.select(end).toDF(name).distinct()
 
 
-def _among(rows: DataFrame, column: str, nodes: DataFrame | None) -> DataFrame:
-    if nodes is None:
-        return rows
-    return lookup(rows, nodes.toDF(column).distinct(), [column], "left_semi")
+def _among(paths: DataFrame, targets: DataFrame | None) -> DataFrame:
+    return paths if targets is None else lookup(paths, targets.toDF("dst").distinct(), ["dst"], "left_semi")
 
 
 def _lowest_link(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.errors import Refused
 from keyloom.functions.keys import business_key, composite_key, quoted, surrogate_key
 from keyloom.functions.logic import any_of
 from keyloom.operators.relational import union_all
@@ -22,6 +23,9 @@ HUB_KEY = (*ADDRESS, "bk", "gk")
 HUB_COLUMNS = (*HUB_KEY, "upd_dttm")
 OWN_GK = "gk_pk"
 
+# The text of these types differs between engines or time zones, so it cannot be a stored key.
+_NO_KEY_TYPES = ("float", "double", "timestamp", "binary")
+
 # Up to this many offers, their 8-byte hashes are broadcast: about 200 MB as a hash table.
 MAX_BROADCAST_OFFERS = 4_000_000
 
@@ -85,11 +89,23 @@ def at_hubs(hubs: Collection[Hub]) -> Column:
     return any_of(at_hub(hub) for hub in hubs)
 
 
+def column_problems(staging: DataFrame, names: Iterable[str]) -> set[str]:
+    """What keeps any of these columns of a table from holding keys."""
+    types = dict(staging.dtypes)
+    return {
+        f"column {name} of type {types[name]} cannot be a key" if name in types else f"unknown column {name}"
+        for name in names
+        if name not in types or types[name] in _NO_KEY_TYPES
+    }
+
+
 def offer_keys(staging: DataFrame, feeds: Sequence[KeyFeed]) -> DataFrame:
     """One row per staged row and feed that takes it: the hub key, and its session as ``origin``.
 
     All feeds are served by one scan of just the columns that they name.
     """
+    if problems := column_problems(staging, (name for feed in feeds for name in (*feed.key_columns, feed.gk_column))):
+        raise Refused("; ".join(sorted(problems)))
 
     def offer(feed: KeyFeed) -> Column:
         key = F.struct(

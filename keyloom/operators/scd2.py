@@ -113,6 +113,11 @@ def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
     return changes.where(F.col("change_tp").isin(*kinds))
 
 
+def alters_history() -> Column:
+    """Whether a classified change opens or closes a version."""
+    return F.col("change_tp").isin(NEW, CHANGED, MISSING)
+
+
 def open_versions(changes: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """The versions that new and changed keys get, valid from the day on."""
     return of_kind(changes, NEW, CHANGED).select(

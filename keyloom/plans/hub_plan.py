@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
 from keyloom.functions.logic import any_of
-from keyloom.operators.hubs import OWN_GK, Hub, KeyFeed
+from keyloom.operators.hubs import OWN_GK, Hub, KeyFeed, column_problems
 from keyloom.operators.relational import union_all
 from keyloom.plans.conditions import check_conditions, collect_plan
 from keyloom.plans.mappings import (
@@ -33,9 +33,6 @@ from keyloom.plans.rules import ALL_ROWS, rule_conditions
 
 OWN, UNRULED = "own", "unruled"
 
-# The text of these types differs between engines or time zones, so it cannot be a stored key.
-_NO_KEY_TYPES = ("float", "double", "timestamp", "binary")
-
 Source = int | str
 
 
@@ -92,7 +89,8 @@ class SourcePlan:
         conditions = check_conditions(staging, texts)
         problems = {record.problem for record in records} - {None}
         problems |= {f"unusable condition {text}: {why}" for text, why in conditions.faults.items()}
-        problems |= _column_problems(records, dict(staging.dtypes))
+        needed = {name for record in records for name in (*record.key_columns, record.gk_column)}
+        problems |= column_problems(staging, needed - {None})
         if problems:
             raise Refused(f"Source {self.source}: " + "; ".join(sorted(problems)))
         ways = defaultdict(set)
@@ -176,10 +174,3 @@ def _own_key_records(mappings: DataFrame, rules: DataFrame) -> DataFrame:
         "if(has_rule, condition_text, NULL) AS condition_text",
         "if(outcome = 'malformed', concat('malformed rule of ', table_name_rdv), NULL) AS problem",
     )
-
-
-def _column_problems(records: Sequence[Row], types: dict[str, str]) -> set[str]:
-    needed = {name for record in records for name in (*record.key_columns, record.gk_column)} - {None}
-    unknown = {f"unknown column {name}" for name in needed - types.keys()}
-    unfit = {name for name in needed if types.get(name) in _NO_KEY_TYPES}
-    return unknown | {f"column {name} of type {types[name]} cannot be a key" for name in unfit}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyloom.functions.keys import quoted
-from keyloom.operators.relational import latest_per_key
+from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.files import Folder
 from keyloom.sources.parquet import local_frame, read_parts, write_parquet
 
@@ -168,8 +168,15 @@ class KeyedTable(VersionedTable):
         if len(self.live_versions()) > self.max_patches:
             self.publish(self.read())
 
-    def _combine(self, versions: list[str]) -> DataFrame:
+    def read_among(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match one of ``wanted``, which has distinct values of some key columns."""
+        versions = self.live_versions()
+        return self._combine(versions, wanted) if versions else self.initial
+
+    def _combine(self, versions: list[str], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._read_parts(versions, versions[-1])
+        if wanted is not None:
+            rows = lookup(rows, wanted, wanted.columns, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, (*self.newest_by, "version"))
         return rows.drop("version")

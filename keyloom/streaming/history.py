@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.dates import OPEN_END, day_literal
 from keyloom.functions.logic import none_null
-from keyloom.operators.relational import latest_per_key, lookup, union_all
+from keyloom.operators.relational import latest_per_key, union_all
 from keyloom.operators.scd2 import Dimension
 from keyloom.sources.versioned import KeyedTable
 from keyloom.sources.warehouse import Warehouse
@@ -43,9 +43,9 @@ class ObservedHistory:
         return self._table.read().where("end_dt IS NOT NULL").drop(self._dimension.order)
 
     def _merge(self, arrived: DataFrame) -> None:
-        keys, stored = self._dimension.keys, self._table.read()
-        touched = lookup(stored, arrived.select(*keys).distinct(), keys, "left_semi")
-        both = union_all(touched.withColumn("_stored", F.lit(True)), arrived)
+        keys = self._dimension.keys
+        stored = self._table.read_among(arrived.select(*keys).distinct())
+        both = union_all(stored.withColumn("_stored", F.lit(True)), arrived)
         observations = latest_per_key(both, [*keys, "eff_dt"], [self._dimension.order, "_stored"])
 
         values, per_key = F.struct(*self._dimension.tracked), Window.partitionBy(*keys)

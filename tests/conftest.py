@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keyloom.session import build_session
+from tests.scramble import scramble
 from tests.support import Sample, Tables
 
 
@@ -18,9 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Thousands of tiny queries end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("keyloom-tests", "local[*]", settings)
@@ -41,12 +44,18 @@ def sample(data_root: Path) -> Sample:
     return Sample(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def any_sample(request: pytest.FixtureRequest, data_root: Path) -> Sample:
-    """The sample warehouse, and its copy with more nulls and repeats if there is one."""
-    if not (data_root / request.param).exists():
-        pytest.skip(f"There is no data set {request.param}")
-    return Sample(data_root / request.param)
+@pytest.fixture(scope="session", params=["sample", "scrambled"])
+def any_sample(request: pytest.FixtureRequest) -> Sample:
+    """The sample warehouse, and then the scrambled one."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def scrambled(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Sample:
+    """A small warehouse full of nulls, repeats, collisions and extreme values."""
+    folder = tmp_path_factory.mktemp("scrambled")
+    scramble(data_root / "sf0.001", folder)
+    return Sample(folder)
 
 
 @pytest.fixture

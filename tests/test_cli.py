@@ -29,12 +29,17 @@ def test_a_refusal_gives_its_reason_and_exit_code(run, capsys):
 
 
 def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
-    columns = ["--keys", "person_id", "--tracked", ",".join(shop.PERSON.tracked), "--order", "row_no", "--flag", "apply_f"]
+    columns = f"--keys person_id --tracked {','.join(shop.PERSON.tracked)} --order row_no --flag apply_f".split()
     assert run("merge-history", "person_hist", shop.PERSONS, *columns, "--day", "2024-03-10") == 0
     merged = Warehouse(spark, sample.path, str(tmp_path)).versioned("person_hist").read()
     sample.assert_same(shop.with_text_dates(merged), history_sql.SCD2_MERGE)
 
 
+def test_the_queries_are_listed_with_their_purposes(capsys):
+    assert cli.main(["queries"]) == 0
+    assert "hub_split_keys            Business keys" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("run")
 def test_a_query_is_written_to_a_folder(spark, sample, tmp_path):
     assert cli.main(["query", "hub_split_keys", "--data", sample.path, "--out", str(tmp_path / "out")]) == 0

@@ -160,7 +160,8 @@ def test_runs_that_cross_range_borders_are_joined_up(spark, stickiness):
     for key, its_events in groupby(sorted(events), lambda event: event[0]):
         runs = [list(run) for _, run in groupby(its_events, lambda event: event[3])]
         ends = [run[0][1] for run in runs[1:]] + [None]
-        expected.update((key, no, run[0][3], run[0][1], end, len(run)) for no, (run, end) in enumerate(zip(runs, ends), 1))
+        for number, (run, end) in enumerate(zip(runs, ends), 1):
+            expected[key, number, run[0][3], run[0][1], end, len(run)] += 1
     table = frame(spark, "key int, at timestamp_ntz, id int, value string", events)
     many_ranges = {"spark.sql.shuffle.partitions": 23, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, many_ranges):

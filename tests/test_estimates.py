@@ -15,6 +15,7 @@ from keyloom.sources import schemas
 from tests.support import frame, rows
 
 LINES = "sdv_shop_order_lines"
+SECONDS = "datediff('microsecond', start_dttm, end_dttm) / 1e6"
 IS_HELD_OUT = "start_dttm >= '2024-03-01'"
 
 
@@ -76,7 +77,8 @@ def test_the_hub_summary_never_calls_a_present_key_new(spark, any_sample):
 
 def test_a_summary_can_start_empty_and_grow(spark):
     keys = spark.range(4000).selectExpr("CAST(id AS string) AS bk", "if(id % 2 = 0, NULL, 'g') AS gk", "id")
-    assert rows(sketches.screen_keys(keys, sketches.key_summary(keys.where("false"), 0)), "surely_new") == {(True,): 4000}
+    empty = sketches.key_summary(keys.where("false"), 0)
+    assert rows(sketches.screen_keys(keys, empty), "surely_new") == {(True,): 4000}
     summary = sketches.extend_summary(sketches.key_summary(keys.where("id < 1000"), 2000), keys.where("id < 2000"))
     screened = rows(sketches.screen_keys(keys, summary).select(F.col("id") < 2000, "surely_new"))
     assert screened[True, False] == 2000
@@ -84,8 +86,8 @@ def test_a_summary_can_start_empty_and_grow(spark):
 
 
 def test_duration_quantiles_are_durations_of_about_the_right_rank(spark, any_sample):
-    groups = any_sample.records("""
-        SELECT job_nm, step_nm, list_sort(list(datediff('microsecond', start_dttm, end_dttm) / 1e6)) AS durations
+    groups = any_sample.records(f"""
+        SELECT job_nm, step_nm, list_sort(list({SECONDS})) AS durations
         FROM log_dwh WHERE end_dttm >= start_dttm GROUP BY ALL""")
     found = {row[:2]: row[2:] for row in logs.step_duration_quantiles(spark, any_sample.path).collect()}
     assert len(found) == len(groups)
@@ -96,21 +98,21 @@ def test_duration_quantiles_are_durations_of_about_the_right_rank(spark, any_sam
             assert value in durations[max(math.floor((share - 0.01) * size) - 1, 0) : math.ceil((share + 0.01) * size)]
 
 
-def test_the_duration_model_beats_the_overall_median_on_held_out_steps(spark, any_sample):
-    steps = "SELECT log_id, datediff('microsecond', start_dttm, end_dttm) / 1e6 FROM log_dwh WHERE end_dttm > start_dttm"
-    usual = statistics.median(actual for _, actual in any_sample.rows(f"{steps} AND NOT {IS_HELD_OUT}"))
-    scored = logs.step_duration_model(spark, any_sample.path).collect()
-    assert Counter(row[:2] for row in scored) == any_sample.rows(f"{steps} AND {IS_HELD_OUT}")
+def test_the_duration_model_beats_the_overall_median_on_held_out_steps(spark, sample):
+    steps = f"SELECT log_id, {SECONDS} FROM log_dwh WHERE end_dttm > start_dttm"
+    usual = statistics.median(actual for _, actual in sample.rows(f"{steps} AND NOT {IS_HELD_OUT}"))
+    scored = logs.step_duration_model(spark, sample.path).collect()
+    assert Counter(row[:2] for row in scored) == sample.rows(f"{steps} AND {IS_HELD_OUT}")
     error = statistics.median(abs(row.actual_s - row.predicted_s) for row in scored)
     assert error <= 0.6 * statistics.median(abs(row.actual_s - usual) for row in scored)
     assert all(row.is_slow == (row.actual_s > 3 * row.predicted_s) for row in scored)
 
 
-def test_the_volume_model_beats_the_overall_median_on_held_out_steps(spark, any_sample):
+def test_the_volume_model_beats_the_overall_median_on_held_out_steps(spark, sample):
     steps = "SELECT log_id, ins_qty FROM log_dwh WHERE ins_qty > 0"
-    usual = statistics.median(qty for _, qty in any_sample.rows(f"{steps} AND NOT {IS_HELD_OUT}"))
-    scored = logs.load_volume_model(spark, any_sample.path).collect()
-    assert Counter(row[:2] for row in scored) == any_sample.rows(f"{steps} AND {IS_HELD_OUT}")
+    usual = statistics.median(qty for _, qty in sample.rows(f"{steps} AND NOT {IS_HELD_OUT}"))
+    scored = logs.load_volume_model(spark, sample.path).collect()
+    assert Counter(row[:2] for row in scored) == sample.rows(f"{steps} AND {IS_HELD_OUT}")
     error = statistics.median(abs(math.log(row.ins_qty / row.expected_qty)) for row in scored)
     assert error <= 0.7 * statistics.median(abs(math.log(row.ins_qty / usual)) for row in scored)
     assert all(row.is_unusual == (max(row[1:3]) > 5 * min(row[1:3])) for row in scored)

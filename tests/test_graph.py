@@ -51,7 +51,10 @@ def test_seeds_and_targets_narrow_the_walk(spark, edges):
     assert rows(found) == bag(*expected)
 
 
-def test_reached_targets_are_counted_with_the_nearest(spark, edges):
+@pytest.mark.parametrize("few_paths", [graph.FEW_PATHS, 150])
+def test_reached_targets_are_counted_with_the_nearest(spark, edges, monkeypatch, few_paths):
+    monkeypatch.setattr(graph, "FEW_PATHS", few_paths)
+    monkeypatch.setattr(graph, "PATHS_PER_EDGE", 2)
     targets, expected = [5, 5, 7, 110], Counter()
     for seed in dict(EDGES):
         hops = [hops for node, hops in hops_from(seed).items() if node in targets]
@@ -59,6 +62,15 @@ def test_reached_targets_are_counted_with_the_nearest(spark, edges):
     assert rows(graph.reached_targets(edges, nodes(spark, targets))) == expected
 
 
+def test_a_walk_to_targets_does_not_pair_up_the_nodes_around_a_hot_one(spark):
+    size, target = 20_000, -5
+    spokes = f"-1L, id, id + {size}, -1L, id + {2 * size}, id + {size}"
+    around = spark.range(size).selectExpr(f"stack(3, {spokes}) AS (src, dst)")
+    tail = frame(spark, "src bigint, dst bigint", [(0, -3), (-3, -4), (-4, target), (target, -3)])
+    found = graph.reached_targets(around.union(tail), nodes(spark, [target]))
+    assert rows(found, "hops") == {(0,): 1, (1,): 1, (2,): 1, (3,): 1, (4,): 1, (5,): size, (6,): size}
+
+
 def test_waves_are_longest_paths_and_null_before_a_cycle(spark):
     proper = [(src, dst) for src, dst in EDGES if src != dst and src < 125]
     proper += [(300, 301), (301, 302), (302, 301), (302, 303)]
@@ -88,7 +100,8 @@ def test_tree_paths_climb_to_any_height_and_stop_at_broken_chains(spark):
 def test_components_are_named_by_their_smallest_node(edges):
     both_ways = EDGES + [edge[::-1] for edge in EDGES]
     groups = {node: hops_from(node, both_ways) for node in dict(both_ways)}
-    assert rows(graph.components(edges)) == bag(*[(node, min(group)) for node, group in groups.items() if len(group) > 1])
+    expected = [(node, min(group)) for node, group in groups.items() if len(group) > 1]
+    assert rows(graph.components(edges)) == bag(*expected)
 
 
 def test_same_as_groups_follow_chains_of_surrogate_keys_within_one_hub(spark):

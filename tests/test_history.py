@@ -100,7 +100,7 @@ def test_point_in_time_join(spark, versions):
 
 def test_a_history_built_from_snapshots_reads_as_each_snapshot(spark):
     chance, days = random.Random(2), DAYS[::7]
-    staged = [(chance.choice([1, 2, 3, None]), chance.choice(["a", "a", None]), chance.choice(days), no) for no in range(70)]
+    staged = [(*map(chance.choice, ([1, 2, 3, None], ["a", "a", None], days)), no) for no in range(70)]
     staged.append((None, "a", DAYS[-1], 70))
     table = frame(spark, "key int, value string, day date, row_no int", staged)
     built = history.history_from_snapshots(table, ["key"], ["value"], "day", "row_no").collect()

@@ -13,6 +13,7 @@ from keyloom.jobs.release import release
 from keyloom.operators import step_log
 from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, reference_feed
 from keyloom.operators.sessions import parse_session_list
+from keyloom.plans.hub_plan import Metadata, feed_records
 from keyloom.sources import schemas
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
@@ -147,6 +148,24 @@ def test_unusable_metadata_refuses_the_whole_run_and_is_logged(shop, reason):
     assert reason in logged.descr
 
 
+def test_the_preflight_names_the_flaws_that_metadata_alone_can_show(shop):
+    shop.add("prm_s2t_rdv", [mapping for mapping, _ in UNUSABLE.values()])
+    shop.add("prm_s2t_rdv_rule", [its_rule for _, its_rule in UNUSABLE.values()])
+    metadata = Metadata(*map(shop.warehouse.catalog.table, ["prm_s2t_rdv", "prm_s2t_rdv_rule", "prm_src_stm"]))
+    assert {record.problem for record in feed_records(metadata).collect()} - {None} == {
+        "unresolved source stg_shop.nowhere",
+        "no hub for cust",
+        "a reference names no column",
+        "malformed route of cust",
+        "malformed rule of s_or_order",
+    }
+
+
+def test_feeds_in_code_cannot_use_a_float_as_a_key_either(shop):
+    with pytest.raises(Refused, match="price of type double cannot be a key"):
+        hub_load.load_feeds(shop.warehouse, orders(shop), [KeyFeed(KINDS, ("price",), "gk_pk")])
+
+
 def test_an_empty_staging_table_warns_and_an_unknown_source_is_refused(shop):
     shop.add("sdv_shop_visits", [], ORDERS)
     shop.add("prm_s2t_rdv", [{**REFERENCE, "table_name_stg": "visits", "src_stm_id": 13}])

@@ -14,7 +14,8 @@ from tests.support import DAY, OPEN, bag, frame, rows
 
 JANUARY, JANUARY_END, EVE = date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 9)
 THING = scd2.Dimension(keys=("key",), tracked=("value",), order="row_no", flag="apply_f")
-VERSIONS, SNAPSHOT = "key string, value string, eff_dt date, end_dt date", "key string, value string, apply_f int, row_no int"
+VERSIONS = "key string, value string, eff_dt date, end_dt date"
+SNAPSHOT = "key string, value string, apply_f int, row_no int"
 
 # Per key: its versions before, its staged values and flags, and its versions after.
 CASES = {
@@ -55,9 +56,16 @@ def test_a_merge_opens_replaces_closes_and_purges_and_is_safe_to_repeat(spark, t
     for expected_counts in [(3, 4, 2), (0, 0, 0)]:
         assert counts(merge_history(things.warehouse, "things", snapshot, THING, DAY)) == expected_counts
         assert rows(things.warehouse.versioned("things").read()) == bag(*AFTER)
+    assert things.warehouse.versioned("things").live_versions() == ["version=1"]
     assert rows(things.warehouse.versioned("things_rejected").read(), "value") == bag(("keyless",))
 
 
+def test_a_merge_without_changes_still_purges(spark, tables):
+    tables.add("things", [row for row in BEFORE if row[0] in ("same", "inverted")], VERSIONS)
+    run = merge_history(tables.warehouse, "things", frame(spark, SNAPSHOT, [("same", "x", 0, 0)]), THING, DAY)
+    assert (counts(run), rows(tables.warehouse.versioned("things").read(), "key")) == ((0, 0, 0), bag(("same",)))
+
+
 @pytest.mark.parametrize(
     ("staged", "dimension", "day", "reason"),
     [

@@ -4,7 +4,6 @@ import json
 from collections import Counter, defaultdict
 
 import duckdb
-import pytest
 
 from keyloom.queries import hub_loads, mappings, staging
 from keyloom.queries import shop_sql as sql
@@ -121,47 +120,44 @@ def test_sync_then_load_hubs(spark, sample):
     assert steps.index("write_versions") < steps.index("append_keys") < steps.index("finish")
 
 
-def test_hub_load_preflight_agrees_with_the_load(spark, any_sample):
-    records = mappings.hub_load_preflight(spark, any_sample.path).where("src_stm_id = 101").collect()
-    if any(record.problem for record in records):
-        with pytest.raises(UNUSABLE):
-            offers(any_sample, "stg_shop.order_lines", LINES)
-    else:
-        addressed = {(record.hub_nm, record.owner_id) for record in records}
-        assert addressed == offers(any_sample, "stg_shop.order_lines", LINES).keys()
+def test_hub_load_preflight_agrees_with_the_load(spark, sample):
+    records = mappings.hub_load_preflight(spark, sample.path).where("src_stm_id = 101").collect()
+    assert not any(record.problem for record in records)
+    addressed = {(record.hub_nm, record.owner_id) for record in records}
+    assert addressed == offers(sample, "stg_shop.order_lines", LINES).keys()
 
 
 def test_scan_staging(spark, sample):
     sample.assert_same(staging.scan_staging(spark, sample.path), f"SELECT * FROM {LINES}")
 
 
-def test_rule_filter(spark, any_sample):
+def test_rule_filter(spark, sample):
     passes = defaultdict(list)
-    for rule in current(any_sample, "prm_s2t_rdv_rule", f"{OF_LINES} AND table_name_rdv IS NOT NULL"):
+    for rule in current(sample, "prm_s2t_rdv_rule", f"{OF_LINES} AND table_name_rdv IS NOT NULL"):
         passes[rule["table_name_rdv"]].append(f"({rule_sql(rule['where_json'])})")
     columns = "order_id, line_no, store_cd, ssn, status, qty"
     statement = " UNION ALL ".join(
         f"SELECT '{target}' AS table_name_rdv, {columns} FROM {LINES} WHERE {' OR '.join(conditions)}"
         for target, conditions in passes.items()
     )
-    any_sample.assert_same(staging.rule_filter(spark, any_sample.path), statement)
+    sample.assert_same(staging.rule_filter(spark, sample.path), statement)
 
 
-def test_rule_coverage(spark, any_sample):
-    rules = current(any_sample, "prm_s2t_rdv_rule", f"{OF_LINES} AND table_name_rdv IS NOT NULL")
+def test_rule_coverage(spark, sample):
+    rules = current(sample, "prm_s2t_rdv_rule", f"{OF_LINES} AND table_name_rdv IS NOT NULL")
     expected = {
         (rule["table_name_rdv"], rule["where_json"], *count): 1
         for rule in rules
-        for count in any_sample.rows(f"SELECT count(*) FROM {LINES} WHERE {rule_sql(rule['where_json'])}")
+        for count in sample.rows(f"SELECT count(*) FROM {LINES} WHERE {rule_sql(rule['where_json'])}")
     }
-    assert rows(staging.rule_coverage(spark, any_sample.path), "table_name_rdv", "where_json", "row_qty") == expected
+    assert rows(staging.rule_coverage(spark, sample.path), "table_name_rdv", "where_json", "row_qty") == expected
 
 
-def test_route_coverage(spark, any_sample):
-    lists = current(any_sample, "prm_s2t_rdv", f"{OF_LINES} AND column_name_stg = 'doc_ref'")
+def test_route_coverage(spark, sample):
+    lists = current(sample, "prm_s2t_rdv", f"{OF_LINES} AND column_name_stg = 'doc_ref'")
     routes = {json.dumps(route) for mapping in lists for route in json.loads(mapping["ref_to_stg"] or "[]")}
     picks = " + ".join(["0", *[f"if({route_sql(json.loads(route))}, 1, 0)" for route in routes]])
     statement = f"""
         SELECT doc_tp, {picks} AS route_qty, count(*) AS row_qty, count(DISTINCT doc_ref) AS ref_qty
         FROM {LINES} GROUP BY ALL"""
-    any_sample.assert_same(staging.route_coverage(spark, any_sample.path), statement)
+    sample.assert_same(staging.route_coverage(spark, sample.path), statement)

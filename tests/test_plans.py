@@ -92,7 +92,8 @@ def test_only_a_table_that_cannot_fill_the_cores_is_shuffled_before_parsing(spar
 def test_copies_of_a_route_list_collapse_before_it_is_parsed(spark, sample):
     lists = shop.table(spark, sample.path, "prm_s2t_rdv").select("ref_to_stg").distinct()
     after_shuffle, _, before_shuffle = plan_of(route_records(lists)).partition("Exchange")
-    assert "from_json" in after_shuffle and "from_json" not in before_shuffle
+    assert "_records" in after_shuffle
+    assert "_records" not in before_shuffle and "from_json" not in before_shuffle
 
 
 @pytest.mark.parametrize("operator", [kv.flatten, kv.search])

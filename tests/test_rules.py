@@ -40,7 +40,8 @@ def test_each_target_gets_the_rows_that_pass_any_of_its_rules(spark, staged):
     }
     rules = [(target, rule) for target, (rule, _) in kept.items()] + [("two rules", [term("qty", "in", "(5)")])]
     split, faults = split_by_rules(staged, stored(spark, rules))
-    assert rows(split, "table_name_rdv", "id") == bag(*[(target, id) for target, (_, ids) in kept.items() for id in ids])
+    expected = [(target, number) for target, (_, numbers) in kept.items() for number in numbers]
+    assert rows(split, "table_name_rdv", "id") == bag(*expected)
     assert not faults
 
 

@@ -33,7 +33,8 @@ def ingest(tables, tmp_path):
 
 
 def test_quoted_text_survives_and_null_differs_from_empty(ingest):
-    notes = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "\r\n", "back\\slash\\", "#1 Ключ😀", "x" * 100_000]
+    notes = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "\r\n", "back\\slash\\", "#1 Ключ😀"]
+    notes.append("x" * 100_000)
     fields = ["" if note is None else '"' + note.replace('"', '""') + '"' for note in notes]
     table = ingest({7: HEADER + "".join(f"1,{field},0.50,2024-03-10\n" for field in fields)})
     assert rows(table.accepted(), "ssn", *EXTRACT.names) == bag(
@@ -108,7 +109,8 @@ def test_exactly_one_of_equal_last_rows_is_marked(spark):
 
 def test_texts_are_joined_in_order_with_their_repeats(spark):
     values = [(1, None, "a"), (1, 2, "b"), (1, 2, "B"), (1, 2, "b"), (1, 1, ""), (1, 1, None), (2, 1, None)]
-    joined = relational.concat_ordered(frame(spark, "key int, at int, text string", values), ["key"], ["at"], "text", "/")
+    table = frame(spark, "key int, at int, text string", values)
+    joined = relational.concat_ordered(table, ["key"], ["at"], "text", "/")
     assert rows(joined) == bag((1, "/B/b/b/a", 5), (2, None, 0))
 
 

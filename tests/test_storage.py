@@ -64,7 +64,8 @@ def test_a_failed_run_is_logged_without_a_finish(spark, tmp_path):
         raise KeyError("lost")
     stored = log.steps_of(run)
     assert stored.schema == frame(spark, schemas.STEP_LOG, []).schema
-    assert rows(stored.where("start_dttm <= end_dttm"), "step_nm", "step_prm", "ins_qty", "log_tp", "err", "env_nm") == bag(
+    timed = stored.where("start_dttm <= end_dttm")
+    assert rows(timed, "step_nm", "step_prm", "ins_qty", "log_tp", "err", "env_nm") == bag(
         ("count", '{"table": "t"}', 3, 1, None, "test"), ("abort", None, None, 3, "'lost'", "test")
     )
     returned = json_records(frame(spark, "log string", [(run.to_json(),)]), "log", "step int, ins_qty int")
