@@ -63,6 +63,11 @@ def _load_sources(warehouse: Warehouse, options: Namespace) -> Run:
     return hub_load.load_sources(warehouse, options.sources, day=options.day)
 
 
+def _catch_up(warehouse: Warehouse, options: Namespace) -> Run:
+    """Load every session of a source after the last on record, and move the record forward."""
+    return hub_load.catch_up_source(warehouse, options.source_id, day=options.day)
+
+
 def _sync_mappings(warehouse: Warehouse, options: Namespace) -> Run:
     """Merge the staged mappings into their history."""
     return mapping_sync.sync_mappings(warehouse, options.scope, day=options.day)
@@ -122,6 +127,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--sessions", help='a list such as [{"ssn": 9}]; default: the latest')
 
     add_job("load-sources", _load_sources).add_argument("sources", nargs="+", **source)
+    add_job("catch-up", _catch_up).add_argument("source_id", type=int)
     add_job("sync-mappings", _sync_mappings).add_argument("--scope", help="only this schema.table")
 
     command = add_job("release", _release)

@@ -6,8 +6,7 @@ stop at any point, therefore adds just what is still missing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import suppress
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -30,19 +29,14 @@ from keyloom.operators.hubs import (
     offer_keys,
 )
 from keyloom.operators.relational import union_all
-from keyloom.operators.sessions import parse_session_list, select_sessions, session_sizes
+from keyloom.operators.sessions import After, Sessions, find_sessions, select_sessions
 from keyloom.plans.hub_plan import Metadata, Source, SourcePlan, plan_sources
 from keyloom.sources.hub_store import HubStore
-from keyloom.sources.journal import LoadControl
 from keyloom.sources.parquet import observed
 from keyloom.sources.run_log import ERROR, Run
 from keyloom.sources.warehouse import Warehouse
 
-JOB = "hub_load"
-
-# Sessions to load: the latest (None), those of a JSON list such as [{"ssn": 9}], or some numbers.
-Sessions = str | Iterable[int] | None
-
+_JOB, _CATCH_UP_JOB = "hub_load", "hub_catch_up"
 _HUB_STEP = "count_keys"
 
 
@@ -59,12 +53,12 @@ class Batch:
     hubs: set[Hub] = field(default_factory=set)
     unruled: set[Hub] = field(default_factory=set)
 
-    def add(self, rows: DataFrame, row_qty: int, feeds: Sequence[KeyFeed]) -> Batch:
-        """Add what some counted staging rows offer through the feeds."""
+    def add(self, staging: DataFrame, sizes: Mapping[int, int], feeds: Sequence[KeyFeed]) -> Batch:
+        """Add what some sessions, given with their numbers of rows, offer through the feeds."""
         self.hubs |= {feed.hub for feed in feeds}
-        if row_qty and feeds:
-            self.offers.append(offer_keys(rows, feeds))
-            self.max_offers += row_qty * len(feeds)
+        if sizes and feeds:
+            self.offers.append(offer_keys(select_sessions(staging, sizes), feeds))
+            self.max_offers += sum(sizes.values()) * len(feeds)
         return self
 
 
@@ -80,7 +74,7 @@ def load_hubs(
 
     Raises ``Refused``, having logged why and written no key, if the metadata cannot be used.
     """
-    with warehouse.log.run(JOB, str(source)) as run:
+    with warehouse.log.run(_JOB, str(source)) as run:
         batch = Batch()
         (plan,) = _read_plans(run, warehouse, [source], day)
         _add_source(run, warehouse, batch, plan, sessions)
@@ -99,7 +93,7 @@ def load_sources(
 
     A source that is refused is logged and left out. The run then counts as ``failed``.
     """
-    with warehouse.log.run(JOB, ",".join(sorted(map(str, sources)))) as run:
+    with warehouse.log.run(_JOB, ",".join(sorted(map(str, sources)))) as run:
         load_sources_within(run, warehouse, sources, day, load_ts)
     return run
 
@@ -112,11 +106,15 @@ def load_sources_within(
     load_ts: datetime | None,
 ) -> None:
     """The steps of ``load_sources``, as part of a larger run."""
-    batch = Batch()
+    batch, outcomes = Batch(), {}
     for plan in _read_plans(run, warehouse, sources, day):
-        with suppress(Refused):
-            _add_source(run, warehouse, batch, plan, None)
+        try:
+            outcomes[plan.source] = f"Loaded sessions {_add_source(run, warehouse, batch, plan, None)}"
+        except Refused as reason:
+            outcomes[plan.source] = f"Refused: {reason}"
     register(run, warehouse.hubs, batch, load_ts)
+    for source, outcome in outcomes.items():
+        run.note("source_outcome", source=source).descr = outcome
 
 
 def load_feeds(
@@ -128,9 +126,9 @@ def load_feeds(
     load_ts: datetime | None = None,
 ) -> Run:
     """Load a staging table through feeds that are given in code, not in metadata."""
-    with warehouse.log.run(JOB, _hub_names(feeds)) as run:
-        batch = Batch().add(*_find_sessions(run, staging, sessions), feeds)
-        register(run, warehouse.hubs, batch, load_ts)
+    with warehouse.log.run(_JOB, _hub_names(feeds)) as run:
+        sizes = _find_sessions(run, staging, sessions)
+        register(run, warehouse.hubs, Batch().add(staging, sizes, feeds), load_ts)
     return run
 
 
@@ -146,17 +144,29 @@ def load_hub_by_hub(
 
     A long load can so be stopped between hubs, by closing the iterator, without losing its work.
     """
-    with warehouse.log.run(JOB, _hub_names(feeds)) as run:
-        rows, row_qty = _find_sessions(run, staging, sessions)
+    with warehouse.log.run(_JOB, _hub_names(feeds)) as run:
+        sizes = _find_sessions(run, staging, sessions)
         for hub in dict.fromkeys(feed.hub for feed in feeds):
-            batch = Batch().add(rows, row_qty, [feed for feed in feeds if feed.hub == hub])
+            batch = Batch().add(staging, sizes, [feed for feed in feeds if feed.hub == hub])
             register(run, warehouse.hubs, batch, load_ts)
             yield hub
 
 
+def catch_up_source(
+    warehouse: Warehouse, source_id: int, *, day: date | None = None, load_ts: datetime | None = None
+) -> Run:
+    """Like ``load_hubs``, for every session after the source's last on record; see ``catch_up``."""
+    with warehouse.log.run(_CATCH_UP_JOB, str(source_id)) as run:
+        batch = Batch()
+        (plan,) = _read_plans(run, warehouse, [source_id], day)
+        loaded = _add_source(run, warehouse, batch, plan, After(warehouse.control.last_session(source_id)))
+        register(run, warehouse.hubs, batch, load_ts)
+        _advance_control(run, warehouse, source_id, loaded)
+    return run
+
+
 def catch_up(
     warehouse: Warehouse,
-    control: LoadControl,
     source_id: int,
     staging: DataFrame,
     feeds: Sequence[KeyFeed],
@@ -169,19 +179,13 @@ def catch_up(
     The record moves only after the keys are stored. By default all sessions share one pass over the
     hubs, which gives each key the same ``origin`` as loading them in turn would.
     """
-    with warehouse.log.run("hub_catch_up", str(source_id)) as run:
-        with run.step("find_sessions") as step:
-            last = control.last_session(source_id)
-            pending = staging if last is None else staging.where(F.col("ssn") > last)
-            sizes = sorted(session_sizes(pending).collect())
-            step.descr = f"{len(sizes)} sessions after {last}"
+    with warehouse.log.run(_CATCH_UP_JOB, str(source_id)) as run:
+        sizes = sorted(_find_sessions(run, staging, After(warehouse.control.last_session(source_id))).items())
         chunk_size = sessions_per_write or len(sizes) or 1
         for start in range(0, len(sizes), chunk_size):
             chunk = dict(sizes[start : start + chunk_size])
-            batch = Batch().add(select_sessions(pending, chunk), sum(chunk.values()), feeds)
-            register(run, warehouse.hubs, batch, load_ts)
-            with run.step("advance_control", last_ssn=max(chunk)):
-                control.advance(source_id, max(chunk))
+            register(run, warehouse.hubs, Batch().add(staging, chunk, feeds), load_ts)
+            _advance_control(run, warehouse, source_id, chunk)
     return run
 
 
@@ -200,7 +204,7 @@ def load_from_documents(
     Documents carry no surrogate keys. So a value is known if the hub has it under any, and a new one
     gets a derived key.
     """
-    with warehouse.log.run(JOB, hub.name) as run:
+    with warehouse.log.run(_JOB, hub.name) as run:
         pairs = kv.values_of(documents.select(id_column, column), column, key)
         offers = pairs.select(
             F.lit(hub.name).alias("hub_nm"),
@@ -273,40 +277,38 @@ def _read_plans(
         return plan_sources(metadata, sources)
 
 
-def _add_source(
-    run: Run, warehouse: Warehouse, batch: Batch, plan: SourcePlan, sessions: Sessions
-) -> None:
+def _add_source(run: Run, warehouse: Warehouse, batch: Batch, plan: SourcePlan, sessions: Sessions) -> list[int]:
+    """Add a source to the batch, unless it is refused, and return the sessions that were found."""
     with run.step("find_table", source=plan.source) as step:
         step.descr = table = plan.table()
         if table is None:
             step.warn(f"Source {plan.source} has no reference and no own key to load")
-            return
+            return []
         if not warehouse.catalog.exists(table):
             raise Refused(f"The staging table {table} does not exist")
         staging = warehouse.catalog.as_stored(table)
-    rows, row_qty = _find_sessions(run, staging, sessions, source=plan.source)
+    sizes = _find_sessions(run, staging, sessions, source=plan.source)
     with run.step("check_metadata", source=plan.source) as step:
-        feeds = plan.feeds(rows)
+        feeds = plan.feeds(select_sessions(staging, sizes))
         step.descr = f"{len(feeds)} feeds into {_hub_names(feeds)}"
-    batch.add(rows, row_qty, feeds)
-    batch.unruled |= plan.hubs(rows) - batch.hubs
+    batch.add(staging, sizes, feeds)
+    batch.unruled |= plan.hubs(staging) - batch.hubs
+    return sorted(sizes)
 
 
-def _find_sessions(
-    run: Run, staging: DataFrame, sessions: Sessions, **about: object
-) -> tuple[DataFrame, int]:
-    """The rows of the sessions, and their number."""
+def _find_sessions(run: Run, staging: DataFrame, sessions: Sessions, **about: object) -> dict[int, int]:
     with run.step("find_sessions", **about) as step:
-        if sessions is None:
-            found = session_sizes(staging).orderBy(F.desc("ssn")).limit(1)
-        else:
-            wanted = parse_session_list(sessions) if isinstance(sessions, str) else sessions
-            found = session_sizes(select_sessions(staging, wanted))
-        sizes = dict(found.collect())
+        sizes = find_sessions(staging, sessions)
         step.descr = f"{sum(sizes.values())} rows in sessions {sorted(sizes)}"
         if not sizes:
             step.warn("There is no session to load")
-    return select_sessions(staging, sizes), sum(sizes.values())
+    return sizes
+
+
+def _advance_control(run: Run, warehouse: Warehouse, source_id: int, loaded: Collection[int]) -> None:
+    if loaded:
+        with run.step("advance_control", last_ssn=max(loaded)):
+            warehouse.control.advance(source_id, max(loaded))
 
 
 def _hub_names(feeds: Collection[KeyFeed]) -> str:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyloom.functions.dates import time_literal, utc_now
 from keyloom.operators import hub_audit, sketches
 from keyloom.operators.hubs import Hub, KeyFeed, distinct_keys, offer_keys
 from keyloom.operators.relational import union_all
 from keyloom.sources.hub_store import HubStore
-from keyloom.sources.versioned import GrowingTable
+from keyloom.sources.versioned import GrowingTable, VersionedTable
 from keyloom.sources.warehouse import Warehouse
 
 
@@ -46,8 +48,20 @@ def record_collisions(
     return history.read()
 
 
-def summarize_hub(warehouse: Warehouse, hub: Hub) -> DataFrame:
-    """Store a summary of the hub as it is now, for ``sketches.screen_keys``, and return it."""
-    keys = warehouse.hubs.read([hub])
-    table = warehouse.versioned(f"summary_{hub.name}_{hub.source_id}")
-    return table.write(sketches.key_summary(keys, keys.count()))
+def summarize_hub(warehouse: Warehouse, hub: Hub, *, afresh: bool = False) -> DataFrame:
+    """The hub's stored summary for ``sketches.screen_keys``, after bringing it up to date.
+
+    Only the first call reads the whole hub; later ones add what has been loaded since. The summary
+    keeps its size, so make it ``afresh`` once the hub has grown by half, or it screens out less.
+    """
+    store, version = warehouse.hubs, warehouse.hubs.version()
+    table = VersionedTable(warehouse.spark, warehouse.path(f"hub_summary/{hub.source_id}-{quote(hub.name, safe='')}"))
+    stored = table.read().select("hub_version").first() if table.version() and not afresh else None
+    if stored is None:
+        keys = store.read([hub])
+        summary = sketches.key_summary(keys, keys.count())
+    elif stored.hub_version < version:
+        summary = sketches.extend_summary(table.read(), store.written_after(stored.hub_version, hub))
+    else:
+        return table.read()
+    return table.write(summary.withColumn("hub_version", F.lit(version)))

@@ -29,7 +29,7 @@ ANSWER_KEYS = "%ANSWER%"
 
 MALFORMED = ("not_json", "not_array", "bad_message")
 
-_LEVELS_PER_PASS = 3
+_LEVELS_PER_PASS = 4
 
 
 def flatten(documents: DataFrame, column: str, list_member: str = LIST_MEMBER) -> DataFrame:

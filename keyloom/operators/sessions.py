@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ from pyspark.sql import functions as F
 from keyloom.errors import Refused
 
 
+@dataclass(frozen=True)
+class After:
+    """All sessions above this one; all there are if it is ``None``."""
+
+    session: int | None
+
+
+# A choice of sessions: the latest (None), a JSON list such as [{"ssn": 9}], some numbers, or a range.
+Sessions = str | Iterable[int] | After | None
+
+
 def parse_session_list(text: str) -> list[int]:
     """The distinct sessions of a list such as ``[{"ssn": 9}, {"ssn": "17"}]``, ascending."""
     try:
@@ -44,9 +56,16 @@ def select_sessions(staging: DataFrame, sessions: Iterable[int]) -> DataFrame:
     return staging.where(F.col("ssn").isin(list(sessions)))
 
 
-def session_sizes(staging: DataFrame) -> DataFrame:
-    """The ``row_qty`` of each session."""
-    return staging.groupBy("ssn").agg(F.count("*").alias("row_qty"))
+def find_sessions(staging: DataFrame, wanted: Sessions) -> dict[int, int]:
+    """The wanted sessions that the table has, with their numbers of rows."""
+    sizes = staging.groupBy("ssn").count()
+    if wanted is None:
+        sizes = sizes.orderBy(F.desc("ssn")).limit(1)
+    elif not isinstance(wanted, After):
+        sizes = select_sessions(sizes, parse_session_list(wanted) if isinstance(wanted, str) else wanted)
+    elif wanted.session is not None:
+        sizes = sizes.where(F.col("ssn") > wanted.session)
+    return dict(sizes.collect())
 
 
 def session_summary(

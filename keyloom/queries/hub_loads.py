@@ -17,7 +17,6 @@ from keyloom.operators.hubs import HUB_COLUMNS, HUB_KEY
 from keyloom.operators.sessions import latest_session
 from keyloom.queries import shop
 from keyloom.queries.shop import LOAD_DAY, LOAD_TS, ORDER_LINES, fresh_warehouse, table
-from keyloom.sources.journal import LoadControl
 from keyloom.sources.warehouse import Warehouse
 
 _SOURCES = (shop.ORDER_LINE_SOURCE, shop.PERSON_SOURCE)
@@ -86,9 +85,9 @@ def load_own_hub(spark: SparkSession, data_path: str) -> DataFrame:
 def load_hubs_catch_up(spark: SparkSession, data_path: str) -> DataFrame:
     """Load buyers and products from all sessions after the last on record; ``ssn`` is a key's first."""
     warehouse, source_id = fresh_warehouse(spark, data_path), shop.ORDER_LINE_HUB.source_id
-    control = LoadControl(spark, warehouse.path("prm_load_cntr"), {source_id: _LAST_LOADED_SESSION})
+    warehouse.control.advance(source_id, _LAST_LOADED_SESSION)
     staging, feeds = warehouse.catalog.table(ORDER_LINES), [shop.BUYER_FEED, shop.PRODUCT_FEED]
-    hub_load.catch_up(warehouse, control, source_id, staging, feeds, load_ts=LOAD_TS)
+    hub_load.catch_up(warehouse, source_id, staging, feeds, load_ts=LOAD_TS)
     return warehouse.hubs.stored().select(*HUB_KEY, F.col("origin").alias("ssn"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.hubs import HUB_COLUMNS, Hub, arrange_for_writing, at_hubs
+from keyloom.operators.hubs import HUB_COLUMNS, Hub, arrange_for_writing, at_hub, at_hubs
 from keyloom.sources import schemas
 from keyloom.sources.parquet import read_parts
 from keyloom.sources.versioned import VersionedTable
@@ -39,6 +39,14 @@ class HubStore:
         """The rows in this store's own files, with the ``origin`` that first offered each key."""
         return self._files("*")
 
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._table.version()
+
+    def written_after(self, version: int, hub: Hub) -> DataFrame:
+        """The hub's rows that were stored after that version."""
+        return self._files(str(hub.source_id), version).where(at_hub(hub))
+
     def append(self, rows: DataFrame) -> None:
         """Add hub rows. The caller has made sure that they are new, and arranged them for writing."""
         self._table.publish(rows, patch=True)
@@ -48,8 +56,8 @@ class HubStore:
         typed = rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint"))
         return self._table.write(arrange_for_writing(typed))
 
-    def _files(self, sources: str) -> DataFrame:
-        folder, versions = self._table.folder, self._table.live_versions()
+    def _files(self, sources: str, after: int = 0) -> DataFrame:
+        folder, versions = self._table.folder, self._table.live_versions(after)
         parts = folder.find(f"{_one_of(versions)}/src_stm_id={sources}") if versions else []
         rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
         return rows.selectExpr(*HUB_COLUMNS, "origin")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +35,14 @@ class Journal:
 
 
 class LoadControl(Journal):
-    """The last session loaded from each source. ``start`` says where sources stood at first."""
+    """The last session loaded from each source."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, start: Mapping[int, int] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schemas.LOAD_CONTROL)
-        self._start = dict(start or {})
 
     def last_session(self, source_id: int) -> int | None:
         """The source's last loaded session, or ``None`` if it was never loaded."""
-        records = self.read().where(F.col("src_stm_id") == source_id)
-        last = records.agg(F.max("last_ssn")).first()[0]
-        return self._start.get(source_id) if last is None else last
+        return self.read().where(F.col("src_stm_id") == source_id).agg(F.max("last_ssn")).first()[0]
 
     def advance(self, source_id: int, session: int) -> None:
         """Record that the source is loaded up to and including the session."""

@@ -76,14 +76,18 @@ class VersionedTable:
         yield version
         self.folder.create_file(f"{_PATCH if patch else _FULL}={number}")
 
-    def live_versions(self) -> list[str]:
-        """The folder names of the last full version and of the patches after it, oldest first."""
+    def live_versions(self, after: int = 0) -> list[str]:
+        """The folder names of the last full version and of its patches, oldest first, above a number."""
         live: list[str] = []
         for marker in sorted(self.folder.find("_*=*"), key=_number):
             if marker.startswith(_FULL):
                 live.clear()
             live.append(f"version={_number(marker)}")
-        return live
+        return [version for version in live if _number(version) > after]
+
+    def version(self) -> int:
+        """The number of the last version that counts; 0 before the first."""
+        return max(map(_number, self.live_versions()), default=0)
 
     def was_replaced(self) -> bool:
         """Whether a full version has been written."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.sources.catalog import Catalog
 from keyloom.sources.hub_store import HubStore
+from keyloom.sources.journal import LoadControl
 from keyloom.sources.run_log import RunLog
 from keyloom.sources.screened import ScreenedTable
 from keyloom.sources.versioned import VersionedTable
@@ -39,6 +40,11 @@ class Warehouse:
         """The log of the jobs that ran on this state folder."""
         return RunLog(self.spark, self.path("log_dwh"))
 
+    @cached_property
+    def control(self) -> LoadControl:
+        """The last session that was caught up from each source."""
+        return LoadControl(self.spark, self.path("prm_load_cntr"))
+
     def versioned(self, name: str) -> VersionedTable:
         """A table that jobs replace as a whole."""
         return VersionedTable(self.spark, self.path(name), initial=self._input(name))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from keyloom.errors import Refused
 from keyloom.jobs import hub_load, hub_upkeep
 from keyloom.jobs.release import release
-from keyloom.operators import step_log
-from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, reference_feed
+from keyloom.operators import sketches, step_log
+from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, offer_keys, reference_feed
 from keyloom.operators.sessions import parse_session_list
 from keyloom.plans.hub_plan import Metadata, feed_records
 from keyloom.sources import schemas
@@ -181,7 +181,12 @@ def test_sources_share_hubs_and_a_refused_one_does_not_stop_the_others(shop):
     shop.add("prm_s2t_rdv", [REFERENCE, visits, {**REFERENCE, "table_name_stg": "kinds", "src_stm_id": 12}])
     run = hub_load.load_sources(shop.warehouse, [12, 13, "stg_shop.orders"], day=DAY)
     assert added(shop) == bag(*NEW_CUSTOMERS, (*CUSTOMERS, "6", "g6"))
-    assert [step.err for step in run.steps if step.err] == ["The staging table sdv_shop.kinds does not exist"]
+    assert run.failed
+    assert [step.descr for step in run.steps if step.step_nm == "source_outcome"] == [
+        "Refused: The staging table sdv_shop.kinds does not exist",
+        "Loaded sessions [8]",
+        "Loaded sessions [2]",
+    ]
 
 
 def test_a_load_that_fails_midway_reaches_no_hub_and_keeps_its_log(shop):
@@ -202,15 +207,16 @@ def test_a_load_that_is_stopped_between_hubs_is_finished_by_the_next(shop):
     assert rows(step_log.run_summary(shop.warehouse.log.read()), "outcome") == bag(("unfinished",), ("ok",))
 
 
-def test_catching_up_resumes_from_the_control_table(spark, shop, monkeypatch):
+def test_catching_up_resumes_from_the_control_table(shop, monkeypatch):
     shop.add("sdv_shop_orders", [(3, 6, "A", 1, 1.0, 7, "g7", "p6"), (3, 7, "A", 1, 1.0, 3, "g3", "p7")], ORDERS)
-    control = LoadControl(spark, shop.warehouse.path("control"), {10: 1})
+    control = shop.warehouse.control
+    control.advance(10, 1)
 
     def catch_up():
-        return hub_load.catch_up(shop.warehouse, control, 10, orders(shop), FEEDS[:1], sessions_per_write=1)
+        return hub_load.catch_up(shop.warehouse, 10, orders(shop), FEEDS[:1], sessions_per_write=1)
 
     with monkeypatch.context() as crash, pytest.raises(TypeError):
-        crash.setattr(control, "add", None)
+        crash.setattr(LoadControl, "advance", None)
         catch_up()
     assert (control.last_session(10), added(shop)) == (1, bag(*NEW_CUSTOMERS))
     catch_up()
@@ -219,6 +225,13 @@ def test_catching_up_resumes_from_the_control_table(spark, shop, monkeypatch):
     assert [step.step_nm for step in catch_up().steps] == ["find_sessions", "finish"]
 
 
+def test_a_source_is_caught_up_by_its_metadata_from_its_first_session(shop):
+    shop.add("prm_s2t_rdv", [REFERENCE])
+    hub_load.catch_up_source(shop.warehouse, 10, day=DAY)
+    assert (shop.warehouse.control.last_session(10), added(shop)) == (2, bag(*NEW_CUSTOMERS, (*CUSTOMERS, "5", "g5")))
+    assert report(shop, hub_load.catch_up_source(shop.warehouse, 10, day=DAY)) == bag((*CUSTOMERS, 0, 0, 1))
+
+
 def test_keys_from_documents_are_known_under_any_surrogate_key(spark, shop):
     bodies = [(3, document(("who", 7), ("who", 8))), (2, document(("who", "7"), ("who", None))), (1, "broken")]
     requests = frame(spark, "id int, body string", bodies)
@@ -261,6 +274,21 @@ def test_a_collision_goes_on_record_once(shop):
         assert rows(history) == bag(("rdv.h_cu", "g7", "007", "7", "cust", 11, EARLIER))
 
 
+def test_the_stored_summary_follows_later_loads_and_rewrites(shop):
+    offered = offer_keys(orders(shop), FEEDS[:1]).select("bk", "gk").distinct()
+
+    def surely_new():
+        screened = sketches.screen_keys(offered, hub_upkeep.summarize_hub(shop.warehouse, CUSTOMERS))
+        return {row.bk for row in screened.where("surely_new").collect()}
+
+    assert surely_new() == surely_new() == {"5", "7", "-1", "9"}
+    hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1], [1])
+    assert surely_new() == {"7", "-1", "9"}
+    hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1], [2])
+    hub_upkeep.deduplicate_hubs(shop.warehouse.hubs)
+    assert not surely_new()
+
+
 def test_hubs_of_any_name_can_share_a_source(spark, tmp_path):
     names = ["rdv.h_ca", "rdv.h_/ *", "a\x00b", "😀" * 300, ""]
     store = HubStore(spark, str(tmp_path / "hubs [1]"))
