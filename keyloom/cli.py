@@ -87,7 +87,7 @@ def _merge_history(warehouse: Warehouse, options: Namespace) -> Run:
 
 def _compact_history(warehouse: Warehouse, options: Namespace) -> None:
     """Drop a history's inverted versions, and fuse those that changed nothing."""
-    history_merge.compact_history(warehouse, options.table)
+    history_merge.compact_history(warehouse, options.table, options.day)
 
 
 def _deduplicate_hubs(warehouse: Warehouse, _options: Namespace) -> None:
@@ -142,7 +142,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--order", help="of a key's rows, that with the highest value here counts")
     command.add_argument("--flag", help="only rows with 0 in this column are applied")
 
-    add_job("compact-history", _compact_history, dated=False).add_argument("table")
+    add_job("compact-history", _compact_history).add_argument("table")
     add_job("deduplicate-hubs", _deduplicate_hubs, dated=False)
 
     commands.add_parser("queries", help="List the ready-made queries, with what each is for.")

@@ -3,3 +3,7 @@
 
 class Refused(Exception):
     """A job found its input or metadata unusable, and stopped before writing any data."""
+
+
+class Overtaken(Refused):
+    """Another job changed a table between this job's read and its write, which therefore does not count."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
-from keyloom.functions.dates import day_literal, is_inverted
+from keyloom.functions.dates import day_literal, is_inverted, utc_now
 from keyloom.functions.logic import none_null
 from keyloom.operators import scd2
 from keyloom.operators.history import as_of, fuse_versions
@@ -33,10 +33,10 @@ def merge_history(
     row is left, which would close every version, or if a key is pending twice and the dimension has
     no order to choose by. With ``refuse_backdated``, also if any version starts after the day.
     """
-    target, has_key = warehouse.versioned(table), none_null(*dimension.keys)
+    has_key = none_null(*dimension.keys)
     with warehouse.log.run("history_merge", table) as run:
         with run.step("check_source") as check:
-            history = target.read()
+            history, replace = warehouse.history(table).revise(day)
             keyed_qty, check.rej_qty = snapshot.agg(F.count_if(has_key), F.count_if(~has_key)).first()
             if not keyed_qty:
                 raise Refused("The snapshot is empty")
@@ -55,7 +55,7 @@ def merge_history(
                 warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
                 check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
             if needs_rewrite(history, found.metrics):
-                target.publish(scd2.apply_changes(history, found.rows, dimension, day))
+                replace(scd2.apply_changes(history, found.rows, dimension, day))
             step.set_counts(found.metrics)
     return run
 
@@ -65,12 +65,14 @@ def needs_rewrite(history: DataFrame, totals: Mapping[str, int]) -> bool:
     return any(totals[name] for name in scd2.change_totals()) or not history.where(is_inverted()).isEmpty()
 
 
-def compact_history(warehouse: Warehouse, table: str) -> DataFrame:
+def compact_history(warehouse: Warehouse, table: str, day: date | None = None) -> DataFrame:
     """Replace a history by one without inverted versions and with equal neighbours fused.
 
-    Returns it as stored, where ``version_qty`` tells how many versions went into each.
+    This also unites the files of many merges. Returns the history as stored, where ``version_qty``
+    tells how many versions went into each.
     """
-    target = warehouse.versioned(table)
-    history = target.read()
+    target = warehouse.history(table)
+    history, replace = target.revise(day or utc_now().date(), whole=True)
     values = [name for name in history.columns if name not in ("eff_dt", "end_dt", "version_qty")]
-    return target.write(fuse_versions(history, values))
+    replace(fuse_versions(history, values))
+    return target.read()

@@ -1,7 +1,8 @@
 """Hub loads: registering the business keys that staged rows offer and the hubs lack.
 
 Every load compares with the stored hubs before it appends. Running one again, after a success or a
-stop at any point, therefore adds just what is still missing.
+stop at any point, therefore adds just what is still missing. A load that finds the hubs changed by
+another when it has written compares and writes again, so that it does not double the other's keys.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.errors import Refused
+from keyloom.errors import Overtaken, Refused
 from keyloom.functions.dates import time_literal, utc_now
 from keyloom.functions.keys import business_key, surrogate_key
 from keyloom.operators import kv
@@ -219,10 +220,15 @@ def load_from_documents(
 def register(run: Run, store: HubStore, batch: Batch, load_ts: datetime | None = None) -> None:
     """Append a batch's new keys in one write, and log per hub what was offered and written."""
     hubs, counts = sorted(batch.hubs), {}
-    if batch.offers:
+    while batch.offers:
         with run.step("append_keys") as step:
-            counts = _append_new_keys(store, batch, hubs, load_ts or utc_now())
-            step.descr = f"{sum(new for _, new in counts.values())} new keys in {len(hubs)} hubs"
+            try:
+                counts = _append_new_keys(store, batch, hubs, load_ts or utc_now())
+            except Overtaken:
+                step.warn("Another load changed the hubs meanwhile, so the keys are compared again")
+            else:
+                step.descr = f"{sum(new for _, new in counts.values())} new keys in {len(hubs)} hubs"
+                break
     for hub in sorted(batch.hubs | batch.unruled):
         key_qty, ins_qty = counts.get(hub, (0, 0))
         step = run.note(_HUB_STEP, hub_nm=hub.name, src_stm_id=hub.source_id, key_qty=key_qty)
@@ -247,7 +253,7 @@ def _append_new_keys(
     """Returns each hub's numbers of distinct offered keys and of rows written."""
     offers = union_all(*batch.offers)
     identity = [name for name in HUB_KEY if name in offers.columns]
-    hub_rows = store.read(hubs)
+    version, hub_rows = store.version(), store.read(hubs)
     if batch.max_offers is not None:
         hub_rows = narrow_hubs(hub_rows, offers, batch.max_offers, identity)
     keys = match_keys(offers, hub_rows, identity)
@@ -259,7 +265,7 @@ def _append_new_keys(
     # Counted after the last shuffle, in the writing stage, no row counts twice when tasks are repeated.
     keys, observation = observed(arrange_for_writing(keys), metrics)
     new = keys.where("is_new").drop("is_new").withColumn("upd_dttm", time_literal(load_ts))
-    store.append(new if "gk" in identity else new.withColumn("gk", surrogate_key(F.col("bk"))))
+    store.append(new if "gk" in identity else new.withColumn("gk", surrogate_key(F.col("bk"))), version)
     seen = observation.get
     return {hub: (seen[f"keys_{number}"], seen[f"new_{number}"]) for number, hub in enumerate(hubs)}
 
@@ -270,7 +276,7 @@ def _read_plans(
     day = day or utc_now().date()
     with run.step("read_metadata", day=day.isoformat()):
         metadata = Metadata(
-            as_of(warehouse.versioned("prm_s2t_rdv").read(), day),
+            as_of(warehouse.history("prm_s2t_rdv").read(), day),
             as_of(warehouse.catalog.table("prm_s2t_rdv_rule"), day),
             warehouse.catalog.table("prm_src_stm"),
         )

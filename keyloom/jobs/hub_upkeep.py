@@ -28,12 +28,13 @@ def rebuild_hubs(
     What the store held stays readable until the new hubs are complete.
     """
     keys = distinct_keys(union_all(*[offer_keys(staging, feeds) for staging, feeds in inputs]))
-    return store.rewrite(keys.withColumn("upd_dttm", time_literal(load_ts or utc_now())))
+    return store.rewrite(keys.withColumn("upd_dttm", time_literal(load_ts or utc_now())), store.version())
 
 
 def deduplicate_hubs(store: HubStore) -> DataFrame:
     """Rewrite the hubs with each key once, which also merges the small files of many loads."""
-    return store.rewrite(hub_audit.deduplicate(store.read()))
+    version = store.version()
+    return store.rewrite(hub_audit.deduplicate(store.read()), version)
 
 
 def record_collisions(

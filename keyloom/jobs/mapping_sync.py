@@ -41,8 +41,9 @@ def sync_mappings(warehouse: Warehouse, scope: str | None = None, *, day: date |
 
 def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day: date) -> None:
     """The steps of ``sync_mappings``, as part of a larger run."""
-    mapping_table, stage_table = warehouse.versioned(MAPPINGS), warehouse.versioned(STAGE)
-    history, stage = mapping_table.read(), stage_table.read()
+    history, replace = warehouse.history(MAPPINGS).revise(day)
+    stage_table = warehouse.versioned(STAGE)
+    stage = stage_table.read()
     with run.step("check_source", scope=scope):
         is_wanted = in_scope(scope)
         schema, err = single_source(stage, "schema_stg").first()
@@ -61,7 +62,7 @@ def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day:
         if needs_rewrite(history, found.metrics):
             # The flags are published last: flagged rows that the history lacks would be lost for good.
             with stage_table.writing(scd2.mark_applied(stage, found.rows, MAPPING)):
-                mapping_table.publish(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
+                replace(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
         step.set_counts(found.metrics)
 
 

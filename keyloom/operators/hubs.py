@@ -17,6 +17,7 @@ from keyloom.errors import Refused
 from keyloom.functions.keys import business_key, composite_key, quoted, surrogate_key
 from keyloom.functions.logic import any_of
 from keyloom.operators.relational import union_all
+from keyloom.operators.sketches import MAX_BROADCAST_BLOCKS, possible_matches
 
 ADDRESS = ("hub_nm", "src_stm_id")
 HUB_KEY = (*ADDRESS, "bk", "gk")
@@ -26,8 +27,8 @@ OWN_GK = "gk_pk"
 # The text of these types differs between engines or time zones, so it cannot be a stored key.
 _NO_KEY_TYPES = ("float", "double", "timestamp", "binary")
 
-# Up to this many offers, their 8-byte hashes are broadcast: about 200 MB as a hash table.
-MAX_BROADCAST_OFFERS = 4_000_000
+# Up to this many offers, a broadcast Bloom filter of them holds back 96% or more of the other hub rows.
+MAX_BROADCAST_OFFERS = 64 * MAX_BROADCAST_BLOCKS
 
 # That pays from about this many hub rows per offer on.
 _WORTH_NARROWING = 4
@@ -133,14 +134,12 @@ def narrow_hubs(
 ) -> DataFrame:
     """Spare a small batch the shuffle of large hubs, by keeping just the rows that it may match.
 
-    ``max_offers`` is a counted upper bound on the offers. Their hashes are broadcast to the scan of
-    the hubs only if that bound is small, and the hubs far larger. Otherwise all rows are kept.
+    ``max_offers`` is a counted upper bound on the offers. A filter of them is broadcast to the scan
+    of the hubs only if that bound is small, and the hubs far larger. Otherwise all rows are kept.
     """
     if max_offers > MAX_BROADCAST_OFFERS or hub_rows.count() < _WORTH_NARROWING * max_offers:
         return hub_rows
-    key_hash = F.xxhash64(*identity)
-    hashes = F.broadcast(offers.select(key_hash.alias("_hash")))
-    return hub_rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
+    return possible_matches(hub_rows, offers, identity, max_offers)
 
 
 def match_keys(

@@ -21,6 +21,12 @@ _MERGE_GROUPS = 256
 # absent key in a thousand passes for present.
 _WORDS = tuple(f"word_{number}" for number in range(8))
 _KEYS_PER_BLOCK = 32
+_SUMMARY_KEY = ("bk", "gk")
+
+# A broadcast filter never has more blocks than this: about 200 MB as a hash table. Below that, it gets
+# a block per few keys, and lets about one absent key in a million through.
+MAX_BROADCAST_BLOCKS = 2_000_000
+_KEYS_PER_BROADCAST_BLOCK = 8
 
 
 def distinct_key_estimates(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,13 +85,25 @@ def extend_summary(summary: DataFrame, keys: DataFrame) -> DataFrame:
 
 def screen_keys(keys: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``surely_new``: never true for a summarised key, and true for nearly all others."""
-    all_set = " AND ".join(f"({word} & {_bit(number)}) <> 0" for number, word in enumerate(_WORDS))
     probes = keys.withColumns(_address(_block_qty(summary))).join(summary, "block", "left")
-    return probes.select(*keys.columns, F.expr(f"({all_set}) IS NOT TRUE AS surely_new"))
+    return probes.select(*keys.columns, F.expr(f"({_all_bits_set()}) IS NOT TRUE AS surely_new"))
+
 
+def possible_matches(rows: DataFrame, keys: DataFrame, columns: Sequence[str], key_qty: int) -> DataFrame:
+    """All rows that equal one of about ``key_qty`` keys in the columns, and a few others.
+
+    The rows are not shuffled: a Bloom filter of the keys is broadcast to them. Its size has a fixed
+    limit. Too many keys for that size let more rows through, but never lose one.
+    """
+    block_qty = min(max(1, key_qty // _KEYS_PER_BROADCAST_BLOCK), MAX_BROADCAST_BLOCKS)
+    blocks = _merge_blocks(_key_blocks(keys, block_qty, columns)).selectExpr("block AS _filled", *_WORDS)
+    passes = F.expr(f"block = _filled AND {_all_bits_set()}")
+    probes = rows.withColumns(_address(block_qty, columns))
+    return probes.join(F.broadcast(blocks), passes, "left_semi").select(*rows.columns)
 
-def _address(block_qty: int) -> dict[str, Column]:
-    key = ("bk", "gk", F.isnull("gk"))
+
+def _address(block_qty: int, columns: Sequence[str] = _SUMMARY_KEY) -> dict[str, Column]:
+    key = (*columns, F.isnull(columns[-1]))
     return {"block": F.pmod(F.xxhash64(*key), block_qty), "_bits": F.xxhash64(F.lit(1), *key)}
 
 
@@ -93,9 +111,13 @@ def _bit(word_number: int) -> str:
     return f"shiftleft(1L, CAST(shiftright(_bits, {6 * word_number}) & 63 AS int))"
 
 
-def _key_blocks(keys: DataFrame, block_qty: int) -> DataFrame:
+def _all_bits_set() -> str:
+    return " AND ".join(f"({word} & {_bit(number)}) <> 0" for number, word in enumerate(_WORDS))
+
+
+def _key_blocks(keys: DataFrame, block_qty: int, columns: Sequence[str] = _SUMMARY_KEY) -> DataFrame:
     words = [f"{_bit(number)} AS {word}" for number, word in enumerate(_WORDS)]
-    return keys.withColumns(_address(block_qty)).selectExpr("block", f"{block_qty}L AS block_qty", *words)
+    return keys.withColumns(_address(block_qty, columns)).selectExpr("block", f"{block_qty}L AS block_qty", *words)
 
 
 def _merge_blocks(blocks: DataFrame) -> DataFrame:

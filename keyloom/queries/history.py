@@ -24,7 +24,7 @@ def scd2_merge(spark: SparkSession, data_path: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_path)
     with suppress(Refused):
         merge_history(warehouse, _HISTORY, _snapshot(spark, data_path), PERSON, LOAD_DAY)
-    return with_text_dates(warehouse.versioned(_HISTORY).read())
+    return with_text_dates(warehouse.history(_HISTORY).read())
 
 
 def scd2_classify_changes(spark: SparkSession, data_path: str) -> DataFrame:
@@ -71,12 +71,12 @@ def scd2_build_history(spark: SparkSession, data_path: str) -> DataFrame:
     """Build and store a history of persons from all their snapshots."""
     snapshots = table(spark, data_path, shop.PERSONS)
     built = history.history_from_snapshots(snapshots, PERSON.keys, PERSON.tracked, "act_dt", "row_no")
-    return with_text_dates(fresh_warehouse(spark, data_path).versioned(_HISTORY).write(built))
+    return with_text_dates(fresh_warehouse(spark, data_path).history(_HISTORY).write(built, LOAD_DAY))
 
 
 def scd2_compact_versions(spark: SparkSession, data_path: str) -> DataFrame:
     """Store the history without inverted versions and with equal neighbours fused."""
-    return with_text_dates(compact_history(fresh_warehouse(spark, data_path), _HISTORY))
+    return with_text_dates(compact_history(fresh_warehouse(spark, data_path), _HISTORY, LOAD_DAY))
 
 
 def scd2_as_of(spark: SparkSession, data_path: str) -> DataFrame:

@@ -26,12 +26,12 @@ _RULE_TERM = """grp int, num int, predicate string, where_type int, fld_nm strin
 
 def sync_mappings(spark: SparkSession, data_path: str) -> DataFrame:
     """Merge the staged mappings into their history, and return the stored history."""
-    return with_text_dates(_synced(spark, data_path).versioned(MAPPINGS).read())
+    return with_text_dates(_synced(spark, data_path).history(MAPPINGS).read())
 
 
 def sync_mappings_one_table(spark: SparkSession, data_path: str) -> DataFrame:
     """Merge the staged mappings of the order lines only, and return the whole stored history."""
-    return with_text_dates(_synced(spark, data_path, shop.ORDER_LINE_SOURCE).versioned(MAPPINGS).read())
+    return with_text_dates(_synced(spark, data_path, shop.ORDER_LINE_SOURCE).history(MAPPINGS).read())
 
 
 def sync_mappings_run_log(spark: SparkSession, data_path: str) -> DataFrame:

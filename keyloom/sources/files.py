@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How file systems say that a file to be created is already there.
+_TAKEN = ("FileAlreadyExistsException", "AlreadyBeingCreatedException")
+
 
 def glob_escape(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def glob_one_of(names: Iterable[object]) -> str:
+    """A pattern that matches any of the names."""
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 class Folder:
     """A folder on whichever file system its path names."""
 
@@ -39,8 +49,13 @@ class Folder:
         self._system.mkdirs(self._to_path(f"{self.path}/{name}"))
 
     def create_file(self, name: str, text: str = "") -> None:
-        """Write a small text file. Fails if the file exists."""
-        stream = self._system.create(self._to_path(f"{self.path}/{name}"), False)
+        """Write a small text file. Raises ``FileExistsError`` if there is one."""
+        try:
+            stream = self._system.create(self._to_path(f"{self.path}/{name}"), False)
+        except Py4JJavaError as error:
+            if any(kind in error.java_exception.toString() for kind in _TAKEN):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
         try:
             stream.write(text.encode())
         finally:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.hubs import HUB_COLUMNS, Hub, arrange_for_writing, at_hub, at_hubs
 from keyloom.sources import schemas
+from keyloom.sources.files import glob_one_of
 from keyloom.sources.parquet import read_parts
 from keyloom.sources.versioned import VersionedTable
 
@@ -19,7 +20,8 @@ class HubStore:
     ``inherited`` holds keys that were registered elsewhere before. They count as present without
     being copied, until the first ``rewrite``.
 
-    An append reaches all its hubs or none. Only one job may write at a time.
+    An append reaches all its hubs or none. A write that is ``based_on`` a ``version`` raises
+    ``Overtaken`` if another job has written since.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
@@ -29,7 +31,7 @@ class HubStore:
 
     def read(self, hubs: Collection[Hub] | None = None) -> DataFrame:
         """All rows of the given hubs, or of every hub. Other sources' folders are not even listed."""
-        sources = "*" if hubs is None else _one_of({hub.source_id for hub in hubs})
+        sources = "*" if hubs is None else glob_one_of({hub.source_id for hub in hubs})
         rows = self._files(sources).drop("origin")
         if self._inherited is not None and not self._table.was_replaced():
             rows = rows.unionByName(self._inherited.selectExpr(*HUB_COLUMNS))
@@ -47,21 +49,17 @@ class HubStore:
         """The hub's rows that were stored after that version."""
         return self._files(str(hub.source_id), version).where(at_hub(hub))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, based_on: int | None = None) -> None:
         """Add hub rows. The caller has made sure that they are new, and arranged them for writing."""
-        self._table.publish(rows, patch=True)
+        self._table.publish(rows, patch=True, based_on=based_on)
 
-    def rewrite(self, rows: DataFrame) -> DataFrame:
+    def rewrite(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Replace all hubs at once, and return the rows as stored, extra columns included."""
         typed = rows.withColumn("src_stm_id", F.col("src_stm_id").cast("bigint"))
-        return self._table.write(arrange_for_writing(typed))
+        return self._table.write(arrange_for_writing(typed), based_on=based_on)
 
     def _files(self, sources: str, after: int = 0) -> DataFrame:
         folder, versions = self._table.folder, self._table.live_versions(after)
-        parts = folder.find(f"{_one_of(versions)}/src_stm_id={sources}") if versions else []
+        parts = folder.find(f"{glob_one_of(versions)}/src_stm_id={sources}") if versions else []
         rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
         return rows.selectExpr(*HUB_COLUMNS, "origin")
-
-
-def _one_of(names: Iterable[object]) -> str:
-    return "{" + ",".join(map(str, names)) + "}"

@@ -29,9 +29,9 @@ def read_parts(
     return reader.parquet(*[glob_escape(f"{path}/{part}") for part in parts])
 
 
-def write_parquet(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Write to a new folder. Nothing that exists is ever replaced."""
-    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+def write_parquet(rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), claimed: bool = False) -> None:
+    """Write to a new folder, or to one that the caller has ``claimed``. Nothing is ever replaced."""
+    rows.write.parquet(path, mode="append" if claimed else "error", partitionBy=list(partition_by), compression="zstd")
 
 
 def observed(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:

@@ -7,18 +7,21 @@ replacing. A *full* version replaces all before it; a *patch* changes part of th
 Appends get a folder of their own too. Written into a shared one, the finished tasks of a killed
 application would be committed along with the rerun, and their rows doubled.
 
-Each table has one writer at a time. Nothing is deleted: see ``superseded``.
+A write can name the version that it is based on, and is then refused if another has come since.
+Nothing is deleted: see ``superseded``.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyloom.errors import Overtaken
 from keyloom.functions.keys import quoted
 from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.files import Folder
@@ -27,6 +30,9 @@ from keyloom.sources.parquet import local_frame, read_parts, write_parquet
 _FULL, _PATCH = "_full", "_patch"
 _SCHEMA_FILE = "_schema.json"
 
+# Makes checking a write's base and creating its marker one step for the threads of this application.
+_PUBLISHING = Lock()
+
 
 def _number(name: str) -> int:
     return int(name.rpartition("=")[2])
@@ -56,25 +62,31 @@ class VersionedTable:
             raise FileNotFoundError(f"No version has been written to {self.folder.path}")
         return self.initial
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, *, based_on: int | None = None) -> DataFrame:
         """Replace the table, and return it as stored."""
-        self.publish(rows)
+        self.publish(rows, based_on=based_on)
         return self.read()
 
-    def publish(self, rows: DataFrame, *, patch: bool = False) -> None:
+    def publish(self, rows: DataFrame, *, patch: bool = False, based_on: int | None = None) -> None:
         """Write a version and make it count."""
-        with self.writing(rows, patch=patch):
+        with self.writing(rows, patch=patch, based_on=based_on):
             pass
 
     @contextmanager
-    def writing(self, rows: DataFrame, *, patch: bool = False) -> Iterator[str]:
-        """Write a version now and publish it when the block ends well. Yields its folder name."""
-        number = 1 + max(map(_number, self.folder.find("version=*")), default=0)
+    def writing(self, rows: DataFrame, *, patch: bool = False, based_on: int | None = None) -> Iterator[str]:
+        """Write a version now and publish it when the block ends well. Yields its folder name.
+
+        ``based_on`` is the ``version`` that the table had before it was read. If it has another by
+        the end, this raises ``Overtaken`` instead of undoing or doubling the other job's work.
+        """
+        number = self._claim_number(rows.schema)
         version = f"version={number}"
-        write_parquet(rows, f"{self.folder.path}/{version}", partition_by=self.partition_by)
-        self.folder.create_file(f"{version}/{_SCHEMA_FILE}", rows.schema.json())
+        write_parquet(rows, f"{self.folder.path}/{version}", partition_by=self.partition_by, claimed=True)
         yield version
-        self.folder.create_file(f"{_PATCH if patch else _FULL}={number}")
+        with _PUBLISHING:
+            if based_on is not None and self.version() != based_on:
+                raise Overtaken(f"Another job changed {self.folder.path} while this one ran")
+            self.folder.create_file(f"{_PATCH if patch else _FULL}={number}")
 
     def live_versions(self, after: int = 0) -> list[str]:
         """The folder names of the last full version and of its patches, oldest first, above a number."""
@@ -99,6 +111,15 @@ class VersionedTable:
         names = [name for name in self.folder.find("*=*") if _number(name) < oldest]
         return [f"{self.folder.path}/{name}" for name in names]
 
+    def _claim_number(self, schema: StructType) -> int:
+        """An unused version number. Creating its schema file keeps other writers out of its folder."""
+        number = max(map(_number, self.folder.find("version=*")), default=0)
+        while True:
+            number += 1
+            with suppress(FileExistsError), _PUBLISHING:
+                self.folder.create_file(f"version={number}/{_SCHEMA_FILE}", schema.json())
+                return number
+
     def _combine(self, versions: list[str]) -> DataFrame:
         return self._read_parts(versions, versions[-1]).drop("version")
 

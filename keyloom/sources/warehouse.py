@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.sources.catalog import Catalog
+from keyloom.sources.history_table import HistoryTable
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
 from keyloom.sources.run_log import RunLog
@@ -45,6 +46,10 @@ class Warehouse:
         """The last session that was caught up from each source."""
         return LoadControl(self.spark, self.path("prm_load_cntr"))
 
+    def history(self, name: str) -> HistoryTable:
+        """A table of effective-dated versions, such as the mappings."""
+        return HistoryTable(self.spark, self.path(f"history/{name}"), self._input(name))
+
     def versioned(self, name: str) -> VersionedTable:
         """A table that jobs replace as a whole."""
         return VersionedTable(self.spark, self.path(name), initial=self._input(name))

@@ -31,7 +31,7 @@ def test_a_refusal_gives_its_reason_and_exit_code(run, capsys):
 def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
     columns = f"--keys person_id --tracked {','.join(shop.PERSON.tracked)} --order row_no --flag apply_f".split()
     assert run("merge-history", "person_hist", shop.PERSONS, *columns, "--day", "2024-03-10") == 0
-    merged = Warehouse(spark, sample.path, str(tmp_path)).versioned("person_hist").read()
+    merged = Warehouse(spark, sample.path, str(tmp_path)).history("person_hist").read()
     sample.assert_same(shop.with_text_dates(merged), history_sql.SCD2_MERGE)
 
 

@@ -1,16 +1,18 @@
 """Hub loads, by metadata and by feeds given in code."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.errors import Refused
+from keyloom.errors import Overtaken, Refused
 from keyloom.jobs import hub_load, hub_upkeep
 from keyloom.jobs.release import release
-from keyloom.operators import sketches, step_log
+from keyloom.operators import hub_audit, sketches, step_log
 from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, offer_keys, reference_feed
 from keyloom.operators.sessions import parse_session_list
 from keyloom.plans.hub_plan import Metadata, feed_records
@@ -295,3 +297,45 @@ def test_hubs_of_any_name_can_share_a_source(spark, tmp_path):
     store.append(frame(spark, schemas.HUB_KEYS, [("k", None, -5, NOON, name) for name in names]))
     for name in names:
         assert rows(store.read([Hub(name, -5)])) == bag((name, -5, "k", None, NOON))
+
+
+def test_loads_that_run_at_the_same_time_add_each_key_once(shop, monkeypatch):
+    all_have_read, append = Barrier(3, timeout=60), HubStore.append
+
+    def append_together(store, new, based_on):
+        if based_on == 0:
+            all_have_read.wait()
+        append(store, new, based_on)
+
+    def load_sessions(sessions):
+        return hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1], sessions)
+
+    monkeypatch.setattr(HubStore, "append", append_together)
+    with ThreadPoolExecutor(3) as pool:
+        runs = list(pool.map(load_sessions, [[2], [1, 2], [2]]))
+    assert added(shop) == bag(*NEW_CUSTOMERS, (*CUSTOMERS, "5", "g5"))
+    assert sum(step.ins_qty or 0 for run in runs for step in run.steps) == 4
+    assert not any(run.failed for run in runs)
+
+
+def test_deduplicating_does_not_lose_the_keys_of_a_load_that_overtook_it(shop, monkeypatch):
+    deduplicate = hub_audit.deduplicate
+
+    def deduplicate_during_a_load(hub_rows):
+        hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1])
+        return deduplicate(hub_rows)
+
+    monkeypatch.setattr(hub_audit, "deduplicate", deduplicate_during_a_load)
+    with pytest.raises(Overtaken):
+        hub_upkeep.deduplicate_hubs(shop.warehouse.hubs)
+    assert added(shop) == bag(*NEW_CUSTOMERS)
+
+
+@pytest.mark.parametrize(("max_blocks", "most_strays"), [(10_000, 0.001), (100, 0.04), (1, 1)])
+def test_a_broadcast_filter_loses_no_match_however_full_it_is(spark, monkeypatch, max_blocks, most_strays):
+    monkeypatch.setattr(sketches, "MAX_BROADCAST_BLOCKS", max_blocks)
+    hub_rows = spark.range(128_000).selectExpr("id", "string(id) AS bk", "if(id % 3 = 0, NULL, md5(string(id))) AS gk")
+    kept = sketches.possible_matches(hub_rows, hub_rows.where("id % 20 = 0"), ["bk", "gk"], 6_400)
+    match_qty, kept_qty = kept.selectExpr("count_if(id % 20 = 0)", "count(*)").first()
+    assert match_qty == 6_400
+    assert kept_qty - match_qty <= most_strays * 121_600

@@ -1,11 +1,12 @@
 """Merging snapshots into type-2 history: any dimension, and the mappings."""
 
+import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from keyloom.errors import Refused
+from keyloom.errors import Overtaken, Refused
 from keyloom.jobs.history_merge import compact_history, merge_history
 from keyloom.jobs.mapping_sync import MAPPINGS, STAGE, UNREGISTERED, sync_mappings, sync_report
 from keyloom.operators import scd2
@@ -55,15 +56,15 @@ def test_a_merge_opens_replaces_closes_and_purges_and_is_safe_to_repeat(spark, t
     snapshot = frame(spark, SNAPSHOT, [*STAGED, (None, "keyless", 0, 0)])
     for expected_counts in [(3, 4, 2), (0, 0, 0)]:
         assert counts(merge_history(things.warehouse, "things", snapshot, THING, DAY)) == expected_counts
-        assert rows(things.warehouse.versioned("things").read()) == bag(*AFTER)
-    assert things.warehouse.versioned("things").live_versions() == ["version=1"]
+        assert rows(things.warehouse.history("things").read()) == bag(*AFTER)
+    assert things.warehouse.history("things").live_versions() == ["version=1"]
     assert rows(things.warehouse.versioned("things_rejected").read(), "value") == bag(("keyless",))
 
 
 def test_a_merge_without_changes_still_purges(spark, tables):
     tables.add("things", [row for row in BEFORE if row[0] in ("same", "inverted")], VERSIONS)
     run = merge_history(tables.warehouse, "things", frame(spark, SNAPSHOT, [("same", "x", 0, 0)]), THING, DAY)
-    assert (counts(run), rows(tables.warehouse.versioned("things").read(), "key")) == ((0, 0, 0), bag(("same",)))
+    assert (counts(run), rows(tables.warehouse.history("things").read(), "key")) == ((0, 0, 0), bag(("same",)))
 
 
 @pytest.mark.parametrize(
@@ -77,7 +78,7 @@ def test_a_merge_without_changes_still_purges(spark, tables):
 def test_a_refused_merge_leaves_the_history_and_logs_why(spark, things, staged, dimension, day, reason):
     with pytest.raises(Refused, match=reason):
         merge_history(things.warehouse, "things", frame(spark, SNAPSHOT, staged), dimension, day, refuse_backdated=True)
-    assert rows(things.warehouse.versioned("things").read()) == bag(*BEFORE)
+    assert rows(things.warehouse.history("things").read()) == bag(*BEFORE)
     assert things.warehouse.log.read().where(f"log_tp = 3 AND contains(err, '{reason}')").count() == 1
 
 
@@ -95,6 +96,54 @@ def test_compacting_again_changes_no_interval(things):
     assert rows(compact_history(things.warehouse, "things"), *columns) == once
 
 
+def merged_by_hand(history, snapshot, day):
+    """The versions after merging a mapping from key to value."""
+
+    def is_valid(start, end):
+        return (start or date.min) <= day <= (end or date.max)
+
+    valid = [(key, value) for key, value, start, end in history if is_valid(start, end)]
+    ending = {key for key, value in valid if key not in snapshot or snapshot[key] != value}
+    opening = [key for key in snapshot if key in ending or key not in dict(valid)]
+    after = [
+        (key, value, start, day - timedelta(1) if key in ending and is_valid(start, end) else end)
+        for key, value, start, end in history
+    ]
+    after += [(key, snapshot[key], day, OPEN) for key in opening]
+    return [row for row in after if (row[2] or date.min) <= (row[3] or date.max)]
+
+
+def test_a_series_of_merges_also_on_the_same_and_earlier_days_matches_brute_force(spark, things):
+    chance, expected = random.Random(3), BEFORE
+    for offset in (0, 1, 1, 5, 2, -50, 6):
+        day = DAY + timedelta(offset)
+        snapshot = {key: chance.choice(["x", "y", None]) for key in chance.sample(sorted(CASES), 8)}
+        staged = frame(spark, SNAPSHOT, [(*row, 0, 0) for row in snapshot.items()])
+        merge_history(things.warehouse, "things", staged, THING, day)
+        expected = merged_by_hand(expected, snapshot, day)
+        assert rows(things.warehouse.history("things").read()) == bag(*expected)
+
+
+def test_a_later_merge_neither_reads_nor_rewrites_settled_versions(spark, things):
+    merge_history(things.warehouse, "things", frame(spark, SNAPSHOT, STAGED), THING, DAY)
+    history, tomorrow = things.warehouse.history("things"), DAY + timedelta(1)
+    touched = history.revise(tomorrow).rows
+    assert rows(touched) == bag(*[row for row in AFTER if row[3] >= DAY])
+    settled_files = set(history.read().inputFiles()) - set(touched.inputFiles())
+    merge_history(things.warehouse, "things", frame(spark, SNAPSHOT, [("same", "z", 0, 0)]), THING, tomorrow)
+    files, (replaced,) = set(history.read().inputFiles()), history.superseded()
+    assert settled_files and settled_files < files
+    assert not any(replaced in file for file in files)
+
+
+def test_a_revision_does_not_undo_a_merge_that_overtook_it(spark, things):
+    slow = things.warehouse.history("things").revise(DAY, whole=True)
+    merge_history(things.warehouse, "things", frame(spark, SNAPSHOT, STAGED), THING, DAY)
+    with pytest.raises(Overtaken):
+        slow.replace(slow.rows)
+    assert rows(things.warehouse.history("things").read()) == bag(*AFTER)
+
+
 def mapping(table, column, comment, schema="stg_shop", **columns):
     names = {"column_name_stg": column, "table_name_rdv": "s_or_order", "column_name_rdv": column}
     return {"schema_stg": schema, "table_name_stg": table, **names, "column_comment_stg": comment, **columns}
@@ -126,7 +175,7 @@ def shop(tables):
 
 
 def versions(shop):
-    return rows(shop.warehouse.versioned(MAPPINGS).read(), "column_name_stg", "src_stm_id", "eff_dt", "end_dt")
+    return rows(shop.warehouse.history(MAPPINGS).read(), "column_name_stg", "src_stm_id", "eff_dt", "end_dt")
 
 
 def applied(shop):

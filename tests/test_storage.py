@@ -33,6 +33,14 @@ def test_a_write_that_stops_midway_is_never_seen(spark, tmp_path):
     assert rows(table.read()) == bag((0,), (1,))
 
 
+def test_a_writer_passes_over_a_number_that_another_claimed_after_it_looked(spark, tmp_path, monkeypatch):
+    first, second = (GrowingTable(spark, str(tmp_path), spark.range(1).schema) for _ in range(2))
+    first.append(spark.range(1))
+    monkeypatch.setattr(second.folder, "find", lambda pattern: [])
+    second.append(spark.range(1, 2))
+    assert (first.live_versions(), rows(first.read())) == (["version=1", "version=2"], bag((0,), (1,)))
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by=["part"])
     with pytest.raises(FileNotFoundError):
