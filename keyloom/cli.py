@@ -1,4 +1,4 @@
-"""The command line: one command per batch job, and one that runs a ready-made query.
+"""The command line: one command per job, and one that runs a ready-made query.
 
 A job prints its steps as JSON. The exit code is 1 if it was refused, in whole or for one source.
 """
@@ -14,7 +14,7 @@ from datetime import date
 from keyloom import queries
 from keyloom.errors import Refused
 from keyloom.functions.dates import utc_now
-from keyloom.jobs import history_merge, hub_load, hub_upkeep, mapping_sync, release
+from keyloom.jobs import documents, history_merge, hub_load, hub_upkeep, mapping_sync, release
 from keyloom.operators.scd2 import Dimension
 from keyloom.operators.sessions import latest_session
 from keyloom.plans.hub_plan import Source
@@ -22,6 +22,9 @@ from keyloom.session import build_session
 from keyloom.sources.parquet import write_parquet
 from keyloom.sources.run_log import Run
 from keyloom.sources.warehouse import Warehouse
+from keyloom.streaming.documents import FlattenedPairs
+from keyloom.streaming.history import ObservedHistory
+from keyloom.streaming.hubs import stream_source
 
 Job = Callable[[Warehouse, Namespace], Run | None]
 
@@ -95,6 +98,31 @@ def _deduplicate_hubs(warehouse: Warehouse, _options: Namespace) -> None:
     hub_upkeep.deduplicate_hubs(warehouse.hubs)
 
 
+def _flatten_documents(warehouse: Warehouse, options: Namespace) -> Run:
+    """Store the pairs of key/value documents as rows, and quarantine what is malformed."""
+    return documents.flatten_documents(warehouse, options.documents, options.column, options.table, options.nested)
+
+
+def _stream_hubs(warehouse: Warehouse, options: Namespace) -> None:
+    """Load a source's rows, as they arrive, into every hub that its metadata names."""
+    stream_source(warehouse, options.source, day=options.day, every=options.every).awaitTermination()
+
+
+def _stream_history(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep a type-2 history from dated rows, in whatever order they arrive."""
+    dimension = Dimension(options.keys, options.tracked, order=options.order)
+    observations = warehouse.catalog.stream(options.observations)
+    history = ObservedHistory(warehouse, options.table, observations, dimension, options.dated_by)
+    history.start(options.every).awaitTermination()
+
+
+def _stream_documents(warehouse: Warehouse, options: Namespace) -> None:
+    """Flatten key/value documents as they arrive, each exactly once."""
+    arriving = warehouse.catalog.stream(options.documents)
+    pairs = FlattenedPairs(warehouse, options.table, arriving, options.id, options.column)
+    pairs.start(options.every).awaitTermination()
+
+
 def _source(text: str) -> Source:
     return int(text) if text.isdecimal() else text
 
@@ -121,6 +149,22 @@ def _parser() -> ArgumentParser:
             command.add_argument("--day", type=date.fromisoformat, default=today, help="default: today")
         return command
 
+    def add_stream(name: str, job: Job, *, dated: bool = False) -> ArgumentParser:
+        command = add_job(name, job, dated=dated)
+        command.add_argument("--every", help='keep running, such as "1 minute"; default: end after the backlog')
+        return command
+
+    def add_dimension(command: ArgumentParser) -> None:
+        command.add_argument("table", help="the history")
+        command.add_argument("--keys", type=_columns, required=True, help="comma-separated columns")
+        command.add_argument("--tracked", type=_columns, required=True, help="comma-separated columns")
+
+    def add_documents(command: ArgumentParser) -> None:
+        command.add_argument("table", help="the table of pairs")
+        command.add_argument("documents", help="the table of documents")
+        command.add_argument("--column", default="properties", help="holds the JSON; default: properties")
+
+    order = "of a key's rows, that with the highest value here counts"
     source = {"type": _source, "help": "id, or name such as stg_shop.order_lines"}
     command = add_job("load-hubs", _load_hubs)
     command.add_argument("source", **source)
@@ -135,16 +179,30 @@ def _parser() -> ArgumentParser:
     command.add_argument("sources", nargs="+", **source)
 
     command = add_job("merge-history", _merge_history)
-    command.add_argument("table", help="the history")
+    add_dimension(command)
     command.add_argument("snapshots", help="the table of full snapshots, one per session")
-    command.add_argument("--keys", type=_columns, required=True, help="comma-separated columns")
-    command.add_argument("--tracked", type=_columns, required=True, help="comma-separated columns")
-    command.add_argument("--order", help="of a key's rows, that with the highest value here counts")
+    command.add_argument("--order", help=order)
     command.add_argument("--flag", help="only rows with 0 in this column are applied")
 
     add_job("compact-history", _compact_history).add_argument("table")
     add_job("deduplicate-hubs", _deduplicate_hubs, dated=False)
 
+    command = add_job("flatten-documents", _flatten_documents, dated=False)
+    add_documents(command)
+    command.add_argument("--nested", metavar="KEY", help="store the pairs of the lists under this key instead")
+
+    add_stream("stream-hubs", _stream_hubs, dated=True).add_argument("source", **source)
+
+    command = add_stream("stream-history", _stream_history)
+    add_dimension(command)
+    command.add_argument("observations", help="the table of dated rows")
+    command.add_argument("--dated-by", required=True, help="the column with the day that a row shows")
+    command.add_argument("--order", required=True, help=order)
+
+    command = add_stream("stream-documents", _stream_documents)
+    add_documents(command)
+    command.add_argument("--id", required=True, help="rows that are equal in this column are one document")
+
     commands.add_parser("queries", help="List the ready-made queries, with what each is for.")
     command = add_command("query", "Run a ready-made query.")
     command.add_argument("name", choices=sorted(queries.by_name()), metavar="name")

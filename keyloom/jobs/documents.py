@@ -5,11 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.errors import Refused
 from keyloom.operators import kv
+from keyloom.sources.run_log import Run
 from keyloom.sources.screened import ScreenedTable
 from keyloom.sources.warehouse import Warehouse
 
 
+def flatten_documents(warehouse: Warehouse, source: str, column: str, table: str, nested: str | None = None) -> Run:
+    """Replace ``table`` by the pairs of an input table's documents, or by those under the key ``nested``."""
+    with warehouse.log.run("flatten_documents", source) as run, run.step("write_pairs", table=table) as step:
+        documents = warehouse.catalog.spread(source)
+        if dict(documents.dtypes).get(column) != "string":
+            raise Refused(f"The table {source} has no text column {column}")
+        pairs = kv.flatten_nested(documents, column, nested) if nested else kv.flatten_checked(documents, column)
+        step.ins_qty, step.rej_qty = warehouse.screened(table).write(pairs, F.isnotnull("rejected_text"))
+        if step.rej_qty:
+            step.warn(f"{step.rej_qty} malformed documents or messages are in the quarantine of {table}")
+    return run
+
+
 def store_flattened(warehouse: Warehouse, table: str, flattened: DataFrame) -> DataFrame:
     """Store the rows of a flattening, quarantine those with a ``rejected_text``, return the others.
 

@@ -30,7 +30,7 @@ from keyloom.operators.hubs import (
     offer_keys,
 )
 from keyloom.operators.relational import union_all
-from keyloom.operators.sessions import After, Sessions, find_sessions, select_sessions
+from keyloom.operators.sessions import After, Sessions, find_sessions, latest_session, select_sessions
 from keyloom.plans.hub_plan import Metadata, Source, SourcePlan, plan_sources
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.parquet import observed
@@ -118,6 +118,20 @@ def load_sources_within(
         run.note("source_outcome", source=source).descr = outcome
 
 
+def plan_stream(warehouse: Warehouse, source: Source, day: date | None = None) -> tuple[str, list[KeyFeed]]:
+    """A source's staging table and its feeds by the metadata of the day, tried on its latest session.
+
+    Raises ``Refused``, having logged why, if the metadata cannot be used or offers no key.
+    """
+    with warehouse.log.run("hub_stream_start", str(source)) as run:
+        (plan,) = _read_plans(run, warehouse, [source], day)
+        staging = _find_table(run, warehouse, plan)
+        feeds = [] if staging is None else _check_feeds(run, plan, latest_session(staging))
+        if not feeds:
+            raise Refused(f"Source {source} offers no keys to any hub")
+    return plan.table(), feeds
+
+
 def load_feeds(
     warehouse: Warehouse,
     staging: DataFrame,
@@ -285,21 +299,31 @@ def _read_plans(
 
 def _add_source(run: Run, warehouse: Warehouse, batch: Batch, plan: SourcePlan, sessions: Sessions) -> list[int]:
     """Add a source to the batch, unless it is refused, and return the sessions that were found."""
+    staging = _find_table(run, warehouse, plan)
+    if staging is None:
+        return []
+    sizes = _find_sessions(run, staging, sessions, source=plan.source)
+    batch.add(staging, sizes, _check_feeds(run, plan, select_sessions(staging, sizes)))
+    batch.unruled |= plan.hubs(staging) - batch.hubs
+    return sorted(sizes)
+
+
+def _find_table(run: Run, warehouse: Warehouse, plan: SourcePlan) -> DataFrame | None:
     with run.step("find_table", source=plan.source) as step:
         step.descr = table = plan.table()
         if table is None:
             step.warn(f"Source {plan.source} has no reference and no own key to load")
-            return []
+            return None
         if not warehouse.catalog.exists(table):
             raise Refused(f"The staging table {table} does not exist")
-        staging = warehouse.catalog.as_stored(table)
-    sizes = _find_sessions(run, staging, sessions, source=plan.source)
+        return warehouse.catalog.as_stored(table)
+
+
+def _check_feeds(run: Run, plan: SourcePlan, staged: DataFrame) -> list[KeyFeed]:
     with run.step("check_metadata", source=plan.source) as step:
-        feeds = plan.feeds(select_sessions(staging, sizes))
+        feeds = plan.feeds(staged)
         step.descr = f"{len(feeds)} feeds into {_hub_names(feeds)}"
-    batch.add(staging, sizes, feeds)
-    batch.unruled |= plan.hubs(staging) - batch.hubs
-    return sorted(sizes)
+    return feeds
 
 
 def _find_sessions(run: Run, staging: DataFrame, sessions: Sessions, **about: object) -> dict[int, int]:

@@ -10,7 +10,7 @@ from keyloom.functions.text import parse_as
 from keyloom.jobs.documents import store_flattened, validate_documents
 from keyloom.operators import kv
 from keyloom.queries.shop import fresh_warehouse, table
-from keyloom.sources.catalog import Catalog
+from keyloom.sources.catalog import open_catalog
 
 _TABLE = "request_history"
 _ID, _OBJECT, _TIME, _DOCUMENT = "request_history_gid", "object_ref_id", "req_dttm", "properties"
@@ -84,7 +84,7 @@ def kv_value_history(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_path: str, *columns: str) -> DataFrame:
-    return Catalog(spark, data_path).spread(_TABLE).select(_ID, *columns, _DOCUMENT)
+    return open_catalog(spark, data_path).spread(_TABLE).select(_ID, *columns, _DOCUMENT)
 
 
 def _distinct_requests(spark: SparkSession, data_path: str) -> DataFrame:

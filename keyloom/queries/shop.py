@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.history import as_of
 from keyloom.operators.hubs import Hub, Route, own_key_feed, reference_feed
 from keyloom.operators.scd2 import Dimension
-from keyloom.sources.catalog import Catalog
+from keyloom.sources.catalog import open_catalog
 from keyloom.sources.scratch import new_path
 from keyloom.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ PERSON = Dimension(
 
 def table(spark: SparkSession, data_path: str, name: str) -> DataFrame:
     """An input table."""
-    return Catalog(spark, data_path).table(name)
+    return open_catalog(spark, data_path).table(name)
 
 
 def current(spark: SparkSession, data_path: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from keyloom.plans.hub_plan import Metadata, plan_sources
 from keyloom.plans.mappings import in_scope
 from keyloom.queries import shop
 from keyloom.queries.shop import ORDER_LINES, current, fresh_warehouse, table
-from keyloom.sources.catalog import Catalog
+from keyloom.sources.catalog import open_catalog
 
 ORDER_LINE_EXTRACT = Declaration(
     (
@@ -37,7 +37,7 @@ _KEYED_COLUMNS = ("person_id", "sku", "doc_ref", "order_dt", "store_cd")
 
 def scan_staging(spark: SparkSession, data_path: str) -> DataFrame:
     """Read the staging table that the mappings name for the order line source, if they name one."""
-    catalog = Catalog(spark, data_path)
+    catalog = open_catalog(spark, data_path)
     metadata = Metadata(
         current(spark, data_path, "prm_s2t_rdv"),
         current(spark, data_path, "prm_s2t_rdv_rule"),

@@ -1,60 +1,135 @@
-"""The folder of input tables."""
+"""The input tables: a folder of Parquet, or tables that Spark's own catalog knows. Never written."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from keyloom.functions.keys import quoted
 from keyloom.sources import schemas
 from keyloom.sources.files import Folder, glob_escape
 
 # The size at which Parquet writers usually start a new row group.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# A stream works off a backlog in batches of about this size, so that a stop loses little work.
+BATCH_BYTES = 256 * 2**30
+
+_REGISTERED = "catalog:"
+
+
+def open_catalog(spark: SparkSession, location: str) -> Catalog:
+    """The tables in a folder or, for ``catalog:<schema>``, those registered with the session."""
+    if location.startswith(_REGISTERED):
+        return SessionCatalog(spark, location.removeprefix(_REGISTERED))
+    return FolderCatalog(spark, location)
+
+
+class Catalog(ABC):
+    """Input tables by name. The declared schemas are those of ``schemas.BY_TABLE``."""
+
+    @abstractmethod
+    def exists(self, name: str) -> bool:
+        """Whether there is such a table."""
+
+    @abstractmethod
+    def table(self, name: str) -> DataFrame:
+        """A table with its declared schema or, if it has none, as it is stored."""
+
+    @abstractmethod
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that it really has."""
+
+    @abstractmethod
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A table as a stream of its present and future rows."""
+
+    def spread(self, name: str) -> DataFrame:
+        """A table that is to get costly work on each row, such as parsing."""
+        return self.table(name)
+
 
-class Catalog:
-    """A read-only folder in which table ``a.b`` or ``a_b`` is the file or folder ``a_b.parquet``."""
+class FolderCatalog(Catalog):
+    """A folder in which table ``a.b`` or ``a_b`` is the file or folder ``a_b.parquet``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
     def exists(self, name: str) -> bool:
-        """Whether the folder has such a table."""
         return bool(Folder(self.spark, self.path).find(glob_escape(_file_name(name))))
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema or, if it has none, with that of its files."""
         if name not in schemas.BY_TABLE:
             return self.as_stored(name)
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._pattern(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """A table that is to get costly work on each row, such as parsing.
-
-        A task reads whole row groups, so a small table would leave most cores idle, and is shuffled
-        first. One that is large enough for a row group per core is read in place.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, f"{self.path}/{_file_name(name)}").size()
-        return rows.hint("rebalance") if size < cores * ROW_GROUP_BYTES else rows
-
     def as_stored(self, name: str) -> DataFrame:
-        """A table with the columns that its files really have."""
         return self.spark.read.parquet(self._pattern(name))
 
-    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
-        """A declared table as a stream of its present and future files.
-
-        A backlog is worked off in batches of about ``batch_bytes``, so a stop loses little work.
-        """
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         # The file source takes folders and patterns only. In braces, a single file is a pattern.
         pattern = f"{glob_escape(self.path)}/{{{glob_escape(_file_name(name))}}}"
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        reader = self.spark.readStream.schema(schemas.BY_TABLE.get(name) or self.as_stored(name).schema)
+        folder = self._folder(name)
+        if folder.find("*=*"):
+            # Behind a pattern, the columns that partition folders stand for would be read as null.
+            reader = reader.option("basePath", folder.path)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
+    def spread(self, name: str) -> DataFrame:
+        """A task reads whole row groups, so a table with fewer than there are cores is shuffled first."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.hint("rebalance") if self._folder(name).size() < cores * ROW_GROUP_BYTES else rows
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{_file_name(name)}")
+
     def _pattern(self, name: str) -> str:
         return glob_escape(f"{self.path}/{_file_name(name)}")
 
 
+class SessionCatalog(Catalog):
+    """Tables of any format that the session knows by name, such as those of a metastore.
+
+    A plain name is looked up in ``schema``. A name with a schema of its own, as the mappings give
+    for staging tables, is looked up beside it: in the same catalog, if ``schema`` names one.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str) -> None:
+        self.spark = spark
+        self.schema = schema
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._identifier(name))
+
+    def table(self, name: str) -> DataFrame:
+        return _as_declared(self.as_stored(name), name)
+
+    def as_stored(self, name: str) -> DataFrame:
+        return self.spark.table(self._identifier(name))
+
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return _as_declared(reader.table(self._identifier(name)), name)
+
+    def _identifier(self, name: str) -> str:
+        *catalog, schema = self.schema.split(".")
+        parts = name.split(".", 1) if "." in name else [schema, name]
+        return ".".join(map(quoted, [*catalog, *parts]))
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with the declared columns and types, if there are any. An absent column is null."""
+    if name not in schemas.BY_TABLE:
+        return rows
+    stored = {column.lower(): F.col(quoted(column)) for column in rows.columns}
+    fields = StructType.fromDDL(schemas.BY_TABLE[name])
+    return rows.select([stored.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields])
+
+
 def _file_name(name: str) -> str:
     return name.replace(".", "_") + ".parquet"

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.sources.catalog import Catalog
+from keyloom.sources.catalog import open_catalog
 from keyloom.sources.history_table import HistoryTable
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
@@ -18,13 +18,14 @@ from keyloom.sources.versioned import VersionedTable
 class Warehouse:
     """Input tables under ``data_path``, which is never written, and results under ``state_path``.
 
+    ``data_path`` is a folder, or ``catalog:<schema>`` for tables that the session knows by name.
     A table that jobs change, such as the hubs or the mappings, starts as the input table of its name
     and continues in the state folder.
     """
 
     def __init__(self, spark: SparkSession, data_path: str, state_path: str) -> None:
         self.spark = spark
-        self.catalog = Catalog(spark, data_path)
+        self.catalog = open_catalog(spark, data_path)
         self.state_path = state_path
 
     def path(self, name: str) -> str:

@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.jobs.hub_load import Batch, register
+from keyloom.jobs.hub_load import Batch, plan_stream, register
 from keyloom.operators.hubs import KeyFeed, offer_keys
+from keyloom.plans.hub_plan import Source
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
 
 
+def stream_source(
+    warehouse: Warehouse, source: Source, *, day: date | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Stream a source's staging table into every hub that its metadata of the day names.
+
+    The metadata is read once. After a change to it, start the stream again: it goes on where it was,
+    and the new metadata applies to the rows that arrive from then on.
+    """
+    table, feeds = plan_stream(warehouse, source, day)
+    name = f"hubs-{quote(table, safe='')}"
+    return stream_into_hubs(warehouse, name, warehouse.catalog.stream(table), feeds, every=every)
+
+
 def stream_into_hubs(
     warehouse: Warehouse,
     name: str,

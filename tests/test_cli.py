@@ -5,8 +5,9 @@ import json
 import pytest
 
 from keyloom import cli
-from keyloom.queries import history_sql, hub_checks_sql, shop
+from keyloom.queries import documents_sql, history_sql, hub_checks_sql, shop, streams_sql
 from keyloom.sources.warehouse import Warehouse
+from keyloom.streaming.history import ObservedHistory
 
 
 @pytest.fixture
@@ -35,6 +36,22 @@ def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
     sample.assert_same(shop.with_text_dates(merged), history_sql.SCD2_MERGE)
 
 
+def test_documents_are_flattened_and_the_counts_reported(spark, sample, tmp_path, run, capsys):
+    assert run("flatten-documents", "pairs", "request_history", "--nested", "message") == 0
+    step, stored = json.loads(capsys.readouterr().out)[0], Warehouse(spark, sample.path, str(tmp_path)).screened("pairs")
+    assert (step["ins_qty"], step["rej_qty"]) == (stored.accepted().count(), stored.quarantined().count())
+    sample.assert_same(stored.accepted().drop("req_dttm", "problem", "rejected_text"), documents_sql.FLATTEN_NESTED_KV)
+    assert run("flatten-documents", "pairs", "request_history", "--column", "req_dttm") == 1
+
+
+def test_any_dimension_can_be_streamed(spark, sample, tmp_path, run):
+    columns = f"--keys person_id --tracked {','.join(shop.PERSON.tracked)} --order row_no --dated-by act_dt".split()
+    assert run("stream-history", "persons", shop.PERSONS, *columns) == 0
+    warehouse = Warehouse(spark, sample.path, str(tmp_path))
+    history = ObservedHistory(warehouse, "persons", warehouse.catalog.stream(shop.PERSONS), shop.PERSON, "act_dt")
+    sample.assert_same(shop.with_text_dates(history.versions()), streams_sql.STREAM_SCD2)
+
+
 def test_the_queries_are_listed_with_their_purposes(capsys):
     assert cli.main(["queries"]) == 0
     assert "hub_split_keys            Business keys" in capsys.readouterr().out

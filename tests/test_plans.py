@@ -83,7 +83,7 @@ def test_the_hot_buyer_is_split_in_hub_and_history_lookups(spark, hot_lines):
 
 
 def test_only_a_table_that_cannot_fill_the_cores_is_shuffled_before_parsing(spark, sample, monkeypatch):
-    tables = catalog.Catalog(spark, sample.path)
+    tables = catalog.FolderCatalog(spark, sample.path)
     assert "Exchange" in plan_of(tables.spread("request_history"))
     monkeypatch.setattr(catalog, "ROW_GROUP_BYTES", 1)
     assert "Exchange" not in plan_of(tables.spread("request_history"))
