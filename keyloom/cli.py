@@ -88,6 +88,13 @@ def _merge_history(warehouse: Warehouse, options: Namespace) -> Run:
     return history_merge.merge_history(warehouse, options.table, snapshot, dimension, options.day)
 
 
+def _catch_up_history(warehouse: Warehouse, options: Namespace) -> Run:
+    """Merge every snapshot after the last on record into a type-2 history, each on its own day."""
+    snapshots = warehouse.catalog.table(options.snapshots)
+    dimension = Dimension(options.keys, options.tracked, order=options.order, flag=options.flag)
+    return history_merge.catch_up_history(warehouse, options.table, snapshots, dimension, options.dated_by)
+
+
 def _compact_history(warehouse: Warehouse, options: Namespace) -> None:
     """Drop a history's inverted versions, and fuse those that changed nothing."""
     history_merge.compact_history(warehouse, options.table, options.day)
@@ -137,7 +144,7 @@ def _parser() -> ArgumentParser:
 
     def add_command(name: str, summary: str) -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--data", required=True, help="folder of input tables; never written")
+        command.add_argument("--data", required=True, help="input tables: a folder, or catalog:<schema>")
         return command
 
     def add_job(name: str, job: Job, *, dated: bool = True) -> ArgumentParser:
@@ -165,6 +172,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--column", default="properties", help="holds the JSON; default: properties")
 
     order = "of a key's rows, that with the highest value here counts"
+    dated_by = {"required": True, "help": "the column with the day that a row shows"}
     source = {"type": _source, "help": "id, or name such as stg_shop.order_lines"}
     command = add_job("load-hubs", _load_hubs)
     command.add_argument("source", **source)
@@ -178,11 +186,14 @@ def _parser() -> ArgumentParser:
     command.add_argument("name", help="names the release in the log")
     command.add_argument("sources", nargs="+", **source)
 
-    command = add_job("merge-history", _merge_history)
-    add_dimension(command)
-    command.add_argument("snapshots", help="the table of full snapshots, one per session")
-    command.add_argument("--order", help=order)
-    command.add_argument("--flag", help="only rows with 0 in this column are applied")
+    merge = add_job("merge-history", _merge_history)
+    catch_up = add_job("catch-up-history", _catch_up_history, dated=False)
+    catch_up.add_argument("--dated-by", **dated_by)
+    for command in (merge, catch_up):
+        add_dimension(command)
+        command.add_argument("snapshots", help="the table of full snapshots, one per session")
+        command.add_argument("--order", help=order)
+        command.add_argument("--flag", help="only rows with 0 in this column are applied")
 
     add_job("compact-history", _compact_history).add_argument("table")
     add_job("deduplicate-hubs", _deduplicate_hubs, dated=False)
@@ -196,7 +207,7 @@ def _parser() -> ArgumentParser:
     command = add_stream("stream-history", _stream_history)
     add_dimension(command)
     command.add_argument("observations", help="the table of dated rows")
-    command.add_argument("--dated-by", required=True, help="the column with the day that a row shows")
+    command.add_argument("--dated-by", **dated_by)
     command.add_argument("--order", required=True, help=order)
 
     command = add_stream("stream-documents", _stream_documents)

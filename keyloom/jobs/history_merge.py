@@ -13,6 +13,8 @@ from keyloom.functions.dates import day_literal, is_inverted, utc_now
 from keyloom.functions.logic import none_null
 from keyloom.operators import scd2
 from keyloom.operators.history import as_of, fuse_versions
+from keyloom.operators.sessions import highest_session, select_sessions
+from keyloom.sources.journal import Journal
 from keyloom.sources.run_log import Run
 from keyloom.sources.scratch import ScratchTable
 from keyloom.sources.warehouse import Warehouse
@@ -33,30 +35,29 @@ def merge_history(
     row is left, which would close every version, or if a key is pending twice and the dimension has
     no order to choose by. With ``refuse_backdated``, also if any version starts after the day.
     """
-    has_key = none_null(*dimension.keys)
     with warehouse.log.run("history_merge", table) as run:
-        with run.step("check_source") as check:
-            history, replace = warehouse.history(table).revise(day)
-            keyed_qty, check.rej_qty = snapshot.agg(F.count_if(has_key), F.count_if(~has_key)).first()
-            if not keyed_qty:
-                raise Refused("The snapshot is empty")
-            if refuse_backdated and not history.where(F.col("eff_dt") > day_literal(day)).isEmpty():
-                raise Refused(f"The history has versions that start after {day}")
-        changes = scd2.classify_changes(as_of(history, day), snapshot, dimension)
-        is_repeated = F.col("pending_qty") > 1
-        notable = changes.where(scd2.alters_history() | is_repeated)
-        with (
-            run.step("write_versions") as step,
-            ScratchTable(notable, repeated_qty=F.count_if(is_repeated), **scd2.change_totals()) as found,
-        ):
-            if found.metrics["repeated_qty"] and dimension.order is None:
-                raise Refused("The snapshot repeats a key, and no column says which row counts")
-            if check.rej_qty:
-                warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
-                check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
-            if needs_rewrite(history, found.metrics):
-                replace(scd2.apply_changes(history, found.rows, dimension, day))
-            step.set_counts(found.metrics)
+        _merge(run, warehouse, table, snapshot, dimension, day, refuse_backdated=refuse_backdated)
+    return run
+
+
+def catch_up_history(
+    warehouse: Warehouse, table: str, snapshots: DataFrame, dimension: scd2.Dimension, dated_by: str
+) -> Run:
+    """Merge, in turn, each session of ``snapshots`` after the last that was caught up into ``table``.
+
+    A session is merged on its latest day in column ``dated_by``, and goes on record once it is stored.
+    A stop in between merges it again, which changes nothing. A refused session ends the run there.
+    """
+    merged = Journal(warehouse.spark, warehouse.path(f"{table}_sessions"), "ssn bigint, merge_dt date")
+    with warehouse.log.run("history_catch_up", table) as run:
+        last = highest_session(merged.read())
+        waiting = snapshots if last is None else snapshots.where(F.col("ssn") > last)
+        for session, day in sorted(waiting.groupBy("ssn").agg(F.max(dated_by)).collect()):
+            with run.step("take_snapshot", ssn=session, day=str(day)):
+                if type(day) is not date:
+                    raise Refused(f"Session {session} has no date in {dated_by}")
+            _merge(run, warehouse, table, select_sessions(snapshots, [session]), dimension, day)
+            merged.add((session, day))
     return run
 
 
@@ -76,3 +77,38 @@ def compact_history(warehouse: Warehouse, table: str, day: date | None = None) -
     values = [name for name in history.columns if name not in ("eff_dt", "end_dt", "version_qty")]
     replace(fuse_versions(history, values))
     return target.read()
+
+
+def _merge(
+    run: Run,
+    warehouse: Warehouse,
+    table: str,
+    snapshot: DataFrame,
+    dimension: scd2.Dimension,
+    day: date,
+    *,
+    refuse_backdated: bool = False,
+) -> None:
+    has_key = none_null(*dimension.keys)
+    with run.step("check_source") as check:
+        history, replace = warehouse.history(table).revise(day)
+        keyed_qty, check.rej_qty = snapshot.agg(F.count_if(has_key), F.count_if(~has_key)).first()
+        if not keyed_qty:
+            raise Refused("The snapshot is empty")
+        if refuse_backdated and not history.where(F.col("eff_dt") > day_literal(day)).isEmpty():
+            raise Refused(f"The history has versions that start after {day}")
+    changes = scd2.classify_changes(as_of(history, day), snapshot, dimension)
+    is_repeated = F.col("pending_qty") > 1
+    notable = changes.where(scd2.alters_history() | is_repeated)
+    with (
+        run.step("write_versions") as step,
+        ScratchTable(notable, repeated_qty=F.count_if(is_repeated), **scd2.change_totals()) as found,
+    ):
+        if found.metrics["repeated_qty"] and dimension.order is None:
+            raise Refused("The snapshot repeats a key, and no column says which row counts")
+        if check.rej_qty:
+            warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
+            check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
+        if needs_rewrite(history, found.metrics):
+            replace(scd2.apply_changes(history, found.rows, dimension, day))
+        step.set_counts(found.metrics)

@@ -16,6 +16,9 @@ from keyloom.sources.scratch import ScratchTable
 PATHS_PER_EDGE = 32
 FEW_PATHS = 1_000_000
 
+# A path around a cycle doubles in every pass. Its length stops here, so that it cannot overflow.
+_ENDLESS = 2**61
+
 
 def reachable(
     edges: DataFrame, *, seeds: DataFrame | None = None, targets: DataFrame | None = None
@@ -45,25 +48,22 @@ def reached_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def load_waves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node``, listed or on an edge, with its ``wave``: the longest path that leaves it.
 
-    The wave is null for a node that leads into a cycle. Self-loops are ignored. Each pass drops the
-    edges into nodes that have none left, so the work shrinks as the waves go up.
+    The wave is null for a node that leads into a cycle. Self-loops are ignored.
+
+    This is the rake and compress of Miller and Reif, "Parallel Tree Contraction and Its Application"
+    (1985). Each pass takes every path past the node that it has come to, unless that has several ways
+    on. So the open paths never grow in number, and a chain of n nodes takes about log n passes. Those
+    that are still open when a pass closes none lead into a cycle.
     """
-    waiting = ScratchTable(edges.where("src <> dst").distinct(), edge_qty=F.count("*"))
-    at_least = [
-        nodes.toDF("node").withColumn("wave", F.lit(0)),
-        waiting.rows.selectExpr("dst AS node", "0 AS wave"),
-    ]
-    wave, edges_before = 0, None
-    while waiting.metrics["edge_qty"] not in (0, edges_before):
-        wave, edges_before = wave + 1, waiting.metrics["edge_qty"]
-        at_least.append(waiting.rows.selectExpr("src AS node", f"{wave} AS wave"))
-        blocked = lookup(waiting.rows, _nodes(waiting.rows, "src", "dst"), ["dst"], "left_semi")
-        waiting = ScratchTable(blocked, edge_qty=F.count("*"))
-    circular = waiting.rows.selectExpr("src AS node", "true AS is_circular")
+    steps = edges.where("src <> dst").selectExpr("stack(2, src, dst, 1L, dst, NULL, 0L) AS (src, dst, hops)")
+    paths, open_before = ScratchTable(steps.distinct(), open_qty=F.count("dst")), None
+    while paths.metrics["open_qty"] not in (0, open_before):
+        open_before = paths.metrics["open_qty"]
+        paths = paths.advance(_contract(paths.rows), open_qty=F.count("dst"))
     return (
-        union_all(*at_least, circular)
-        .groupBy("node")
-        .agg(F.when(F.count("is_circular") == 0, F.max("wave")).alias("wave"))
+        union_all(paths.rows, nodes.toDF("src").withColumn("hops", F.lit(0)))
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.when(F.count("dst") == 0, F.max("hops")).cast("int").alias("wave"))
     )
 
 
@@ -118,6 +118,27 @@ def components(edges: DataFrame) -> DataFrame:
     return union_all(leaves, centres)
 
 
+def _contract(paths: DataFrame) -> DataFrame:
+    """One pass of ``load_waves``. A path is open, or has come to its end and has a null ``dst``."""
+    ways_on = paths.groupBy("src").agg(
+        F.expr("count(dst) AS way_qty"),
+        F.expr("max(if(dst IS NULL, hops, 0)) AS ended_hops"),
+        F.expr("max(if(dst IS NULL, 0, hops)) AS onward_hops"),
+        F.expr("max(dst) AS onward"),
+    )
+    passable = ways_on.where("way_qty <= 1").withColumnRenamed("src", "dst")
+    moved = lookup(paths.where("dst IS NOT NULL"), passable, ["dst"]).selectExpr(
+        "src",
+        """stack(
+            2,
+            if(way_qty IS NULL, dst, onward), hops + coalesce(onward_hops, 0),
+            NULL, hops + coalesce(ended_hops, 0)
+        ) AS (dst, hops)""",
+    )
+    longest = F.least(F.max("hops"), F.lit(_ENDLESS)).alias("hops")
+    return union_all(paths.where("dst IS NULL"), moved).groupBy("src", "dst").agg(longest)
+
+
 def _paths_into(edges: DataFrame, targets: DataFrame | None) -> DataFrame:
     """Paths of ``src``, ``dst`` and ``hops`` that end in a target, among them all the shortest.
 

@@ -14,7 +14,7 @@ from keyloom.operators.relational import union_all
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Frequency sketches are merged in this many groups first, so that no task receives them all.
+# Sketches are merged in this many groups first, so that no task receives them all.
 _MERGE_GROUPS = 256
 
 # A Bloom filter block is eight words with one bit per key each. At 32 keys per block, about one
@@ -36,7 +36,9 @@ def distinct_key_estimates(staging: DataFrame, columns: Sequence[str]) -> DataFr
     """
     # The sketch ignores empty text, so it is given the keys' hashes.
     sketches = [F.hll_sketch_agg(F.xxhash64(business_key(c)), _HLL_BITS).alias(c) for c in columns]
-    per_session = staging.groupBy("ssn").agg(F.count("*").alias("row_qty"), *sketches)
+    partial = _in_merge_groups(staging).groupBy("ssn", "_group").agg(F.count("*").alias("row_qty"), *sketches)
+    united = [F.hll_union_agg(name).alias(name) for name in columns]
+    per_session = partial.groupBy("ssn").agg(F.sum("row_qty").alias("row_qty"), *united)
     so_far = Window.partitionBy("column_name").orderBy("ssn")
     return per_session.unpivot(["ssn", "row_qty"], list(columns), "column_name", "_sketch").select(
         "ssn",
@@ -55,7 +57,7 @@ def hot_keys(staging: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """
     tracked = math.ceil(20 / share)
     keys = staging.select([business_key(name).alias(name) for name in columns])
-    partial = keys.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(
+    partial = _in_merge_groups(keys).groupBy("_group").agg(
         F.count("*").alias("_rows"),
         *[F.call_function("approx_top_k_accumulate", name, F.lit(tracked)).alias(name) for name in columns],
     )
@@ -102,6 +104,10 @@ def possible_matches(rows: DataFrame, keys: DataFrame, columns: Sequence[str], k
     return probes.join(F.broadcast(blocks), passes, "left_semi").select(*rows.columns)
 
 
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _address(block_qty: int, columns: Sequence[str] = _SUMMARY_KEY) -> dict[str, Column]:
     key = (*columns, F.isnull(columns[-1]))
     return {"block": F.pmod(F.xxhash64(*key), block_qty), "_bits": F.xxhash64(F.lit(1), *key)}

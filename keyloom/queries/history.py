@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.errors import Refused
-from keyloom.jobs.history_merge import compact_history, merge_history
+from keyloom.jobs.history_merge import catch_up_history, compact_history, merge_history
 from keyloom.operators import history, scd2
 from keyloom.operators.relational import lookup, union_all
 from keyloom.operators.sessions import latest_session
@@ -27,6 +27,14 @@ def scd2_merge(spark: SparkSession, data_path: str) -> DataFrame:
     return with_text_dates(warehouse.history(_HISTORY).read())
 
 
+def scd2_catch_up(spark: SparkSession, data_path: str) -> DataFrame:
+    """Merge every snapshot of persons into their history, each on its own day, and return the history."""
+    warehouse = fresh_warehouse(spark, data_path)
+    with suppress(Refused):
+        catch_up_history(warehouse, _HISTORY, table(spark, data_path, shop.PERSONS), PERSON, "act_dt")
+    return with_text_dates(warehouse.history(_HISTORY).read())
+
+
 def scd2_classify_changes(spark: SparkSession, data_path: str) -> DataFrame:
     """A dry run of the merge: what would happen to each person, and which attributes changed."""
     return _changes(spark, data_path).select("person_id", "change_tp", "changed_columns")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.errors import Refused
 from keyloom.operators.hubs import HUB_KEY
 from keyloom.queries import shop
 from keyloom.queries.shop import fresh_warehouse
 from keyloom.streaming.documents import FlattenedPairs, LatestValues
 from keyloom.streaming.history import ObservedHistory
-from keyloom.streaming.hubs import stream_into_hubs
+from keyloom.streaming.hubs import stream_into_hubs, stream_source
 from keyloom.streaming.step_log import HourlyTotals
 
 _ID, _OBJECT, _TIME, _DOCUMENT = "request_history_gid", "object_ref_id", "req_dttm", "properties"
@@ -24,6 +27,14 @@ def stream_load_hubs(spark: SparkSession, data_path: str) -> DataFrame:
     return warehouse.hubs.stored().select(*HUB_KEY)
 
 
+def stream_source_hubs(spark: SparkSession, data_path: str) -> DataFrame:
+    """Stream the order lines into every hub that their metadata names, and return the added keys."""
+    warehouse = fresh_warehouse(spark, data_path)
+    with suppress(Refused):
+        stream_source(warehouse, shop.ORDER_LINE_SOURCE, day=shop.LOAD_DAY).awaitTermination()
+    return warehouse.hubs.stored().select(*HUB_KEY)
+
+
 def stream_scd2(spark: SparkSession, data_path: str) -> DataFrame:
     """Keep a history of persons from their arriving rows, placing late ones where they belong."""
     warehouse = fresh_warehouse(spark, data_path)

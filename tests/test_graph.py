@@ -86,6 +86,16 @@ def test_waves_are_longest_paths_and_null_before_a_cycle(spark):
     assert rows(found) == bag(*[(node, wave(node)) for node in {999, 7}.union(*proper)])
 
 
+def test_the_waves_of_a_long_chain_take_few_passes(spark, monkeypatch):
+    passes, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda paths: passes.append(paths) or contract(paths))
+    chain = [(node + 1, node) for node in range(1000)] + [(node, 0) for node in range(1000)]
+    ring = [(-1, -2), (-2, -3), (-3, -1), (-4, -1), (-4, 5)]
+    found = graph.load_waves(nodes(spark, []), frame(spark, "src int, dst int", chain + ring))
+    assert rows(found) == bag(*[(node, None if node < 0 else node) for node in range(-4, 1001)])
+    assert len(passes) <= 13
+
+
 def test_tree_paths_climb_to_any_height_and_stop_at_broken_chains(spark):
     chain = [(node, node - 1 if node else None, None if node == 2 else str(node)) for node in range(21)]
     broken = [(50, 99, "orphan"), (51, 50, "its child"), (60, 60, "own parent"), (70, 71, "a"), (71, 70, "b")]

@@ -7,9 +7,10 @@ from datetime import date, timedelta
 import pytest
 
 from keyloom.errors import Overtaken, Refused
-from keyloom.jobs.history_merge import compact_history, merge_history
+from keyloom.jobs.history_merge import catch_up_history, compact_history, merge_history
 from keyloom.jobs.mapping_sync import MAPPINGS, STAGE, UNREGISTERED, sync_mappings, sync_report
 from keyloom.operators import scd2
+from keyloom.sources.journal import Journal
 from keyloom.sources.versioned import VersionedTable
 from tests.support import DAY, OPEN, bag, frame, rows
 
@@ -124,6 +125,29 @@ def test_a_series_of_merges_also_on_the_same_and_earlier_days_matches_brute_forc
         assert rows(things.warehouse.history("things").read()) == bag(*expected)
 
 
+def test_a_catch_up_merges_each_snapshot_once_also_after_a_stop(spark, things, monkeypatch):
+    weeks = [{"same": "x", "new": None, None: "keyless"}, {"same": "y"}, {"same": "y", "new": None}]
+    staged, expected = [], BEFORE
+    for ssn, snapshot in enumerate(weeks):
+        staged += [(*row, 0, 0, ssn, DAY + timedelta(weeks=ssn)) for row in snapshot.items()]
+        keyed = {key: value for key, value in snapshot.items() if key}
+        expected = merged_by_hand(expected, keyed, DAY + timedelta(weeks=ssn))
+    snapshots, add = frame(spark, f"{SNAPSHOT}, ssn bigint, act_dt date", staged[::-1]), Journal.add
+
+    def stop_at_second_record(journal, *entries):
+        if entries[0][0] == 1:
+            raise InterruptedError
+        add(journal, *entries)
+
+    with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+        crash.setattr(Journal, "add", stop_at_second_record)
+        catch_up_history(things.warehouse, "things", snapshots, THING, "act_dt")
+    for expected_qty in (2, 0):
+        run = catch_up_history(things.warehouse, "things", snapshots, THING, "act_dt")
+        assert sum(step.step_nm == "take_snapshot" for step in run.steps) == expected_qty
+        assert rows(things.warehouse.history("things").read()) == bag(*expected)
+
+
 def test_a_later_merge_neither_reads_nor_rewrites_settled_versions(spark, things):
     merge_history(things.warehouse, "things", frame(spark, SNAPSHOT, STAGED), THING, DAY)
     history, tomorrow = things.warehouse.history("things"), DAY + timedelta(1)
