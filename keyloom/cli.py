@@ -1,6 +1,7 @@
 """The command line: one command per job, and one that runs a ready-made query.
 
-A job prints its steps as JSON. The exit code is 1 if it was refused, in whole or for one source.
+A job prints its steps as JSON. The exit code is 1 if it was refused, in whole or for one source,
+or if it names a table, column or type that Spark does not know.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from keyloom import queries
 from keyloom.errors import Refused
 from keyloom.functions.dates import utc_now
-from keyloom.jobs import documents, history_merge, hub_load, hub_upkeep, mapping_sync, release
+from keyloom.jobs import documents, history_merge, hub_load, hub_upkeep, mapping_sync, release, staging
+from keyloom.operators.conform import Declaration
 from keyloom.operators.scd2 import Dimension
-from keyloom.operators.sessions import latest_session
+from keyloom.operators.sessions import latest_session, parse_session_list
 from keyloom.plans.hub_plan import Source
 from keyloom.session import build_session
 from keyloom.sources.parquet import write_parquet
@@ -50,12 +54,29 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except Refused as reason:
         print(f"Refused: {reason}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        print(f"Failed: {error.getMessage()}", file=sys.stderr)
+        return 1
     if run is None:
         return 0
     print(run.to_json())
     return int(run.failed)
 
 
+def _stage_extracts(warehouse: Warehouse, options: Namespace) -> Run:
+    """Check CSV extracts, and store them with surrogate keys as sessions of a staging table."""
+    return staging.stage_extracts(
+        warehouse,
+        options.table,
+        options.extracts,
+        Declaration.from_ddl(options.columns),
+        options.own_key,
+        options.references,
+        parse_session_list(options.sessions) if options.sessions else None,
+        sep=options.separator,
+    )
+
+
 def _load_hubs(warehouse: Warehouse, options: Namespace) -> Run:
     """Load one source into every hub that its metadata names."""
     return hub_load.load_hubs(warehouse, options.source, options.sessions, day=options.day)
@@ -174,6 +195,16 @@ def _parser() -> ArgumentParser:
     order = "of a key's rows, that with the highest value here counts"
     dated_by = {"required": True, "help": "the column with the day that a row shows"}
     source = {"type": _source, "help": "id, or name such as stg_shop.order_lines"}
+
+    command = add_job("stage-extracts", _stage_extracts, dated=False)
+    command.add_argument("table", help="the staging table, such as sdv_shop.order_lines")
+    command.add_argument("extracts", help="holds a folder ssn=<n> of files per session")
+    command.add_argument("--columns", required=True, help='such as "id bigint NOT NULL, name varchar(50)"')
+    command.add_argument("--own-key", type=_columns, required=True, help="comma-separated columns")
+    command.add_argument("--references", type=_columns, default=(), help="comma-separated columns")
+    command.add_argument("--separator", default=",", help="of the fields; default: a comma")
+    command.add_argument("--sessions", help='a list such as [{"ssn": 9}]; default: those not yet staged')
+
     command = add_job("load-hubs", _load_hubs)
     command.add_argument("source", **source)
     command.add_argument("--sessions", help='a list such as [{"ssn": 9}]; default: the latest')

@@ -36,7 +36,7 @@ def merge_history(
     no order to choose by. With ``refuse_backdated``, also if any version starts after the day.
     """
     with warehouse.log.run("history_merge", table) as run:
-        _merge(run, warehouse, table, snapshot, dimension, day, refuse_backdated=refuse_backdated)
+        _merge(run, warehouse, table, snapshot, dimension, day, f"{table}_rejected", refuse_backdated=refuse_backdated)
     return run
 
 
@@ -47,6 +47,7 @@ def catch_up_history(
 
     A session is merged on its latest day in column ``dated_by``, and goes on record once it is stored.
     A stop in between merges it again, which changes nothing. A refused session ends the run there.
+    Each session's rows with a null key go to ``<table>_rejected_<session>``.
     """
     merged = Journal(warehouse.spark, warehouse.path(f"{table}_sessions"), "ssn bigint, merge_dt date")
     with warehouse.log.run("history_catch_up", table) as run:
@@ -56,7 +57,8 @@ def catch_up_history(
             with run.step("take_snapshot", ssn=session, day=str(day)):
                 if type(day) is not date:
                     raise Refused(f"Session {session} has no date in {dated_by}")
-            _merge(run, warehouse, table, select_sessions(snapshots, [session]), dimension, day)
+            snapshot = select_sessions(snapshots, [session])
+            _merge(run, warehouse, table, snapshot, dimension, day, f"{table}_rejected_{session}")
             merged.add((session, day))
     return run
 
@@ -86,6 +88,7 @@ def _merge(
     snapshot: DataFrame,
     dimension: scd2.Dimension,
     day: date,
+    quarantine: str,
     *,
     refuse_backdated: bool = False,
 ) -> None:
@@ -107,8 +110,8 @@ def _merge(
         if found.metrics["repeated_qty"] and dimension.order is None:
             raise Refused("The snapshot repeats a key, and no column says which row counts")
         if check.rej_qty:
-            warehouse.versioned(f"{table}_rejected").publish(snapshot.where(~has_key))
-            check.warn(f"{check.rej_qty} rows with a null key are in {table}_rejected")
+            warehouse.versioned(quarantine).publish(snapshot.where(~has_key))
+            check.warn(f"{check.rej_qty} rows with a null key are in {quarantine}")
         if needs_rewrite(history, found.metrics):
             replace(scd2.apply_changes(history, found.rows, dimension, day))
         step.set_counts(found.metrics)

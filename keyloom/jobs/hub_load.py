@@ -129,6 +129,8 @@ def plan_stream(warehouse: Warehouse, source: Source, day: date | None = None) -
         feeds = [] if staging is None else _check_feeds(run, plan, latest_session(staging))
         if not feeds:
             raise Refused(f"Source {source} offers no keys to any hub")
+        if warehouse.keyed(plan.table()).sessions():
+            raise Refused(f"Only an input table can be streamed, but {plan.table()} is filled from extracts")
     return plan.table(), feeds
 
 
@@ -314,9 +316,9 @@ def _find_table(run: Run, warehouse: Warehouse, plan: SourcePlan) -> DataFrame |
         if table is None:
             step.warn(f"Source {plan.source} has no reference and no own key to load")
             return None
-        if not warehouse.catalog.exists(table):
+        if (staging := warehouse.staging(table)) is None:
             raise Refused(f"The staging table {table} does not exist")
-        return warehouse.catalog.as_stored(table)
+        return staging
 
 
 def _check_feeds(run: Run, plan: SourcePlan, staged: DataFrame) -> list[KeyFeed]:

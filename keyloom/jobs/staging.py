@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
+from keyloom.functions.keys import quoted
 from keyloom.operators.conform import WHOLE_ROW, Declaration, conform, violation
-from keyloom.operators.hubs import add_surrogate_keys
+from keyloom.operators.hubs import add_surrogate_keys, column_problems
+from keyloom.operators.sessions import select_sessions
 from keyloom.plans.rules import split_by_rules
 from keyloom.sources.extracts import delivered_sessions, read_extracts
+from keyloom.sources.run_log import Run
 from keyloom.sources.screened import ScreenedTable
-from keyloom.sources.versioned import SessionTable
 from keyloom.sources.warehouse import Warehouse
 
+_EXTRACT_JOB = "stage_extract"
+
 
 def ingest_extracts(
     warehouse: Warehouse,
@@ -30,22 +34,39 @@ def ingest_extracts(
     Records that do not fit the declaration are quarantined with their ``violations``. A session that
     was loaded before is replaced, together with its quarantine.
     """
-    target = warehouse.screened(table, by_session=True)
-    with warehouse.log.run("stage_extract", table) as run, run.step("copy_rows") as step:
-        delivered = delivered_sessions(warehouse.spark, path)
-        sessions = delivered if sessions is None else sorted(set(sessions))
-        if absent := set(sessions).difference(delivered):
-            raise Refused(f"No extract was delivered for sessions {sorted(absent)}")
-        records = read_extracts(warehouse.spark, path, declaration.names, sessions, **dialect)
-        broken = F.col("broken_record")
-        violations = F.when(broken.isNull(), F.col("violations")).otherwise(
-            F.array(violation("wrong_field_count", WHOLE_ROW, broken))
-        )
-        checked = conform(records, declaration).withColumn("violations", violations).drop(broken)
-        step.ins_qty, step.rej_qty = target.write(checked, F.size("violations") > 0, sessions)
-        if step.rej_qty:
-            step.warn(f"{step.rej_qty} records do not fit the declaration of {table}")
-    return target
+    with warehouse.log.run(_EXTRACT_JOB, table) as run:
+        return _ingest(run, warehouse, table, path, declaration, sessions, **dialect)
+
+
+def stage_extracts(
+    warehouse: Warehouse,
+    table: str,
+    path: str,
+    declaration: Declaration,
+    own_key: Sequence[str],
+    references: Sequence[str] = (),
+    sessions: Iterable[int] | None = None,
+    **dialect: str,
+) -> Run:
+    """Take extract files all the way to the keyed staging table that hub loads read.
+
+    By default these are the delivered sessions that the table lacks, so a stopped run is finished by
+    the next. Sessions that are named are replaced. The quarantine is that of ``<table>_extracts``.
+    """
+    target = warehouse.keyed(table)
+    with warehouse.log.run(_EXTRACT_JOB, table) as run:
+        if sessions is None:
+            sessions = set(delivered_sessions(warehouse.spark, path)) - target.sessions()
+        if not (sessions := sorted(set(sessions))):
+            run.note("find_sessions").warn("There is no session to stage")
+            return run
+        typed = _ingest(run, warehouse, f"{table}_extracts", path, declaration, sessions, **dialect)
+        with run.step("add_keys", sessions=sessions):
+            rows = select_sessions(typed.accepted(), sessions).select("ssn", *map(quoted, declaration.names))
+            if problems := column_problems(rows, [*own_key, *references]):
+                raise Refused("; ".join(sorted(problems)))
+            target.replace_sessions(add_surrogate_keys(rows, own_key, references), sessions)
+    return run
 
 
 def conform_table(
@@ -65,7 +86,7 @@ def write_keyed_twin(
     references: Iterable[str],
 ) -> DataFrame:
     """Store staged rows with derived surrogate keys, replacing their sessions; return the table."""
-    target = SessionTable(warehouse.spark, warehouse.path(table))
+    target = warehouse.keyed(table)
     target.replace_sessions(add_surrogate_keys(rows, own_key, references))
     return target.read()
 
@@ -81,3 +102,30 @@ def assign_targets(
         for fault in faults:
             run.note("skip_rule", target=fault.table_name_rdv, rule=fault.where_json).warn(fault.reason)
     return rows
+
+
+def _ingest(
+    run: Run,
+    warehouse: Warehouse,
+    table: str,
+    path: str,
+    declaration: Declaration,
+    sessions: Iterable[int] | None,
+    **dialect: str,
+) -> ScreenedTable:
+    target = warehouse.screened(table, by_session=True)
+    with run.step("copy_rows") as step:
+        delivered = delivered_sessions(warehouse.spark, path)
+        sessions = delivered if sessions is None else sorted(set(sessions))
+        if absent := set(sessions).difference(delivered):
+            raise Refused(f"No extract was delivered for sessions {sorted(absent)}")
+        records = read_extracts(warehouse.spark, path, declaration.names, sessions, **dialect)
+        broken = F.col("broken_record")
+        violations = F.when(broken.isNull(), F.col("violations")).otherwise(
+            F.array(violation("wrong_field_count", WHOLE_ROW, broken))
+        )
+        checked = conform(records, declaration).withColumn("violations", violations).drop(broken)
+        step.ins_qty, step.rej_qty = target.write(checked, F.size("violations") > 0, sessions)
+        if step.rej_qty:
+            step.warn(f"{step.rej_qty} records do not fit the declaration of {table}")
+    return target

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.functions.keys import quoted
 from keyloom.functions.logic import none_null
@@ -33,6 +34,16 @@ class Declaration:
     fields: tuple[Field, ...]
     unique: tuple[tuple[str, ...], ...] = ()
 
+    @classmethod
+    def from_ddl(cls, columns: str) -> Declaration:
+        """The declaration of columns such as ``id bigint NOT NULL, name varchar(50)``."""
+        fields = []
+        for column in StructType.fromDDL(columns):
+            length = getattr(column.dataType, "length", None)
+            data_type = column.dataType.simpleString() if length is None else "string"
+            fields.append(Field(column.name, data_type, not column.nullable, length))
+        return cls(tuple(fields))
+
     @property
     def names(self) -> list[str]:
         """The names of the columns, in order."""

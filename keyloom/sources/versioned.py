@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from keyloom.errors import Overtaken
 from keyloom.functions.keys import quoted
 from keyloom.operators.relational import latest_per_key, lookup
-from keyloom.sources.files import Folder
+from keyloom.sources.files import Folder, glob_one_of
 from keyloom.sources.parquet import local_frame, read_parts, write_parquet
 
 _FULL, _PATCH = "_full", "_patch"
@@ -149,6 +149,11 @@ class SessionTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, *, then_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path, partition_by=("ssn", *then_by))
 
+    def sessions(self) -> set[int]:
+        """The sessions that have been stored, also if without rows."""
+        versions = self.live_versions()
+        return set(map(_number, self.folder.find(f"{glob_one_of(versions)}/ssn=*"))) if versions else set()
+
     def replace_sessions(self, rows: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Replace the sessions that have rows here, and empty those of ``emptied`` that have none."""
         with self.writing(rows, patch=True) as version:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyloom.operators.relational import union_all
 from keyloom.sources.catalog import open_catalog
 from keyloom.sources.history_table import HistoryTable
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
 from keyloom.sources.run_log import RunLog
 from keyloom.sources.screened import ScreenedTable
-from keyloom.sources.versioned import VersionedTable
+from keyloom.sources.versioned import SessionTable, VersionedTable
 
 
 class Warehouse:
@@ -55,6 +57,20 @@ class Warehouse:
         """A table that jobs replace as a whole."""
         return VersionedTable(self.spark, self.path(name), initial=self._input(name))
 
+    def keyed(self, name: str) -> SessionTable:
+        """The sessions of a staging table that jobs have stored with their surrogate keys."""
+        return SessionTable(self.spark, self.path(name.replace(".", "_")))
+
+    def staging(self, name: str) -> DataFrame | None:
+        """A staging table, if there is one: its ``keyed`` sessions, and the others of its input table."""
+        keyed = self.keyed(name)
+        given = self.catalog.as_stored(name) if self.catalog.exists(name) else None
+        if not (stored := keyed.sessions()):
+            return given
+        if given is None:
+            return keyed.read()
+        return union_all(given.where(~F.col("ssn").isin(stored)), keyed.read())
+
     def screened(self, name: str, *, by_session: bool = False) -> ScreenedTable:
         """A table with a quarantine."""
         return ScreenedTable(self.spark, self.path(name), by_session=by_session)

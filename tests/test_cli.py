@@ -29,6 +29,11 @@ def test_a_refusal_gives_its_reason_and_exit_code(run, capsys):
     assert "schema.table" in capsys.readouterr().err
 
 
+def test_an_unknown_table_is_named_without_a_traceback(run, capsys):
+    assert run("stream-documents", "pairs", "no_such_table", "--id", "id") == 1
+    assert "no_such_table" in capsys.readouterr().err
+
+
 def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
     columns = f"--keys person_id --tracked {','.join(shop.PERSON.tracked)} --order row_no --flag apply_f".split()
     assert run("merge-history", "person_hist", shop.PERSONS, *columns, "--day", "2024-03-10") == 0
@@ -38,7 +43,8 @@ def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
 
 def test_documents_are_flattened_and_the_counts_reported(spark, sample, tmp_path, run, capsys):
     assert run("flatten-documents", "pairs", "request_history", "--nested", "message") == 0
-    step, stored = json.loads(capsys.readouterr().out)[0], Warehouse(spark, sample.path, str(tmp_path)).screened("pairs")
+    step = json.loads(capsys.readouterr().out)[0]
+    stored = Warehouse(spark, sample.path, str(tmp_path)).screened("pairs")
     assert (step["ins_qty"], step["rej_qty"]) == (stored.accepted().count(), stored.quarantined().count())
     sample.assert_same(stored.accepted().drop("req_dttm", "problem", "rejected_text"), documents_sql.FLATTEN_NESTED_KV)
     assert run("flatten-documents", "pairs", "request_history", "--column", "req_dttm") == 1

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from keyloom.errors import Overtaken, Refused
 from keyloom.jobs import hub_load, hub_upkeep
 from keyloom.jobs.release import release
+from keyloom.jobs.staging import stage_extracts
 from keyloom.operators import hub_audit, sketches, step_log
+from keyloom.operators.conform import Declaration
 from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, offer_keys, reference_feed
 from keyloom.operators.sessions import parse_session_list
 from keyloom.plans.hub_plan import Metadata, feed_records
@@ -339,3 +341,17 @@ def test_a_broadcast_filter_loses_no_match_however_full_it_is(spark, monkeypatch
     match_qty, kept_qty = kept.selectExpr("count_if(id % 20 = 0)", "count(*)").first()
     assert match_qty == 6_400
     assert kept_qty - match_qty <= most_strays * 121_600
+
+
+def test_extract_files_reach_the_hubs_beside_the_other_sessions_of_the_input_table(shop, tmp_path):
+    # Made up for the test: session 3 has a missing id, an overlong kind and a customer that is no number.
+    for session, records in {2: "1,A,20\n", 3: "2,B,\n,A,31\n3,long,32\n4,A,n/a\n"}.items():
+        (tmp_path / f"ssn={session}").mkdir()
+        (tmp_path / f"ssn={session}/orders.csv").write_text(f"id,kind,cust\n{records}")
+    declaration = Declaration.from_ddl("id int NOT NULL, kind varchar(1), cust int")
+    shop.add("prm_s2t_rdv", [REFERENCE])
+    for expected in [("copy_rows", 2, 3), ("find_sessions", None, None)]:
+        step = stage_extracts(shop.warehouse, "sdv_shop.orders", str(tmp_path), declaration, ["id"], ["cust"]).steps[0]
+        assert (step.step_nm, step.ins_qty, step.rej_qty) == expected
+    hub_load.catch_up_source(shop.warehouse, 10, day=DAY)
+    assert added(shop, "bk", "origin") == bag(("5", 1), ("20", 2), ("-1", 3))

@@ -126,7 +126,7 @@ def test_a_series_of_merges_also_on_the_same_and_earlier_days_matches_brute_forc
 
 
 def test_a_catch_up_merges_each_snapshot_once_also_after_a_stop(spark, things, monkeypatch):
-    weeks = [{"same": "x", "new": None, None: "keyless"}, {"same": "y"}, {"same": "y", "new": None}]
+    weeks = [{"same": "x", "new": None, None: "keyless"}, {"same": "y"}, {"same": "y", "new": None, None: "too"}]
     staged, expected = [], BEFORE
     for ssn, snapshot in enumerate(weeks):
         staged += [(*row, 0, 0, ssn, DAY + timedelta(weeks=ssn)) for row in snapshot.items()]
@@ -146,6 +146,8 @@ def test_a_catch_up_merges_each_snapshot_once_also_after_a_stop(spark, things, m
         run = catch_up_history(things.warehouse, "things", snapshots, THING, "act_dt")
         assert sum(step.step_nm == "take_snapshot" for step in run.steps) == expected_qty
         assert rows(things.warehouse.history("things").read()) == bag(*expected)
+    for ssn in (0, 2):
+        assert rows(things.warehouse.versioned(f"things_rejected_{ssn}").read(), "value") == bag((weeks[ssn][None],))
 
 
 def test_a_later_merge_neither_reads_nor_rewrites_settled_versions(spark, things):
