@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.bpe import BytePairEncoding
+from keyloom.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate
 from keyloom.llm.corpus import text_of
+from keyloom.llm.decontamination import Decontamination
 from keyloom.llm.exact_dedup import ExactDedup
+from keyloom.llm.licenses import scan_licenses
 from keyloom.llm.sharding import assign_shards
 from keyloom.llm.simhash import SimHash
 from keyloom.llm.substring_dedup import SubstringDedup
 from keyloom.llm.suffix_dedup import SuffixDedup
+from keyloom.llm.toxicity import ToxicityModel, fit_toxicity
 from keyloom.sources.catalog import FolderCatalog
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 EXACT_DEDUP = ExactDedup(ignore_ascii_case=True, keep_last=True)
 NEAR_DEDUP = SimHash(shingle_words=4, radius=4)
+DECONTAMINATION = Decontamination(window_words=10)
+TOXIC_FROM = 0.5
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -24,6 +35,21 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return FolderCatalog(spark, sf_dir).as_stored(name)
 
 
+def held_out() -> Column:
+    """The fifth of all documents whose labels no model is trained on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, sf_dir: str) -> ToxicityModel:
+    """A model trained on those of the documents that are labelled in the folder and not held out."""
+    return fit_toxicity(docs, table(docs.sparkSession, sf_dir, "labels").where(~held_out()))
+
+
+def tokenizer(spark: SparkSession, folder: str | None = None) -> BytePairEncoding:
+    """The word-level BPE tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return BytePairEncoding(spark, Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size, checksum and place among 40 shards of equally many rows."""
     docs = table(spark, sf_dir, "documents")
@@ -56,3 +82,60 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every run of 35 words that occurs more than once is removed."""
     cut = SubstringDedup(min_words=35).remove_repeats(table(spark, sf_dir, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether its label was kept from the model."""
+    docs = table(spark, sf_dir, "documents")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity_model(docs, sf_dir).score(docs).select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return scan_licenses(table(spark, sf_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and of which items."""
+    found = DECONTAMINATION.overlaps(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text that they decode to."""
+    return tokenizer(spark).encode(table(spark, sf_dir, "documents"), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Format conversations, and digest the turns and the text under the loss mask as read back from the output."""
+    learned = F.filter("segments", lambda segment: segment["loss"])
+    read = template.format(turns).withColumns(
+        {
+            "turns": template.read_turns(F.col("formatted")),
+            "loss_text": template.unescape(F.array_join(learned["text"], "")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
