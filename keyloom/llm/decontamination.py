@@ -22,6 +22,7 @@ from keyloom.llm.texts import Hasher, Texts, Words, owners
 from keyloom.sources.scratch import ScratchTable
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+_BITS_PER_TOKEN = 1024
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,8 @@ class _ShingleFilter:
     """Recognises every shingle whose hash is in the column ``token``, and few others."""
 
     def __init__(self, shingles: DataFrame, widths: list[int], max_bits: int) -> None:
-        bits = min((shingles.count() + 1).bit_length() + 12, max_bits)
+        tokens = shingles.select("token").distinct().count()
+        bits = min((_BITS_PER_TOKEN * (tokens + 1)).bit_length(), max_bits)
         self._widths, self._shift, self._hasher = widths, 64 - bits, Hasher()
         place = F.shiftrightunsigned("token", self._shift)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
