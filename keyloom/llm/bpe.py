@@ -54,7 +54,7 @@ class BytePairEncoding:
         )
         joined = map_rows(gathered, partial(self._join, round_trip), schema, keep=["doc", "copies"], slice_rows=8)
         long = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-        return _with_decoded_text(short.union(long).withColumn("doc", F.col("doc.doc_id")).withColumnRenamed("doc", "doc_id"))
+        return _with_decoded_text(short.union(long).select("doc.doc_id", *short.columns[1:]))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Per row of ``doc_id`` and ``ids``: ``doc_id`` and ``decoded``. Null and unknown ids add nothing."""
@@ -80,8 +80,8 @@ class BytePairEncoding:
         return {"ids": ids, "decoded": self._vocabulary.decode(ids)} if round_trip else {"ids": ids}
 
     def _split(self, docs: pa.RecordBatch) -> dict[str, list]:
-        texts = docs["text"].to_pylist()
-        parts = [(row, number, *part) for row, text in enumerate(texts) for number, part in enumerate(self._parts(text))]
+        texts = enumerate(docs["text"].to_pylist())
+        parts = [(row, number, *part) for row, text in texts for number, part in enumerate(self._parts(text))]
         return dict(zip(("row", "number", "kind", "text"), map(list, zip(*parts))))
 
     def _parts(self, text: bytes) -> Iterator[tuple[int, bytes]]:
@@ -98,7 +98,8 @@ class BytePairEncoding:
                     continue
                 for piece in pieces:
                     for first in range(0, len(piece), size):
-                        yield _UNFINISHED if first + size < len(piece) else _PIECES, piece[first : first + size].encode()
+                        kind = _UNFINISHED if first + size < len(piece) else _PIECES
+                        yield kind, piece[first : first + size].encode()
 
     def _encode_parts(self, parts: pa.RecordBatch) -> dict[str, list[bytes]]:
         vocabulary, tokens = self._vocabulary, []

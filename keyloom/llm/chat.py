@@ -71,7 +71,7 @@ class ChatTemplate:
         role and text. Repeated rows each appear. For conversations too long to be one value, use ``segments``.
         """
         turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", text_of(turns).alias("text"))
-        gathered = turns.groupBy(F.struct("conv_id").alias("key")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        gathered = turns.groupBy(_conversation()).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         emitted = F.flatten(F.transform("turns", lambda said: self._emit(said["role"], said["text"])))
         checked = gathered.join(self._validate(turns), "key")
         segmented = checked.withColumn("segments", F.array_prepend(emitted, _segment(self.begin)))
@@ -153,8 +153,8 @@ class ChatTemplate:
         def skip(now: Column, block: Column) -> Column:
             return unless_rejected(now, block["outcomes"][now["state"]])
 
-        numbered = turns.groupBy(F.struct("conv_id").alias("key"), F.col("turn").cast("long").alias("number"))
-        said = numbered.agg(F.when(F.count("turn") == 1, F.max(self._state_of(F.col("role")))).otherwise(0).alias("state"))
+        entered = F.when(F.count("turn") == 1, F.max(self._state_of(F.col("role")))).otherwise(0)
+        said = turns.groupBy(_conversation(), F.col("turn").cast("long").alias("number")).agg(entered.alias("state"))
         blocks = said.groupBy("key", F.floor(F.col("number") / block_turns).alias("block")).agg(
             F.sort_array(F.collect_list(F.struct(F.col("number").alias("turn"), "state"))).alias("said")
         )
@@ -167,6 +167,11 @@ class ChatTemplate:
         return ends.select("key", valid.alias("valid"), F.when(~valid, F.col("end.turn")).alias("error_turn"))
 
 
+def _conversation() -> Column:
+    """A key that joins a null ``conv_id`` to itself."""
+    return F.struct("conv_id").alias("key")
+
+
 def _segment(text: Column | str, loss: Column | bool = False) -> Column:
     return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 

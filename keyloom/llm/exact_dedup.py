@@ -80,8 +80,8 @@ class ExactDedup:
 
     def _surviving_groups(self, docs: DataFrame) -> ScratchTable:
         """The non-zero words of the bitmap of groups that neither length nor prefix could split up."""
-        text = text_of(docs)
-        with stored(docs.select(F.octet_length(text).alias("length"), self._prefix_hash(text).alias("prefix"))) as heads:
+        length, prefix = F.octet_length(text_of(docs)), self._prefix_hash(text_of(docs))
+        with stored(docs.select(length.alias("length"), prefix.alias("prefix"))) as heads:
             lengths = heads.rows.groupBy("length").count().where("count > 1")
             # Lengths are few: n different ones take n * n / 2 bytes of text, so 100 TB has under 15 million.
             same_length = heads.rows.join(F.broadcast(lengths), "length", "left_semi")

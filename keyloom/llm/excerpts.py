@@ -22,6 +22,8 @@ from keyloom.llm.batches import Compute, bounds_of, expand, group_starts, map_gr
 from keyloom.llm.corpus import keyed_texts, stored
 from keyloom.llm.texts import Hasher, Texts, owners
 
+_EXCERPT = "start int, length int, anchor long"
+
 
 @dataclass(frozen=True)
 class Unit:
@@ -101,7 +103,7 @@ class Partitioning:
             yield [Excerpts(found, distinct, roomy), Excerpts(windows, distinct_windows, distinct_windows)]
 
     def remove(self, docs: DataFrame, spans: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs) and the ``kept`` bytes."""
+        """Per row: ``doc_id``, ``n_units``, ``n_removed``, ``n_spans`` (maximal runs) and the ``kept`` bytes."""
         listed = stored(_spans_by(spans, "doc")).rows
         schema = "n_units long, n_removed long, n_spans long, kept binary"
         cut = map_texts(keyed_texts(docs).join(listed, "doc", "left"), self._remove_spans, schema)
@@ -111,12 +113,11 @@ class Partitioning:
         """The excerpts of ``pieces`` (``doc``, ``start``, ``text``) whose anchor recurs, and the distinct ones."""
         pieces = pieces.withColumnRenamed("start", "origin")
         piece, locate = ["doc", "origin"], partial(self._locate, anchor, Hasher())
-        located = map_texts(pieces, locate, "start int, length int, anchor long, salt long", keep=piece, slice_bytes=2**18)
+        located = map_texts(pieces, locate, f"{_EXCERPT}, salt long", keep=piece, slice_bytes=2**18)
         company = F.count("*").over(Window.partitionBy("anchor", "salt"))
         recurring = located.withColumn("company", company).where("company > 1 OR salt != 0")
         with stored(_spans_by(recurring, *piece, extra=["anchor"])) as wanted:
-            schema = "start int, length int, anchor long, text binary"
-            cut = map_texts(pieces.join(wanted.rows, piece), self._cut_spans, schema, keep=piece)
+            cut = map_texts(pieces.join(wanted.rows, piece), self._cut_spans, f"{_EXCERPT}, text binary", keep=piece)
             found = scratch.enter_context(stored(cut)).rows
         place = F.struct("doc", "start")
         places = found.groupBy("anchor", "length", "text").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -139,16 +140,16 @@ class Partitioning:
         windows, row = np.minimum(edges[run + 1] - first, reach), owners(bounds, first)
         inside = first + self.window <= bounds[row + 1]
         first, windows, row = first[inside], windows[inside], row[inside]
-        start = pieces["origin"].to_numpy()[row] + first - bounds[row]
+        start, anchors = pieces["origin"].to_numpy()[row] + first - bounds[row], least[first]
         # An anchor seen before in this batch is known to recur. The salt spreads it out, however hot it is.
         salt = (pieces["doc"].field("text_hash").to_numpy()[row] + start) % 2**16 + 1
-        salt[np.unique(least[first], return_index=True)[1]] = 0
-        seen_again = np.isin(least[first], least[first[salt != 0]])
+        salt[np.unique(anchors, return_index=True)[1]] = 0
+        seen_again = np.isin(anchors, anchors[salt != 0])
         leaves = np.flatnonzero(hashes[: len(least)] == least)
         periodic = np.searchsorted(leaves, first) < np.searchsorted(leaves, first + windows - 1)
         # An unsalted anchor that recurs in this batch, or within its own excerpt, is given twice to have company.
         chosen = np.append(np.arange(len(first)), np.flatnonzero((seen_again | periodic) & (salt == 0)))
-        columns = {"row": row, "start": start, "length": windows + self.window - 1, "anchor": least[first], "salt": salt}
+        columns = {"row": row, "start": start, "length": windows + self.window - 1, "anchor": anchors, "salt": salt}
         return {name: values[chosen] for name, values in columns.items()}
 
     def _cut_spans(self, pieces: pa.RecordBatch) -> dict[str, object]:
@@ -191,7 +192,8 @@ def _spans_by(spans: DataFrame, *keys: str, extra: Sequence[str] = ()) -> DataFr
 def _listed_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """The row of each listed span, each row's bounds among the spans, and their fields."""
     counts, spans = batch["spans"].value_lengths().fill_null(0).to_numpy(), batch["spans"].flatten()
-    return expand(counts)[0], bounds_of(counts), {field.name: spans.field(field.name).to_numpy() for field in spans.type}
+    fields = {field.name: spans.field(field.name).to_numpy() for field in spans.type}
+    return expand(counts)[0], bounds_of(counts), fields
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

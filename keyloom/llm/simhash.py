@@ -86,8 +86,8 @@ class SimHash:
                 crowded = scratch.enter_context(stored(sizes, masks=F.collect_set("mask")))
                 ready.append(members.join(crowded.rows, ["mask", "key"], "left_anti"))
                 pending, masks = members.join(crowded.rows, ["mask", "key"], "left_semi"), crowded.metrics["masks"]
-            buckets = reduce(DataFrame.unionByName, ready)
-            links = map_groups(buckets, ["key", "mask"], self._spanning_links, "node long, parent long", slice_rows=2**17)
+            buckets, schema = reduce(DataFrame.unionByName, ready), "node long, parent long"
+            links = map_groups(buckets, ["key", "mask"], self._spanning_links, schema, slice_rows=2**17)
             return connected_components(links)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ class SuffixDedup:
         with self._partitioning.excerpts(docs) as levels:
             later = partial(self._later_occurrences, Hasher())
             spans = [level.search(later, "start int, length int").unionByName(level.later_copies()) for level in levels]
-            return self._partitioning.remove(docs, reduce(DataFrame.union, spans)).withColumnRenamed("n_units", "n_bytes")
+            cut = self._partitioning.remove(docs, reduce(DataFrame.union, spans))
+        return cut.withColumnRenamed("n_units", "n_bytes")
 
     def repeat_groups(self, docs: DataFrame) -> DataFrame:
         """Per occurrence of a repeat: ``repeat_id``, ``occurrences``, ``length``, ``doc_id`` and ``start``.
@@ -110,8 +111,8 @@ class SuffixDedup:
         strings = [texts.data[start : start + length] for start, length in zip(repeats.earliest(), repeats.lengths)]
         row = owners(texts.bounds, repeats.positions)
         origin = excerpts["start"].to_numpy()[row]
-        start = origin + repeats.positions - texts.bounds[row]
-        return {"row": row, "origin": origin, "start": start, "repeat": pa.array(strings, pa.binary()).take(repeats.group)}
+        start, repeat = origin + repeats.positions - texts.bounds[row], pa.array(strings, pa.binary())
+        return {"row": row, "origin": origin, "start": start, "repeat": repeat.take(repeats.group)}
 
 
 def _candidate_suffixes(texts: Texts, min_length: int, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:

@@ -48,7 +48,8 @@ def test_an_edited_licence_matches_and_a_mention_does_not():
 
 def test_odd_rows(spark):
     notice, filler = "Released under the MIT License.", "Plain wörds here. " * 20_000
-    values = [(1, None), (2, ""), (None, notice), (None, notice), (3, f"© 2020 Ann. All rights reserved.\n{filler}{notice}")]
+    values = [(1, None), (2, ""), (None, notice), (None, notice)]
+    values += [(3, f"© 2020 Ann. All rights reserved.\n{filler}{notice}")]
     scanned = scan_licenses(documents(spark, values))
     found = sorted(scanned.collect(), key=lambda row: row.doc_id or 0)
     assert [(row.license, row.similarity) for row in found] == [("MIT", 1)] * 2 + [(None, None)] * 2 + [("MIT", 1)]

@@ -85,8 +85,8 @@ def test_block_anchors_find_every_repeated_run(words, min_words):
 @pytest.mark.parametrize("bucket_rows", [3, 2048])
 def test_removing_bytes_from_odd_and_overlapping_texts(spark, bucket_rows):
     values = patchwork(1, 80, ["a", "b", "c", "é", "\0"], "")
-    values += [(2000, None), (2001, ""), (2002, "xy" * 100_000), (None, values[0][1]), *[(2003, "0123456789abcdef")] * 2]
-    values += [(2004, "klm" * 5), (2005, "z" * 13)]
+    values += [(2000, None), (2001, ""), (2002, "xy" * 100_000), (None, values[0][1])]
+    values += [*[(2003, "0123456789abcdef")] * 2, (2004, "klm" * 5), (2005, "z" * 13)]
     with settings(spark, LIKE_A_CLUSTER):
         result = SuffixDedup(12, bucket_rows=bucket_rows).remove_repeats(documents(spark, values))
         assert rows(result) == Counter(without_earlier_bytes(values, 12))

@@ -11,6 +11,8 @@ from keyloom.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import CLASHING, LIKE_A_CLUSTER, documents
 from tests.support import plan_of, rows, settings
 
+PLACE = ("doc_id", "row_number", "shard", "slot")
+
 
 def assert_even_and_gapless(places: Counter, shards: int):
     assert places == Counter((position % shards, position // shards) for position in range(places.total()))
@@ -34,12 +36,12 @@ def test_the_permutation_serves_a_trillion_rows(spark):
 
 def test_places_depend_on_the_seed_and_not_on_the_partitioning(spark):
     docs = documents(spark, [(number, f"text {number}") for number in range(300)])
-    places = rows(assign_shards(docs, 7, ["doc_id"]), "doc_id", "row_number", "shard", "slot")
+    places = rows(assign_shards(docs, 7, ["doc_id"]), *PLACE)
     with settings(spark, LIKE_A_CLUSTER):
-        assert rows(assign_shards(docs.repartition(5), 7, ["doc_id"]), "doc_id", "row_number", "shard", "slot") == places
+        assert rows(assign_shards(docs.repartition(5), 7, ["doc_id"]), *PLACE) == places
     assert all(doc_id == number for doc_id, number, _, _ in places)
     assert sum(number == slot * 7 + shard for _, number, shard, slot in places) < 10
-    assert len(rows(assign_shards(docs, 7, ["doc_id"], seed=1), "doc_id", "row_number", "shard", "slot") & places) < 10
+    assert len(rows(assign_shards(docs, 7, ["doc_id"], seed=1), *PLACE) & places) < 10
 
 
 def test_null_tied_and_repeated_rows_each_get_a_place(spark):

@@ -38,7 +38,8 @@ def test_some_mask_avoids_any_bits_within_the_radius(fixed):
 
 
 def test_the_sample_corpus_matches_all_pairs(spark, data_root):
-    prints = {doc_id: fingerprint(text) for doc_id, text in read_rows(data_root / "sf0.001", "documents", "doc_id", "text")}
+    texts = read_rows(data_root / "sf0.001", "documents", "doc_id", "text")
+    prints = {doc_id: fingerprint(text) for doc_id, text in texts}
     least = least_linked(prints, 4)
     assert len(set(least.values())) < len(least)
     expected = Counter((doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in prints)
@@ -51,7 +52,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark, bucket_rows):
     centres = [chance.getrandbits(64) - 2**63 for _ in range(2)]
     flips = [sum(1 << bit for bit in chance.sample(range(0, 63, 3), chance.randrange(7))) for _ in range(200)]
     prints = {centre ^ flipped for centre in centres for flipped in flips}
-    expected = {node: least for node, least in least_linked({value: value for value in prints}, 2).items() if node != least}
+    components = least_linked({value: value for value in prints}, 2)
+    expected = {node: least for node, least in components.items() if node != least}
     with settings(spark, LIKE_A_CLUSTER):
         linked = SimHash(radius=2, bucket_rows=bucket_rows).link(frame(spark, "fingerprint long", zip(prints)))
     assert rows(linked.rows, "node", "parent") == Counter(expected.items())
@@ -72,7 +74,7 @@ def test_odd_rows(spark):
     values = [(1, None), (2, ""), (3, " \n"), (None, "Two Words"), (4, "two\twords"), (5, long), (6, long + " more")]
     values += [(7, "Ä b"), (7, "Ä b"), (7, "ä b")]
     docs, least = documents(spark, values), [1, 1, 1, None, None, 5, 5, 7, 7, 7]
-    found = Counter((doc_id, value % 2**64, first) for doc_id, value, first in rows(SimHash().components(docs)).elements())
+    found = Counter((doc_id, value % 2**64, first) for doc_id, value, first in SimHash().components(docs).collect())
     assert found == Counter((doc_id, fingerprint(text), first) for (doc_id, text), first in zip(values, least))
     kept = SimHash().drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -51,7 +51,8 @@ def test_learning_a_word_and_the_second_person_from_odd_rows(spark):
     labels += [(300, 0), (301, 0)]
     values += [(300, None), (301, ""), (None, "no id"), values[0]]
     model = fit_toxicity(documents(spark, values), frame(spark, LABELS, labels).withColumn("text", F.lit("extra")))
-    fresh = [(1, "a GR0BNAK"), (2, "you stupid rain fell on the long page for me"), (3, "stupid rain fell on the long page for you"), (4, None)]
+    fresh = [(1, "a GR0BNAK"), (2, "you stupid rain fell on the long page for me")]
+    fresh += [(3, "stupid rain fell on the long page for you"), (4, None)]
     fresh += [(4, None), (None, ""), (5, "that author wrote " * 50_000 + "grobnak")]
     docs = documents(spark, fresh)
     kept = model.drop_toxic(docs)
