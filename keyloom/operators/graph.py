@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.relational import lookup, union_all
-from keyloom.sources.scratch import ScratchTable
+from keyloom.sources.scratch import ScratchTable, read_together
 
-# A walk to targets takes shortcuts while these add at most this many paths per edge, or few in all.
-PATHS_PER_EDGE = 32
-FEW_PATHS = 1_000_000
+# A walk goes this many hops between two writes.
+_HOPS_PER_PASS = 4
 
 # A path around a cycle doubles in every pass. Its length stops here, so that it cannot overflow.
 _ENDLESS = 2**61
@@ -146,50 +145,40 @@ def _paths_into(edges: DataFrame, targets: DataFrame | None) -> DataFrame:
     They are left out while paths are extended, and joined on at the end.
     """
     steps = edges.where("src <> dst").selectExpr("src", "dst", "1 AS hops").distinct()
-    inner = lookup(steps, _nodes(edges, "dst", "src"), ["src"], "left_semi")
-    shortcuts, span = _shortcuts(inner, complete=targets is None)
-    onward = shortcuts if targets is None else _walk_back(shortcuts, span, targets)
-    return union_all(_among(steps, targets), _extend(steps, onward))
+    with ScratchTable(lookup(steps, _nodes(edges, "dst", "src"), ["src"], "left_semi")) as inner:
+        onward = _walk_back(inner.rows, targets)
+    longer = _first_legs(steps).join(onward, "src").where("before <> dst")
+    return union_all(_among(steps, targets), longer.selectExpr("before AS src", "dst", "hops + 1 AS hops"))
 
 
-def _shortcuts(steps: DataFrame, *, complete: bool) -> tuple[DataFrame, int]:
-    """All shortest paths of up to some span of hops, and that span, which doubles in each pass.
+def _walk_back(steps: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """The shortest paths into the targets, breadth first from their ends.
 
-    Once all distances up to n are known, a longer shortest path starts with one of exactly n. Unless
-    the result must be ``complete``, doubling stops before a pass that would make too many paths.
+    Only the frontier, the paths that the last hop found, is joined to the edges. So each path is extended
+    once, and written once.
     """
-    known, span = ScratchTable(steps, longest=F.max("hops"), edge_qty=F.count("*")), 1
-    affordable = max(FEW_PATHS, PATHS_PER_EDGE * known.metrics["edge_qty"])
-    while known.metrics["longest"] == span:
-        heads = known.rows.where(f"hops = {span}")
-        if not complete and _extension_qty(heads, known.rows) > affordable:
-            break
-        known = known.advance(_shortest(known.rows, _extend(heads, known.rows)), longest=F.max("hops"))
-        span *= 2
-    return known.rows, span
-
-
-def _walk_back(shortcuts: DataFrame, span: int, targets: DataFrame) -> DataFrame:
-    """The shortest paths into the targets, found from their ends, a span of hops per pass."""
-    found, covered = ScratchTable(_among(shortcuts, targets), longest=F.max("hops")), span
-    while found.metrics["longest"] == covered:
-        longer = _extend(shortcuts, found.rows.where(f"hops = {covered}"))
-        found = found.advance(_shortest(found.rows, longer), longest=F.max("hops"))
-        covered += span
-    return found.rows
-
-
-def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    first_legs = heads.selectExpr("src", "dst AS via", "hops AS head_hops")
-    joined = first_legs.join(tails.withColumnRenamed("src", "via"), "via")
-    return joined.where("src <> dst").selectExpr("src", "dst", "head_hops + hops AS hops")
-
-
-def _extension_qty(heads: DataFrame, tails: DataFrame) -> float:
-    """How many paths ``_extend`` would make, from the numbers that meet at each node."""
-    ends = union_all(heads.selectExpr("dst AS via", "1 AS head"), tails.selectExpr("src AS via", "1 AS tail"))
-    meetings = ends.groupBy("via").agg(F.expr("double(count(head)) * count(tail) AS path_qty"))
-    return meetings.agg(F.sum("path_qty")).first()[0]
+    found, hops, paths = [], 1, _among(steps, targets)
+    while True:
+        known = read_together(found) if found else paths.limit(0)
+        for _ in range(_HOPS_PER_PASS):
+            paths = _one_hop_back(paths, steps, hops).join(known, ["src", "dst"], "left_anti")
+            hops += 1
+        found.append(ScratchTable(paths, longest=F.max("hops")))
+        if found[-1].metrics["longest"] != hops:
+            return read_together(found)
+        paths = found[-1].rows.where(f"hops = {hops}")
+
+
+def _one_hop_back(paths: DataFrame, steps: DataFrame, hops: int) -> DataFrame:
+    """The paths, and those of exactly so many hops with one more edge in front."""
+    legs = _first_legs(steps).withColumnRenamed("src", "via")
+    joined = paths.join(legs, F.expr(f"via = if(hops = {hops}, src, NULL)"), "left")
+    both = joined.selectExpr("inline(array(struct(src, hops), struct(before AS src, hops + 1 AS hops)))", "dst")
+    return _shortest(both.where("src <> dst"))
+
+
+def _first_legs(steps: DataFrame) -> DataFrame:
+    return steps.selectExpr("src AS before", "dst AS src")
 
 
 def _shortest(*paths: DataFrame) -> DataFrame:

@@ -27,29 +27,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether the folder has been created."""
         return self._system.exists(self._to_path(self.path))
 
-    def size(self) -> int:
-        """The bytes in all its files."""
-        return self._system.getContentSummary(self._to_path(self.path)).getLength()
-
     def find(self, pattern: str) -> list[str]:
-        """The paths, relative to the folder, that match a glob pattern."""
+        """The paths, relative to the folder, that match a glob pattern. They cross from the JVM as one text."""
         found = self._system.globStatus(self._to_path(f"{glob_escape(self.path)}/{pattern}"))
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or ()]
+        return ["/".join(path.split("/")[-depth:]) for path in listed.split("\0")]
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder, unless it exists."""
         self._system.mkdirs(self._to_path(f"{self.path}/{name}"))
 
-    def create_file(self, name: str, text: str = "") -> None:
-        """Write a small text file. Raises ``FileExistsError`` if there is one."""
+    def create_file(self, name: str, content: bytes = b"") -> None:
+        """Write a small file. Raises ``FileExistsError`` if there is one."""
         try:
             stream = self._system.create(self._to_path(f"{self.path}/{name}"), False)
         except Py4JJavaError as error:
@@ -57,10 +58,20 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}") from error
             raise
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def publish_file(self, name: str, content: bytes) -> None:
+        """Write a small file that Spark's readers see whole or not at all."""
+        self.create_file(f"_{name}", content)
+        if not self._system.rename(self._to_path(f"{self.path}/_{name}"), self._to_path(f"{self.path}/{name}")):
+            raise OSError(f"Could not publish {self.path}/{name}")
+
+    def withdraw(self, name: str) -> None:
+        """Remove a subfolder that the caller has just created, and that nobody else has seen."""
+        self._system.delete(self._to_path(f"{self.path}/{name}"), True)
+
     def read_file(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._to_path(f"{self.path}/{name}"))

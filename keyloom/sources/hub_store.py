@@ -21,7 +21,7 @@ class HubStore:
     being copied, until the first ``rewrite``.
 
     An append reaches all its hubs or none. A write that is ``based_on`` a ``version`` raises
-    ``Overtaken`` if another job has written since.
+    ``Overtaken`` if another job has written since: for an append, to the source of one of its ``hubs``.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
@@ -31,8 +31,7 @@ class HubStore:
 
     def read(self, hubs: Collection[Hub] | None = None) -> DataFrame:
         """All rows of the given hubs, or of every hub. Other sources' folders are not even listed."""
-        sources = "*" if hubs is None else glob_one_of({hub.source_id for hub in hubs})
-        rows = self._files(sources).drop("origin")
+        rows = self._files(_sources(hubs)).drop("origin")
         if self._inherited is not None and not self._table.was_replaced():
             rows = rows.unionByName(self._inherited.selectExpr(*HUB_COLUMNS))
         return rows if hubs is None else rows.where(at_hubs(hubs))
@@ -49,9 +48,9 @@ class HubStore:
         """The hub's rows that were stored after that version."""
         return self._files(str(hub.source_id), version).where(at_hub(hub))
 
-    def append(self, rows: DataFrame, based_on: int | None = None) -> None:
+    def append(self, rows: DataFrame, based_on: int | None = None, hubs: Collection[Hub] | None = None) -> None:
         """Add hub rows. The caller has made sure that they are new, and arranged them for writing."""
-        self._table.publish(rows, patch=True, based_on=based_on)
+        self._table.append(rows, based_on=based_on, among=f"src_stm_id={_sources(hubs)}")
 
     def rewrite(self, rows: DataFrame, based_on: int | None = None) -> DataFrame:
         """Replace all hubs at once, and return the rows as stored, extra columns included."""
@@ -63,3 +62,7 @@ class HubStore:
         parts = folder.find(f"{glob_one_of(versions)}/src_stm_id={sources}") if versions else []
         rows = read_parts(self.spark, folder.path, parts, f"{schemas.HUB_KEYS}, origin bigint")
         return rows.selectExpr(*HUB_COLUMNS, "origin")
+
+
+def _sources(hubs: Collection[Hub] | None) -> str:
+    return "*" if hubs is None else glob_one_of({hub.source_id for hub in hubs})

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.functions.dates import utc_now
 from keyloom.sources import schemas
 from keyloom.sources.files import Folder, glob_escape
-from keyloom.sources.parquet import local_frame, write_parquet
+from keyloom.sources.parquet import local_frame, local_table
 
 
 class Journal:
-    """A table that starts empty. Each entry has its own folder, so any jobs may write at once."""
+    """A table that starts empty. Each entry is a file of its own, so any jobs may write at once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
@@ -29,9 +32,10 @@ class Journal:
         return reader.parquet(glob_escape(self.folder.path))
 
     def add(self, *rows: tuple) -> None:
-        """Add a few rows of Python values, as one file."""
-        entry = local_frame(self.spark, rows, self.schema).coalesce(1)
-        write_parquet(entry, f"{self.folder.path}/{uuid4().hex}")
+        """Add a few rows of Python values. No task is needed, so this works while the cluster is busy or lost."""
+        entry = pa.BufferOutputStream()
+        pq.write_table(local_table(rows, StructType.fromDDL(self.schema)), entry)
+        self.folder.publish_file(f"{uuid4().hex}.parquet", entry.getvalue().to_pybytes())
 
 
 class LoadControl(Journal):

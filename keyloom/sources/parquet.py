@@ -12,11 +12,16 @@ from pyspark.sql.types import StructType
 from keyloom.sources.files import glob_escape
 
 
+def local_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """A few rows of Python values as an Arrow table."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a frame that lives in the query plan, so that no Python worker is needed."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(local_table(rows, schema), schema)
 
 
 def read_parts(

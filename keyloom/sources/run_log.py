@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, astuple, dataclass, field
 from datetime import datetime
@@ -19,9 +19,9 @@ from keyloom.functions.dates import utc_now
 from keyloom.sources import schemas
 from keyloom.sources.journal import Journal
 
-# The values of log_tp, and the name of the step that ends a complete run.
+# The values of log_tp, and the names of the steps that begin every run and end a complete one.
 INFO, WARNING, ERROR = 1, 2, 3
-FINISH = "finish"
+START, FINISH = "start", "finish"
 
 _logger = logging.getLogger("keyloom")
 
@@ -41,6 +41,13 @@ class Step:
     rej_qty: int | None = None
     err: str | None = None
     log_tp: int = INFO
+    debug_lvl: int | None = None
+    ret_json: str | None = None
+
+    def itemize(self, details: Iterable[str]) -> None:
+        """Attach what the step did in detail, as inner steps for debugging."""
+        inner = [{"step": number, "descr": descr, "log_tp": INFO} for number, descr in enumerate(details, 1)]
+        self.debug_lvl, self.ret_json = 1, json.dumps(inner, ensure_ascii=False)
 
     def set_counts(self, counts: Mapping[str, int]) -> None:
         """Take over the inserted, updated and closed counts of a merge."""
@@ -101,8 +108,13 @@ class RunLog(Journal):
 
     @contextmanager
     def run(self, job_nm: str, job_prm: str | None = None) -> Iterator[Run]:
-        """Start a run, and store its steps however it ends. Only a complete run gets ``finish``."""
+        """Start a run, and store its steps however it ends. Only a complete run gets ``finish``.
+
+        Step 0, ``start``, is stored at once, so that even a run whose application is killed is on record.
+        """
         run = Run(job_nm, job_prm)
+        now = utc_now()
+        self._store(run, [(0, Step(START, start_dttm=now, end_dttm=now))])
         try:
             yield run
             run.note(FINISH)
@@ -121,20 +133,18 @@ class RunLog(Journal):
     def flush(self, run: Run) -> None:
         """Store the run's new steps now, so that they outlive a crash of the application."""
         steps = list(enumerate(run.steps, 1))[run.stored_qty :]
-        # There is no sequence to draw from, so the clock gives the rows their arrival order.
-        first_id = time.time_ns()
-        job, place = (run.job_id, run.job_nm, run.job_prm), (self.environment, "spark")
-        self.add(
-            *[
-                (first_id + number, *job, str(number), *astuple(step), None, None, *place)
-                for number, step in steps
-            ]
-        )
+        self._store(run, steps)
         run.stored_qty = len(run.steps)
         for _, step in steps:
             level = logging.INFO if step.log_tp == INFO else logging.WARNING
             _logger.log(level, "%s, step %s: %s", run.job_nm, step.step_nm, step.err or step.descr)
 
+    def _store(self, run: Run, steps: Sequence[tuple[int, Step]]) -> None:
+        # There is no sequence to draw from, so the clock gives the rows their arrival order.
+        first_id = time.time_ns()
+        job, place = (run.job_id, run.job_nm, run.job_prm), (self.environment, "spark")
+        self.add(*[(first_id + number, *job, str(number), *astuple(step), *place) for number, step in steps])
+
 
 def _message(error: BaseException) -> str:
     return str(error) or type(error).__name__

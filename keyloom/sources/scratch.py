@@ -7,6 +7,7 @@ next step from its real size.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any, Self
 from uuid import uuid4
 
@@ -15,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from keyloom.sources.files import Folder, glob_escape
 from keyloom.sources.parquet import observed
 
+_OWN_PART = f"keyloom-{uuid4().hex}"
+_used_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without."""
@@ -28,9 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/keyloom-{application}/{purpose}-{uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    _used_folders.add(folder := shared_folder(spark))
+    return f"{folder}/{_OWN_PART}/{purpose}-{uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove all that this process wrote under ``new_path``. Frames that read it cannot be used afterwards."""
+    while _used_folders:
+        Folder(spark, _used_folders.pop()).withdraw(_OWN_PART)
 
 
 class ScratchTable(Folder):
@@ -65,6 +75,12 @@ class ScratchTable(Folder):
         self.discard()
 
 
+def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
+    """The rows of some tables with the same columns, as one scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*[glob_escape(table.path) for table in tables])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed now and only once."""
     return ScratchTable(rows).rows

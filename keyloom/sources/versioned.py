@@ -8,24 +8,28 @@ Appends get a folder of their own too. Written into a shared one, the finished t
 application would be committed along with the rerun, and their rows doubled.
 
 A write can name the version that it is based on, and is then refused if another has come since.
-Nothing is deleted: see ``superseded``.
+Nothing that was published is deleted: see ``superseded``. Each full version starts a new *generation*,
+a folder for its marker and those of its patches, so superseded markers are never listed again.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import Overtaken
 from keyloom.functions.keys import quoted
 from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.files import Folder, glob_one_of
-from keyloom.sources.parquet import local_frame, read_parts, write_parquet
+from keyloom.sources.parquet import local_frame, observed, read_parts, write_parquet
 
 _FULL, _PATCH = "_full", "_patch"
 _SCHEMA_FILE = "_schema.json"
@@ -38,6 +42,18 @@ def _number(name: str) -> int:
     return int(name.rpartition("=")[2])
 
 
+def _in_generation(generation: int, name: str) -> str:
+    return f"_generation-{generation}/{name}" if generation else name
+
+
+class _Marker(NamedTuple):
+    """The file ``<kind>=<folder>=<sequence>``. Writes may end in another order than they claimed their folders."""
+
+    sequence: int
+    folder: int
+    is_full: bool
+
+
 class VersionedTable:
     """A table that is replaced as a whole. Before its first version, it reads as ``initial``."""
 
@@ -79,46 +95,83 @@ class VersionedTable:
         ``based_on`` is the ``version`` that the table had before it was read. If it has another by
         the end, this raises ``Overtaken`` instead of undoing or doubling the other job's work.
         """
-        number = self._claim_number(rows.schema)
-        version = f"version={number}"
-        write_parquet(rows, f"{self.folder.path}/{version}", partition_by=self.partition_by, claimed=True)
-        yield version
-        with _PUBLISHING:
-            if based_on is not None and self.version() != based_on:
-                raise Overtaken(f"Another job changed {self.folder.path} while this one ran")
-            self.folder.create_file(f"{_PATCH if patch else _FULL}={number}")
+        number = self._write(rows)
+        yield f"version={number}"
+        self._mark(number, patch, based_on)
+
+    def append(self, rows: DataFrame, *, based_on: int | None = None, among: str = "*") -> None:
+        """Add all of the rows as a patch, or none if the job stops. No rows leave no version.
+
+        Another job's patch overtakes this one only if it has a partition folder that matches ``among``.
+        """
+        counted, observation = observed(rows, {"row_qty": F.count("*")})
+        number = self._write(counted)
+        if observation.get["row_qty"]:
+            self._mark(number, True, based_on, among)
+        else:
+            self.folder.withdraw(f"version={number}")
 
     def live_versions(self, after: int = 0) -> list[str]:
-        """The folder names of the last full version and of its patches, oldest first, above a number."""
-        live: list[str] = []
-        for marker in sorted(self.folder.find("_*=*"), key=_number):
-            if marker.startswith(_FULL):
-                live.clear()
-            live.append(f"version={_number(marker)}")
-        return [version for version in live if _number(version) > after]
+        """The folder names of the last full version and of its patches, oldest first, after a ``version``."""
+        return [f"version={marker.folder}" for marker in self._markers() if marker.sequence > after]
 
     def version(self) -> int:
-        """The number of the last version that counts; 0 before the first."""
-        return max(map(_number, self.live_versions()), default=0)
+        """A number that grows with every version that counts; 0 before the first."""
+        return max((marker.sequence for marker in self._markers()), default=0)
 
     def was_replaced(self) -> bool:
         """Whether a full version has been written."""
-        return bool(self.folder.find(f"{_FULL}=*"))
+        return any(marker.is_full for marker in self._markers())
 
     def superseded(self) -> list[str]:
-        """The paths that new readers no longer need, for a retention job to remove."""
-        oldest = min(map(_number, self.live_versions()), default=0)
-        names = [name for name in self.folder.find("*=*") if _number(name) < oldest]
-        return [f"{self.folder.path}/{name}" for name in names]
-
-    def _claim_number(self, schema: StructType) -> int:
-        """An unused version number. Creating its schema file keeps other writers out of its folder."""
-        number = max(map(_number, self.folder.find("version=*")), default=0)
-        while True:
+        """The folders that new readers no longer need, for a retention job to remove. Markers must stay."""
+        oldest = min(map(_number, self.live_versions()), default=0) if self.was_replaced() else 0
+        return [f"{self.folder.path}/{name}" for name in self.folder.find("version=*") if _number(name) < oldest]
+
+    def _generation(self) -> int:
+        """The last generation. They are numbered without gaps, so a few probes find it."""
+
+        def is_future(generation: int) -> bool:
+            return not self.folder.find(_in_generation(generation, f"{_FULL}=*"))
+
+        beyond = 1
+        while not is_future(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_future) - 1
+
+    def _markers(self) -> list[_Marker]:
+        """The markers of the live versions, in the order of their publication."""
+        found = self.folder.find(_in_generation(self._generation(), "_*=*"))
+        fields = [name.rpartition("/")[2].split("=") for name in found]
+        markers = sorted(_Marker(int(parts[-1]), int(parts[1]), parts[0] == _FULL) for parts in fields)
+        return markers[max((place for place, marker in enumerate(markers) if marker.is_full), default=0) :]
+
+    def _write(self, rows: DataFrame) -> int:
+        """Write the rows to a new folder, and return its number. Its schema file keeps other writers out."""
+        number = self.version() + 1
+        while not self._claim(f"version={number}", rows.schema):
             number += 1
-            with suppress(FileExistsError), _PUBLISHING:
-                self.folder.create_file(f"version={number}/{_SCHEMA_FILE}", schema.json())
-                return number
+        write_parquet(rows, f"{self.folder.path}/version={number}", partition_by=self.partition_by, claimed=True)
+        return number
+
+    def _claim(self, version: str, schema: StructType) -> bool:
+        with suppress(FileExistsError), _PUBLISHING:
+            if not self.folder.find(version):
+                self.folder.create_file(f"{version}/{_SCHEMA_FILE}", schema.json().encode())
+                return True
+        return False
+
+    def _mark(self, number: int, patch: bool, based_on: int | None, among: str = "*") -> None:
+        """Make a written folder count, or withdraw it if another job has changed what it was made from."""
+        with _PUBLISHING:
+            markers = self._markers()
+            since = [] if based_on is None else [marker for marker in markers if marker.sequence > based_on]
+            if any(marker.is_full or self.folder.find(f"version={marker.folder}/{among}") for marker in since):
+                self.folder.withdraw(f"version={number}")
+                raise Overtaken(f"Another job changed {self.folder.path} while this one ran")
+            sequence = max([number, *(marker.sequence + 1 for marker in markers)])
+            kind, generation = (_PATCH, self._generation()) if patch else (_FULL, self._generation() + 1)
+            self.folder.create_file(_in_generation(generation, f"{kind}={number}={sequence}"))
 
     def _combine(self, versions: list[str]) -> DataFrame:
         return self._read_parts(versions, versions[-1]).drop("version")
@@ -138,10 +191,6 @@ class GrowingTable(VersionedTable):
     ) -> None:
         super().__init__(spark, path, partition_by=partition_by, initial=local_frame(spark, [], schema))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of the rows, or none if the job stops."""
-        self.publish(rows, patch=True)
-
 
 class SessionTable(VersionedTable):
     """A table stored by load session, in which single sessions can be replaced."""
@@ -174,7 +223,8 @@ class KeyedTable(VersionedTable):
 
     Of a key's rows, that with the greatest ``newest_by`` columns counts, then the last written. An
     upsert can therefore be repeated safely. After ``max_patches`` of them the table is rewritten,
-    which keeps reads fast.
+    which keeps reads fast. With ``bucket_by``, some of the keys, it is stored in ``buckets`` folders by
+    their hash, so that a lookup of a few keys reads only their folders.
     """
 
     def __init__(
@@ -186,27 +236,36 @@ class KeyedTable(VersionedTable):
         *,
         newest_by: Sequence[str] = (),
         max_patches: int = 30,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 16,
     ) -> None:
-        super().__init__(spark, path, initial=local_frame(spark, [], schema))
+        partition_by = ["bucket"] if bucket_by else []
+        super().__init__(spark, path, partition_by=partition_by, initial=local_frame(spark, [], schema))
         self.keys = tuple(keys)
         self.newest_by = tuple(newest_by)
         self.max_patches = max_patches
+        self._bucket: Column | None = F.pmod(F.xxhash64(*bucket_by), buckets) if bucket_by else None
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows. They must have distinct keys."""
-        self.publish(rows, patch=True)
+        self.append(self._bucketed(rows))
         if len(self.live_versions()) > self.max_patches:
-            self.publish(self.read())
+            self.publish(self._bucketed(self.read()))
 
     def read_among(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match one of ``wanted``, which has distinct values of some key columns."""
+        """The rows that match one of ``wanted``, which has distinct values of ``bucket_by`` or more keys."""
         versions = self.live_versions()
         return self._combine(versions, wanted) if versions else self.initial
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows if self._bucket is None else rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+
     def _combine(self, versions: list[str], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._read_parts(versions, versions[-1])
         if wanted is not None:
+            if self._bucket is not None:
+                rows = rows.where(F.col("bucket").isin(wanted.agg(F.collect_set(self._bucket)).first()[0]))
             rows = lookup(rows, wanted, wanted.columns, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, (*self.newest_by, "version"))
-        return rows.drop("version")
+        return rows.drop("version", *self.partition_by)

@@ -51,10 +51,20 @@ def test_seeds_and_targets_narrow_the_walk(spark, edges):
     assert rows(found) == bag(*expected)
 
 
-@pytest.mark.parametrize("few_paths", [graph.FEW_PATHS, 150])
-def test_reached_targets_are_counted_with_the_nearest(spark, edges, monkeypatch, few_paths):
-    monkeypatch.setattr(graph, "FEW_PATHS", few_paths)
-    monkeypatch.setattr(graph, "PATHS_PER_EDGE", 2)
+def test_each_path_is_extended_once_however_many_cycles_there_are(spark, monkeypatch):
+    size, degree, joined, one_hop_back = 60, 3, [], graph._one_hop_back
+    ring = [(node, (node + 2**power) % size) for node in range(size) for power in range(degree)]
+
+    def counting(paths, steps, hops):
+        joined.append(paths.where(f"hops = {hops}").join(steps.toDF("before", "src", "_"), "src").count())
+        return one_hop_back(paths, steps, hops)
+
+    monkeypatch.setattr(graph, "_one_hop_back", counting)
+    assert graph.reachable(frame(spark, "src int, dst int", ring)).count() == size * size
+    assert sum(joined) == size * (size - 1) * degree
+
+
+def test_reached_targets_are_counted_with_the_hops_to_the_nearest(spark, edges):
     targets, expected = [5, 5, 7, 110], Counter()
     for seed in dict(EDGES):
         hops = [hops for node, hops in hops_from(seed).items() if node in targets]

@@ -1,5 +1,6 @@
 """Versioned tables, the run log and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.operators.records import json_records
+from keyloom.operators.step_log import restart_status
 from keyloom.sources import schemas
 from keyloom.sources.run_log import RunLog
-from keyloom.sources.scratch import ScratchTable, shared_folder
+from keyloom.sources.scratch import ScratchTable, discard_scratch, shared_folder
 from keyloom.sources.versioned import GrowingTable, KeyedTable, SessionTable, VersionedTable
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, plan_of, rows
 
 
 def test_a_table_can_be_rewritten_from_itself_and_readers_keep_their_version(spark, tmp_path):
@@ -19,7 +21,7 @@ def test_a_table_can_be_rewritten_from_itself_and_readers_keep_their_version(spa
     first = table.write(table.read().withColumn("id", F.col("id") + 1))
     table.write(first.withColumn("id", F.col("id") + 1))
     assert (rows(first), rows(table.read())) == (bag((1,)), bag((2,)))
-    assert sorted(Path(path).name for path in table.superseded()) == ["_full=1", "version=1"]
+    assert sorted(Path(path).name for path in table.superseded()) == ["version=1"]
 
 
 def test_a_write_that_stops_midway_is_never_seen(spark, tmp_path):
@@ -64,6 +66,42 @@ def test_upserts_keep_the_newest_row_also_across_a_rewrite(spark, tmp_path):
     assert len(table.live_versions()) == 2
 
 
+def test_superseded_versions_are_not_listed_again(spark, tmp_path, monkeypatch):
+    table, listed = VersionedTable(spark, str(tmp_path)), []
+    for generation in range(1, 301):
+        folder, first = tmp_path / f"_generation-{generation}", 30 * generation
+        folder.mkdir()
+        for number in range(first, first + 30):
+            (folder / f"_{'patch' if number > first else 'full'}={number}={number}").touch()
+    table.publish(spark.range(1))
+    find = table.folder.find
+    monkeypatch.setattr(table.folder, "find", lambda pattern: listed.extend(found := find(pattern)) or found)
+    assert (table.live_versions(), rows(table.read())) == (["version=9030"], bag((0,)))
+    assert len(listed) < 40
+
+
+def test_appending_no_rows_leaves_no_trace(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), spark.range(1).schema)
+    table.append(spark.range(5).where("id < 0"))
+    assert (table.version(), list(tmp_path.iterdir())) == (0, [])
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"], bucket_by=["id"], max_patches=1)
+    table.upsert(spark.range(100))
+    table.upsert(spark.range(50, 200))
+    found = table.read_among(spark.range(70, 71))
+    assert (rows(found), table.read().count()) == (bag((70,)), 200)
+    assert re.search(r"PartitionFilters: \[[^]]*\(bucket#\d+L = \d+\)\]", plan_of(found))
+
+
+def test_a_run_is_on_record_from_its_start(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path / "log"))
+    with log.run("job", "source"):
+        assert rows(restart_status(log.read()), "needs_restart") == bag((True,))
+    assert rows(restart_status(log.read()), "needs_restart") == bag((False,))
+
+
 def test_a_failed_run_is_logged_without_a_finish(spark, tmp_path):
     log = RunLog(spark, str(tmp_path / "log"), environment="test")
     with pytest.raises(KeyError), log.run("job", "parameter") as run:
@@ -74,7 +112,9 @@ def test_a_failed_run_is_logged_without_a_finish(spark, tmp_path):
     assert stored.schema == frame(spark, schemas.STEP_LOG, []).schema
     timed = stored.where("start_dttm <= end_dttm")
     assert rows(timed, "step_nm", "step_prm", "ins_qty", "log_tp", "err", "env_nm") == bag(
-        ("count", '{"table": "t"}', 3, 1, None, "test"), ("abort", None, None, 3, "'lost'", "test")
+        ("start", None, None, 1, None, "test"),
+        ("count", '{"table": "t"}', 3, 1, None, "test"),
+        ("abort", None, None, 3, "'lost'", "test"),
     )
     returned = json_records(frame(spark, "log string", [(run.to_json(),)]), "log", "step int, ins_qty int")
     assert rows(returned, "step", "ins_qty") == bag((1, 3), (2, None))
@@ -87,6 +127,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_discarded(spark):
     assert not table.exists()
 
 
+def test_discarding_all_scratch_spares_what_others_wrote(spark):
+    table, foreign = ScratchTable(spark.range(1)), Path(shared_folder(spark), "keyloom-of-another-process")
+    foreign.mkdir()
+    discard_scratch(spark)
+    assert foreign.exists() and not table.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
