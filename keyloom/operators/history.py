@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from keyloom.functions.dates import ALWAYS, OPEN_END, day_literal, valid_on
 from keyloom.functions.keys import composite_key, hash_diff
 from keyloom.functions.logic import none_null, nulls_last
-from keyloom.operators.relational import latest_per_key, lookup
+from keyloom.operators.relational import latest_per_key, lookup, union_all
 from keyloom.sources.parquet import local_frame
 
-# An interval is filed under spans of 2**n days, for the least of these n that covers its length.
-_SPAN_BITS = (5, 10, 31)
+# Days are numbered from long before year 1, so that no number is negative.
+_DAY_ZERO, _LAST_DAY = -(2**20), 2**31 - 1
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:
@@ -181,37 +181,31 @@ def point_in_time_join(
 
     Of several valid versions the latest to start counts, then the smallest values, nulls last.
 
-    The answer is worked out once per distinct key and day. To keep a key's days from meeting all its
-    versions, those that start together are first cut into pieces that do not overlap. Then time is
-    cut into spans of a few sizes. A piece is filed under the one or two spans that it touches at the
-    size that fits its length, and a day looks into one span of each size.
+    The answer is worked out once per distinct key and day, by a sweep in which no day meets a version
+    twice. Time is halved again and again, as in an interval tree. A version is cut at the coarsest border
+    inside it, so each half reaches that border and covers every day between its other end and the border.
+    Swept towards the border, the best half so far is the best one of that level; there are some twenty.
     """
-    choice = F.struct(F.negate(F.unix_date("eff_dt")).alias("_age"), *nulls_last(*values))
-    longest_first = Window.partitionBy(*keys, "eff_dt").orderBy(F.desc("end_dt"))
-    after_shorter = F.date_add(F.lead("end_dt").over(longest_first), 1)
-    pieces = (
-        history.where(none_null(*keys))
-        .withColumn("eff_dt", F.coalesce("eff_dt", F.date_sub(day_literal(date.min), 1)))
-        .withColumn("end_dt", F.coalesce("end_dt", day_literal(date.max)))
-        .where("eff_dt <= end_dt")
-        .groupBy(*keys, "eff_dt", "end_dt")
-        .agg(F.min(choice).alias("_version"))
-        .withColumn("_version", F.min("_version").over(longest_first))
-        .withColumn("eff_dt", F.coalesce(after_shorter, "eff_dt"))
-    )
-    length = F.datediff("end_dt", "eff_dt")
-    filed_under = F.coalesce(
-        *[
-            F.when(length < 2**bits, F.array(_span("eff_dt", bits), _span("end_dt", bits)))
-            for bits in _SPAN_BITS
-        ]
+    first = F.coalesce(_day_number("eff_dt"), F.lit(0))
+    last = F.coalesce(_day_number("end_dt"), F.lit(_LAST_DAY))
+    halves = history.where(none_null(*keys) & (first <= last)).select(
+        *keys,
+        F.explode(F.array(first, last)).alias("_number"),
+        (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_level"),
+        F.struct(F.negate(first).alias("_age"), *nulls_last(*values)).alias("_version"),
     )
-    looks_into = F.array(*[_span(day, bits) for bits in _SPAN_BITS])
-    asked = facts.where(none_null(*keys, day)).select(*keys, day).distinct()
+    best_halves = halves.groupBy(*keys, "_number", "_level").agg(F.min("_version").alias("_version"))
+    asked = facts.where(none_null(*keys, day)).select(*keys, day, _day_number(day).alias("_number")).distinct()
+    levels = F.when(F.isnull("_level"), F.collect_set("_level").over(Window.partitionBy(*keys)))
+    span = F.expr("shiftright(_number, _level)")
+    towards_border = F.when(span % 2 == 0, F.col("_number")).otherwise(-F.col("_number"))
+    sweep = Window.partitionBy(*keys, "_level", span).orderBy(towards_border)
     answers = (
-        asked.withColumn("_span", F.explode(looks_into))
-        .join(pieces.withColumn("_span", F.explode(F.array_distinct(filed_under))), [*keys, "_span"])
-        .where(F.col(day).between(F.col("eff_dt"), F.col("end_dt")))
+        union_all(best_halves, asked)
+        .withColumn("_levels", F.coalesce(levels, F.array("_level")))
+        .withColumn("_level", F.explode("_levels"))
+        .withColumn("_version", F.min("_version").over(sweep))
+        .where(none_null(day, "_version"))
         .groupBy(*keys, day)
         .agg(F.min("_version").alias("_version"))
     )
@@ -236,9 +230,8 @@ def remove_overlaps(history: DataFrame, keys: Sequence[str], values: Sequence[st
     return fuse_versions(pieces, [*keys, *values]).drop("version_qty")
 
 
-def _span(day: str, bits: int) -> Column:
-    """A number for the span of ``2**bits`` days that holds the day, unique across sizes."""
-    return F.shiftright(F.unix_date(day), bits) * 32 + bits
+def _day_number(day: str) -> Column:
+    return F.unix_date(day) - _DAY_ZERO
 
 
 def _bounded(history: DataFrame) -> DataFrame:

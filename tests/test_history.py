@@ -98,6 +98,16 @@ def test_point_in_time_join(spark, versions):
     assert rows(joined) == expected
 
 
+def test_a_key_with_very_many_overlapping_versions_is_swept_not_joined(spark):
+    """Meeting each day with each version would take ten billion comparisons."""
+    size, day = 100_000, "date_add(DATE'2000-01-01', int({}))".format
+    versions = spark.range(size).selectExpr("1 key", "id value", f"{2 * size} - id last")
+    nested = versions.selectExpr("key", "value", f"{day('value')} eff_dt", f"{day('last')} end_dt")
+    facts = spark.range(2 * size + 1).selectExpr("1 key", "id", f"{day('id')} day")
+    joined = history.point_in_time_join(facts, nested, ["key"], "day", ["value"])
+    assert joined.where(f"value = least(id, {2 * size} - id, {size - 1})").count() == 2 * size + 1
+
+
 def test_a_history_built_from_snapshots_reads_as_each_snapshot(spark):
     chance, days = random.Random(2), DAYS[::7]
     staged = [(*map(chance.choice, ([1, 2, 3, None], ["a", "a", None], days)), no) for no in range(70)]
