@@ -1,13 +1,14 @@
 """Hub loads: registering the business keys that staged rows offer and the hubs lack.
 
 Every load compares with the stored hubs before it appends. Running one again, after a success or a
-stop at any point, therefore adds just what is still missing. A load that finds the hubs changed by
+stop at any point, therefore adds just what is still missing. A load that finds its hubs changed by
 another when it has written compares and writes again, so that it does not double the other's keys.
+After ``MAX_TRIES`` it gives up with ``Overtaken``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -19,24 +20,16 @@ from keyloom.functions.dates import time_literal, utc_now
 from keyloom.functions.keys import business_key, surrogate_key
 from keyloom.operators import kv
 from keyloom.operators.history import as_of
-from keyloom.operators.hubs import (
-    HUB_KEY,
-    Hub,
-    KeyFeed,
-    arrange_for_writing,
-    at_hub,
-    match_keys,
-    narrow_hubs,
-    offer_keys,
-)
+from keyloom.operators.hubs import Hub, KeyFeed, keys_to_append, offer_in_chunks
 from keyloom.operators.relational import union_all
 from keyloom.operators.sessions import After, Sessions, find_sessions, latest_session, select_sessions
 from keyloom.plans.hub_plan import Metadata, Source, SourcePlan, plan_sources
 from keyloom.sources.hub_store import HubStore
-from keyloom.sources.parquet import observed
 from keyloom.sources.run_log import ERROR, Run
 from keyloom.sources.warehouse import Warehouse
 
+MAX_TRIES = 5
+
 _JOB, _CATCH_UP_JOB = "hub_load", "hub_catch_up"
 _HUB_STEP = "count_keys"
 
@@ -45,21 +38,25 @@ _HUB_STEP = "count_keys"
 class Batch:
     """What one write is to load: offers from any number of tables.
 
-    ``max_offers`` bounds their number, if known. ``hubs`` get offers; ``unruled`` hubs are addressed
-    by targets that have no rule.
+    ``hubs`` get offers; ``unruled`` hubs are addressed by targets that have no rule.
     """
 
     offers: list[DataFrame] = field(default_factory=list)
-    max_offers: int | None = 0
     hubs: set[Hub] = field(default_factory=set)
     unruled: set[Hub] = field(default_factory=set)
 
-    def add(self, staging: DataFrame, sizes: Mapping[int, int], feeds: Sequence[KeyFeed]) -> Batch:
-        """Add what some sessions, given with their numbers of rows, offer through the feeds."""
-        self.hubs |= {feed.hub for feed in feeds}
-        if sizes and feeds:
-            self.offers.append(offer_keys(select_sessions(staging, sizes), feeds))
-            self.max_offers += sum(sizes.values()) * len(feeds)
+    def add(self, staging: DataFrame, sessions: Sequence[int] | None, feeds: Iterable[KeyFeed]) -> Batch:
+        """Add what some sessions, or all rows, offer through the feeds. If these raise, nothing is added."""
+        hubs = set()
+
+        def noted(feed: KeyFeed) -> KeyFeed:
+            hubs.add(feed.hub)
+            return feed
+
+        offers = offer_in_chunks(staging if sessions is None else select_sessions(staging, sessions), map(noted, feeds))
+        if offers is not None and (sessions is None or sessions):
+            self.offers.append(offers)
+        self.hubs |= hubs
         return self
 
 
@@ -118,6 +115,16 @@ def load_sources_within(
         run.note("source_outcome", source=source).descr = outcome
 
 
+def find_staging(warehouse: Warehouse, source: Source, day: date | None = None) -> DataFrame | None:
+    """The staging table that a load of the source would read; ``None`` if its mappings ask for no load.
+
+    Raises ``Refused``, having logged why, if they do not name one table that exists.
+    """
+    with warehouse.log.run("find_staging", str(source)) as run:
+        (plan,) = _read_plans(run, warehouse, [source], day)
+        return _find_table(run, warehouse, plan)
+
+
 def plan_stream(warehouse: Warehouse, source: Source, day: date | None = None) -> tuple[str, list[KeyFeed]]:
     """A source's staging table and its feeds by the metadata of the day, tried on its latest session.
 
@@ -126,7 +133,7 @@ def plan_stream(warehouse: Warehouse, source: Source, day: date | None = None) -
     with warehouse.log.run("hub_stream_start", str(source)) as run:
         (plan,) = _read_plans(run, warehouse, [source], day)
         staging = _find_table(run, warehouse, plan)
-        feeds = [] if staging is None else _check_feeds(run, plan, latest_session(staging))
+        feeds = [] if staging is None else list(_checked_feeds(run, plan, latest_session(staging)))
         if not feeds:
             raise Refused(f"Source {source} offers no keys to any hub")
         if warehouse.keyed(plan.table()).sessions():
@@ -144,8 +151,8 @@ def load_feeds(
 ) -> Run:
     """Load a staging table through feeds that are given in code, not in metadata."""
     with warehouse.log.run(_JOB, _hub_names(feeds)) as run:
-        sizes = _find_sessions(run, staging, sessions)
-        register(run, warehouse.hubs, Batch().add(staging, sizes, feeds), load_ts)
+        found = _find_sessions(run, staging, sessions)
+        register(run, warehouse.hubs, Batch().add(staging, found, feeds), load_ts)
     return run
 
 
@@ -162,9 +169,9 @@ def load_hub_by_hub(
     A long load can so be stopped between hubs, by closing the iterator, without losing its work.
     """
     with warehouse.log.run(_JOB, _hub_names(feeds)) as run:
-        sizes = _find_sessions(run, staging, sessions)
+        found = _find_sessions(run, staging, sessions)
         for hub in dict.fromkeys(feed.hub for feed in feeds):
-            batch = Batch().add(staging, sizes, [feed for feed in feeds if feed.hub == hub])
+            batch = Batch().add(staging, found, [feed for feed in feeds if feed.hub == hub])
             register(run, warehouse.hubs, batch, load_ts)
             yield hub
 
@@ -197,10 +204,10 @@ def catch_up(
     hubs, which gives each key the same ``origin`` as loading them in turn would.
     """
     with warehouse.log.run(_CATCH_UP_JOB, str(source_id)) as run:
-        sizes = sorted(_find_sessions(run, staging, After(warehouse.control.last_session(source_id))).items())
-        chunk_size = sessions_per_write or len(sizes) or 1
-        for start in range(0, len(sizes), chunk_size):
-            chunk = dict(sizes[start : start + chunk_size])
+        found = _find_sessions(run, staging, After(warehouse.control.last_session(source_id)))
+        chunk_size = sessions_per_write or len(found) or 1
+        for start in range(0, len(found), chunk_size):
+            chunk = found[start : start + chunk_size]
             register(run, warehouse.hubs, Batch().add(staging, chunk, feeds), load_ts)
             _advance_control(run, warehouse, source_id, chunk)
     return run
@@ -229,21 +236,23 @@ def load_from_documents(
             business_key("jvalue").alias("bk"),
             F.col(id_column).cast("bigint").alias("origin"),
         )
-        register(run, warehouse.hubs, Batch([offers], None, {hub}), load_ts)
+        register(run, warehouse.hubs, Batch([offers], {hub}), load_ts)
     return run
 
 
 def register(run: Run, store: HubStore, batch: Batch, load_ts: datetime | None = None) -> None:
     """Append a batch's new keys in one write, and log per hub what was offered and written."""
-    hubs, counts = sorted(batch.hubs), {}
-    while batch.offers:
-        with run.step("append_keys") as step:
+    counts = {}
+    for attempt in range(1, MAX_TRIES + 1) if batch.offers else ():
+        with run.step("append_keys", attempt=attempt) as step:
             try:
-                counts = _append_new_keys(store, batch, hubs, load_ts or utc_now())
+                counts = _append_new_keys(store, batch, load_ts or utc_now())
             except Overtaken:
-                step.warn("Another load changed the hubs meanwhile, so the keys are compared again")
+                if attempt == MAX_TRIES:
+                    raise
+                step.warn("Another load changed these hubs meanwhile, so the keys are compared again")
             else:
-                step.descr = f"{sum(new for _, new in counts.values())} new keys in {len(hubs)} hubs"
+                step.descr = f"{sum(new for _, new in counts.values())} new keys in {len(batch.hubs)} hubs"
                 break
     for hub in sorted(batch.hubs | batch.unruled):
         key_qty, ins_qty = counts.get(hub, (0, 0))
@@ -263,27 +272,14 @@ def hub_report(log: DataFrame) -> DataFrame:
     return report.fillna(0, ["key_qty", "ins_qty"])
 
 
-def _append_new_keys(
-    store: HubStore, batch: Batch, hubs: Sequence[Hub], load_ts: datetime
-) -> dict[Hub, tuple[int, int]]:
+def _append_new_keys(store: HubStore, batch: Batch, load_ts: datetime) -> dict[Hub, tuple[int, int]]:
     """Returns each hub's numbers of distinct offered keys and of rows written."""
-    offers = union_all(*batch.offers)
-    identity = [name for name in HUB_KEY if name in offers.columns]
-    version, hub_rows = store.version(), store.read(hubs)
-    if batch.max_offers is not None:
-        hub_rows = narrow_hubs(hub_rows, offers, batch.max_offers, identity)
-    keys = match_keys(offers, hub_rows, identity)
-    metrics = {}
-    for number, hub in enumerate(hubs):
-        is_here = at_hub(hub)
-        metrics[f"keys_{number}"] = F.count_if(is_here)
-        metrics[f"new_{number}"] = F.count_if(is_here & F.col("is_new"))
-    # Counted after the last shuffle, in the writing stage, no row counts twice when tasks are repeated.
-    keys, observation = observed(arrange_for_writing(keys), metrics)
-    new = keys.where("is_new").drop("is_new").withColumn("upd_dttm", time_literal(load_ts))
-    store.append(new if "gk" in identity else new.withColumn("gk", surrogate_key(F.col("bk"))), version)
-    seen = observation.get
-    return {hub: (seen[f"keys_{number}"], seen[f"new_{number}"]) for number, hub in enumerate(hubs)}
+    version = store.version()
+    new, observation = keys_to_append(union_all(*batch.offers), store.read(batch.hubs))
+    if "gk" not in new.columns:
+        new = new.withColumn("gk", surrogate_key(F.col("bk")))
+    store.append(new.withColumn("upd_dttm", time_literal(load_ts)), version, batch.hubs)
+    return {Hub(row.hub_nm, row.src_stm_id): (row.key_qty, row.ins_qty) for row in observation.get["hubs"]}
 
 
 def _read_plans(
@@ -304,10 +300,10 @@ def _add_source(run: Run, warehouse: Warehouse, batch: Batch, plan: SourcePlan,
     staging = _find_table(run, warehouse, plan)
     if staging is None:
         return []
-    sizes = _find_sessions(run, staging, sessions, source=plan.source)
-    batch.add(staging, sizes, _check_feeds(run, plan, select_sessions(staging, sizes)))
-    batch.unruled |= plan.hubs(staging) - batch.hubs
-    return sorted(sizes)
+    found = _find_sessions(run, staging, sessions, source=plan.source)
+    batch.add(staging, found, _checked_feeds(run, plan, select_sessions(staging, found)))
+    batch.unruled |= plan.unruled_hubs(staging)
+    return found
 
 
 def _find_table(run: Run, warehouse: Warehouse, plan: SourcePlan) -> DataFrame | None:
@@ -321,20 +317,23 @@ def _find_table(run: Run, warehouse: Warehouse, plan: SourcePlan) -> DataFrame |
         return staging
 
 
-def _check_feeds(run: Run, plan: SourcePlan, staged: DataFrame) -> list[KeyFeed]:
-    with run.step("check_metadata", source=plan.source) as step:
-        feeds = plan.feeds(staged)
-        step.descr = f"{len(feeds)} feeds into {_hub_names(feeds)}"
-    return feeds
+def _checked_feeds(run: Run, plan: SourcePlan, staged: DataFrame) -> Iterator[KeyFeed]:
+    """The source's feeds. Each chunk of its records is a step, with an inner step for each feed."""
+    for records in plan.chunks(staged):
+        with run.step("check_metadata", source=plan.source) as step:
+            feeds = plan.feeds(staged, records)
+            step.descr = f"{len(feeds)} feeds into {_hub_names(feeds)}"
+            step.itemize(map(str, feeds))
+        yield from feeds
 
 
-def _find_sessions(run: Run, staging: DataFrame, sessions: Sessions, **about: object) -> dict[int, int]:
+def _find_sessions(run: Run, staging: DataFrame, sessions: Sessions, **about: object) -> list[int]:
     with run.step("find_sessions", **about) as step:
-        sizes = find_sessions(staging, sessions)
-        step.descr = f"{sum(sizes.values())} rows in sessions {sorted(sizes)}"
-        if not sizes:
+        found = find_sessions(staging, sessions)
+        step.descr = f"Sessions {found}"
+        if not found:
             step.warn("There is no session to load")
-    return sizes
+    return found
 
 
 def _advance_control(run: Run, warehouse: Warehouse, source_id: int, loaded: Collection[int]) -> None:

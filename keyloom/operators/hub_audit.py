@@ -80,12 +80,8 @@ def collisions(staging: DataFrame, feeds: Sequence[KeyFeed], hub_rows: DataFrame
 
     Each finding names the staged columns and says when the hub first got the colliding key.
     """
-    staged = union_all(
-        *[
-            offer_keys(staging, [feed]).withColumn("s2t_col_nm", F.lit(",".join(feed.key_columns)))
-            for feed in feeds
-        ]
-    )
+    columns = F.lit([",".join(feed.key_columns) for feed in feeds])
+    staged = offer_keys(staging, feeds).withColumn("s2t_col_nm", columns[F.col("feed_no")])
     staged = staged.select(*ADDRESS, "gk", F.col("bk").alias("new_bk"), "s2t_col_nm").distinct()
     known = hub_rows.where(at_hubs({feed.hub for feed in feeds})).where("gk IS NOT NULL")
     found = lookup(deduplicate(known), staged, [*ADDRESS, "gk"], "inner").where("bk <> new_bk")

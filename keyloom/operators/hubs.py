@@ -10,14 +10,15 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
 from keyloom.functions.keys import business_key, composite_key, quoted, surrogate_key
 from keyloom.functions.logic import any_of
+from keyloom.operators.chunks import apply_chunks, chunks
 from keyloom.operators.relational import union_all
-from keyloom.operators.sketches import MAX_BROADCAST_BLOCKS, possible_matches
+from keyloom.sources.parquet import observed
 
 ADDRESS = ("hub_nm", "src_stm_id")
 HUB_KEY = (*ADDRESS, "bk", "gk")
@@ -27,12 +28,6 @@ OWN_GK = "gk_pk"
 # The text of these types differs between engines or time zones, so it cannot be a stored key.
 _NO_KEY_TYPES = ("float", "double", "timestamp", "binary")
 
-# Up to this many offers, a broadcast Bloom filter of them holds back 96% or more of the other hub rows.
-MAX_BROADCAST_OFFERS = 64 * MAX_BROADCAST_BLOCKS
-
-# That pays from about this many hub rows per offer on.
-_WORTH_NARROWING = 4
-
 _SALTS_PER_SOURCE = 16
 
 
@@ -51,6 +46,12 @@ class KeyFeed:
     key_columns: tuple[str, ...]
     gk_column: str
     when: Column | None = None
+    when_text: str | None = None
+
+    def __str__(self) -> str:
+        rows = "all rows" if self.when is None else f"rows where {self.when_text or self.when}"
+        keys = f"({', '.join(self.key_columns)}) with {self.gk_column}"
+        return f"{keys} into {self.hub.name} under source {self.hub.source_id}, from {rows}"
 
 
 class Route(NamedTuple):
@@ -100,8 +101,18 @@ def column_problems(staging: DataFrame, names: Iterable[str]) -> set[str]:
     }
 
 
+def offer_in_chunks(staging: DataFrame, feeds: Iterable[KeyFeed]) -> DataFrame | None:
+    """The keys that any number of feeds offer, from one scan per chunk of them. ``None`` without feeds."""
+
+    def add(earlier: DataFrame | None, chunk: list[KeyFeed]) -> DataFrame:
+        offers = offer_keys(staging, chunk)
+        return offers if earlier is None else distinct_keys(union_all(earlier, offers))
+
+    return apply_chunks(None, chunks(feeds), add)
+
+
 def offer_keys(staging: DataFrame, feeds: Sequence[KeyFeed]) -> DataFrame:
-    """One row per staged row and feed that takes it: the hub key, and its session as ``origin``.
+    """One row per staged row and feed that takes it: the hub key, its session as ``origin``, and ``feed_no``.
 
     All feeds are served by one scan of just the columns that they name.
     """
@@ -119,9 +130,9 @@ def offer_keys(staging: DataFrame, feeds: Sequence[KeyFeed]) -> DataFrame:
 
     if all(feed.when is not None for feed in feeds):
         staging = staging.where(any_of(feed.when for feed in feeds))
-    offers = F.explode(F.array(*map(offer, feeds))).alias("offer")
+    offers = F.posexplode(F.array(*map(offer, feeds))).alias("feed_no", "offer")
     rows = staging.select(offers, F.col("ssn").cast("bigint").alias("origin"))
-    return rows.where("offer IS NOT NULL").select("offer.*", "origin")
+    return rows.where("offer IS NOT NULL").select("offer.*", "origin", "feed_no")
 
 
 def distinct_keys(offers: DataFrame) -> DataFrame:
@@ -129,19 +140,6 @@ def distinct_keys(offers: DataFrame) -> DataFrame:
     return offers.groupBy(*HUB_KEY).agg(F.min("origin").alias("origin"))
 
 
-def narrow_hubs(
-    hub_rows: DataFrame, offers: DataFrame, max_offers: int, identity: Sequence[str] = HUB_KEY
-) -> DataFrame:
-    """Spare a small batch the shuffle of large hubs, by keeping just the rows that it may match.
-
-    ``max_offers`` is a counted upper bound on the offers. A filter of them is broadcast to the scan
-    of the hubs only if that bound is small, and the hubs far larger. Otherwise all rows are kept.
-    """
-    if max_offers > MAX_BROADCAST_OFFERS or hub_rows.count() < _WORTH_NARROWING * max_offers:
-        return hub_rows
-    return possible_matches(hub_rows, offers, identity, max_offers)
-
-
 def match_keys(
     offers: DataFrame, hub_rows: DataFrame, identity: Sequence[str] = HUB_KEY
 ) -> DataFrame:
@@ -167,6 +165,22 @@ def new_keys(offers: DataFrame, hub_rows: DataFrame) -> DataFrame:
     return match_keys(offers, hub_rows).where("is_new").drop("is_new")
 
 
+def keys_to_append(offers: DataFrame, hub_rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The new keys, arranged for writing, and the ``hubs`` with their ``key_qty`` and ``ins_qty`` once written.
+
+    Offers without ``gk`` are compared by business key alone. Known keys go no further than the aggregate
+    that finds them, except as counts. These are picked up in the writing stage, where a repeated task
+    does not count twice.
+    """
+    keys = match_keys(offers, hub_rows, [name for name in HUB_KEY if name in offers.columns])
+    # Asking for the origin too leaves both branches the same aggregate, so that they share its scan and shuffle.
+    counts = F.count("*").alias("key_qty"), F.count_if("is_new").alias("ins_qty"), F.min("origin").alias("origin")
+    tallies = keys.groupBy(*ADDRESS).agg(F.struct(*ADDRESS, *counts).alias("_tally"))
+    new = arrange_for_writing(keys.where("is_new").drop("is_new"))
+    both, observation = observed(union_all(new, tallies), {"hubs": F.collect_list("_tally")})
+    return both.where("_tally IS NULL").drop("_tally"), observation
+
+
 def arrange_for_writing(hub_rows: DataFrame) -> DataFrame:
     """The rows, partitioned so that each source gets few files and no task gets much.
 

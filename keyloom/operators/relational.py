@@ -41,6 +41,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, given that rows with the same key are copies of each other.
+
+    The repeated keys are found first, from that column alone. If they are few, Spark broadcasts them,
+    and only their rows are shuffled.
+    """
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    return lookup(rows, repeated, [key], "left_anti").union(lookup(rows, repeated, [key], "left_semi").distinct())
+
+
 def mark_group_end(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``is_last``, true for exactly one row per group: its last by ``order``, nulls first.
 

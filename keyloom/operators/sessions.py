@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
@@ -56,16 +56,15 @@ def select_sessions(staging: DataFrame, sessions: Iterable[int]) -> DataFrame:
     return staging.where(F.col("ssn").isin(list(sessions)))
 
 
-def find_sessions(staging: DataFrame, wanted: Sessions) -> dict[int, int]:
-    """The wanted sessions that the table has, with their numbers of rows."""
-    sizes = staging.groupBy("ssn").count()
+def find_sessions(staging: DataFrame, wanted: Sessions) -> list[int]:
+    """The wanted sessions that the table has, ascending."""
     if wanted is None:
-        sizes = sizes.orderBy(F.desc("ssn")).limit(1)
-    elif not isinstance(wanted, After):
-        sizes = select_sessions(sizes, parse_session_list(wanted) if isinstance(wanted, str) else wanted)
+        return [session for session in [highest_session(staging)] if session is not None]
+    if not isinstance(wanted, After):
+        staging = select_sessions(staging, parse_session_list(wanted) if isinstance(wanted, str) else wanted)
     elif wanted.session is not None:
-        sizes = sizes.where(F.col("ssn") > wanted.session)
-    return dict(sizes.collect())
+        staging = staging.where(F.col("ssn") > wanted.session)
+    return sorted(row.ssn for row in staging.select("ssn").dropna().distinct().collect())
 
 
 def session_summary(
@@ -101,12 +100,12 @@ def snapshot_summary(rows: DataFrame, greatest: Sequence[str]) -> DataFrame:
     return rows.agg(F.count("*").alias("row_qty"), *maxima)
 
 
-def single_source(rows: DataFrame, column: str) -> DataFrame:
+def single_source(rows: DataFrame, column: str, *aggregates: Column) -> DataFrame:
     """One row with the only value of a column, or else null and the reason in ``err``.
 
-    Null counts as a value, and an empty table has no source.
+    Null counts as a value, and an empty table has no source. Further ``aggregates`` share the scan.
     """
     low, high, filled = F.min(column), F.max(column), F.count(column)
     several = (low != high) | ((filled > 0) & (filled < F.count("*")))
     err = F.when(several, "Too many sources").when(filled == 0, "Source is null")
-    return rows.agg(F.when(err.isNull(), low).alias(column), err.alias("err"))
+    return rows.agg(F.when(err.isNull(), low).alias(column), err.alias("err"), *aggregates)

@@ -1,30 +1,22 @@
 """Turning conditions that metadata stores as SQL text into checked column expressions.
 
-Spark parses the text. It can call any function of the session, so it is trusted configuration.
+The text can call any function that the user has registered, so it is trusted configuration.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.errors import Refused
-from keyloom.functions.keys import quoted
-
-# Each record becomes code in one query. Far fewer than this already mean broken metadata.
-MAX_PLAN_RECORDS = 100_000
+from keyloom.plans.dialect import Untranslatable, translate
 
 # The classes of SQLSTATE that blame the condition: bad data, and bad syntax or names.
 _CONDITION_FAULTS = ("22", "42")
 
-# What Spark would read differently from a database: literals, quoted names, and casts to text.
-_DIALECT = re.compile(r"""(?P<literal>'[^']*')|`[^`]*`|"(?P<name>[^"]*)"|(?P<cast>::text\b)""", re.IGNORECASE)
-
 
 class Conditions(NamedTuple):
     """Condition texts: those that work as expressions, the others with what is wrong."""
@@ -33,36 +25,31 @@ class Conditions(NamedTuple):
     faults: dict[str, str]
 
 
-def collect_plan(records: DataFrame) -> list[Row]:
-    """Fetch the distinct metadata records that a query is built from, unless they are far too many."""
-    rows = records.limit(MAX_PLAN_RECORDS + 1).collect()
-    if len(rows) > MAX_PLAN_RECORDS:
-        raise Refused(f"The metadata asks for more than {MAX_PLAN_RECORDS} routes and rules at once")
-    return rows
-
-
 def check_conditions(table: DataFrame, texts: Iterable[str]) -> Conditions:
-    """Try conditions on a table.
+    """Try conditions, written as ``dialect`` describes, on a table.
 
-    Bad syntax and unknown columns show without reading a row. Other faults, such as text compared
-    with a number, need real rows, so the remaining conditions share one scan of their columns.
+    Bad syntax, unknown columns and meanings that cannot be kept show without reading a row. Only the
+    conditions that values could make fail, such as text compared with a number, share a trial scan.
     """
-    columns = {text: F.expr(_DIALECT.sub(_in_spark_sql, text)) for text in sorted(set(texts))}
+    translations, faults = {}, {}
+    for text in sorted(set(texts)):
+        try:
+            translations[text] = translate(text, table)
+        except (Untranslatable, AnalysisException) as error:
+            faults[text] = _first_line(error)
+    columns = {text: F.expr(translation.sql) for text, translation in translations.items()}
 
     def analyse(some: list[str]) -> DataFrame:
         return table.agg(*[F.count_if(columns[text]) for text in some])
 
-    faults = _find_faults(list(columns), analyse)
-    faults |= _find_faults([text for text in columns if text not in faults], lambda some: analyse(some).first())
+    faults |= _find_faults(list(columns), analyse)
+    doubtful = [text for text in columns if translations[text].may_fail and text not in faults]
+    faults |= _find_faults(doubtful, lambda some: analyse(some).first())
     return Conditions({text: column for text, column in columns.items() if text not in faults}, faults)
 
 
-def _in_spark_sql(token: re.Match) -> str:
-    if token["literal"]:
-        return token[0].replace("\\", "\\\\")
-    if token["name"]:
-        return quoted(token["name"])
-    return "::string" if token["cast"] else token[0]
+def _first_line(error: Exception) -> str:
+    return str(error).strip().splitlines()[0]
 
 
 def _find_faults(texts: list[str], attempt: Callable[[list[str]], object]) -> dict[str, str]:
@@ -74,7 +61,7 @@ def _find_faults(texts: list[str], attempt: Callable[[list[str]], object]) -> di
         if not (isinstance(error, AnalysisException) or (error.getSqlState() or "").startswith(_CONDITION_FAULTS)):
             raise
         if len(texts) == 1:
-            return {texts[0]: str(error).strip().splitlines()[0]}
+            return {texts[0]: _first_line(error)}
         half = len(texts) // 2
         return _find_faults(texts[:half], attempt) | _find_faults(texts[half:], attempt)
     return {}

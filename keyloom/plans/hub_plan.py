@@ -1,13 +1,14 @@
 """From a source's metadata to the key feeds of its hub load.
 
 ``feed_records`` works out in Spark what any number of sources offer to which hubs. Only the records
-of the sources being loaded are then fetched, checked against the real table and made into feeds.
+of the sources being loaded are then fetched, chunk by chunk, checked against the real table and made
+into feeds.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
 from keyloom.functions.logic import any_of
+from keyloom.operators.chunks import fetch_chunks
 from keyloom.operators.hubs import OWN_GK, Hub, KeyFeed, column_problems
-from keyloom.operators.relational import union_all
-from keyloom.plans.conditions import check_conditions, collect_plan
+from keyloom.operators.relational import lookup, union_all
+from keyloom.plans.conditions import check_conditions
 from keyloom.plans.mappings import (
     DIRECT,
     ROUTED,
     key_targets,
     reference_columns,
+    reference_type,
     staging_table,
     targets_with_rules,
 )
 from keyloom.plans.registry import registered_tables, resolve_names
 from keyloom.plans.routes import route_condition, route_records
-from keyloom.plans.rules import ALL_ROWS, rule_conditions
+from keyloom.plans.rules import ALL_ROWS, rule_conditions, rule_fields
+from keyloom.sources.scratch import ScratchTable
 
 OWN, UNRULED = "own", "unruled"
 
@@ -49,8 +53,8 @@ def feed_records(metadata: Metadata) -> DataFrame:
 
     ``kind`` is ``direct``, ``routed``, ``own``, or ``unruled`` for an own-key target that has no rule
     and so offers nothing. The keys of ``key_columns`` and ``gk_column`` in table ``tbl_nm_sdv`` go to
-    ``hub_nm`` under ``owner_id``, for the rows that meet ``condition_text``. ``problem`` says what
-    would refuse the load, as far as the metadata alone can tell.
+    ``hub_nm`` under ``owner_id``, for the rows that meet ``condition_text``, which tests the columns
+    ``fields``. ``problem`` says what would refuse the load, as far as the metadata alone can tell.
     """
     mappings = metadata.mappings.where("src_stm_id IS NOT NULL")
     mappings = mappings.withColumn("tbl_nm_sdv", staging_table())
@@ -58,13 +62,38 @@ def feed_records(metadata: Metadata) -> DataFrame:
     return union_all(references, _own_key_records(mappings, metadata.rules)).distinct()
 
 
+def preflight(metadata: Metadata, columns: DataFrame) -> DataFrame:
+    """The ``feed_records`` that loads would apply, with the problems that the column catalog shows too.
+
+    These are a missing staging table, and missing key, surrogate key and condition columns. Bad SQL in
+    a rule, and values that a condition fails on, show only when a load tries it.
+    """
+    names = F.collect_set("column_name").alias("_columns")
+    tables = columns.groupBy(F.concat("table_schema", F.lit("."), "table_name").alias("tbl_nm_sdv")).agg(names)
+    records = lookup(feed_records(metadata), tables.where("tbl_nm_sdv IS NOT NULL"), ["tbl_nm_sdv"])
+    applies = F.col("kind").isin(DIRECT, ROUTED) | F.isnull("_columns") | F.array_contains("_columns", OWN_GK)
+    unknown = F.concat(
+        F.array_except(F.array_append("key_columns", F.col("gk_column")), "_columns"),
+        F.array_except(F.transform("fields", F.lower), F.transform("_columns", F.lower)),
+    )
+    listed = F.when(F.col("kind") != UNRULED, F.nullif(F.array_join(unknown, ", "), F.lit("")))
+    no_table = F.when(F.isnull("_columns"), F.concat_ws(" ", F.lit("no staging table"), "tbl_nm_sdv"))
+    problem = F.coalesce(no_table, "problem", F.concat(F.lit("unknown column "), listed))
+    return records.where(applies).withColumn("problem", problem).drop("_columns", "fields")
+
+
 @dataclass(frozen=True)
 class SourcePlan:
-    """The feed records of one source. ``registered`` are its rows among the registered tables."""
+    """What the metadata says of one source.
+
+    ``registered`` are its rows among the registered tables, and ``records`` its feed records. ``outline``
+    has their distinct staging tables (``tbl_nm_sdv``) and hubs of targets without a rule (``unruled_hub``).
+    """
 
     source: Source
     registered: list[Row]
-    records: list[Row]
+    outline: list[Row]
+    records: DataFrame
 
     def table(self) -> str | None:
         """The staging table that the mappings name; ``None`` if they ask for nothing.
@@ -73,18 +102,22 @@ class SourcePlan:
         """
         if isinstance(self.source, str) and len(self.registered) != 1:
             raise Refused(f"The source {self.source} does not resolve to one id")
-        if not self.records:
+        if not self.outline:
             return None
-        named = {record.tbl_nm_sdv for record in self.records} - {None}
+        named = {row.tbl_nm_sdv for row in self.outline} - {None}
         if len(named) != 1:
             named = {row.tbl_nm_sdv for row in self.registered if not named or row.tbl_nm_sdv in named}
         if not named:
             raise Refused(f"The mappings of source {self.source} do not name one staging table")
         return named.pop()
 
-    def feeds(self, staging: DataFrame) -> list[KeyFeed]:
-        """The feeds for the staged rows. Refuses, naming every fault, if any cannot be applied."""
-        records = [record for record in self._applicable(staging) if record.kind != UNRULED]
+    def chunks(self, staging: DataFrame) -> Iterator[list[Row]]:
+        """The records that offer keys. A table without a surrogate key of its own has only its references loaded."""
+        kinds = [DIRECT, ROUTED, OWN] if OWN_GK in staging.columns else [DIRECT, ROUTED]
+        return fetch_chunks(self.records.where(F.col("kind").isin(kinds)))
+
+    def feeds(self, staging: DataFrame, records: Sequence[Row]) -> list[KeyFeed]:
+        """The feeds of some records for the staged rows. Refuses, naming every fault, if any cannot be applied."""
         texts = {record.condition_text for record in records} - {None, ALL_ROWS}
         conditions = check_conditions(staging, texts)
         problems = {record.problem for record in records} - {None}
@@ -94,53 +127,53 @@ class SourcePlan:
         if problems:
             raise Refused(f"Source {self.source}: " + "; ".join(sorted(problems)))
         ways = defaultdict(set)
-        for record in records:
+        for record in sorted(records, key=repr):
             hub = Hub(record.hub_nm, record.owner_id)
             ways[hub, tuple(record.key_columns), record.gk_column].add(record.condition_text)
-        return [
-            KeyFeed(*way, None if ALL_ROWS in texts else any_of(map(conditions.usable.get, sorted(texts))))
-            for way, texts in ways.items()
-        ]
 
-    def hubs(self, staging: DataFrame) -> set[Hub]:
-        """Every hub that the metadata addresses, also if only by a target without rules."""
-        return {Hub(record.hub_nm, record.owner_id) for record in self._applicable(staging)}
+        def when(texts: list[str]) -> tuple:
+            return () if ALL_ROWS in texts else (any_of(map(conditions.usable.get, texts)), " or ".join(texts))
+
+        return [KeyFeed(*way, *when(sorted(texts))) for way, texts in ways.items()]
 
-    def _applicable(self, staging: DataFrame) -> list[Row]:
-        """A table without a surrogate key of its own has only its references loaded."""
-        has_own_key = OWN_GK in staging.columns
-        return [record for record in self.records if has_own_key or record.kind in (DIRECT, ROUTED)]
+    def unruled_hubs(self, staging: DataFrame) -> set[Hub]:
+        """The hubs that own-key targets without a rule address."""
+        unruled = [row for row in self.outline if row.unruled_hub and OWN_GK in staging.columns]
+        return {Hub(row.unruled_hub, row.src_stm_id) for row in unruled}
 
 
 def plan_sources(metadata: Metadata, sources: Sequence[Source]) -> list[SourcePlan]:
-    """The plans of some sources, given by id or by name, from two queries in all."""
+    """The plans of some sources, given by id or by name. Their records are worked out once, and stay in Spark."""
     names = [source for source in sources if isinstance(source, str)]
     ids = [source for source in sources if not isinstance(source, str)]
-    registered = collect_plan(
+    registered = (
         registered_tables(metadata.registry)
         .where(F.col("source_nm").isin(names) | F.col("src_stm_id").isin(ids))
         .select("src_stm_id", "source_nm", staging_table().alias("tbl_nm_sdv"))
+        .collect()
     )
     wanted = F.col("src_stm_id").isin(ids + [row.src_stm_id for row in registered])
     theirs = Metadata(metadata.mappings.where(wanted), metadata.rules.where(wanted), metadata.registry)
-    records = sorted(collect_plan(feed_records(theirs)), key=repr)
+    unruled_hub = F.when(F.col("kind") == UNRULED, F.col("hub_nm")).alias("unruled_hub")
+    outlines = F.collect_set(F.struct("src_stm_id", "tbl_nm_sdv", unruled_hub))
+    records = ScratchTable(feed_records(theirs), outline=outlines)
 
     def plan(source: Source) -> SourcePlan:
         rows = [row for row in registered if source in (row.src_stm_id, row.source_nm)]
-        source_id = rows[0].src_stm_id if len(rows) == 1 else source
-        return SourcePlan(source, rows, [record for record in records if record.src_stm_id == source_id])
+        source_id = rows[0].src_stm_id if len(rows) == 1 else source if source in ids else None
+        outline = [row for row in records.metrics["outline"] if row.src_stm_id == source_id]
+        return SourcePlan(source, rows, outline, records.rows.where(F.col("src_stm_id") == source_id))
 
     return [plan(source) for source in sources]
 
 
 def _reference_records(mappings: DataFrame, registry: DataFrame) -> DataFrame:
-    column = ["src_stm_id", "tbl_nm_sdv", "column_name_stg", "kind"]
-    references = reference_columns(mappings, ["src_stm_id", "tbl_nm_sdv"])
-    references = references.withColumnRenamed("ref_tp", "kind")
-    direct = references.where(F.col("kind") == DIRECT).selectExpr(
-        *column, "ref_to_hub", "ref_to_stg AS source_nm", f"'{ALL_ROWS}' AS condition_text"
+    column = ["src_stm_id", "tbl_nm_sdv", "column_name_stg"]
+    direct = mappings.where(reference_type() == DIRECT).selectExpr(
+        *column, f"'{DIRECT}' AS kind", "ref_to_hub", "ref_to_stg AS source_nm", f"'{ALL_ROWS}' AS condition_text"
     )
-    routes = route_records(references.where(F.col("kind") == ROUTED).select(*column, "ref_to_stg"))
+    lists = reference_columns(mappings, ["src_stm_id", "tbl_nm_sdv"]).where(F.col("ref_tp") == ROUTED)
+    routes = route_records(lists.selectExpr(*column, "ref_tp AS kind", "ref_to_stg"))
     routed = routes.withColumns({"source_nm": F.col("tbl_nm"), "condition_text": route_condition()})
     return resolve_names(union_all(direct, routed), registry).selectExpr(
         "src_stm_id",
@@ -151,6 +184,7 @@ def _reference_records(mappings: DataFrame, registry: DataFrame) -> DataFrame:
         "array(column_name_stg) AS key_columns",
         "concat('gk_', column_name_stg) AS gk_column",
         "condition_text",
+        "array_compact(array(fld_nm)) AS fields",
         """CASE
             WHEN column_name_stg IS NULL THEN 'a reference names no column'
             WHEN condition_text IS NULL OR source_nm IS NULL
@@ -163,7 +197,7 @@ def _reference_records(mappings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def _own_key_records(mappings: DataFrame, rules: DataFrame) -> DataFrame:
     targets = key_targets(mappings, F.min("tbl_nm_sdv").alias("tbl_nm_sdv"))
-    return rule_conditions(targets_with_rules(targets, rules)).selectExpr(
+    return rule_conditions(targets_with_rules(targets, rules)).withColumn("fields", rule_fields()).selectExpr(
         "src_stm_id",
         "tbl_nm_sdv",
         f"if(has_rule, '{OWN}', '{UNRULED}') AS kind",
@@ -172,5 +206,6 @@ def _own_key_records(mappings: DataFrame, rules: DataFrame) -> DataFrame:
         "key_columns",
         f"'{OWN_GK}' AS gk_column",
         "if(has_rule, condition_text, NULL) AS condition_text",
+        "fields",
         "if(outcome = 'malformed', concat('malformed rule of ', table_name_rdv), NULL) AS problem",
     )

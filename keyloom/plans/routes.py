@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import json_objects
 from keyloom.functions.text import matches
+from keyloom.operators.chunks import apply_chunks, fetch_chunks
 from keyloom.operators.records import json_records
-from keyloom.plans.conditions import check_conditions, collect_plan
+from keyloom.plans.conditions import check_conditions
 from keyloom.plans.mappings import ROUTED, reference_type
 
 _ROUTE = "tbl_nm string, fld_nm string, val string, ref_to_hub string"
@@ -54,11 +55,14 @@ def route_coverage(
 
     ``mappings`` are those of the table. A route that cannot be applied picks nothing.
     """
+
+    def count_picks(counted: DataFrame, records: list[Row]) -> DataFrame:
+        usable = check_conditions(staging, (text for (text,) in records)).usable
+        picks = F.array(*[usable[text] for (text,) in records if text in usable]).cast("array<boolean>")
+        return counted.withColumn("route_qty", F.col("route_qty") + F.size(F.filter(picks, lambda picked: picked)))
+
     is_list = (F.col("column_name_stg") == column) & (reference_type() == ROUTED)
     routes = route_records(mappings.where(is_list).select("ref_to_stg").distinct()).drop("pos").distinct()
-    known = routes.where(F.col("fld_nm").isin(staging.columns)).select(route_condition())
-    texts = [text for (text,) in collect_plan(known) if text is not None]
-    usable = check_conditions(staging, texts).usable
-    picks = [F.when(usable[text], 1).otherwise(0) for text in texts if text in usable]
-    groups = staging.withColumn("route_qty", sum(picks, F.lit(0))).groupBy(*by, "route_qty")
+    conditions = fetch_chunks(routes.select(route_condition().alias("text")).dropna())
+    groups = apply_chunks(staging.withColumn("route_qty", F.lit(0)), conditions, count_picks).groupBy(*by, "route_qty")
     return groups.agg(F.count("*").alias("row_qty"), F.count_distinct(column).alias("ref_qty"))

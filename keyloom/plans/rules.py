@@ -7,6 +7,7 @@ or), its operand, its ``equal_type`` and its ``val``. Each group stands in paren
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.json_text import json_objects
 from keyloom.functions.logic import any_of
-from keyloom.functions.text import parse_integer
-from keyloom.plans.conditions import Conditions, check_conditions, collect_plan
+from keyloom.functions.text import matches, parse_integer
+from keyloom.operators.chunks import apply_chunks, fetch_chunks
+from keyloom.plans.conditions import Conditions, check_conditions
 from keyloom.sources.parquet import local_frame
 
 ALL_ROWS = "1=1"
 
 _MALFORMED = "malformed rule"
+_NAME = r"[A-Za-z_]\w*"
 _TERM = ("grp", "num", "predicate", "where_type", "fld_nm", "func_nm", "equal_type", "val")
 
 
@@ -58,44 +61,62 @@ def rule_conditions(rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_fields() -> Column:
+    """The plain column names that a rule's terms compare. Names inside expressions are not looked for."""
+    terms = json_objects("where_json", "where_type", "fld_nm")
+    plain = F.filter(terms, lambda term: (parse_integer(term["where_type"]) == 1) & matches(term["fld_nm"], _NAME))
+    return F.coalesce(plain["fld_nm"], F.array())
+
+
 def split_by_rules(staging: DataFrame, rules: DataFrame) -> tuple[DataFrame, list[RuleFault]]:
-    """Each staged row once per ``table_name_rdv`` with a rule that it passes, from one scan.
+    """Each staged row once per ``table_name_rdv`` with a rule that it passes, from one scan per chunk of rules.
 
     ``rules`` are those of the staging table. The ones that cannot be applied pass no row, and are
     returned as well.
     """
-    records, conditions = _check_rules(staging, rules)
-    passes, faults = defaultdict(list), []
-    for target, where_json, text in records:
-        if text in conditions.usable:
-            passes[target].append(conditions.usable[text])
-        else:
-            faults.append(RuleFault(target, where_json, conditions.faults.get(text, _MALFORMED)))
-    targets = F.array(*[F.when(any_of(passes[target]), target) for target in sorted(passes)])
-    rows = staging.select(F.explode(targets.cast("array<string>")).alias("table_name_rdv"), "*")
+    faults = []
+
+    def add_targets(rows: DataFrame, records: list[Row]) -> DataFrame:
+        conditions, passes = _check(staging, records), defaultdict(list)
+        for target, where_json, text in records:
+            if text in conditions.usable:
+                passes[target].append(conditions.usable[text])
+            else:
+                faults.append(RuleFault(target, where_json, conditions.faults.get(text, _MALFORMED)))
+        passed = F.array(*[F.when(any_of(passes[target]), target) for target in sorted(passes)])
+        return rows.withColumn("_targets", F.array_union("_targets", passed.cast("array<string>")))
+
+    marked = apply_chunks(staging.withColumn("_targets", F.array().cast("array<string>")), _chunks(rules), add_targets)
+    rows = marked.select(F.explode_outer("_targets").alias("table_name_rdv"), "*").drop("_targets")
     return rows.where("table_name_rdv IS NOT NULL"), sorted(faults)
 
 
 def rule_coverage(staging: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct rule with the ``row_qty`` that passes it, or else the ``problem`` that it has."""
-    records, conditions = _check_rules(staging, rules)
-    passed = F.array(*[F.when(holds, text) for text, holds in conditions.usable.items()])
-    counts = staging.select(F.explode(passed.cast("array<string>")).alias("condition_text")).groupBy("condition_text")
-    problems = {None: _MALFORMED, **conditions.faults}
-    checked = local_frame(
-        staging.sparkSession,
-        [(*record, problems.get(record.condition_text)) for record in records],
-        "table_name_rdv string, where_json string, condition_text string, problem string",
-    )
-    counted = checked.join(counts.agg(F.count("*").alias("row_qty")), "condition_text", "left")
-    return counted.select(*checked.columns, F.coalesce("row_qty", F.lit(0)).alias("row_qty"))
+    spark, columns = staging.sparkSession, "table_name_rdv string, where_json string, condition_text string"
+
+    def add_counts(earlier: DataFrame, records: list[Row]) -> DataFrame:
+        conditions = _check(staging, records)
+        passed = F.array(*[F.when(holds, text) for text, holds in conditions.usable.items()]).cast("array<string>")
+        counts = staging.select(F.explode(passed).alias("condition_text")).groupBy("condition_text").count()
+        problems = {None: _MALFORMED, **conditions.faults}
+        values = [(*record, problems.get(record.condition_text)) for record in records]
+        checked = local_frame(spark, values, f"{columns}, problem string")
+        counted = checked.join(counts, "condition_text", "left")
+        return earlier.union(counted.select(*checked.columns, F.coalesce("count", F.lit(0))))
 
+    nothing = local_frame(spark, [], f"{columns}, problem string, row_qty bigint")
+    return apply_chunks(nothing, _chunks(rules), add_counts)
 
-def _check_rules(staging: DataFrame, rules: DataFrame) -> tuple[list[Row], Conditions]:
-    """The distinct targets, rules and condition texts, and how these texts fare on the table."""
+
+def _chunks(rules: DataFrame) -> Iterator[list[Row]]:
+    """The distinct targets and rules, with their condition texts."""
     distinct = rules.where("table_name_rdv IS NOT NULL").select("table_name_rdv", "where_json").distinct()
-    records = collect_plan(rule_conditions(distinct).drop("outcome"))
-    return records, check_conditions(staging, (text for _, _, text in records if text is not None))
+    return fetch_chunks(rule_conditions(distinct).drop("outcome"))
+
+
+def _check(staging: DataFrame, records: list[Row]) -> Conditions:
+    return check_conditions(staging, {record.condition_text for record in records} - {None})
 
 
 def _term(members: Column) -> Column:

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import NumericType
 
+from keyloom.functions.logic import any_of
 from keyloom.operators import kv
 from keyloom.operators.relational import latest_per_key, lookup
 from keyloom.sources.screened import ACCEPTED, QUARANTINED, having_verdict, with_verdict
 from keyloom.sources.versioned import GrowingTable, KeyedTable
 from keyloom.sources.warehouse import Warehouse
-from keyloom.streaming.runner import start
+from keyloom.streaming.runner import computed_once, start
 
 
 class FlattenedPairs:
@@ -34,7 +36,7 @@ class FlattenedPairs:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start appending the stream to the table."""
-        return start(self._warehouse, self._name, self._documents, self._append, every)
+        return start(self._warehouse, self._name, self._documents, computed_once(self._append), every)
 
     def pairs(self) -> DataFrame:
         """The pairs so far."""
@@ -51,10 +53,18 @@ class FlattenedPairs:
         self._table.append(self._flatten(unseen))
 
     def _stored_ids(self, arrived: DataFrame) -> DataFrame:
-        """The stored ids in the batch's range. Ids mostly ascend, so the scan skips older batches."""
-        ids = F.col(self._id)
-        low, high = arrived.agg(F.min(ids), F.max(ids)).first()
-        return self._table.read().where(ids.between(low, high) | ids.isNull()).select(ids).distinct()
+        """The stored ids in the batch's ranges. Ids mostly ascend, so the scan skips older batches.
+
+        Numbers get a range for each order of magnitude by which they lag behind the newest, so that a
+        late one does not stretch a single range over the whole table.
+        """
+        ids, lag = F.col(self._id), []
+        if isinstance(arrived.schema[self._id].dataType, NumericType):
+            newest = arrived.agg(F.max(ids)).first()[0]
+            lag = [F.floor(F.log2(F.lit(newest) - ids.cast("double") + 1))]
+        ranges = arrived.groupBy(*lag).agg(F.min(ids).alias("low"), F.max(ids).alias("high")).collect()
+        in_range = any_of(ids.between(found.low, found.high) for found in ranges)
+        return self._table.read().where(in_range | ids.isNull()).select(ids).distinct()
 
     def _flatten(self, documents: DataFrame) -> DataFrame:
         return with_verdict(kv.flatten_checked(documents, self._column), F.isnotnull("problem"))

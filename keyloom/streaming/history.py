@@ -12,7 +12,7 @@ from keyloom.operators.relational import latest_per_key, union_all
 from keyloom.operators.scd2 import Dimension
 from keyloom.sources.versioned import KeyedTable
 from keyloom.sources.warehouse import Warehouse
-from keyloom.streaming.runner import start
+from keyloom.streaming.runner import computed_once, start
 
 
 class ObservedHistory:
@@ -20,7 +20,7 @@ class ObservedHistory:
 
     A late row can split a version, and what follows the split depends on the later observations. So
     the table keeps one observation per key and day; those that begin a version carry its ``end_dt``.
-    A batch recomputes only the keys that it touches, and writes only the rows that change.
+    A batch reads only the buckets of the keys that it touches, and writes only the rows that change.
     """
 
     def __init__(
@@ -32,11 +32,11 @@ class ObservedHistory:
         )
         schema = self._stream.withColumn("end_dt", F.col("eff_dt")).schema
         keys = [*dimension.keys, "eff_dt"]
-        self._table = KeyedTable(warehouse.spark, warehouse.path(table), schema, keys)
+        self._table = KeyedTable(warehouse.spark, warehouse.path(table), schema, keys, bucket_by=dimension.keys)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start merging the stream into the table."""
-        return start(self._warehouse, self._name, self._stream, self._merge, every)
+        return start(self._warehouse, self._name, self._stream, computed_once(self._merge), every)
 
     def versions(self) -> DataFrame:
         """The history as it stands."""

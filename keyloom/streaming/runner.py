@@ -10,6 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.sources.warehouse import Warehouse
 
 
+def computed_once(store: Callable[[DataFrame], None]) -> Callable[[DataFrame], None]:
+    """For a ``store`` that uses its batch several times: the same, with the batch cached meanwhile."""
+
+    def store_cached(batch: DataFrame) -> None:
+        try:
+            store(batch.persist())
+        finally:
+            batch.unpersist()
+
+    return store_cached
+
+
 def start(
     warehouse: Warehouse,
     name: str,

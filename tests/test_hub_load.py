@@ -2,8 +2,9 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, nullcontext
 from datetime import date, datetime
+from pathlib import Path
 from threading import Barrier
 
 import pytest
@@ -13,11 +14,11 @@ from keyloom.errors import Overtaken, Refused
 from keyloom.jobs import hub_load, hub_upkeep
 from keyloom.jobs.release import release
 from keyloom.jobs.staging import stage_extracts
-from keyloom.operators import hub_audit, sketches, step_log
+from keyloom.operators import chunks, hub_audit, sketches, step_log
 from keyloom.operators.conform import Declaration
 from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, offer_keys, reference_feed
 from keyloom.operators.sessions import parse_session_list
-from keyloom.plans.hub_plan import Metadata, feed_records
+from keyloom.plans.hub_plan import Metadata, feed_records, preflight
 from keyloom.sources import schemas
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
@@ -89,6 +90,21 @@ def test_a_reference_is_loaded_once_under_the_referenced_source(shop):
     assert report(shop, load(shop, source="stg_shop.orders")) == bag((*CUSTOMERS, 4, 0, 1))
     assert added(shop, *HUB_KEY, "upd_dttm") == bag(*[(*key, NOON) for key in NEW_CUSTOMERS])
     assert rows(step_log.run_summary(shop.warehouse.log.read()), "ins_qty", "outcome") == bag((3, "ok"), (0, "ok"))
+    assert shop.warehouse.hubs.version() == 1
+
+
+def test_more_rules_and_routes_than_a_chunk_holds_are_all_loaded_or_none(shop, monkeypatch):
+    monkeypatch.setattr(chunks, "CHUNK_RECORDS", 2)
+    shop.add("prm_s2t_rdv", [OWN_KEY, routed(*[route("customer", "rdv.h_cu", "id", [n, 1]) for n in (2, 3, 5)])])
+    rules = [rule(term("id", "=", "1")), rule(term("id/2", "=", "1")), rule(term("concat(kind, '')", "=", "''"))]
+    shop.add("prm_s2t_rdv_rule", [*rules, rule(term("absent", "=", "1"), eff_dt=date(2024, 3, 11))])
+    with pytest.raises(Refused, match="absent"):
+        hub_load.load_hubs(shop.warehouse, 10, day=date(2024, 3, 11))
+    assert not added(shop)
+    run = load(shop)
+    assert added(shop) == bag(*NEW_CUSTOMERS, *[("rdv.h_or", 10, str(n), f"p{n}") for n in (1, 2, 3, 5)])
+    details = " ".join(descr for (descr,) in rows(step_log.inner_steps(shop.warehouse.log.steps_of(run)), "descr"))
+    assert "(cust) with gk_cust into rdv.h_cu under source 11" in details and "id/2 = 1" in details
 
 
 def test_listed_sessions_are_replayed_and_an_empty_list_only_warns(shop):
@@ -165,6 +181,29 @@ def test_the_preflight_names_the_flaws_that_metadata_alone_can_show(shop):
     }
 
 
+def test_the_preflight_finds_missing_tables_and_columns_in_the_catalog(shop):
+    kinds, visits = ({"table_name_stg": name, "src_stm_id": number} for number, _, name in REGISTRY[3:])
+    by_case, by_absent = (route("kinds", "rdv.h_ki", field, [1]) for field in ("ID", "absent"))
+    mappings = [REFERENCE, {**REFERENCE, "column_name_stg": "id"}, routed(by_case, by_absent), OWN_KEY]
+    shop.add("prm_s2t_rdv", [*mappings, {**REFERENCE, **visits}, {**OWN_KEY, **kinds}])
+    shop.add("prm_s2t_rdv_rule", [rule(term("lost", "=", "1")), rule(**kinds)])
+    columns = [("orders", name) for name in ("id", "cust", "gk_cust", "gk_pk")] + [("kinds", "id")]
+    shop.add("column_catalog", [("sdv_shop", *column, "text") for column in columns])
+    names = ["prm_s2t_rdv", "prm_s2t_rdv_rule", "prm_src_stm", "column_catalog"]
+    *metadata, catalog = map(shop.warehouse.catalog.table, names)
+    problems = [None, None, "no staging table sdv_shop.visits"]
+    problems += [f"unknown column {name}" for name in ("gk_id", "absent", "lost")]
+    assert rows(preflight(Metadata(*metadata), catalog), "problem") == bag(*zip(problems))
+
+
+def test_looking_for_a_staging_table_logs_why_there_is_none(shop):
+    shop.add("prm_s2t_rdv", [{**REFERENCE, "table_name_stg": "visits", "src_stm_id": 13}])
+    with pytest.raises(Refused):
+        hub_load.find_staging(shop.warehouse, 13, DAY)
+    errors = rows(shop.warehouse.log.read().where("log_tp = 3"), "err")
+    assert errors == bag(("The staging table sdv_shop.visits does not exist",))
+
+
 def test_feeds_in_code_cannot_use_a_float_as_a_key_either(shop):
     with pytest.raises(Refused, match="price of type double cannot be a key"):
         hub_load.load_feeds(shop.warehouse, orders(shop), [KeyFeed(KINDS, ("price",), "gk_pk")])
@@ -304,10 +343,10 @@ def test_hubs_of_any_name_can_share_a_source(spark, tmp_path):
 def test_loads_that_run_at_the_same_time_add_each_key_once(shop, monkeypatch):
     all_have_read, append = Barrier(3, timeout=60), HubStore.append
 
-    def append_together(store, new, based_on):
+    def append_together(store, new, based_on, hubs):
         if based_on == 0:
             all_have_read.wait()
-        append(store, new, based_on)
+        append(store, new, based_on, hubs)
 
     def load_sessions(sessions):
         return hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1], sessions)
@@ -320,6 +359,23 @@ def test_loads_that_run_at_the_same_time_add_each_key_once(shop, monkeypatch):
     assert not any(run.failed for run in runs)
 
 
+@pytest.mark.parametrize("busy_hub", [KINDS, CUSTOMERS])
+def test_only_writes_to_its_own_sources_make_a_load_try_again_and_not_forever(spark, shop, monkeypatch, busy_hub):
+    append, versions = HubStore.append, []
+
+    def append_after_another(store, new, based_on, hubs):
+        append(store, frame(spark, schemas.HUB_KEYS, [(f"other {based_on}", None, busy_hub[1], NOON, busy_hub[0])]))
+        versions.append(store.version())
+        append(store, new, based_on, hubs)
+
+    monkeypatch.setattr(HubStore, "append", append_after_another)
+    with nullcontext() if busy_hub == KINDS else pytest.raises(Overtaken):
+        hub_load.load_feeds(shop.warehouse, orders(shop), FEEDS[:1])
+    own = rows(shop.warehouse.hubs.written_after(versions[-1], CUSTOMERS), *HUB_KEY)
+    assert (len(versions), own) == ((1, bag(*NEW_CUSTOMERS)) if busy_hub == KINDS else (hub_load.MAX_TRIES, bag()))
+    assert len(list(Path(shop.state_path).glob("hub_keys/version=*"))) == len(versions) + bool(own)
+
+
 def test_deduplicating_does_not_lose_the_keys_of_a_load_that_overtook_it(shop, monkeypatch):
     deduplicate = hub_audit.deduplicate
 
@@ -333,16 +389,6 @@ def test_deduplicating_does_not_lose_the_keys_of_a_load_that_overtook_it(shop, m
     assert added(shop) == bag(*NEW_CUSTOMERS)
 
 
-@pytest.mark.parametrize(("max_blocks", "most_strays"), [(10_000, 0.001), (100, 0.04), (1, 1)])
-def test_a_broadcast_filter_loses_no_match_however_full_it_is(spark, monkeypatch, max_blocks, most_strays):
-    monkeypatch.setattr(sketches, "MAX_BROADCAST_BLOCKS", max_blocks)
-    hub_rows = spark.range(128_000).selectExpr("id", "string(id) AS bk", "if(id % 3 = 0, NULL, md5(string(id))) AS gk")
-    kept = sketches.possible_matches(hub_rows, hub_rows.where("id % 20 = 0"), ["bk", "gk"], 6_400)
-    match_qty, kept_qty = kept.selectExpr("count_if(id % 20 = 0)", "count(*)").first()
-    assert match_qty == 6_400
-    assert kept_qty - match_qty <= most_strays * 121_600
-
-
 def test_extract_files_reach_the_hubs_beside_the_other_sessions_of_the_input_table(shop, tmp_path):
     # Made up for the test: session 3 has a missing id, an overlong kind and a customer that is no number.
     for session, records in {2: "1,A,20\n", 3: "2,B,\n,A,31\n3,long,32\n4,A,n/a\n"}.items():

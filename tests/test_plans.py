@@ -10,8 +10,7 @@ from keyloom.operators.history import point_in_time_join
 from keyloom.operators.relational import lookup
 from keyloom.operators.sessions import latest_session
 from keyloom.plans.routes import route_records
-from keyloom.queries import shop
-from keyloom.sources import catalog
+from keyloom.queries import hub_loads, shop
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.versioned import SessionTable
 from tests.support import plan_of, settings
@@ -42,14 +41,27 @@ def executed_plan(result):
     return plan_of(result)
 
 
-def test_all_feeds_share_one_pruned_scan_and_one_shuffle(spark, sample, lines):
-    feeds = [shop.BUYER_FEED, shop.ORDER_LINE_FEED, *hubs.routed_feeds("doc_ref", shop.DOCUMENT_ROUTES)]
-    hub_rows = shop.table(spark, sample.path, "hub_keys")
+def test_a_load_scans_each_table_once_and_rebalances_only_new_keys(spark, sample, monkeypatch):
+    plans, append = [], HubStore.append
+
+    def explained(store, new, *conditions):
+        plans.append(executed_plan(new))
+        append(store, new, *conditions)
+
+    monkeypatch.setattr(HubStore, "append", explained)
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = plan_of(hubs.new_keys(hubs.offer_keys(latest_session(lines), feeds), hub_rows))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
-    assert "EqualTo(ssn,30)" in plan
-    assert "note" not in plan and "upd_dttm" not in plan
+        hub_loads.load_hubs(spark, sample.path)
+    (plan,) = plans
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+    assert re.search(r"REBALANCE_PARTITIONS_BY_COL.*\n.*Project.*\n.*Filter .*is_new", plan)
+    assert "EqualTo(ssn,30)" in plan and "note" not in plan
+
+
+def test_a_metadata_driven_load_starts_few_jobs(spark, sample):
+    spark.sparkContext.setJobGroup("counted load", "")
+    hub_loads.load_hubs(spark, sample.path)
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counted load")) <= 19
 
 
 def test_a_load_opens_only_its_session_and_its_hubs(spark, sample, lines, tmp_path):
@@ -60,13 +72,6 @@ def test_a_load_opens_only_its_session_and_its_hubs(spark, sample, lines, tmp_pa
     assert all("src_stm_id=201" in file for file in store.read([shop.PERSON_HUB]).inputFiles())
 
 
-def test_offers_are_broadcast_only_below_their_bound(spark, lines):
-    offers = hubs.offer_keys(lines, [shop.BUYER_FEED])
-    large_hub = spark.range(5 * hubs.MAX_BROADCAST_OFFERS).selectExpr(*[f"id AS {name}" for name in hubs.HUB_KEY])
-    assert "BroadcastHashJoin" in plan_of(hubs.narrow_hubs(large_hub, offers, hubs.MAX_BROADCAST_OFFERS))
-    assert hubs.narrow_hubs(large_hub, offers, hubs.MAX_BROADCAST_OFFERS + 1) is large_hub
-
-
 def test_a_hot_key_is_split_in_a_join_to_an_aggregate(spark, hot_lines):
     totals = hot_lines.groupBy("person_id").count()
     with settings(spark, AS_IF_LARGE):
@@ -82,13 +87,6 @@ def test_the_hot_buyer_is_split_in_hub_and_history_lookups(spark, hot_lines):
         assert "skew=true" in executed_plan(point_in_time_join(hot_lines, versions, ["person_id"], "day", ["segment"]))
 
 
-def test_only_a_table_that_cannot_fill_the_cores_is_shuffled_before_parsing(spark, sample, monkeypatch):
-    tables = catalog.FolderCatalog(spark, sample.path)
-    assert "Exchange" in plan_of(tables.spread("request_history"))
-    monkeypatch.setattr(catalog, "ROW_GROUP_BYTES", 1)
-    assert "Exchange" not in plan_of(tables.spread("request_history"))
-
-
 def test_copies_of_a_route_list_collapse_before_it_is_parsed(spark, sample):
     lists = shop.table(spark, sample.path, "prm_s2t_rdv").select("ref_to_stg").distinct()
     after_shuffle, _, before_shuffle = plan_of(route_records(lists)).partition("Exchange")

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from keyloom.errors import Refused
 from keyloom.jobs.staging import assign_targets
-from keyloom.plans import conditions, routes
+from keyloom.operators import chunks
+from keyloom.plans import routes
 from keyloom.plans.rules import rule_conditions, rule_coverage, split_by_rules
 from tests.support import bag, frame, rows, term
 
@@ -91,8 +91,11 @@ def test_coverage_counts_distinct_usable_routes(spark, staged):
     assert rows(routes.route_coverage(staged, mappings, "id", [])) == bag((0, 1, 1), (1, 3, 3), (2, 1, 1))
 
 
-def test_runaway_metadata_is_refused_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(conditions, "MAX_PLAN_RECORDS", 3)
-    assert len(conditions.collect_plan(spark.range(3))) == 3
-    with pytest.raises(Refused):
-        conditions.collect_plan(spark.range(4))
+def test_rules_and_routes_beyond_one_chunk_all_apply(spark, staged, monkeypatch):
+    monkeypatch.setattr(chunks, "CHUNK_RECORDS", 2)
+    twice, rules = staged.union(staged), stored(spark, [("low", [term("id", "<=", str(top))]) for top in range(5)])
+    assert rows(split_by_rules(twice, rules)[0], "id") == {(number,): 2 for number in range(1, 5)}
+    assert rows(rule_coverage(twice, rules), "row_qty") == bag((0,), (2,), (4,), (6,), (8,))
+    listed = json.dumps([{"fld_nm": "ID", "val": list(range(top))} for top in range(1, 6)])
+    mappings = frame(spark, "column_name_stg string, ref_to_stg string", [("id", listed)])
+    assert rows(routes.route_coverage(twice, mappings, "id", [])) == bag(*[(picks, 2, 1) for picks in range(5)])

@@ -53,7 +53,7 @@ def test_a_batch_that_fails_is_taken_up_again_and_bad_documents_stop_nothing(tab
     requests = [(1, None, document(("a", 1)), None), (2, None, '{"valueList":[', None)]
     tables.add("request_history", requests)
     with monkeypatch.context() as crash, pytest.raises(Exception, match="NoneType"):
-        crash.setattr(VersionedTable, "publish", None)
+        crash.setattr(VersionedTable, "append", None)
         flattened().start().awaitTermination()
     assert not rows(flattened().pairs())
     tables.add("request_history", requests)
@@ -78,3 +78,14 @@ def test_a_running_stream_works_off_a_backlog_in_batches_and_takes_new_files(tab
     finally:
         query.stop()
     assert rows(totals.read()) == rows(hourly_totals(tables.warehouse.catalog.table("log_dwh")))
+
+
+def test_a_batch_that_is_used_several_times_is_read_once(tables):
+    for ids in ([1, 2, 900], [2, 3, 900, 901]):
+        tables.add("request_history", [(gid, None, document(("a", gid)), None) for gid in ids])
+        requests = tables.warehouse.catalog.stream("request_history")
+        flattened = FlattenedPairs(tables.warehouse, "pairs", requests, "request_history_gid", "properties")
+        query = flattened.start()
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(ids)
+    assert rows(flattened.pairs(), "request_history_gid") == bag((1,), (2,), (3,), (900,), (901,))
