@@ -16,7 +16,7 @@ from keyloom.operators.history import as_of, fuse_versions
 from keyloom.operators.sessions import highest_session, select_sessions
 from keyloom.sources.journal import Journal
 from keyloom.sources.run_log import Run
-from keyloom.sources.scratch import ScratchTable
+from keyloom.sources.scratch import ScratchTable, materialize
 from keyloom.sources.warehouse import Warehouse
 
 
@@ -31,9 +31,10 @@ def merge_history(
 ) -> Run:
     """Open, replace and close versions in ``table`` so that, from the day on, it shows the snapshot.
 
-    Snapshot rows with a null key go to the table ``<table>_rejected``. The run is refused if no other
-    row is left, which would close every version, or if a key is pending twice and the dimension has
-    no order to choose by. With ``refuse_backdated``, also if any version starts after the day.
+    A history that does not exist yet starts empty. Snapshot rows with a null key go to the table
+    ``<table>_rejected``. The run is refused if no other row is left, which would close every version, or
+    if a key is pending twice and the dimension has no order to choose by. With ``refuse_backdated``, also
+    if any version starts after the day, since a new open-ended version could overlap it.
     """
     with warehouse.log.run("history_merge", table) as run:
         _merge(run, warehouse, table, snapshot, dimension, day, f"{table}_rejected", refuse_backdated=refuse_backdated)
@@ -47,7 +48,8 @@ def catch_up_history(
 
     A session is merged on its latest day in column ``dated_by``, and goes on record once it is stored.
     A stop in between merges it again, which changes nothing. A refused session ends the run there.
-    Each session's rows with a null key go to ``<table>_rejected_<session>``.
+    Each session's rows with a null key go to ``<table>_rejected_<session>``. The history may already
+    reach past a session's day; a new version then ends the day before its key's next one.
     """
     merged = Journal(warehouse.spark, warehouse.path(f"{table}_sessions"), "ssn bigint, merge_dt date")
     with warehouse.log.run("history_catch_up", table) as run:
@@ -58,7 +60,7 @@ def catch_up_history(
                 if type(day) is not date:
                     raise Refused(f"Session {session} has no date in {dated_by}")
             snapshot = select_sessions(snapshots, [session])
-            _merge(run, warehouse, table, snapshot, dimension, day, f"{table}_rejected_{session}")
+            _merge(run, warehouse, table, snapshot, dimension, day, f"{table}_rejected_{session}", until_next=True)
             merged.add((session, day))
     return run
 
@@ -71,14 +73,13 @@ def needs_rewrite(history: DataFrame, totals: Mapping[str, int]) -> bool:
 def compact_history(warehouse: Warehouse, table: str, day: date | None = None) -> DataFrame:
     """Replace a history by one without inverted versions and with equal neighbours fused.
 
-    This also unites the files of many merges. Returns the history as stored, where ``version_qty``
-    tells how many versions went into each.
+    This also unites the files of many merges. Returns the stored versions with one more column,
+    ``version_qty``, which tells how many went into each.
     """
-    target = warehouse.history(table)
-    history, replace = target.revise(day or utc_now().date(), whole=True)
-    values = [name for name in history.columns if name not in ("eff_dt", "end_dt", "version_qty")]
-    replace(fuse_versions(history, values))
-    return target.read()
+    history, replace = warehouse.history(table).revise(day or utc_now().date(), whole=True)
+    fused = materialize(fuse_versions(history, [name for name in history.columns if name not in ("eff_dt", "end_dt")]))
+    replace(fused.select(history.columns))
+    return fused
 
 
 def _merge(
@@ -91,10 +92,13 @@ def _merge(
     quarantine: str,
     *,
     refuse_backdated: bool = False,
+    until_next: bool = False,
 ) -> None:
     has_key = none_null(*dimension.keys)
+    bounds = [day_literal(day).alias(name) for name in ("eff_dt", "end_dt")]
     with run.step("check_source") as check:
-        history, replace = warehouse.history(table).revise(day)
+        columns = snapshot.select(*dimension.keys, *dimension.staged, *bounds).schema
+        history, replace = warehouse.history(table, columns).revise(day)
         keyed_qty, check.rej_qty = snapshot.agg(F.count_if(has_key), F.count_if(~has_key)).first()
         if not keyed_qty:
             raise Refused("The snapshot is empty")
@@ -113,5 +117,5 @@ def _merge(
             warehouse.versioned(quarantine).publish(snapshot.where(~has_key))
             check.warn(f"{check.rej_qty} rows with a null key are in {quarantine}")
         if needs_rewrite(history, found.metrics):
-            replace(scd2.apply_changes(history, found.rows, dimension, day))
+            replace(scd2.apply_changes(history, found.rows, dimension, day, until_next=until_next))
         step.set_counts(found.metrics)

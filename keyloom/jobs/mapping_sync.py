@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
@@ -15,8 +15,11 @@ from keyloom.operators.history import as_of
 from keyloom.operators.sessions import single_source
 from keyloom.plans.mappings import MAPPING, in_scope
 from keyloom.plans.registry import resolve_names, source_name
+from keyloom.sources import schemas
+from keyloom.sources.history_table import HistoryTable
 from keyloom.sources.run_log import Run
 from keyloom.sources.scratch import ScratchTable
+from keyloom.sources.versioned import VersionedTable
 from keyloom.sources.warehouse import Warehouse
 
 MAPPINGS, STAGE = "prm_s2t_rdv", "stg_s2t_rdv"
@@ -26,13 +29,21 @@ WRITE_STEP = "write_versions"
 UNREGISTERED = "The src_stm_id in sys_dwh.prm_src_stm is empty"
 
 
+def mapping_history(warehouse: Warehouse) -> HistoryTable:
+    """The versions of the mappings. If there is no such input table, the first merge starts them."""
+    return warehouse.history(MAPPINGS, schemas.BY_TABLE[MAPPINGS])
+
+
 def sync_mappings(warehouse: Warehouse, scope: str | None = None, *, day: date | None = None) -> Run:
     """Merge the stage into the mappings, for all its tables or for just ``schema.table``.
 
     New keys get the id of their table in the registry, changed keys a new version, and vanished keys
-    are closed. The stage is written back with these rows flagged as applied. Raises ``Refused``,
-    having logged why and changed nothing, unless the stage holds exactly one schema and the tables
-    of all new keys are registered.
+    are closed. Raises ``Refused``, having logged why and changed nothing, unless the stage holds exactly
+    one schema and the tables of all new keys are registered.
+
+    Every run merges the stage as it is delivered now. A copy in the state folder has the rows that were
+    applied flagged. Its column ``delivery`` identifies the content that it came from, so that the flags
+    of several runs on one delivery add up, and never pass to the next.
     """
     with warehouse.log.run("mapping_sync", scope or "*") as run:
         sync_mappings_within(run, warehouse, scope, day or utc_now().date())
@@ -41,12 +52,11 @@ def sync_mappings(warehouse: Warehouse, scope: str | None = None, *, day: date |
 
 def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day: date) -> None:
     """The steps of ``sync_mappings``, as part of a larger run."""
-    history, replace = warehouse.history(MAPPINGS).revise(day)
-    stage_table = warehouse.versioned(STAGE)
-    stage = stage_table.read()
+    history, replace = mapping_history(warehouse).revise(day)
+    stage, stage_copy = warehouse.catalog.table(STAGE), warehouse.versioned(STAGE)
     with run.step("check_source", scope=scope):
         is_wanted = in_scope(scope)
-        schema, err = single_source(stage, "schema_stg").first()
+        schema, err, delivery = single_source(stage, "schema_stg", _content_id()).first()
         if err:
             raise Refused(err)
     is_merged = is_wanted & (F.col("schema_stg") == schema)
@@ -59,10 +69,13 @@ def sync_mappings_within(run: Run, warehouse: Warehouse, scope: str | None, day:
     ):
         if found.metrics["unregistered_qty"]:
             raise Refused(UNREGISTERED)
-        if needs_rewrite(history, found.metrics):
-            # The flags are published last: flagged rows that the history lacks would be lost for good.
-            with stage_table.writing(scd2.mark_applied(stage, found.rows, MAPPING)):
-                replace(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
+        flagged = _flagged_so_far(stage_copy, delivery)
+        if (must_rewrite := needs_rewrite(history, found.metrics)) or flagged is None:
+            flagged = stage.withColumn("delivery", F.lit(delivery)) if flagged is None else flagged
+            # The flags are published last, so that no row is flagged unless its version is stored.
+            with stage_copy.writing(scd2.mark_applied(flagged, found.rows, MAPPING)):
+                if must_rewrite:
+                    replace(scd2.apply_changes(history, found.rows, MAPPING, day, is_merged))
         step.set_counts(found.metrics)
 
 
@@ -74,6 +87,18 @@ def sync_report(log: DataFrame) -> DataFrame:
     return steps.select(schema.alias("schema_stg"), *counts, "log_tp", "err").fillna(0, counts)
 
 
+def _content_id() -> Column:
+    """An aggregate that differs between tables with different rows, in whatever order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28)")))
+
+
+def _flagged_so_far(stage_copy: VersionedTable, delivery: str) -> DataFrame | None:
+    """The stored copy of the stage, if it is one of this delivery."""
+    rows = stage_copy.read()
+    return rows if "delivery" in rows.columns and rows.select("delivery").first()[0] == delivery else None
+
+
 def _with_source_ids(changes: DataFrame, registry: DataFrame) -> DataFrame:
     """The changes that alter anything, new keys having their table's id from the registry."""
     effective = changes.where(scd2.alters_history())

@@ -137,6 +137,13 @@ def end_before(versions: DataFrame, day: date, only_if: Column | None = None) ->
     return versions.withColumn("end_dt", last_day)
 
 
+def end_at_next(opened: DataFrame, history: DataFrame, keys: Sequence[str], day: date) -> DataFrame:
+    """Versions that open on the day, each ending just before its key's next version in the history, if any."""
+    later = purge_inverted(history).where(F.col("eff_dt") > day_literal(day))
+    limits = later.groupBy(*keys).agg(F.date_sub(F.min("eff_dt"), 1).alias("_limit"))
+    return lookup(opened, limits, keys).withColumn("end_dt", F.least("end_dt", "_limit")).drop("_limit")
+
+
 def close_versions(
     current: DataFrame, changes: DataFrame, dimension: Dimension, day: date
 ) -> DataFrame:
@@ -156,14 +163,20 @@ def apply_changes(
     dimension: Dimension,
     day: date,
     scope: Column | None = None,
+    *,
+    until_next: bool = False,
 ) -> DataFrame:
-    """The whole history after the changes. Only valid versions in ``scope`` go through a join."""
+    """The whole history after the changes. Only valid versions in ``scope`` go through a join.
+
+    New versions are open-ended or, with ``until_next``, give way to versions that start after the day.
+    """
     is_current = valid_on(day) if scope is None else valid_on(day) & scope.eqNullSafe(True)
+    opened = open_versions(changes, dimension, day)
     return purge_inverted(
         union_all(
             history.where(~is_current),
             close_versions(history.where(is_current), changes, dimension, day),
-            open_versions(changes, dimension, day),
+            end_at_next(opened, history, dimension.keys, day) if until_next else opened,
         )
     )
 

@@ -6,12 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.operators.relational import union_all
 from keyloom.sources.catalog import open_catalog
 from keyloom.sources.history_table import HistoryTable
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.journal import LoadControl
+from keyloom.sources.parquet import local_frame
 from keyloom.sources.run_log import RunLog
 from keyloom.sources.screened import ScreenedTable
 from keyloom.sources.versioned import SessionTable, VersionedTable
@@ -49,9 +51,12 @@ class Warehouse:
         """The last session that was caught up from each source."""
         return LoadControl(self.spark, self.path("prm_load_cntr"))
 
-    def history(self, name: str) -> HistoryTable:
-        """A table of effective-dated versions, such as the mappings."""
-        return HistoryTable(self.spark, self.path(f"history/{name}"), self._input(name))
+    def history(self, name: str, columns: str | StructType | None = None) -> HistoryTable:
+        """A table of effective-dated versions. Without an input table, it starts empty if given its ``columns``."""
+        initial = self._input(name)
+        if initial is None and columns is not None:
+            initial = local_frame(self.spark, [], columns)
+        return HistoryTable(self.spark, self.path(f"history/{name}"), initial)
 
     def versioned(self, name: str) -> VersionedTable:
         """A table that jobs replace as a whole."""

@@ -135,3 +135,7 @@ class Tables:
         table.mkdir(exist_ok=True)
         file = table / f"part-{len(list(table.iterdir()))}.parquet"
         pq.write_table(arrow_table(schema or schemas.BY_TABLE[name], values), file)
+
+    def deliver(self, name: str, values: Values) -> None:
+        """Deliver an input table as one file, in place of the delivery before."""
+        pq.write_table(arrow_table(schemas.BY_TABLE[name], values), self.folder / f"{name}.parquet")

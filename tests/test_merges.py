@@ -9,7 +9,11 @@ import pytest
 from keyloom.errors import Overtaken, Refused
 from keyloom.jobs.history_merge import catch_up_history, compact_history, merge_history
 from keyloom.jobs.mapping_sync import MAPPINGS, STAGE, UNREGISTERED, sync_mappings, sync_report
+from keyloom.jobs.release import release
 from keyloom.operators import scd2
+from keyloom.operators.history import check_intervals
+from keyloom.queries.history import scd2_catch_up
+from keyloom.queries.shop import table
 from keyloom.sources.journal import Journal
 from keyloom.sources.versioned import VersionedTable
 from tests.support import DAY, OPEN, bag, frame, rows
@@ -95,6 +99,22 @@ def test_compacting_again_changes_no_interval(things):
     once = rows(compact_history(things.warehouse, "things"), *columns)
     assert once["vanished", "x", JANUARY, DAY] == 1
     assert rows(compact_history(things.warehouse, "things"), *columns) == once
+    assert rows(things.warehouse.history("things").read()) == once
+
+
+def test_a_history_that_does_not_exist_starts_empty(spark, tables):
+    for day, value in [(JANUARY, "x"), (DAY, "y")]:
+        merge_history(tables.warehouse, "fresh", frame(spark, SNAPSHOT, [("a", value, 0, 0)]), THING, day)
+    assert rows(tables.warehouse.history("fresh").read()) == bag(("a", "x", JANUARY, EVE), ("a", "y", DAY, OPEN))
+
+
+def test_catching_up_on_old_snapshots_gives_nobody_an_overlap(spark, any_sample):
+    def overlapping(history):
+        dated = history.withColumns({name: history[name].cast("date") for name in ("eff_dt", "end_dt")})
+        return set(rows(check_intervals(dated, ["person_id"]).where("overlap_qty > 0"), "person_id"))
+
+    before, after = table(spark, any_sample.path, "person_hist"), scd2_catch_up(spark, any_sample.path)
+    assert after.count() > before.count() and overlapping(after) <= overlapping(before)
 
 
 def merged_by_hand(history, snapshot, day):
@@ -215,11 +235,33 @@ def test_mappings_of_the_staged_schema_are_merged_and_flagged(shop):
         assert (versions(shop), applied(shop)) == (MERGED, {("changed",), ("added",)})
 
 
+@pytest.mark.parametrize("as_release", [False, True])
+def test_every_delivery_is_merged_and_no_flag_outlives_its_own(shop, as_release):
+    second = [mapping("orders", "changed", "newer"), mapping("items", "added", "new"), mapping("items", "more", "new")]
+    expected = [
+        (CHANGES, (1, 1, 1), {"changed", "added"}),
+        (second, (1, 1, 1), {"changed", "more"}),
+        (second, (0, 0, 0), {"changed", "more"}),
+        (CHANGES, (1, 1, 1), {"changed", "same"}),
+    ]
+    shop.add("prm_s2t_rdv_rule", [])
+    for days, (delivery, its_counts, flagged) in enumerate(expected):
+        shop.deliver(STAGE, stage(*delivery))
+        day = DAY + timedelta(days)
+        run = release(shop.warehouse, str(day), [], day=day) if as_release else sync_mappings(shop.warehouse, day=day)
+        assert (counts(run), applied(shop)) == (its_counts, set(zip(flagged)))
+        valid = shop.warehouse.history(MAPPINGS).read().where(f"schema_stg = 'stg_shop' AND end_dt >= '{day}'")
+        columns = ("column_name_stg", "column_comment_stg")
+        assert rows(valid, *columns) == bag(*[tuple(map(row.get, columns)) for row in delivery])
+
+
 def test_a_scope_leaves_the_other_tables_and_their_flags_alone(shop):
     shop.add(STAGE, stage(*CHANGES, mapping("unregistered", "added", "new")))
     sync_mappings(shop.warehouse, "stg_shop.orders", day=DAY)
     assert versions(shop) == bag(*UNTOUCHED, *REPLACED, ("vanished", 11, JANUARY, OPEN))
     assert applied(shop) == {("changed",)}
+    sync_mappings(shop.warehouse, "stg_shop.items", day=DAY)
+    assert (versions(shop), applied(shop)) == (MERGED, {("changed",), ("added",)})
 
 
 @pytest.mark.parametrize(
