@@ -32,9 +32,13 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# Spark reads and writes no JSON that is nested deeper than 1000 levels. The envelope takes three of them.
+MAX_DEPTH = 997
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _VALUE_ENDS = r"(?=\s*+[,\]}])"
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+" + _VALUE_ENDS
@@ -59,6 +63,16 @@ def is_json(column: str) -> Column:
     return _parse_alone(F.col(column), "string").isNotNull()
 
 
+def is_too_deep(column: str) -> Column:
+    """Whether arrays and objects in the text nest deeper than ``MAX_DEPTH``, so that it cannot be read."""
+
+    def follow(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    brackets = F.regexp_replace(column, _STRING + r'|[^"\[\]{}]++', "")
+    return F.aggregate(F.split(brackets, ""), F.lit(0), follow) > MAX_DEPTH
+
+
 @cache
 def has_member(column: str, name: str) -> Column:
     """Whether the text is a JSON object with a member of that name that is not null."""

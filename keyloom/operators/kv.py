@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.json_text import has_member, is_json, is_json_array, json_elements, may_contain
+from keyloom.functions.json_text import has_member, is_json, is_json_array, is_too_deep, json_elements, may_contain
 from keyloom.functions.logic import none_null
 from keyloom.functions.xml_answers import answer_fields
 from keyloom.operators.relational import union_all
@@ -27,7 +27,7 @@ LIST_MEMBER = "valueList"
 MESSAGE = "message"
 ANSWER_KEYS = "%ANSWER%"
 
-MALFORMED = ("not_json", "not_array", "bad_message")
+MALFORMED = ("not_json", "too_deep", "not_array", "bad_message")
 
 _LEVELS_PER_PASS = 4
 
@@ -101,8 +101,8 @@ def search(documents: DataFrame, column: str, pattern: str = ANSWER_KEYS) -> Dat
 
 
 def xml_answers(documents: DataFrame, column: str) -> DataFrame:
-    """The ``pos`` and the fields of each answer that starts like XML."""
-    answers = search(documents, column).where(F.col("jvalue").startswith("<"))
+    """The ``pos`` and the fields of each answer that starts like XML. Repeated rows are read once."""
+    answers = search(documents, column).where(F.col("jvalue").startswith("<")).distinct()
     read = answers.withColumn("_answer", answer_fields(F.col("jvalue")))
     return read.select(*_others(documents, column), "pos", "_answer.*")
 
@@ -111,7 +111,7 @@ def classify(documents: DataFrame, column: str) -> DataFrame:
     """Add each document's ``pair_qty`` and ``outcome``.
 
     That is the first to apply of ``null``, ``not_json``, ``no_list``, ``not_array``, ``empty``,
-    ``bad_message`` and ``ok``.
+    ``bad_message`` and ``ok``. A document that nests too deeply to be read is ``too_deep``.
     """
 
     def is_bad_message(pair: Column) -> Column:
@@ -199,7 +199,7 @@ def _last_pair(pairs: Column, key: str) -> Column:
 def _why_no_list(column: str) -> Column:
     return (
         F.when(F.isnull(column), "null")
-        .when(~is_json(column), "not_json")
+        .when(~is_json(column), F.when(is_too_deep(column), "too_deep").otherwise("not_json"))
         .when(has_member(column, LIST_MEMBER), "not_array")
         .otherwise("no_list")
     )

@@ -12,11 +12,11 @@ from keyloom.functions.keys import quoted
 from keyloom.sources.files import Folder, glob_escape
 
 # UTF-8 with a header, quoted as in RFC 4180. An empty field is null and "" is empty text.
+# Lines may end in LF or CRLF; each file's header shows which. That line end reads as LF inside quotes.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -11,6 +11,7 @@ from xml.parsers.expat import ExpatError
 
 import pytest
 
+from keyloom.functions.json_text import MAX_DEPTH
 from keyloom.jobs.documents import store_flattened, validate_documents
 from keyloom.operators import kv
 from keyloom.operators.records import json_records
@@ -167,3 +168,15 @@ def test_runs_that_cross_range_borders_are_joined_up(spark, stickiness):
     with settings(spark, many_ranges):
         found = value_runs(table, "key", ["at", "id"], "value")
     assert rows(found, "key", "run_no", "value", "run_start", "run_end", "event_qty") == expected
+
+
+def test_long_numbers_are_read_and_too_deep_a_document_is_named_as_such(spark):
+    def nested(depth):
+        return '{"valueList":[{"key":"[[[","value":' + "[" * (depth - 3) + "]" * (depth - 3) + "}]}"
+
+    # Made up for the test: the last document is cut off.
+    bodies = [document(("n", 10**1200)), nested(MAX_DEPTH), nested(MAX_DEPTH + 1), nested(9)[:-1]]
+    documents = frame(spark, "id int, body string", enumerate(bodies))
+    outcomes = rows(kv.classify(documents, "body"), "id", "outcome")
+    assert outcomes == bag((0, "ok"), (1, "ok"), (2, "too_deep"), (3, "not_json"))
+    assert rows(kv.flatten(documents.where("id = 0"), "body"), "jvalue") == bag((str(10**1200),))

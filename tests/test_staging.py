@@ -42,6 +42,13 @@ def test_quoted_text_survives_and_null_differs_from_empty(ingest):
     )
 
 
+def test_files_may_end_their_lines_either_way(ingest):
+    text = HEADER + '1,"two\nlines",,2024-03-10\n2,"",,\n3,"a\rb",,\n'
+    table = ingest({1: text, 2: text.replace("\n", "\r\n")})
+    expected = [(1, "two\nlines", date(2024, 3, 10)), (2, "", None), (3, "a\rb", None)]
+    assert rows(table.accepted(), "id", "note", "day") == bag(*expected * 2)
+
+
 def test_records_that_do_not_fit_are_quarantined_and_counted(tables, ingest):
     # Made up for the test: one good record, then one flaw each.
     records = ["1,good,,", "n/a,text,,", "3,huge,10000,", "4,year,,2024", "5,short", "6,long,,,"]
