@@ -13,18 +13,22 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from keyloom import queries
 from keyloom.errors import Refused
 from keyloom.functions.dates import utc_now
-from keyloom.jobs import documents, history_merge, hub_load, hub_upkeep, mapping_sync, release, staging
+from keyloom.jobs import documents, history_merge, hub_load, hub_upkeep, link_load, mapping_sync, release, staging
 from keyloom.operators.conform import Declaration
+from keyloom.operators.hubs import Hub
+from keyloom.operators.links import Link, LinkEnd
 from keyloom.operators.scd2 import Dimension
 from keyloom.operators.sessions import latest_session, parse_session_list
 from keyloom.plans.hub_plan import Source
 from keyloom.session import build_session
 from keyloom.sources.parquet import write_parquet
 from keyloom.sources.run_log import Run
+from keyloom.sources.scratch import discard_scratch
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.documents import FlattenedPairs
 from keyloom.streaming.history import ObservedHistory
@@ -42,6 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"keyloom {options.command}")
+    try:
+        return _execute(spark, options)
+    finally:
+        discard_scratch(spark)
+
+
+def _execute(spark: SparkSession, options: Namespace) -> int:
     if options.command == "query":
         result = queries.by_name()[options.name](spark, options.data)
         if options.out:
@@ -92,6 +103,13 @@ def _catch_up(warehouse: Warehouse, options: Namespace) -> Run:
     return hub_load.catch_up_source(warehouse, options.source_id, day=options.day)
 
 
+def _load_link(warehouse: Warehouse, options: Namespace) -> Run:
+    """Add a staging table's relationships to a link, holding back those whose ends the hubs lack."""
+    if (staged := warehouse.staging(options.staging)) is None:
+        raise Refused(f"The staging table {options.staging} does not exist")
+    return link_load.load_link(warehouse, Link(options.link, tuple(options.ends)), staged, options.sessions)
+
+
 def _sync_mappings(warehouse: Warehouse, options: Namespace) -> Run:
     """Merge the staged mappings into their history."""
     return mapping_sync.sync_mappings(warehouse, options.scope, day=options.day)
@@ -106,7 +124,9 @@ def _merge_history(warehouse: Warehouse, options: Namespace) -> Run:
     """Merge the latest session of a snapshot table into a type-2 history."""
     snapshot = latest_session(warehouse.catalog.table(options.snapshots))
     dimension = Dimension(options.keys, options.tracked, order=options.order, flag=options.flag)
-    return history_merge.merge_history(warehouse, options.table, snapshot, dimension, options.day)
+    return history_merge.merge_history(
+        warehouse, options.table, snapshot, dimension, options.day, refuse_backdated=options.refuse_backdated
+    )
 
 
 def _catch_up_history(warehouse: Warehouse, options: Namespace) -> Run:
@@ -126,6 +146,11 @@ def _deduplicate_hubs(warehouse: Warehouse, _options: Namespace) -> None:
     hub_upkeep.deduplicate_hubs(warehouse.hubs)
 
 
+def _repair_hubs(warehouse: Warehouse, _options: Namespace) -> Run:
+    """Give every business key one surrogate key of its own, and record the old and new keys."""
+    return hub_upkeep.repair_hubs(warehouse)
+
+
 def _flatten_documents(warehouse: Warehouse, options: Namespace) -> Run:
     """Store the pairs of key/value documents as rows, and quarantine what is malformed."""
     return documents.flatten_documents(warehouse, options.documents, options.column, options.table, options.nested)
@@ -155,6 +180,11 @@ def _source(text: str) -> Source:
     return int(text) if text.isdecimal() else text
 
 
+def _link_end(text: str) -> LinkEnd:
+    name, gk_column, hub, source_id = text.split(":")
+    return LinkEnd(name, gk_column, Hub(hub, int(source_id)))
+
+
 def _columns(text: str) -> tuple[str, ...]:
     return tuple(text.split(","))
 
@@ -213,11 +243,18 @@ def _parser() -> ArgumentParser:
     add_job("catch-up", _catch_up).add_argument("source_id", type=int)
     add_job("sync-mappings", _sync_mappings).add_argument("--scope", help="only this schema.table")
 
+    command = add_job("load-link", _load_link, dated=False)
+    command.add_argument("link", help="the link, such as rdv.l_ol_pe")
+    command.add_argument("staging", help="the staging table, such as sdv_shop.order_lines")
+    command.add_argument("ends", nargs="+", type=_link_end, help="each as name:gk_column:hub:source_id")
+    command.add_argument("--sessions", help='a list such as [{"ssn": 9}]; default: the latest')
+
     command = add_job("release", _release)
     command.add_argument("name", help="names the release in the log")
     command.add_argument("sources", nargs="+", **source)
 
     merge = add_job("merge-history", _merge_history)
+    merge.add_argument("--refuse-backdated", action="store_true", help="refuse if a version starts after the day")
     catch_up = add_job("catch-up-history", _catch_up_history, dated=False)
     catch_up.add_argument("--dated-by", **dated_by)
     for command in (merge, catch_up):
@@ -228,6 +265,7 @@ def _parser() -> ArgumentParser:
 
     add_job("compact-history", _compact_history).add_argument("table")
     add_job("deduplicate-hubs", _deduplicate_hubs, dated=False)
+    add_job("repair-hubs", _repair_hubs, dated=False)
 
     command = add_job("flatten-documents", _flatten_documents, dated=False)
     add_documents(command)

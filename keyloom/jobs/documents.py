@@ -15,7 +15,7 @@ from keyloom.sources.warehouse import Warehouse
 def flatten_documents(warehouse: Warehouse, source: str, column: str, table: str, nested: str | None = None) -> Run:
     """Replace ``table`` by the pairs of an input table's documents, or by those under the key ``nested``."""
     with warehouse.log.run("flatten_documents", source) as run, run.step("write_pairs", table=table) as step:
-        documents = warehouse.catalog.spread(source)
+        documents = warehouse.catalog.table(source)
         if dict(documents.dtypes).get(column) != "string":
             raise Refused(f"The table {source} has no text column {column}")
         pairs = kv.flatten_nested(documents, column, nested) if nested else kv.flatten_checked(documents, column)

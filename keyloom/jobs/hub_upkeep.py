@@ -8,12 +8,16 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyloom.functions.dates import time_literal, utc_now
-from keyloom.operators import hub_audit, sketches
-from keyloom.operators.hubs import Hub, KeyFeed, distinct_keys, offer_keys
-from keyloom.operators.relational import union_all
+from keyloom.operators import hub_audit, hub_repair, sketches
+from keyloom.operators.hubs import HUB_KEY, Hub, KeyFeed, distinct_keys, offer_keys
+from keyloom.operators.relational import lookup, union_all
+from keyloom.sources import schemas
 from keyloom.sources.hub_store import HubStore
+from keyloom.sources.run_log import Run
+from keyloom.sources.scratch import ScratchTable
 from keyloom.sources.versioned import GrowingTable, VersionedTable
 from keyloom.sources.warehouse import Warehouse
 
@@ -37,6 +41,29 @@ def deduplicate_hubs(store: HubStore) -> DataFrame:
     return store.rewrite(hub_audit.deduplicate(store.read()), version)
 
 
+def repair_history(warehouse: Warehouse) -> GrowingTable:
+    """The old and new keys of all repairs so far."""
+    return GrowingTable(warehouse.spark, warehouse.path("key_repair_hist"), StructType.fromDDL(schemas.KEY_REPAIRS))
+
+
+def repair_hubs(warehouse: Warehouse) -> Run:
+    """Rewrite the hubs so that business and surrogate keys are one-to-one; see ``hub_repair``.
+
+    The changes go on record in ``repair_history`` before the old hubs give way, and each only once. So a
+    repair that stops midway leaves the hubs as they were, and can be run again.
+    """
+    store, history = warehouse.hubs, repair_history(warehouse)
+    with warehouse.log.run("hub_repair") as run, run.step("repair_keys") as step:
+        version = store.version()
+        with ScratchTable(hub_repair.plan_repairs(store.read()), upd_qty=F.count("reason")) as repairs:
+            if repairs.metrics["upd_qty"]:
+                changes = hub_repair.key_map(repairs.rows)
+                history.append(lookup(changes, history.read(), [*HUB_KEY, "new_gk"], "left_anti"))
+                store.rewrite(hub_repair.repaired_hubs(repairs.rows), version)
+        step.upd_qty = repairs.metrics["upd_qty"]
+    return run
+
+
 def record_collisions(
     warehouse: Warehouse, staging: DataFrame, feeds: Sequence[KeyFeed]
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.functions.text import parse_as
 from keyloom.jobs.documents import store_flattened, validate_documents
 from keyloom.operators import kv
+from keyloom.operators.relational import drop_copies
 from keyloom.queries.shop import fresh_warehouse, table
-from keyloom.sources.catalog import open_catalog
 
 _TABLE = "request_history"
 _ID, _OBJECT, _TIME, _DOCUMENT = "request_history_gid", "object_ref_id", "req_dttm", "properties"
@@ -48,7 +48,7 @@ def search_kv(spark: SparkSession, data_path: str) -> DataFrame:
 
 def parse_xml_answers(spark: SparkSession, data_path: str) -> DataFrame:
     """The status, score and checks of each XML answer in the requests."""
-    return kv.xml_answers(_requests(spark, data_path), _DOCUMENT).distinct()
+    return kv.xml_answers(_requests(spark, data_path), _DOCUMENT)
 
 
 def validate_kv(spark: SparkSession, data_path: str) -> DataFrame:
@@ -84,9 +84,9 @@ def kv_value_history(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_path: str, *columns: str) -> DataFrame:
-    return open_catalog(spark, data_path).spread(_TABLE).select(_ID, *columns, _DOCUMENT)
+    return table(spark, data_path, _TABLE).select(_ID, *columns, _DOCUMENT)
 
 
 def _distinct_requests(spark: SparkSession, data_path: str) -> DataFrame:
     """Rows with the same id are copies, so this leaves one of each."""
-    return table(spark, data_path, _TABLE).select(_ID, _DOCUMENT).distinct()
+    return drop_copies(_requests(spark, data_path), _ID)

@@ -34,6 +34,13 @@ def hub_deduplicate(spark: SparkSession, data_path: str) -> DataFrame:
     return hub_upkeep.deduplicate_hubs(fresh_warehouse(spark, data_path).hubs)
 
 
+def repair_hub_keys(spark: SparkSession, data_path: str) -> DataFrame:
+    """Make every hub one-to-one, and return the old and new surrogate keys for dependent tables."""
+    warehouse = fresh_warehouse(spark, data_path)
+    hub_upkeep.repair_hubs(warehouse)
+    return hub_upkeep.repair_history(warehouse).read()
+
+
 def hub_growth(spark: SparkSession, data_path: str) -> DataFrame:
     """The new keys of each day, and the running size of each hub and source."""
     return hub_audit.growth(table(spark, data_path, "hub_keys"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
 from keyloom.functions.dates import time_literal
-from keyloom.jobs import hub_load, hub_upkeep
+from keyloom.jobs import hub_load, hub_upkeep, link_load
 from keyloom.jobs.release import release
 from keyloom.operators import hubs
 from keyloom.operators.hubs import HUB_COLUMNS, HUB_KEY
-from keyloom.operators.sessions import latest_session
+from keyloom.operators.links import LOADED, Link, LinkEnd
+from keyloom.operators.sessions import After, latest_session
 from keyloom.queries import shop
 from keyloom.queries.shop import LOAD_DAY, LOAD_TS, ORDER_LINES, fresh_warehouse, table
 from keyloom.sources.warehouse import Warehouse
@@ -22,6 +23,9 @@ from keyloom.sources.warehouse import Warehouse
 _SOURCES = (shop.ORDER_LINE_SOURCE, shop.PERSON_SOURCE)
 _ONE_HUB_COLUMNS = ("bk", "gk", "src_stm_id", "upd_dttm")
 _LAST_LOADED_SESSION = 24
+_BUYER_LINK = Link(
+    "rdv.l_ol_pe", (LinkEnd("line", "gk_pk", shop.ORDER_LINE_HUB), LinkEnd("person", "gk_person_id", shop.PERSON_HUB))
+)
 _REAL_SALES = """
     (status = 'PAID' OR status = 'SHIPPED' AND qty > 0)
     AND (store_cd IS NULL OR lower(store_cd) NOT LIKE 'test%')"""
@@ -95,14 +99,21 @@ def load_hubs_restart(spark: SparkSession, data_path: str) -> DataFrame:
     """Stop a load of three hubs after the first, start it again, and return all that they hold."""
     warehouse = fresh_warehouse(spark, data_path)
     feeds = [shop.BUYER_FEED, shop.PRODUCT_FEED, shop.ORDER_DATE_FEED]
-    is_loaded = F.col("hub_nm").isin([feed.hub.name for feed in feeds])
-    warehouse.hubs.rewrite(warehouse.hubs.read().where(is_loaded))
+    warehouse.hubs.rewrite(warehouse.hubs.read())
     staging = warehouse.catalog.table(ORDER_LINES)
     load = partial(hub_load.load_hub_by_hub, warehouse, staging, feeds, load_ts=LOAD_TS)
     with closing(load()) as stopped_run:
         next(stopped_run)
     list(load())
-    return warehouse.hubs.read()
+    return warehouse.hubs.read().where(F.col("hub_nm").isin([feed.hub.name for feed in feeds]))
+
+
+def load_link(spark: SparkSession, data_path: str) -> DataFrame:
+    """Link the order lines of all sessions to their buyers; return the stored and the quarantined pairs."""
+    warehouse = fresh_warehouse(spark, data_path)
+    link_load.load_link(warehouse, _BUYER_LINK, warehouse.catalog.table(ORDER_LINES), After(None), load_ts=LOAD_TS)
+    stored, quarantine = link_load.link_tables(warehouse, _BUYER_LINK)
+    return stored.read().drop("upd_dttm").withColumn("outcome", F.lit(LOADED)).unionByName(quarantine.read())
 
 
 def rebuild_hubs(spark: SparkSession, data_path: str) -> DataFrame:
@@ -126,7 +137,7 @@ def load_hub_from_requests(spark: SparkSession, data_path: str) -> DataFrame:
     warehouse = fresh_warehouse(spark, data_path)
     hub_load.load_from_documents(
         warehouse,
-        warehouse.catalog.spread("request_history"),
+        warehouse.catalog.table("request_history"),
         shop.PERSON_HUB,
         id_column="request_history_gid",
         column="properties",
@@ -173,5 +184,5 @@ def _load_feeds(spark: SparkSession, data_path: str, feeds: list[hubs.KeyFeed])
 
 
 def _logged_steps(warehouse: Warehouse) -> DataFrame:
-    step = (F.col("step_id").cast("int").alias("step_no"), "step_nm", "step_prm", "descr")
+    step = (F.col("step_id").cast("int").alias("step_no"), "step_nm", "step_prm", "descr", "start_dttm", "end_dttm")
     return warehouse.log.read().select(*step, "ins_qty", "upd_qty", "del_qty", "log_tp", "err")

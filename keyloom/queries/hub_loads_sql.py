@@ -60,3 +60,12 @@ APPEND_HUB = f"SELECT *, {LOAD_TS} AS upd_dttm FROM ({absent_from_hubs(offers(_A
 NEW_HUB_KEYS = absent_from_hubs(offers(_LATEST, LINES))
 
 DISTINCT_KEYS = f"SELECT DISTINCT bk, gk FROM ({offers(_ALL, BUYERS)})"
+
+LOAD_LINK = """
+    SELECT *, CASE
+        WHEN line_gk IS NULL OR person_gk IS NULL THEN 'no_key'
+        WHEN NOT EXISTS (FROM hub_keys WHERE hub_nm = 'rdv.h_ol' AND src_stm_id = 101 AND gk = line_gk) THEN 'no_line'
+        WHEN NOT EXISTS (FROM hub_keys WHERE hub_nm = 'rdv.h_pe' AND src_stm_id = 201 AND gk = person_gk)
+            THEN 'no_person'
+        ELSE 'loaded' END AS outcome
+    FROM (SELECT gk_pk line_gk, gk_person_id person_gk, min(ssn) first_ssn FROM sdv_shop_order_lines GROUP BY ALL)"""

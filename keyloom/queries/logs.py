@@ -19,7 +19,7 @@ _TRAINING_ENDS = datetime(2024, 3, 1)
 def flatten_run_log(spark: SparkSession, data_path: str) -> DataFrame:
     """Store the steps inside the JSON logs that routines returned, quarantining unreadable logs."""
     warehouse = fresh_warehouse(spark, data_path)
-    return store_flattened(warehouse, "inner_steps", step_log.inner_steps(warehouse.catalog.spread(_LOG)))
+    return store_flattened(warehouse, "inner_steps", step_log.inner_steps(warehouse.catalog.table(_LOG)))
 
 
 def job_run_summary(spark: SparkSession, data_path: str) -> DataFrame:

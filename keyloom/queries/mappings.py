@@ -172,13 +172,13 @@ def json_records(spark: SparkSession, data_path: str) -> DataFrame:
 
 
 def hub_load_preflight(spark: SparkSession, data_path: str) -> DataFrame:
-    """What the load of every source would offer to which hub, and each problem that would refuse it."""
+    """What each source would offer to which hub, and what in the metadata or column catalog would refuse it."""
     metadata = hub_plan.Metadata(
         current(spark, data_path, MAPPINGS),
         current(spark, data_path, _RULES),
         table(spark, data_path, _REGISTRY),
     )
-    return _with_key_text(hub_plan.feed_records(metadata))
+    return _with_key_text(hub_plan.preflight(metadata, table(spark, data_path, _COLUMNS)))
 
 
 def _synced(spark: SparkSession, data_path: str, scope: str | None = None) -> Warehouse:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from keyloom.errors import Refused
 from keyloom.functions import keys
 from keyloom.jobs import staging as jobs
+from keyloom.jobs.hub_load import find_staging
 from keyloom.operators import relational, sessions, sketches
 from keyloom.operators.conform import Declaration, Field
 from keyloom.plans import routes, rules
-from keyloom.plans.hub_plan import Metadata, plan_sources
 from keyloom.plans.mappings import in_scope
 from keyloom.queries import shop
 from keyloom.queries.shop import ORDER_LINES, current, fresh_warehouse, table
-from keyloom.sources.catalog import open_catalog
+from keyloom.sources.parquet import local_frame
 
 ORDER_LINE_EXTRACT = Declaration(
     (
@@ -32,22 +33,37 @@ ORDER_LINE_EXTRACT = Declaration(
     )
 )
 
+_DIALECT_RULES = (
+    ("amount::numeric", ">", "1.2"),
+    ("qty::int4/2", "=", "1"),
+    ("concat(doc_tp,'x')", "=", "'x'"),
+    ("sku", "~", "'X-1[0-9]'"),
+    ("channel::varchar", "in", "('4','5')"),
+    ("amount::int8", "=", "2"),
+)
 _KEYED_COLUMNS = ("person_id", "sku", "doc_ref", "order_dt", "store_cd")
 
 
 def scan_staging(spark: SparkSession, data_path: str) -> DataFrame:
-    """Read the staging table that the mappings name for the order line source, if they name one."""
-    catalog = open_catalog(spark, data_path)
-    metadata = Metadata(
-        current(spark, data_path, "prm_s2t_rdv"),
-        current(spark, data_path, "prm_s2t_rdv_rule"),
-        catalog.table("prm_src_stm"),
-    )
-    (plan,) = plan_sources(metadata, [shop.ORDER_LINE_SOURCE])
+    """Read the staging table that the mappings name for the order line source, or log why there is none."""
     with suppress(Refused):
-        if name := plan.table():
-            return catalog.as_stored(name)
-    return catalog.table(ORDER_LINES).where("false")
+        found = find_staging(fresh_warehouse(spark, data_path), shop.ORDER_LINE_SOURCE, shop.LOAD_DAY)
+        if found is not None:
+            return found
+    return table(spark, data_path, ORDER_LINES).limit(0)
+
+
+def apply_dialect_rules(spark: SparkSession, data_path: str) -> DataFrame:
+    """The order lines that pass each of six rules whose meaning rests on PostgreSQL's dialect."""
+    term = {"grp": 1, "num": 1, "predicate": "and", "where_type": 2}
+    stored = [
+        (str(number), json.dumps([{**term, "func_nm": operand, "equal_type": operator, "val": value}]))
+        for number, (operand, operator, value) in enumerate(_DIALECT_RULES, 1)
+    ]
+    numbered = local_frame(spark, stored, "table_name_rdv string, where_json string")
+    lines = table(spark, data_path, ORDER_LINES)
+    passed = jobs.assign_targets(fresh_warehouse(spark, data_path), shop.ORDER_LINE_SOURCE, lines, numbered)
+    return passed.select(F.col("table_name_rdv").cast("int").alias("rule_no"), *shop.ORDER_LINE_KEY, "ssn")
 
 
 def latest_session(spark: SparkSession, data_path: str) -> DataFrame:
@@ -82,7 +98,7 @@ def composite_key(spark: SparkSession, data_path: str) -> DataFrame:
 def generate_surrogate_keys(spark: SparkSession, data_path: str) -> DataFrame:
     """Store the order lines by session with surrogate keys derived from their business keys."""
     warehouse = fresh_warehouse(spark, data_path)
-    lines = warehouse.catalog.spread(ORDER_LINES)
+    lines = warehouse.catalog.table(ORDER_LINES)
     keyed = jobs.write_keyed_twin(warehouse, ORDER_LINES, lines, shop.ORDER_LINE_KEY, _KEYED_COLUMNS)
     return keyed.select("ssn", "bk_pk", "gk_pk", "gk_person_id", "gk_sku", "gk_order_dt")
 

@@ -45,3 +45,9 @@ _NAME_COUNTS = f"""
 FILTERED_COUNTS = f"{_NAME_COUNTS} WHERE age > 50 GROUP BY name"
 
 UNION_COUNTS = f"{FILTERED_COUNTS} UNION {_NAME_COUNTS} WHERE gender = 1 GROUP BY name"
+
+APPLY_DIALECT_RULES = """
+    SELECT rule_no, order_id, line_no, store_cd, ssn
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS rule_no FROM sdv_shop_order_lines)
+    WHERE [amount > 1.2, qty IN (2, 3), coalesce(doc_tp, '') = '', regexp_matches(sku, 'X-1[0-9]'),
+           channel IN (4, 5), amount BETWEEN 1.50 AND 2.49][rule_no]"""

@@ -12,9 +12,6 @@ from keyloom.functions.keys import quoted
 from keyloom.sources import schemas
 from keyloom.sources.files import Folder, glob_escape
 
-# The size at which Parquet writers usually start a new row group.
-ROW_GROUP_BYTES = 128 * 2**20
-
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
 
@@ -47,10 +44,6 @@ class Catalog(ABC):
     def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A table as a stream of its present and future rows."""
 
-    def spread(self, name: str) -> DataFrame:
-        """A table that is to get costly work on each row, such as parsing."""
-        return self.table(name)
-
 
 class FolderCatalog(Catalog):
     """A folder in which table ``a.b`` or ``a_b`` is the file or folder ``a_b.parquet``."""
@@ -80,11 +73,6 @@ class FolderCatalog(Catalog):
             reader = reader.option("basePath", folder.path)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
-    def spread(self, name: str) -> DataFrame:
-        """A task reads whole row groups, so a table with fewer than there are cores is shuffled first."""
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.hint("rebalance") if self._folder(name).size() < cores * ROW_GROUP_BYTES else rows
-
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{_file_name(name)}")
 

@@ -24,6 +24,9 @@ RULES = """
 
 COLUMN_CATALOG = "table_schema string, table_name string, column_name string, data_type string"
 
+KEY_REPAIRS = """
+    hub_nm string, src_stm_id bigint, bk string, gk string, reason string, kept_gk string, new_gk string"""
+
 STEP_LOG = """
     log_id bigint, job_id string, job_nm string, job_prm string, step_id string, step_nm string,
     step_prm string, descr string, start_dttm timestamp_ntz, end_dttm timestamp_ntz,

@@ -41,6 +41,21 @@ def test_any_dimension_can_be_merged(spark, sample, tmp_path, run):
     sample.assert_same(shop.with_text_dates(merged), history_sql.SCD2_MERGE)
 
 
+def test_a_new_history_can_be_started_and_a_backdated_merge_refused(run, capsys):
+    merge = ["merge-history", "ages", shop.PERSONS, "--keys", "person_id", "--tracked", "age", "--order", "row_no"]
+    assert run(*merge, "--day", "2024-03-10") == 0
+    assert run(*merge, "--day", "2024-03-09", "--refuse-backdated") == 1
+    assert "start after 2024-03-09" in capsys.readouterr().err
+
+
+def test_hubs_are_repaired_and_links_loaded(run, capsys):
+    assert run("repair-hubs") == 0
+    assert json.loads(capsys.readouterr().out)[0]["upd_qty"] > 0
+    ends = ["product:gk_sku:rdv.h_pr:102", "person:gk_person_id:rdv.h_pe:201"]
+    assert run("load-link", "rdv.l_pr_pe", "sdv_shop.order_lines", *ends) == 0
+    assert json.loads(capsys.readouterr().out)[0]["ins_qty"] > 0
+
+
 def test_documents_are_flattened_and_the_counts_reported(spark, sample, tmp_path, run, capsys):
     assert run("flatten-documents", "pairs", "request_history", "--nested", "message") == 0
     step = json.loads(capsys.readouterr().out)[0]
