@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators import hub_audit, hubs, kv
+from keyloom.operators import hub_audit, kv
 from keyloom.operators.history import point_in_time_join
 from keyloom.operators.relational import lookup
 from keyloom.operators.sessions import latest_session
