@@ -7,11 +7,16 @@ stays, and an empty input stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import queries
 from keyloom.llm.corpus import stored
+from keyloom.session import build_session
+from keyloom.sources.parquet import write_parquet
+from keyloom.sources.scratch import discard_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +58,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
-    docs = queries.table(spark, sf_dir, "documents")
+    docs, previous = queries.table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir)).rows
+        written = stored(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the token ids")
+    options, spark = parser.parse_args(), build_session("keyloom corpus pipeline")
+    try:
+        write_parquet(run(spark, options.corpus), options.out)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
