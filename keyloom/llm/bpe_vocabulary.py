@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,7 @@ class Vocabulary:
         spelled = {number: token for token, number in (ids | added).items()}
         self._spellings = pa.array([self._printed(spelled.get(number)) for number in range(max(spelled) + 1)])
         self._remembered: dict[bytes, bytes] = {}
+        self._require_independent_chunks()
 
     def encode(self, texts: Texts) -> Texts:
         """The tokens of each text, as packed 32-bit ids."""
@@ -103,6 +104,13 @@ class Vocabulary:
             tokens, bounds = tokens.drop_null(), bounds_of(np.asarray(tokens.is_valid()))[bounds]
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"" if self._to_bytes else b" ")
 
+    def _require_independent_chunks(self) -> None:
+        borders = product("a1.'", (" ", "  ", "\t", "\n", "\r\n", " \n "), "s2!")
+        probe = Texts.of(pa.array(["".join(chain.from_iterable(borders))]))
+        chunks = probe.cut(chunk_bounds(probe)).to_pylist()
+        if list(chain.from_iterable(map(self.pieces, chunks))) != self.pieces(probe.data):
+            raise ValueError("Unsupported in a tokenizer: pieces that take in the white space after them")
+
     def _printed(self, token: str | None) -> bytes | None:
         if token is not None and self._to_bytes and all(ord(letter) in _BYTE_OF for letter in token):
             return token.translate(_BYTE_OF).encode("latin-1")

@@ -89,6 +89,13 @@ def test_unsupported_options_are_refused(path):
         Vocabulary(json.dumps(spec))
 
 
+def test_a_splitter_that_reaches_across_white_space_is_refused():
+    spec = json.loads((FOLDER / "byte_bpe_50k.json").read_text())
+    spec["pre_tokenizer"]["use_regex"] = False
+    with pytest.raises(ValueError, match="white space"):
+        Vocabulary(json.dumps(spec))
+
+
 def test_the_sample_corpus(spark, data_root):
     library, expected = Tokenizer.from_file(str(FOLDER / queries.TOKENIZER_FILE)), Counter()
     for doc_id, text in read_rows(data_root / "sf0.01", "documents", "doc_id", "text"):
