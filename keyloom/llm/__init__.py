@@ -11,9 +11,9 @@ The operators on documents read the columns ``doc_id`` and ``text``, and share t
 Intermediate results are written to the shared folder in ``spark.checkpoint.dir``.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import keyloom
+
 # The code that tasks run travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(keyloom)
