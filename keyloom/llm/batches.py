@@ -10,7 +10,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,16 @@ def map_texts(
     return _map(rows, partial(_text_slices, limit=slice_bytes), compute, schema, keep)
 
 
+def text_function(compute: Callable[[pa.Array], np.ndarray], slice_bytes: int) -> Callable[[Column], Column]:
+    """A column function from texts to doubles, computed over about ``slice_bytes`` at a time."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = _text_slices([pa.record_batch({"text": texts})], slice_bytes)
+        return pa.array(np.concatenate([[], *(compute(part["text"]) for part in slices)]))
+
+    return F.arrow_udf(run, "double")
+
+
 def map_rows(rows: DataFrame, compute: Compute, schema: str, *, keep: Sequence[str], slice_rows: int) -> DataFrame:
     """The ``keep`` columns and those of ``schema``, computed over ``slice_rows`` rows at a time."""
     return _map(rows, partial(_row_slices, limit=slice_rows), compute, schema, keep)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import map_texts
+from keyloom.llm.batches import map_texts, text_function
 from keyloom.llm.boosting import BoostedTrees, Isotonic
 from keyloom.llm.corpus import key_of, stored, text_of, without
 from keyloom.llm.toxicity_features import Lexicon, Tokens, dense_features
@@ -32,20 +32,19 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``score``, the probability that it is toxic. One scan, and no shuffle."""
-        return self._scored(docs).select("doc.doc_id", "score")
+        return docs.select("doc_id", self._score_of(docs).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold."""
-        return without(docs, self._scored(docs).where(F.col("score") >= threshold))
+        return without(docs, docs.where(self._score_of(docs) >= threshold).select(key_of(docs).alias("doc")))
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(key_of(docs).alias("doc"), F.make_valid_utf8(text_of(docs)).alias("text"))
-        return map_texts(texts, self._score, "score double", slice_bytes=_SLICE_BYTES)
+    def _score_of(self, docs: DataFrame) -> Column:
+        return text_function(self._scores, _SLICE_BYTES)(F.make_valid_utf8(text_of(docs)))
 
-    def _score(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        x = dense_features(Tokens(batch["text"]), self.lexicon, np.full(batch.num_rows, -1))
+    def _scores(self, texts: pa.Array) -> np.ndarray:
+        x = dense_features(Tokens(texts), self.lexicon, np.full(len(texts), -1))
         margins = [trees.margin(x) for trees in self.ensembles] or [np.zeros(len(x))]
-        return {"score": self.calibration(np.mean(margins, axis=0))}
+        return self.calibration(np.mean(margins, axis=0))
 
 
 def fit_toxicity(
