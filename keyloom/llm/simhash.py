@@ -14,7 +14,7 @@ from itertools import count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import expand, group_starts, map_groups, map_texts
@@ -26,6 +26,8 @@ from keyloom.sources.scratch import ScratchTable
 
 BITS = 64
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """``2**(radius + 1) - 1`` signed masks that each add about half of the other bits to ``fixed``.
@@ -77,15 +79,17 @@ class SimHash:
 
     def link(self, fingerprints: DataFrame) -> ScratchTable:
         """For distinct values of ``fingerprint``: each ``node`` that links lead from to a lesser one, and the least."""
+        # A file of fingerprints is small for the rows that it becomes, so they are spread out first.
+        spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get(_SHUFFLE_PARTITIONS)), "fingerprint")
+        members, ready = _into_buckets(spread, F.lit(covering_masks(self.radius))), []
         with ExitStack() as scratch:
-            pending, ready = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
-            masks = [0]
-            while masks:
-                members = self._into_buckets(pending, masks)
+            while True:
                 sizes = members.groupBy("mask", "key").count().where(F.col("count") > self.bucket_rows)
                 crowded = scratch.enter_context(stored(sizes, masks=F.collect_set("mask")))
                 ready.append(members.join(crowded.rows, ["mask", "key"], "left_anti"))
-                pending, masks = members.join(crowded.rows, ["mask", "key"], "left_semi"), crowded.metrics["masks"]
+                if not (masks := crowded.metrics["masks"]):
+                    break
+                members = self._refine(members.join(crowded.rows, ["mask", "key"], "left_semi"), masks)
             buckets, schema = reduce(DataFrame.unionByName, ready), "node long, parent long"
             links = map_groups(buckets, ["key", "mask"], self._spanning_links, schema, slice_rows=2**17)
             return connected_components(links)
@@ -99,12 +103,11 @@ class SimHash:
         groups = rooted.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("size")).where("size > 1")
         return rooted.join(stored(groups).rows, "root", "left").withColumn("first", F.coalesce("first", "doc"))
 
-    def _into_buckets(self, members: DataFrame, masks: list[int]) -> DataFrame:
-        """Each fingerprint once per refinement of its mask. The table of masks depends on the radius, not on rows."""
+    def _refine(self, members: DataFrame, masks: list[int]) -> DataFrame:
+        """The buckets into which these split. The broadcast table of masks is bounded by the radius alone."""
         refinements = [(mask, covering_masks(self.radius, mask)) for mask in masks]
         finer = local_frame(members.sparkSession, refinements, "mask long, finer array<long>")
-        tables = members.join(F.broadcast(finer), "mask").select("fingerprint", F.explode("finer").alias("mask"))
-        return tables.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        return _into_buckets(members.join(F.broadcast(finer), "mask"), F.col("finer"))
 
     def _fingerprint(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         words = Texts.of(batch["text"]).lower().words()
@@ -137,3 +140,9 @@ class SimHash:
             labels = merge_labels(labels, node_of[near], node_of[near + gap])
         linked = nodes[labels] != nodes
         return {"node": nodes[linked], "parent": nodes[labels][linked]}
+
+
+def _into_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    """Each fingerprint once per ``mask``, with the bits that the mask leaves as its ``key``."""
+    tables = fingerprints.select("fingerprint", F.explode(masks.cast("array<long>")).alias("mask"))
+    return tables.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
