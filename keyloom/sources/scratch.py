@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from keyloom.sources.files import Folder, glob_escape
-from keyloom.sources.parquet import observed
+from keyloom.sources.parquet import observed, write_parquet
 
 _OWN_PART = f"keyloom-{uuid4().hex}"
 _used_folders: set[str] = set()
@@ -54,7 +54,7 @@ class ScratchTable(Folder):
         spark = rows.sparkSession
         super().__init__(spark, new_path(spark, "scratch"))
         watched, observation = observed(rows, metrics) if metrics else (rows, None)
-        watched.write.parquet(self.path)
+        write_parquet(watched, self.path)
         self.metrics: dict[str, Any] = observation.get if observation else {}
         self.rows = spark.read.schema(rows.schema).parquet(glob_escape(self.path))
 
