@@ -112,7 +112,8 @@ def test_load_hubs_run_log(spark, sample):
 def test_load_audit(spark, sample):
     steps = hub_loads.load_audit(spark, sample.path).orderBy("step_no").collect()
     assert sum(step.ins_qty or 0 for step in steps) == len(new_keys(sample, "stg_crm.persons", PERSONS))
-    assert (steps[0].step_nm, steps[-1].step_nm) == ("read_metadata", "finish")
+    assert (steps[0].step_nm, steps[1].step_nm, steps[-1].step_nm) == ("start", "read_metadata", "finish")
+    assert [step.start_dttm for step in steps] == sorted(step.start_dttm for step in steps)
 
 
 def test_sync_then_load_hubs(spark, sample):
