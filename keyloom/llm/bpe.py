@@ -24,7 +24,7 @@ _TEXT, _PIECES, _UNFINISHED = range(3)
 
 
 class BytePairEncoding:
-    """The byte-level BPE tokenizer in the file at ``path``, which only the Spark driver needs to reach.
+    """The byte-level BPE tokenizer in the file at ``path``, which executors need not be able to reach.
 
     Texts of up to ``part_bytes`` are encoded where they are read. A longer one is cut into parts that
     different tasks encode. Where such a cut falls inside an unsplit piece, the halves are joined by tree

@@ -23,6 +23,7 @@ from keyloom.llm.corpus import keyed_texts, stored
 from keyloom.llm.texts import Hasher, Texts, owners
 
 _EXCERPT = "start int, length int, anchor long"
+_SALTS = 2**16
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,9 @@ class Partitioning:
         """The excerpts of ``pieces`` (``doc``, ``start``, ``text``) whose anchor recurs, and the distinct ones."""
         pieces = pieces.withColumnRenamed("start", "origin")
         piece, locate = ["doc", "origin"], partial(self._locate, anchor, Hasher())
-        located = map_texts(pieces, locate, f"{_EXCERPT}, salt long", keep=piece, slice_bytes=2**18)
+        # Salts depend on the batch. Sorted, a task that is repeated after a loss gives its rows the same ones.
+        ordered = pieces.sortWithinPartitions(*piece)
+        located = map_texts(ordered, locate, f"{_EXCERPT}, salt long", keep=piece, slice_bytes=2**18)
         company = F.count("*").over(Window.partitionBy("anchor", "salt"))
         recurring = located.withColumn("company", company).where("company > 1 OR salt != 0")
         with stored(_spans_by(recurring, *piece, extra=["anchor"])) as wanted:
@@ -125,8 +128,21 @@ class Partitioning:
         return found, scratch.enter_context(stored(places.select("first.*", "length", "anchor", "text", copied))).rows
 
     def _locate(self, anchor: int, hasher: Hasher, pieces: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Where the excerpts of these pieces lie, and their anchors."""
-        codes, bounds = self.unit.codes(Texts.of(pieces["text"]), hasher)
+        """The excerpts of these pieces, each with the ``salt`` under which its anchor looks for company.
+
+        An anchor seen before in this batch is known to recur, and its salt spreads it out, however hot it
+        is. One without salt is given twice if it recurs later in the batch, or within its own excerpt.
+        """
+        located = self._excerpts_of(*self.unit.codes(Texts.of(pieces["text"]), hasher), anchor, hasher)
+        row, anchors, periodic = located["row"], located["anchor"], located.pop("periodic")
+        located["start"] += pieces["origin"].to_numpy()[row]
+        salt = (pieces["doc"].field("text_hash").to_numpy()[row] + located["start"]) % _SALTS + 1
+        salt[np.unique(anchors, return_index=True)[1]] = 0
+        twice = (salt == 0) & (periodic | np.isin(anchors, anchors[salt != 0]))
+        return {name: np.repeat(values, 1 + twice) for name, values in {**located, "salt": salt}.items()}
+
+    def _excerpts_of(self, codes: np.ndarray, bounds: np.ndarray, anchor: int, hasher: Hasher) -> dict[str, np.ndarray]:
+        """Where each excerpt lies, its anchor, and whether that occurs in it more than once."""
         reach = self.window - anchor + 1
         hashes = hasher.windows(codes, anchor)
         least = _sliding_minimum(hashes, reach)
@@ -140,17 +156,14 @@ class Partitioning:
         windows, row = np.minimum(edges[run + 1] - first, reach), owners(bounds, first)
         inside = first + self.window <= bounds[row + 1]
         first, windows, row = first[inside], windows[inside], row[inside]
-        start, anchors = pieces["origin"].to_numpy()[row] + first - bounds[row], least[first]
-        # An anchor seen before in this batch is known to recur. The salt spreads it out, however hot it is.
-        salt = (pieces["doc"].field("text_hash").to_numpy()[row] + start) % 2**16 + 1
-        salt[np.unique(anchors, return_index=True)[1]] = 0
-        seen_again = np.isin(anchors, anchors[salt != 0])
         leaves = np.flatnonzero(hashes[: len(least)] == least)
-        periodic = np.searchsorted(leaves, first) < np.searchsorted(leaves, first + windows - 1)
-        # An unsalted anchor that recurs in this batch, or within its own excerpt, is given twice to have company.
-        chosen = np.append(np.arange(len(first)), np.flatnonzero((seen_again | periodic) & (salt == 0)))
-        columns = {"row": row, "start": start, "length": windows + self.window - 1, "anchor": anchors, "salt": salt}
-        return {name: values[chosen] for name, values in columns.items()}
+        return {
+            "row": row,
+            "start": first - bounds[row],
+            "length": windows + self.window - 1,
+            "anchor": least[first],
+            "periodic": np.searchsorted(leaves, first) < np.searchsorted(leaves, first + windows - 1),
+        }
 
     def _cut_spans(self, pieces: pa.RecordBatch) -> dict[str, object]:
         row, bounds, spans = _listed_spans(pieces)

@@ -105,7 +105,7 @@ def _number_rows(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, i
     ranged = rows.withColumn(source, F.spark_partition_id()).repartitionByRange(*order_by, source).drop(source)
     counted = stored(ranged.sortWithinPartitions(*order_by).withColumn(local, F.monotonically_increasing_id())).rows
     part = F.shiftright(counted[local], _ROW_BITS)
-    # One row per shuffle partition reaches the driver, and is broadcast back.
+    # One row per shuffle partition is collected, and broadcast back.
     sizes = sorted(counted.groupBy(part).count().collect())
     firsts = [0, *accumulate(size for _, size in sizes)]
     moves = [(number, first - (number << _ROW_BITS)) for (number, _), first in zip(sizes, firsts)]

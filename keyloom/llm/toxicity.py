@@ -53,7 +53,7 @@ def fit_toxicity(
     """Learn a lexicon, trees and their calibration from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Only their features, and
-    ``max_terms`` terms, reach the driver. Null labels and ids are ignored. Copies of a text count once,
+    ``max_terms`` terms, are collected. Null labels and ids are ignored. Copies of a text count once,
     as toxic if any label says so. Each fold is described by a lexicon, and calibrated on trees, that the
     other folds gave; so no stage learns to trust what the one before it merely memorised.
     """
