@@ -45,16 +45,16 @@ class Batch:
     hubs: set[Hub] = field(default_factory=set)
     unruled: set[Hub] = field(default_factory=set)
 
-    def add(self, staging: DataFrame, sessions: Sequence[int] | None, feeds: Iterable[KeyFeed]) -> Batch:
-        """Add what some sessions, or all rows, offer through the feeds. If these raise, nothing is added."""
+    def add(self, staging: DataFrame, sessions: Sequence[int], feeds: Iterable[KeyFeed]) -> Batch:
+        """Add what some sessions offer through the feeds. If these raise, nothing is added."""
         hubs = set()
 
         def noted(feed: KeyFeed) -> KeyFeed:
             hubs.add(feed.hub)
             return feed
 
-        offers = offer_in_chunks(staging if sessions is None else select_sessions(staging, sessions), map(noted, feeds))
-        if offers is not None and (sessions is None or sessions):
+        offers = offer_in_chunks(select_sessions(staging, sessions), map(noted, feeds))
+        if offers is not None and sessions:
             self.offers.append(offers)
         self.hubs |= hubs
         return self

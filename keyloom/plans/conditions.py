@@ -35,7 +35,7 @@ def check_conditions(table: DataFrame, texts: Iterable[str]) -> Conditions:
     for text in sorted(set(texts)):
         try:
             translations[text] = translate(text, table)
-        except (Untranslatable, AnalysisException) as error:
+        except (Untranslatable, PySparkException) as error:
             faults[text] = _first_line(error)
     columns = {text: F.expr(translation.sql) for text, translation in translations.items()}
 

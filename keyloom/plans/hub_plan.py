@@ -160,7 +160,8 @@ def plan_sources(metadata: Metadata, sources: Sequence[Source]) -> list[SourcePl
 
     def plan(source: Source) -> SourcePlan:
         rows = [row for row in registered if source in (row.src_stm_id, row.source_nm)]
-        source_id = rows[0].src_stm_id if len(rows) == 1 else source if source in ids else None
+        resolved = rows[0].src_stm_id if len(rows) == 1 else None
+        source_id = source if source in ids else resolved
         outline = [row for row in records.metrics["outline"] if row.src_stm_id == source_id]
         return SourcePlan(source, rows, outline, records.rows.where(F.col("src_stm_id") == source_id))
 

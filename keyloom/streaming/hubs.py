@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.jobs.hub_load import Batch, plan_stream, register
-from keyloom.operators.hubs import KeyFeed
+from keyloom.operators.chunks import chunks
+from keyloom.operators.hubs import KeyFeed, offer_keys
+from keyloom.operators.relational import union_all
 from keyloom.plans.hub_plan import Source
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.runner import start
@@ -42,9 +44,10 @@ def stream_into_hubs(
     The hubs themselves say which keys are known. So the query holds no state, and a batch that is
     replayed after a stop adds only what is missing.
     """
+    hubs = {feed.hub for feed in feeds}
 
-    def load(arrived: DataFrame) -> None:
+    def load(offers: DataFrame) -> None:
         with warehouse.log.run("hub_stream", name) as run:
-            register(run, warehouse.hubs, Batch().add(arrived, None, feeds))
+            register(run, warehouse.hubs, Batch([offers], hubs))
 
-    return start(warehouse, name, staging, load, every)
+    return start(warehouse, name, union_all(*[offer_keys(staging, chunk) for chunk in chunks(feeds)]), load, every)

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from keyloom.operators import chunks
 from keyloom.operators.step_log import hourly_totals
-from keyloom.queries import streams, streams_sql
+from keyloom.queries import shop, streams, streams_sql
 from keyloom.sources.versioned import VersionedTable
 from keyloom.streaming.documents import FlattenedPairs
+from keyloom.streaming.hubs import stream_into_hubs
 from keyloom.streaming.step_log import HourlyTotals
 from tests.support import NOON, Sample, bag, document, rows
 
@@ -89,3 +91,14 @@ def test_a_batch_that_is_used_several_times_is_read_once(tables):
         query.awaitTermination()
         assert sum(progress.numInputRows for progress in query.recentProgress) == len(ids)
     assert rows(flattened.pairs(), "request_history_gid") == bag((1,), (2,), (3,), (900,), (901,))
+
+
+@pytest.mark.parametrize(("chunk_records", "scans"), [(2, 1), (1, 2)])
+def test_a_hub_batch_is_read_once_per_chunk_of_feeds(tables, monkeypatch, chunk_records, scans):
+    monkeypatch.setattr(chunks, "CHUNK_RECORDS", chunk_records)
+    tables.add(shop.ORDER_LINES, [{"person_id": number, "sku": "same"} for number in range(3)])
+    lines = tables.warehouse.catalog.stream(shop.ORDER_LINES)
+    query = stream_into_hubs(tables.warehouse, "lines", lines, [shop.BUYER_FEED, shop.PRODUCT_FEED])
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3 * scans
+    assert rows(tables.warehouse.hubs.read(), "bk") == bag(("0",), ("1",), ("2",), ("same",))
