@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import map_texts, text_function
 from keyloom.llm.boosting import BoostedTrees, Isotonic
-from keyloom.llm.corpus import key_of, stored, text_of, without
+from keyloom.llm.corpus import stored, text_of
 from keyloom.llm.toxicity_features import Lexicon, Tokens, dense_features
 
 _SLICE_BYTES = 2**21
@@ -35,8 +35,8 @@ class ToxicityModel:
         return docs.select("doc_id", self._score_of(docs).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score below the threshold."""
-        return without(docs, docs.where(self._score_of(docs) >= threshold).select(key_of(docs).alias("doc")))
+        """The rows that score below the threshold, filtered where they are read."""
+        return docs.where(self._score_of(docs) < threshold)
 
     def _score_of(self, docs: DataFrame) -> Column:
         return text_function(self._scores, _SLICE_BYTES)(F.make_valid_utf8(text_of(docs)))
