@@ -1,54 +1,26 @@
-"""Repeated byte strings, found in the interval tree of an enhanced suffix array.
+"""Repeated byte strings, found in the interval trees of enhanced suffix arrays.
 
-Spark brings the excerpts that may share a string together (see ``excerpts``). Their suffixes are
-sorted, and one scan with a stack visits every interval of suffixes with a common prefix, after
-Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix arrays" (2004). If different
-bytes precede its suffixes, that prefix is a maximal repeat, and the interval lists all its occurrences.
+Spark brings the excerpts that may share a string together (see ``excerpts``), and a stack scan of their
+sorted suffixes gives each maximal repeat among them with all its occurrences (see ``interval_tree``).
+That decides which bytes to remove. To be listed whole, a repeat is followed beyond its excerpts
+(see ``repeat_growth``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from keyloom.llm.batches import expand, group_starts
-from keyloom.llm.corpus import stored
+from keyloom.llm.corpus import keyed_texts, stored
 from keyloom.llm.excerpts import BYTES, Excerpts, Partitioning, merge_spans
+from keyloom.llm.interval_tree import maximal_repeats
+from keyloom.llm.repeat_growth import grow_repeats
 from keyloom.llm.texts import Hasher, Texts, owners
 
-# In place of the byte before some suffixes: they have different ones, or one of them has none.
-_DIVERSE = -1
-
-
-@dataclass(frozen=True)
-class Repeats:
-    """Repeat ``i`` has ``lengths[i]`` bytes, and occurs at ``positions[group == i]``. Groups are consecutive."""
-
-    lengths: np.ndarray
-    group: np.ndarray
-    positions: np.ndarray
-
-    def earliest(self) -> np.ndarray:
-        """The first position of each repeat."""
-        return np.minimum.reduceat(self.positions, np.flatnonzero(group_starts(self.group)))
-
-
-def maximal_repeats(texts: Texts, min_length: int, hasher: Hasher) -> Repeats:
-    """The strings that occur several times in these short texts, and less often if extended on either side."""
-    suffixes, before = _candidate_suffixes(texts, min_length, hasher)
-    order, common = _sort_suffixes(texts, suffixes)
-    intervals = list(_diverse_intervals(common.tolist(), before[order].tolist(), min_length))
-    lengths, first, stop = np.array(intervals, np.int64).reshape(-1, 3).T
-    group, member = expand(stop - first)
-    return Repeats(lengths, group, suffixes[order][first[group] + member])
-
 
 @dataclass(frozen=True)
 class SuffixDedup:
@@ -73,17 +45,21 @@ class SuffixDedup:
             cut = self._partitioning.remove(docs, reduce(DataFrame.union, spans))
         return cut.withColumnRenamed("n_units", "n_bytes")
 
-    def repeat_groups(self, docs: DataFrame) -> DataFrame:
-        """Per occurrence of a repeat: ``repeat_id``, ``occurrences``, ``length``, ``doc_id`` and ``start``.
+    def repeat_groups(self, docs: DataFrame, branch_leaves: int = 2048) -> DataFrame:
+        """Per occurrence of a maximal repeat: ``repeat_id``, ``occurrences``, ``length``, ``doc_id`` and ``start``.
 
-        A repeat goes on across excerpts for as long as it has the same occurrences. So where it holds a
-        passage of ``min_bytes`` that also occurs elsewhere, it may be listed as the parts on either side.
+        A repeat is maximal if one more byte on either side would lose it an occurrence. Nested and overlapping
+        repeats are all listed, so a text of ``n`` equal periods gives about ``n * n / 2`` rows. Repeated rows are
+        one document, and texts shorter than ``min_bytes``, null ones too, give no rows. ``branch_leaves`` bounds
+        the different continuations of a repeat that one task scans, and has no effect on what is found.
         """
         with self._partitioning.excerpts(docs) as levels:
             found = []
             for level in reversed(levels):
-                found = [_in_all_copies(reduce(DataFrame.unionByName, found, self._occurrences(level)), level)]
-            return _chain(stored(found[0].drop("origin").distinct()).rows)
+                found = [_in_all_copies(reduce(DataFrame.unionByName, found, self._beginnings(level)), level)]
+            starts = stored(found[0].select("doc", "start").distinct())
+        with starts:
+            return grow_repeats(keyed_texts(docs), starts.rows, self.min_bytes, branch_leaves)
 
     @property
     def _partitioning(self) -> Partitioning:
@@ -99,92 +75,21 @@ class SuffixDedup:
         row, starts, ends = merge_spans(row, starts, starts + repeats.lengths[repeats.group[later]])
         return {"row": row, "start": excerpts["start"].to_numpy()[row] + starts, "length": ends - starts}
 
-    def _occurrences(self, level: Excerpts) -> DataFrame:
-        """``repeat``, ``doc`` and ``start`` of what recurs in the distinct excerpts, which begin at ``origin``."""
-        inside = level.search(partial(self._all_occurrences, Hasher()), "origin int, start int, repeat binary")
-        whole = level.buckets.where("copied").selectExpr("doc", "start AS origin", "start", "text AS repeat")
-        return inside.unionByName(whole)
+    def _beginnings(self, level: Excerpts) -> DataFrame:
+        """``doc`` and ``start`` at which a repeat may begin in the distinct excerpts, which lie at ``origin``."""
+        inside = level.search(partial(self._repeat_starts, Hasher()), "origin int, start int")
+        return inside.unionByName(level.distinct.where("copied").selectExpr("doc", "start AS origin", "start"))
 
-    def _all_occurrences(self, hasher: Hasher, excerpts: pa.RecordBatch) -> dict[str, object]:
+    def _repeat_starts(self, hasher: Hasher, excerpts: pa.RecordBatch) -> dict[str, np.ndarray]:
         texts = Texts.of(excerpts["text"])
-        repeats = maximal_repeats(texts, self.min_bytes, hasher)
-        strings = [texts.data[start : start + length] for start, length in zip(repeats.earliest(), repeats.lengths)]
-        row = owners(texts.bounds, repeats.positions)
+        positions = np.unique(maximal_repeats(texts, self.min_bytes, hasher).positions)
+        row = owners(texts.bounds, positions)
         origin = excerpts["start"].to_numpy()[row]
-        start, repeat = origin + repeats.positions - texts.bounds[row], pa.array(strings, pa.binary())
-        return {"row": row, "origin": origin, "start": start, "repeat": repeat.take(repeats.group)}
+        return {"row": row, "origin": origin, "start": origin + positions - texts.bounds[row]}
 
 
-def _candidate_suffixes(texts: Texts, min_length: int, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes worth sorting, and the byte before each.
-
-    A maximal repeat can only begin with a window that recurs, and not always behind the same byte.
-    """
-    row, offset = expand(np.maximum(np.diff(texts.bounds) - min_length + 1, 0))
-    suffixes = texts.bounds[row] + offset
-    before = np.where(offset, texts.codes[suffixes - 1], np.int16(_DIVERSE))
-    windows = hasher.windows(texts.codes, min_length)[suffixes]
-    order = np.argsort(windows)
-    suffixes, before, opens = suffixes[order], before[order], group_starts(windows[order])
-    group = np.cumsum(opens)
-    diverse = np.zeros(len(group) + 1, bool)
-    diverse[group[~opens & (group_starts(before) | (before == _DIVERSE))]] = True
-    return suffixes[diverse[group]], before[diverse[group]]
-
-
-def _sort_suffixes(texts: Texts, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes, and how many bytes each one in that order shares with the next."""
-    lengths = texts.bounds[owners(texts.bounds, suffixes) + 1] - suffixes
-    width = lengths.max(initial=0) + 1
-    padded = sliding_window_view(np.append(texts.codes, np.zeros(width, np.uint8)), width)[suffixes]
-    padded *= np.arange(width) < lengths[:, None]
-    # Padding ties with real zero bytes; the shorter suffix must then come first.
-    order = np.lexsort((lengths, padded.view(f"S{width}").ravel()))
-    padded, lengths = padded[order], lengths[order]
-    differs = padded[1:] != padded[:-1]
-    differs[:, -1] = True
-    common = np.zeros(len(suffixes), np.int64)
-    common[:-1] = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
-    return order, common
-
-
-def _diverse_intervals(common: list[int], before: list[int], min_length: int) -> Iterator[tuple[int, int, int]]:
-    """Length, first suffix and end of each interval whose common prefix cannot be extended to the left."""
-    stack = [[0, 0, _DIVERSE]]
-    for index, (shared, left) in enumerate(zip(common, before)):
-        depth, first = shared if shared >= min_length else 0, index
-        while depth < stack[-1][0]:
-            length, first, others = stack.pop()
-            left = left if left == others else _DIVERSE
-            if left == _DIVERSE:
-                yield length, first, index + 1
-        if depth > stack[-1][0]:
-            stack.append([depth, first, left])
-        elif left != stack[-1][2]:
-            stack[-1][2] = _DIVERSE
-
-
-def _in_all_copies(occurrences: DataFrame, level: Excerpts) -> DataFrame:
-    """What occurs in a distinct excerpt also occurs in every excerpt with its text."""
+def _in_all_copies(starts: DataFrame, level: Excerpts) -> DataFrame:
+    """What begins in a distinct excerpt also begins in every excerpt with its text."""
     firsts = level.distinct.selectExpr("doc", "start AS origin", "text")
-    inside = occurrences.join(firsts, ["doc", "origin"]).selectExpr("text", "repeat", "start - origin AS offset")
-    return level.found.join(inside, "text").selectExpr("doc", "origin", "start + offset AS start", "repeat")
-
-
-def _chain(occurrences: DataFrame) -> DataFrame:
-    """Join overlapping repeats whose occurrences lie in the same documents at the same distances."""
-    firsts = occurrences.groupBy("repeat").agg(F.min(F.struct("doc", "start"))["start"].alias("first"))
-    placed = occurrences.join(stored(firsts).rows, "repeat").withColumn("shift", F.col("start") - F.col("first"))
-    links = placed.groupBy("repeat", "first").agg(
-        F.bit_xor(F.xxhash64("doc", "shift")).alias("pattern"), F.count("*").alias("occurrences")
-    )
-    along = Window.partitionBy("pattern", "occurrences").orderBy("first", "repeat")
-    end = F.col("first") + F.length("repeat")
-    reached = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
-    chained = links.withColumn("gap", F.col("first") > reached).withColumn("chain", F.count_if("gap").over(along))
-    repeats = chained.groupBy("pattern", "occurrences", "chain").agg(
-        F.min_by("repeat", "first").alias("repeat"), (F.max(end) - F.min("first")).alias("length")
-    )
-    return placed.join(repeats, "repeat").select(
-        F.xxhash64("pattern", "first").alias("repeat_id"), "occurrences", "length", "doc.doc_id", "start"
-    )
+    inside = starts.join(firsts, ["doc", "origin"]).selectExpr("text", "start - origin AS offset")
+    return level.found.join(inside, "text").selectExpr("doc", "origin", "start + offset AS start")

@@ -10,8 +10,9 @@ from hypothesis import settings as trials
 from hypothesis import strategies as st
 
 from keyloom.llm import queries
+from keyloom.llm.interval_tree import maximal_repeats
 from keyloom.llm.substring_dedup import SubstringDedup, repeated_runs
-from keyloom.llm.suffix_dedup import SuffixDedup, maximal_repeats
+from keyloom.llm.suffix_dedup import SuffixDedup
 from keyloom.llm.texts import Hasher, Texts
 from tests.llm.support import LIKE_A_CLUSTER, documents, patchwork, read_rows, sha256
 from tests.support import bag, rows, settings
@@ -51,6 +52,30 @@ def without_repeated_words(values, width):
     return [results[row] for row in values]
 
 
+def all_maximal_repeats(values, min_length):
+    places = defaultdict(list)
+    for document in set(values):
+        data = (document[1] or "").encode()
+        for start in range(len(data)):
+            for end in range(start + min_length, len(data) + 1):
+                left, right = data[:start][-1:] or document, data[end : end + 1] or document
+                places[data[start:end]].append(((document[0], start), left, right))
+    return Counter(
+        frozenset((len(starts), len(string), *place) for place in starts)
+        for string, found in places.items()
+        for starts, lefts, rights in [zip(*found)]
+        if len(set(lefts)) > 1 and len(set(rights)) > 1
+    )
+
+
+def listed_groups(occurrences):
+    groups = defaultdict(list)
+    for repeat, *rest in occurrences.collect():
+        groups[repeat].append(tuple(rest))
+    assert all(len(members) == members[0][0] for members in groups.values())
+    return Counter(map(frozenset, groups.values()))
+
+
 @trials(deadline=None, database=None, max_examples=300)
 @given(SHORT_TEXTS, st.integers(1, 4))
 def test_the_interval_scan_lists_every_maximal_repeat_with_all_occurrences(letters, min_length):
@@ -116,7 +141,25 @@ def test_a_repeat_group_spans_excerpts_and_lists_all_occurrences(spark, bucket_r
         assert sum(text.count(string) for _, text in values) == len(members)
 
 
+def test_repeat_groups_are_exactly_the_maximal_repeats_of_odd_and_nested_texts(spark):
+    values = patchwork(3, 30, ["a", "b", "c", "é", "\0"], "")
+    longest = max((text for _, text in values), key=len)
+    values += [(2000, None), (2001, ""), (2002, "xy" * 15), (None, longest), *[(2003, longest)] * 2]
+    with settings(spark, LIKE_A_CLUSTER):
+        assert listed_groups(SuffixDedup(12).repeat_groups(documents(spark, values))) == all_maximal_repeats(values, 12)
+
+
+def test_a_repeat_stays_whole_around_a_passage_that_crowds_its_bucket(spark):
+    passage = "0123456789abcdef"
+    values = [(number, sha256(f"{number}")[:3] + passage + f"{number:04b}") for number in range(16)]
+    values += [(100, f"(left {passage} right)"), (101, f"[left {passage} right]"), (102, values[0][1])]
+    found = listed_groups(SuffixDedup(12, bucket_rows=4).repeat_groups(documents(spark, values), branch_leaves=4))
+    assert frozenset({(2, 27, 100, 1), (2, 27, 101, 1)}) in found
+    assert found == all_maximal_repeats(values, 12)
+
+
 def test_no_rows_and_no_windows(spark):
+    assert not rows(SuffixDedup().repeat_groups(documents(spark, [])))
     assert not rows(SuffixDedup().remove_repeats(documents(spark, [])))
     assert not rows(SubstringDedup().remove_repeats(documents(spark, [])))
     assert rows(SubstringDedup().remove_repeats(documents(spark, [(1, None)]))) == bag((1, 0, 0, ""))
