@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.corpus import text_of
+from keyloom.operators.relational import lookup
 
 # The symbol for escape, which real text hardly has. With 0 it stands for itself; with 1 it breaks a marker.
 ESCAPE = "␛"
@@ -22,6 +23,8 @@ ESCAPE = "␛"
 # The machine is in state 0 before the first turn, and in state n after a turn of the template's n-th role.
 _START, _REJECTED = 0, -1
 
+_FORMATTED = ("valid", "error_turn", "segments", "formatted")
+
 
 @dataclass(frozen=True)
 class Role:
@@ -68,15 +71,20 @@ class ChatTemplate:
         """Per conversation: ``conv_id``, the columns of ``validate``, its ``segments`` and their ``formatted`` text.
 
         Invalid conversations are formatted too. Turns are in the order of ``turn``, nulls last, and ties by
-        role and text. Repeated rows each appear. For conversations too long to be one value, use ``segments``.
+        role and text. Repeated rows each appear. For conversations too long to be one value, see ``format_blocks``.
         """
-        turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", text_of(turns).alias("text"))
-        gathered = turns.groupBy(_conversation()).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        emitted = F.flatten(F.transform("turns", lambda said: self._emit(said["role"], said["text"])))
-        checked = gathered.join(self._validate(turns), "key")
-        segmented = checked.withColumn("segments", F.array_prepend(emitted, _segment(self.begin)))
-        formatted = F.array_join("segments.text", "").alias("formatted")
-        return segmented.select("key.conv_id", "valid", "error_turn", "segments", formatted)
+        checked = _gather(turns).join(self._validate(turns), "key")
+        return self._written(checked, F.lit(True)).select("key.conv_id", *_FORMATTED)
+
+    def format_blocks(self, turns: DataFrame, block_turns: int = 1024) -> DataFrame:
+        """Like ``format``, with a row per ``block`` of ``block_turns`` turn numbers, so no task holds a conversation.
+
+        In the order of ``block``, with the null one of unnumbered turns last, the rows add up to that of
+        ``format``. Each carries the verdict on its whole conversation.
+        """
+        blocks = _gather(turns, _block(F.col("turn").cast("long"), block_turns))
+        checked = lookup(blocks, self._validate(turns, block_turns), ["key"], "inner")
+        return self._written(checked, F.expr("block <=> first_block")).select("key.conv_id", "block", *_FORMATTED)
 
     def segments(self, turns: DataFrame) -> DataFrame:
         """Per segment of a turn: ``conv_id``, ``turn``, ``position``, ``text`` and ``loss``, with no shuffle."""
@@ -135,6 +143,12 @@ class ChatTemplate:
         opening = F.when(state == 0, named).otherwise(opening)
         return F.array(_segment(opening), _segment(self.escape(text), loss), _segment(closing, closing_loss))
 
+    def _written(self, gathered: DataFrame, begins: Column) -> DataFrame:
+        """Add the ``segments`` and ``formatted`` text of ``turns``, marked where a conversation ``begins``."""
+        emitted = F.flatten(F.transform("turns", lambda said: self._emit(said["role"], said["text"])))
+        segments = F.concat(F.when(begins, F.array(_segment(self.begin))).otherwise(F.array()), emitted)
+        return gathered.withColumn("segments", segments).withColumn("formatted", F.array_join("segments.text", ""))
+
     def _validate(self, turns: DataFrame, block_turns: int = 1024) -> DataFrame:
         """Run the machine over each block of turns from every state, and then chain the blocks' outcomes.
 
@@ -155,16 +169,17 @@ class ChatTemplate:
 
         entered = F.when(F.count("turn") == 1, F.max(self._state_of(F.col("role")))).otherwise(0)
         said = turns.groupBy(_conversation(), F.col("turn").cast("long").alias("number")).agg(entered.alias("state"))
-        blocks = said.groupBy("key", F.floor(F.col("number") / block_turns).alias("block")).agg(
+        blocks = said.groupBy("key", _block(F.col("number"), block_turns)).agg(
             F.sort_array(F.collect_list(F.struct(F.col("number").alias("turn"), "state"))).alias("said")
         )
         outcomes = F.array(*[F.aggregate("said", _position(state), step) for state in range(len(successors))])
         block = F.struct(F.isnull("block").alias("unnumbered"), "block", outcomes.alias("outcomes"))
         ends = blocks.groupBy("key").agg(
-            F.aggregate(F.sort_array(F.collect_list(block)), _position(_START), skip).alias("end")
+            F.aggregate(F.sort_array(F.collect_list(block)), _position(_START), skip).alias("end"),
+            F.min("block").alias("first_block"),
         )
         valid = F.col("end.state").isin([state for state, role in enumerate(self.roles.values(), 1) if role.may_end])
-        return ends.select("key", valid.alias("valid"), F.when(~valid, F.col("end.turn")).alias("error_turn"))
+        return ends.withColumns({"valid": valid, "error_turn": F.when(~valid, F.col("end.turn"))}).drop("end")
 
 
 def _conversation() -> Column:
@@ -172,6 +187,16 @@ def _conversation() -> Column:
     return F.struct("conv_id").alias("key")
 
 
+def _block(number: Column, block_turns: int) -> Column:
+    return F.floor(number / block_turns).alias("block")
+
+
+def _gather(turns: DataFrame, *blocks: Column) -> DataFrame:
+    """The ordered ``turns`` of each conversation, or of each of its blocks."""
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", text_of(turns).alias("text"))
+    return turns.groupBy(_conversation(), *blocks).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+
 def _segment(text: Column | str, loss: Column | bool = False) -> Column:
     return F.struct(F.lit(text).alias("text"), F.lit(loss).alias("loss"))
 

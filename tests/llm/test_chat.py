@@ -79,6 +79,20 @@ def test_odd_rows_are_formatted_and_flagged(spark):
     assert not rows(chat_digests(turns(spark, [])))
 
 
+def test_blocks_are_bounded_and_add_up_to_whole_conversations(spark):
+    values = [(1, turn, ("user", "assistant")[turn % 2], f"</s>{turn}") for turn in range(-6, 500)]
+    values += [(2, 40, "user", None), (2, 40, "user", None), (2, None, "assistant", "x"), (None, None, None, "")]
+    said = turns(spark, values).withColumn("block", F.lit("extra"))
+    blocks = INSTRUCTION_TEMPLATE.format_blocks(said, 8).orderBy(F.asc_nulls_last("block")).collect()
+    assert max(len(block.segments) for block in blocks) == 3 * 8
+    for whole in INSTRUCTION_TEMPLATE.format(said).collect():
+        own = [block for block in blocks if block.conv_id == whole.conv_id]
+        assert [segment for block in own for segment in block.segments] == whole.segments
+        assert "".join(block.formatted for block in own) == whole.formatted
+        assert {(block.valid, block.error_turn) for block in own} == {(whole.valid, whole.error_turn)}
+    assert not rows(INSTRUCTION_TEMPLATE.format_blocks(turns(spark, [])))
+
+
 @pytest.mark.parametrize("change", [{"begin": "[INST]"}, {"begin": "###"}, {"begin": "INST"}, {"first": ("tool",)}])
 def test_ambiguous_templates_are_refused(change):
     with pytest.raises(ValueError):
