@@ -6,6 +6,8 @@ folder and learns from that same write whether another pass is needed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,17 +158,22 @@ def _walk_back(steps: DataFrame, targets: DataFrame | None) -> DataFrame:
 
     Only the frontier, the paths that the last hop found, is joined to the edges. So each path is extended
     once, and written once.
+
+    A hop never changes a path's end. So where Spark finds the edges small enough to broadcast, one shuffle
+    by that end serves a whole pass; elsewhere it is free to split the paths into a hot target. Every pass
+    counts its hops from zero, which lets all of them share their generated code.
     """
-    found, hops, paths = [], 1, _among(steps, targets)
+    found, frontier = [], _among(steps, targets)
     while True:
-        known = read_together(found) if found else paths.limit(0)
-        for _ in range(_HOPS_PER_PASS):
+        known = read_together(found) if found else frontier.limit(0)
+        paths = frontier.hint("rebalance", "dst").withColumn("hops", F.lit(0))
+        for hops in range(_HOPS_PER_PASS):
             paths = _one_hop_back(paths, steps, hops).join(known, ["src", "dst"], "left_anti")
-            hops += 1
         found.append(ScratchTable(paths, longest=F.max("hops")))
-        if found[-1].metrics["longest"] != hops:
-            return read_together(found)
-        paths = found[-1].rows.where(f"hops = {hops}")
+        if found[-1].metrics["longest"] != _HOPS_PER_PASS:
+            passes = zip(found, count(1, _HOPS_PER_PASS))
+            return union_all(*[table.rows.withColumn("hops", F.col("hops") + before) for table, before in passes])
+        frontier = found[-1].rows.where(f"hops = {_HOPS_PER_PASS}")
 
 
 def _one_hop_back(paths: DataFrame, steps: DataFrame, hops: int) -> DataFrame:

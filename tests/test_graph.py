@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 
 from keyloom.operators import graph, hub_audit
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, plan_of, rows, settings
 
 
 def random_edges():
@@ -64,6 +64,21 @@ def test_each_path_is_extended_once_however_many_cycles_there_are(spark, monkeyp
     assert sum(joined) == size * (size - 1) * degree
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_pass_needs_one_shuffle_if_the_edges_are_broadcast(spark, monkeypatch, broadcast_bytes):
+    plans, write = [], graph.ScratchTable
+
+    def recording(paths, **metrics):
+        plans.append(plan_of(paths))
+        return write(paths, **metrics)
+
+    monkeypatch.setattr(graph, "ScratchTable", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = graph.reachable(frame(spark, "src int, dst int", [(node, (node + 1) % 7) for node in range(7)]))
+        assert rows(found) == bag(*[(seed, node, (node - seed) % 7) for seed in range(7) for node in range(7)])
+    assert (plans[-1].count("Exchange hashpartitioning") == 1) == (broadcast_bytes == "10m")
+
+
 def test_reached_targets_are_counted_with_the_hops_to_the_nearest(spark, edges):
     targets, expected = [5, 5, 7, 110], Counter()
     for seed in dict(EDGES):
