@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic texts, copies, near copies and benchmark leaks, then encode.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but the
-last return rows of their input, with all its columns. A null text counts as empty, of repeated rows one
-stays, and an empty input stays empty.
+last return rows of their input, with all its columns. In every stage a null text counts as empty, a long one
+is read to its end, other columns have no effect whatever their names, and an empty input stays empty.
 """
 
 from __future__ import annotations
@@ -20,27 +20,43 @@ from keyloom.sources.scratch import discard_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model, trained on the folder's labels, does not take for toxic."""
+    """The documents that a model, trained on the folder's labels, does not take for toxic.
+
+    Repeated rows stay or go together. Rows with a null id are judged, but teach nothing. Without a toxic
+    example among the labelled documents, all stay.
+    """
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs, queries.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, the one with the largest id.
+
+    A null id is the smallest. Null and empty texts are one group, and of repeated rows one stays.
+    """
     return queries.EXACT_DEDUP.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that near SimHash fingerprints link, the one with the smallest id."""
+    """Of documents that near SimHash fingerprints link, the one with the smallest id.
+
+    A null id is the smallest. Texts without words are one group, and of repeated rows one stays.
+    """
     return queries.NEAR_DEDUP.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no window of an item of the folder's benchmark."""
+    """The documents that hold no window of an item of the folder's benchmark.
+
+    Texts without words stay, a null id is an id like any other, and repeated rows stay or go together.
+    """
     return queries.DECONTAMINATION.drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, their number, and a digest of the text that they decode to."""
+    """Each document's token ids, their number, and a digest of the text that they decode to.
+
+    Every row gets a result, also a repeated one or one with a null id. Null and empty texts have no tokens.
+    """
     encoded = queries.tokenizer(spark).encode(docs, round_trip=True)
     return encoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")

@@ -41,6 +41,8 @@ class BytePairEncoding:
         """Per row: ``doc_id``, ``ids`` and, for a ``round_trip``, the text ``decoded`` from them in the same pass.
 
         A null or empty text has no ids. The string of an added token inside a text becomes that token.
+        Nothing is truncated. Repeated rows and those with a null id each get their result, other columns are
+        ignored, and no rows give no rows.
         """
         texts, is_long = keyed_texts(docs), F.length("text") > self._part_bytes
         schema = "ids array<int>" + ", decoded binary" * round_trip

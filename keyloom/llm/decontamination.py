@@ -46,7 +46,9 @@ class Decontamination:
         """Per row: ``doc_id``, ``n_words``, the sorted positions ``hit_words``, and the sorted ``item_ids`` found.
 
         ``items`` has ``item_id`` and ``text``. A repeated item counts once. One with a null id hits words,
-        but is not listed. Null texts have no words.
+        but is not listed. Null texts have no words, and long ones are searched to their end. Repeated rows
+        and those with a null id each get their result, and other columns are ignored. Without items nothing
+        is hit, and no documents give no rows.
         """
         scanned, hits = self._search(docs, items)
         found = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]

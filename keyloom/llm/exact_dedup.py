@@ -22,7 +22,8 @@ class ExactDedup:
     """Finds rows with equal texts. Null equals empty, and with ``ignore_ascii_case`` A-Z equal a-z.
 
     The row with the smallest ``doc_id`` stays, or with ``keep_last`` the largest; null is the smallest.
-    Repeated rows count as copies of each other, and only one of them stays.
+    Repeated rows count as copies of each other, and only one of them stays. Texts of any length are compared
+    whole, other columns have no effect, and no rows give no rows.
 
     The surviving groups reach the scan as a bitmap of ``2**filter_bits`` bits, which bounds the broadcast.
     A row that passes it by chance is merely hashed in vain; allow some ten bits per surviving group.

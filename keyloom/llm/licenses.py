@@ -47,7 +47,8 @@ def scan_licenses(
     ``templates`` are pairs of a licence's name and one of its wordings. A passage is any run of whole lines
     or sentences, up to the whole text. Of overlapping matches the most similar stays; ties go to the longer
     passage and then to the first name. A text without a match, such as a null or empty one, has a null
-    licence and empty lists. Rows are scanned independently, with no shuffle.
+    licence and empty lists. Rows are scanned independently and to their end, with no shuffle, so repeated rows
+    and those with a null id each get their result. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", text_of(docs).cast("binary").alias("text"))
     schema = "matches array<struct<license string, similarity double, start long, end long>>"

@@ -49,7 +49,9 @@ class SimHash:
     """Links documents whose fingerprints differ in at most ``radius`` bits, and groups what is linked.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer than ``shingle_words``
-    is one shingle. One without words has fingerprint zero, and is linked like any other.
+    is one shingle. One without words has fingerprint zero, and is linked like any other; so is a null text.
+    Every shingle of a long text votes, and a tied vote gives a zero bit. Repeated rows share a component,
+    a null id is the smallest, other columns have no effect, and no rows give no rows.
 
     A bucket of more than ``bucket_rows`` fingerprints is split by further covering masks until it is
     small. That bounds the work of a task, and has no effect on the result.

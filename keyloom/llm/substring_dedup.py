@@ -55,6 +55,8 @@ class SubstringDedup:
         """Per row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by single spaces.
 
         Every occurrence goes, the first too. Occurrences are judged on the input, and may overlap.
+        A null or empty text has no words, and a long one is searched to its end. Repeated rows are one document,
+        so they are no repeat of each other. Ids may be null, other columns are ignored, and no rows give no rows.
         """
         anchor = self.anchor_words or -(-self.min_words // 3)
         partitioning = Partitioning(WORDS, self.min_words, anchor, self.bucket_rows)

@@ -38,6 +38,8 @@ class SuffixDedup:
 
         Every occurrence of a repeat goes but the first, by id and then by position. Occurrences are judged
         on the input and may overlap. A cut may fall inside a character, which is why ``kept`` is binary.
+        A null text is empty, and a long one is searched to its end. Repeated rows are one document, and each
+        gets its result. A null id comes first, other columns are ignored, and no rows give no rows.
         """
         with self._partitioning.excerpts(docs) as levels:
             later = partial(self._later_occurrences, Hasher())

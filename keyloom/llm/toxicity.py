@@ -31,7 +31,11 @@ class ToxicityModel:
     calibration: Isotonic
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id`` and ``score``, the probability that it is toxic. One scan, and no shuffle."""
+        """Per row: ``doc_id`` and ``score``, the probability that it is toxic. One scan, and no shuffle.
+
+        Every word of a long text counts. Equal texts score the same whatever their ids, null ones included.
+        Other columns are ignored, and no rows give no rows.
+        """
         return docs.select("doc_id", self._score_of(docs).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tests.llm.support import documents as with_clashing_columns
 from tests.support import arrow_table, bag, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, score string, doc string"
@@ -37,6 +38,18 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
     assert all(len(row.ids) == row.n_tokens and bool(row.ids) == (row.doc_id != 108) for row in result.collect())
 
 
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path):
+    values = [(1, None), (2, ""), (3, " \n"), (None, prose(4)), (4, prose(4)), *[(5, prose(5))] * 2]
+    values += [(6, f"{prose(6, 30_000)} {LEAK}")] * 2
+    docs, folder = with_clashing_columns(spark, values), corpus(tmp_path, [], [(None, 1), (4, None)], [(None, LEAK)])
+    every_id = [doc_id for doc_id, _ in values]
+    staying = [every_id, [2, 3, 4, 5, 6], [1, None, 5, 6], every_id[:-2], every_id]
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, staying, strict=True):
+        kept = stage(spark, docs, folder)
+        assert rows(kept, "doc_id") == bag(*zip(expected)), name
+        assert stage is corpus_pipeline.tokenize or kept.columns == docs.columns
+
+
 def test_an_empty_corpus_keeps_its_columns(spark, tmp_path):
     folder = corpus(tmp_path, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
