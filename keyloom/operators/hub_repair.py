repair_hub_keys: shuffle the hubs once per key

Symptom: Repairing 14 MB of hubs wrote 255 MB of shuffle and read 335 MB.
Evidence: The plan had 15 exchanges. Each gk's owner and each bk's kept gk were aggregated and then joined back, which shuffled both sides again, and the repaired hubs were grouped once more.
Fix: Partition once by gk and once by bk, decide with windows there, and mark each bk's first key so that the repaired hubs are a filter. A scan of the key columns finds hot keys, which keep the aggregate and join. No broadcast is needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 538 -> 310 s, shuffle 2.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 117 MB; at 6 GB of input CPU 1898 -> 848 s, shuffle 16.58 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 7.23 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 1 GB of input CPU 502 -> 329 s, shuffle 2.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 117 MB.

@@ -6,33 +6,46 @@ and then by ``bk``. A business key keeps the first that belongs to it, and gets
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import surrogate_key
 from keyloom.functions.logic import nulls_last
 from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, HUB_KEY
-from keyloom.operators.relational import lookup
+from keyloom.operators.relational import union_all
+from keyloom.operators.skew import hot_conditions, split_hot, with_aggregates
+from keyloom.sources.scratch import materialize
 
 KEY_MAP = (*HUB_KEY, "reason", "kept_gk", "new_gk")
 
+# Sorting is cheapest when the first column tells most rows apart.
+_BY_GK, _BY_BK = ("gk", *ADDRESS), ("bk", *ADDRESS)
+
 
 def plan_repairs(hub_rows: DataFrame) -> DataFrame:
     """Each distinct hub key with its ``kept_gk`` and ``new_gk`` and, if it has to change, the ``reason``.
 
     That is ``missing`` (it has no gk), ``collision`` (its gk belongs to another) or ``split``.
+    ``is_first`` marks one key of each business key, the first loaded.
+
+    The rows are shuffled twice: by gk to find its owner, and by bk to find the gk that it keeps.
     """
-    keys = hub_rows.groupBy(*HUB_KEY).agg(F.min("upd_dttm").alias("upd_dttm"))
-    owner = F.min(F.struct(*nulls_last("upd_dttm"), "bk"))["bk"].alias("owner")
-    owned = lookup(keys, keys.groupBy(*ADDRESS, "gk").agg(owner), [*ADDRESS, "gk"])
-    belongs = F.expr("gk IS NOT NULL AND bk <=> owner")
-    kept = F.min(F.when(belongs, F.struct(*nulls_last("upd_dttm"), "gk")))["gk"].alias("kept_gk")
-    decided = lookup(owned, owned.groupBy(*ADDRESS, "bk").agg(kept), [*ADDRESS, "bk"])
-    reason = F.when(F.isnull("gk"), "missing").when(~belongs, "collision").when(F.expr("gk <> kept_gk"), "split")
+    hot_gk, hot_bk = hot_conditions(hub_rows, _BY_GK, _BY_BK)
+    collisions = materialize(_collisions(hub_rows, hot_gk)).withColumn("fault", F.lit("collision"))
+    # The collisions meet their hub rows in the aggregate that drops repeats, which spares a join.
+    usual, hot = (
+        part.groupBy(*_BY_BK, "gk").agg(F.min("upd_dttm").alias("upd_dttm"), F.max("fault").alias("fault"))
+        for part in split_hot(union_all(hub_rows.select(*HUB_COLUMNS), collisions), _BY_BK, hot_bk)
+    )
+    loaded = F.struct(*nulls_last("upd_dttm"), "gk")
+    belongs = F.expr("gk IS NOT NULL AND fault IS NULL")
+    decided = with_aggregates(usual, hot, _BY_BK, oldest=F.min(loaded), kept=F.min(F.when(belongs, loaded)))
+    reason = F.when(F.isnull("gk"), "missing").when(~belongs, F.col("fault")).when(F.expr("gk <> kept.gk"), "split")
+    is_first = F.expr("gk <=> oldest.gk").alias("is_first")
     # Derived from the whole address, it is the same in every run, and no key that a load derives from a bk.
     derived = surrogate_key(F.to_json(F.struct(F.lit(True).alias("repaired"), *ADDRESS, "bk")))
-    new_gk = F.coalesce("kept_gk", derived).alias("new_gk")
-    return decided.select(*HUB_COLUMNS, reason.alias("reason"), "kept_gk", new_gk)
+    new_gk = F.coalesce("kept.gk", derived).alias("new_gk")
+    return decided.select(*HUB_COLUMNS, reason.alias("reason"), F.col("kept.gk").alias("kept_gk"), new_gk, is_first)
 
 
 def key_map(repairs: DataFrame) -> DataFrame:
@@ -42,4 +55,12 @@ def key_map(repairs: DataFrame) -> DataFrame:
 
 def repaired_hubs(repairs: DataFrame) -> DataFrame:
     """One row per business key, with its new surrogate key and its first ``upd_dttm``."""
-    return repairs.groupBy(*ADDRESS, "bk", F.col("new_gk").alias("gk")).agg(F.min("upd_dttm").alias("upd_dttm"))
+    return repairs.where("is_first").select(*ADDRESS, "bk", F.col("new_gk").alias("gk"), "upd_dttm")
+
+
+def _collisions(hub_rows: DataFrame, is_hot: Column) -> DataFrame:
+    """The hub keys whose gk belongs to another business key. They may repeat."""
+    usual, hot = split_hot(hub_rows.where("gk IS NOT NULL").select(*HUB_COLUMNS), _BY_GK, is_hot)
+    hot = hot.groupBy(*HUB_KEY).agg(F.min("upd_dttm").alias("upd_dttm"))
+    owned = with_aggregates(usual, hot, _BY_GK, owner=F.min(F.struct(*nulls_last("upd_dttm"), "bk")))
+    return owned.where("NOT bk <=> owner.bk").select(*HUB_KEY)

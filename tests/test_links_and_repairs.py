@@ -57,6 +57,50 @@ def test_a_repair_survives_a_stop_and_then_finds_nothing(tables, monkeypatch):
     assert repaired == bag((1, "a", "g1", EARLIER), (1, "b", derived, EARLIER), (2, "b", "g1", NOON))
 
 
+@pytest.mark.parametrize("copies", [1, 1200])
+def test_a_repair_takes_null_keys_as_keys_and_null_times_as_last_however_often_they_repeat(tables, copies):
+    keys = [
+        *[("a", "g1", None), ("a", "g1", LATER), ("a", "g2", None), ("a", None, EARLIER), ("a", "g3", NOON)],
+        *[(None, "g3", NOON), (None, None, None), ("", "", None), ("", "g1", None)],
+    ]
+    hubs = [(1, "h"), (None, None)]
+    tables.add("hub_keys", [(bk, gk, source, at, hub) for bk, gk, at in keys for source, hub in hubs] * copies)
+    assert [repair_hubs(tables.warehouse).steps[0].upd_qty for _ in range(2)] == [10, 0]
+    changes = [
+        *[("a", "g2", "split", "g1"), ("a", None, "missing", "g1"), ("a", "g3", "collision", "g1")],
+        *[(None, None, "missing", "g3"), ("", "g1", "collision", "")],
+    ]
+    history = rows(repair_history(tables.warehouse).read(), "src_stm_id", "hub_nm", "bk", "gk", "reason", "new_gk")
+    assert history == bag(*[(*hub, *change) for hub in hubs for change in changes])
+    kept = [("a", "g1", EARLIER), (None, "g3", NOON), ("", "", None)]
+    repaired = rows(tables.warehouse.hubs.read(), "src_stm_id", "hub_nm", "bk", "gk", "upd_dttm")
+    assert repaired == bag(*[(*hub, *key) for hub in hubs for key in kept])
+
+
+def test_a_repair_settles_a_hot_business_key_and_a_hot_surrogate_key(tables):
+    many = range(1500)
+    split = [("-1", f"s{n}", NOON) for n in many]
+    shared = [(f"b{n}", "shared", NOON) for n in many]
+    own = [(f"b{n}", f"g{n}", LATER) for n in many]
+    keys = [*split, *shared, *own, ("-1", "shared", EARLIER), ("early", "s7", EARLIER)]
+    tables.add("hub_keys", [(bk, gk, 1, at, "h") for bk, gk, at in keys])
+    repair_hubs(tables.warehouse)
+    assert rows(repair_history(tables.warehouse).read(), "bk", "gk", "reason", "kept_gk") == bag(
+        *[("-1", gk, "collision" if gk == "s7" else "split", "shared") for _, gk, _ in split],
+        *[(bk, "shared", "collision", gk) for bk, gk, _ in own],
+    )
+    assert rows(tables.warehouse.hubs.read(), "bk", "gk", "upd_dttm") == bag(
+        ("-1", "shared", EARLIER), ("early", "s7", EARLIER), *[(bk, gk, NOON) for bk, gk, _ in own]
+    )
+
+
+def test_empty_hubs_need_no_repair(tables):
+    assert repair_hubs(tables.warehouse).steps[0].upd_qty == 0
+    tables.add("hub_keys", [])
+    assert repair_hubs(tables.warehouse).steps[0].upd_qty == 0
+    assert tables.warehouse.hubs.version() == 0
+
+
 def test_the_repairs_of_the_sample_match_a_walk_in_load_order(spark, any_sample):
     owners, kept, expected, new_keys = {}, {}, [], defaultdict(set)
     keys = any_sample.rows("SELECT hub_nm || src_stm_id, bk, gk FROM hub_keys ORDER BY upd_dttm, bk, gk")

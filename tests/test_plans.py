@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from keyloom.operators import hub_audit, kv
@@ -10,7 +11,7 @@ from keyloom.operators.history import point_in_time_join
 from keyloom.operators.relational import lookup
 from keyloom.operators.sessions import latest_session
 from keyloom.plans.routes import route_records
-from keyloom.queries import hub_loads, shop
+from keyloom.queries import hub_checks, hub_loads, shop
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.versioned import SessionTable
 from tests.support import plan_of, settings
@@ -87,6 +88,19 @@ def test_the_hot_buyer_is_split_in_hub_and_history_lookups(spark, hot_lines):
         assert "skew=true" in executed_plan(point_in_time_join(hot_lines, versions, ["person_id"], "day", ["segment"]))
 
 
+def test_a_repair_shuffles_the_hubs_only_by_gk_by_bk_and_for_writing(spark, sample, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    with settings(spark, AS_IF_LARGE):
+        hub_checks.repair_hub_keys(spark, sample.path)
+    assert re.findall(r"Exchange \w+\((\w+)", "".join(plans)) == ["gk", "bk", "src_stm_id"]
+
+
 def test_copies_of_a_route_list_collapse_before_it_is_parsed(spark, sample):
     lists = shop.table(spark, sample.path, "prm_s2t_rdv").select("ref_to_stg").distinct()
     after_shuffle, _, before_shuffle = plan_of(route_records(lists)).partition("Exchange")
