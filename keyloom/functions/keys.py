session_summary: shuffle row digests instead of whole rows

Symptom: Profiling 44 MB of order lines wrote and read 178 MB of shuffle, for 30 result rows.
Evidence: 161 MB came from grouping by all 21 columns to count distinct rows, and 16 MB from regrouping these by order.
Fix: Count distinct SHA-256 digests of an unambiguous text of each row, in one shuffle with the distinct orders. Columns that do not compare as their text does stay beside the digest. Row counts and maxima come from a narrow scan, reduced per session before its shuffle.
Effect: at 1 GB of input CPU 241 -> 205 s, shuffle 1.89 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.64 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 857 -> 556 s, shuffle 11.49 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 3.84 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 705 -> 269 MB; with hot keys, at 1 GB of input CPU 233 -> 198 s, shuffle 1.88 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.64 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType, StructType, TimestampNTZType
 
 # The stored key format: what stands for a null, and what separates the parts of a composite key.
 UNKNOWN = "-1"
@@ -14,6 +15,9 @@ PART_SEPARATOR = "||"
 # Start and length of the five groups of hex digits in a uuid.
 _UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
 
+# Each value of these types has one text of its own, which is never empty and holds no comma.
+_PLAIN_TYPES = (BooleanType, DateType, DecimalType, IntegralType, TimestampNTZType)
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, so that a name from metadata is never read as code."""
@@ -59,6 +63,25 @@ def hash_diff(names: Sequence[str]) -> Column:
     return F.expr(f"md5(concat({texts}))")
 
 
+def row_identity(schema: StructType) -> Column:
+    """A short, never null value by which whole rows can be told apart, null equalling null.
+
+    It holds the SHA-256 of the columns' texts. Unlike in ``hash_diff``, different rows never give the same
+    text: values are separated, a string comes with its length, and only null is empty. Columns that do not
+    compare as their texts do, such as floats, zoned times or collated strings, stand beside the digest.
+    """
+    texts, others = [], []
+    for field in schema:
+        column = quoted(field.name)
+        if field.dataType == StringType():
+            texts.append(F.expr(f"coalesce(concat(CAST(octet_length({column}) AS string), ':', {column}), '')"))
+        elif isinstance(field.dataType, _PLAIN_TYPES):
+            texts.append(F.expr(_text_or(field.name, "")))
+        else:
+            others.append(column)
+    return F.struct(F.unhex(F.sha2(F.concat_ws(",", *texts), 256)), *others)
+
+
 def _text(name: str) -> str:
     return f"CAST({quoted(name)} AS string)"
 

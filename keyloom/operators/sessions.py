@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.errors import Refused
+from keyloom.functions.keys import row_identity
+from keyloom.operators.relational import lookup
 
 
 @dataclass(frozen=True)
@@ -73,22 +75,23 @@ def session_summary(
     """Profile each session.
 
     Gives ``row_qty``, ``distinct_row_qty``, ``entity_qty`` (distinct values of ``entity``),
-    ``no_gk_qty``, ``max_<column>`` for each of ``greatest``, and ``is_latest``. The counts are
-    rolled up from whole rows to entities to sessions, so the table is scanned once and no session
-    passes through a single task.
+    ``no_gk_qty``, ``max_<column>`` for each of ``greatest``, and ``is_latest``. Rows are told apart
+    by their ``row_identity``, so only that and the entities are shuffled, and no session passes
+    through a single task. The other figures are summed up where their few columns are read.
     """
-    maxima = [F.max(name).alias(name) for name in greatest]
-    totals = [F.sum(name).alias(name) for name in ("row_qty", "distinct_row_qty", "no_gk_qty")]
-    distinct_rows = staging.groupBy(*staging.columns).agg(F.count("*").alias("row_qty"))
-    entities = distinct_rows.groupBy("ssn", F.col(entity).alias("_entity")).agg(
-        F.sum("row_qty").alias("row_qty"),
-        F.count("*").alias("distinct_row_qty"),
-        F.sum(F.when(F.col(gk).isNull(), F.col("row_qty")).otherwise(0)).alias("no_gk_qty"),
-        *maxima,
+    per_session = staging.groupBy("ssn")
+    distinct = per_session.agg(
+        F.count_distinct(row_identity(staging.schema)).alias("distinct_row_qty"),
+        F.count_distinct(entity).alias("entity_qty"),
+    )
+    totals = per_session.agg(
+        F.count("*").alias("row_qty"),
+        F.count_if(F.isnull(gk)).alias("no_gk_qty"),
+        *[F.max(name).alias(name) for name in greatest],
     )
     return (
-        entities.groupBy("ssn")
-        .agg(*totals, F.count("_entity").alias("entity_qty"), *maxima)
+        lookup(totals, distinct, ["ssn"], "inner")
+        .select("ssn", "row_qty", "distinct_row_qty", "no_gk_qty", "entity_qty", *greatest)
         .withColumnsRenamed({name: f"max_{name}" for name in greatest})
         .withColumn("is_latest", F.col("ssn") == highest_session(staging))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyloom.operators import hub_audit, kv
 from keyloom.operators.history import point_in_time_join
 from keyloom.operators.relational import lookup
-from keyloom.operators.sessions import latest_session
+from keyloom.operators.sessions import latest_session, session_summary
 from keyloom.plans.routes import route_records
 from keyloom.queries import hub_checks, hub_loads, shop
 from keyloom.sources.hub_store import HubStore
@@ -101,6 +101,14 @@ def test_a_repair_shuffles_the_hubs_only_by_gk_by_bk_and_for_writing(spark, samp
     assert re.findall(r"Exchange \w+\((\w+)", "".join(plans)) == ["gk", "bk", "src_stm_id"]
 
 
+def test_a_session_summary_shuffles_no_whole_rows(spark, lines):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.debug.maxToStringFields": 100}):
+        plan = plan_of(session_summary(lines, "order_id", "gk_pk", ["sku"]))
+    shuffled = "".join(re.findall(r"(?:Exchange|Aggregate).*", plan))
+    assert "order_id" in shuffled and "gk_store_cd" in plan
+    assert not re.search(r"gk_store_cd#\d", shuffled)
+
+
 def test_copies_of_a_route_list_collapse_before_it_is_parsed(spark, sample):
     lists = shop.table(spark, sample.path, "prm_s2t_rdv").select("ref_to_stg").distinct()
     after_shuffle, _, before_shuffle = plan_of(route_records(lists)).partition("Exchange")

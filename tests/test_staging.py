@@ -1,6 +1,6 @@
 """Ingesting, conforming, keying and profiling staged rows."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,7 @@ from keyloom.errors import Refused
 from keyloom.jobs import staging
 from keyloom.operators import hub_audit, relational, sessions
 from keyloom.operators.conform import Declaration, Field
-from tests.support import bag, frame, rows
+from tests.support import NOON, bag, frame, rows
 
 EXTRACT = Declaration((Field("id", "int"), Field("note"), Field("amount", "decimal(6,2)"), Field("day", "date")))
 HEADER = "id,note,amount,day\n"
@@ -129,6 +129,39 @@ def test_sql_can_call_united_counts_as_a_table_function(spark):
     assert rows(spark.sql("SELECT * FROM name_counts()")) == bag(("ann", 1), ("bob", 1), ("bob", 2), (None, 1))
 
 
+def test_a_summary_counts_repeats_and_nulls_in_every_session(spark):
+    values = [(1, 7, "g", "b"), (1, 7, "g", "b"), (1, 7, None, "B"), (1, None, None, None), (2, 7, "g", "")]
+    blank = [(None, None, None, None)] * 2
+    table = frame(spark, "ssn bigint, id int, gk string, sku string", [*values, *blank])
+    summary = sessions.session_summary(table, "id", "gk", ["sku"])
+    assert summary.columns == ["ssn", "row_qty", "distinct_row_qty", "no_gk_qty", "entity_qty", "max_sku", "is_latest"]
+    assert rows(summary) == bag((1, 4, 3, 2, 1, "b", False), (2, 1, 1, 0, 1, "", True), (None, 2, 1, 2, 0, None, None))
+
+
+def test_a_summary_tells_apart_rows_that_read_alike(spark):
+    texts = [None, "", ",", "null", "-1", "0:", "a", "aa", "a,", ",a", "1:a", "a,1:a", "A", "a "]
+    # In New York, the clocks showed half past one at both of these times.
+    twice = [datetime(2024, 11, 3, hour, 30, tzinfo=UTC) for hour in (5, 6)]
+    values = [
+        *[{"gk": gk, "note": note} for gk in texts for note in texts],
+        *[{"id": 1, "qty": 11}, {"id": 11, "qty": 1}, {"id": 1}, {"qty": 1}, {"qty": -1}],
+        *[{"at": NOON}, {"at": NOON.replace(microsecond=1)}, *[{"zoned": time} for time in twice]],
+        *[{"tags": ["a, b"]}, {"tags": ["a", "b"]}, {"share": 0.0}, {"share": float("nan")}],
+    ]
+    plain = "ssn bigint, id int, qty int, gk string, note string, at timestamp_ntz"
+    table = frame(spark, f"{plain}, zoned timestamp, tags array<string>, share double", [*values * 2, {"share": -0.0}])
+    summary = sessions.session_summary(table, "id", "gk")
+    assert rows(summary, "row_qty", "distinct_row_qty") == bag((2 * len(values) + 1, len(values)))
+
+
+def test_a_summary_compares_strings_by_their_bytes_or_their_collation(spark):
+    # Bytes that are no UTF-8, made up for the test.
+    values = [(1, b"\xfe", "a"), (1, b"\xff", "a"), (2, b"x", "a"), (2, b"x", "A")]
+    table = frame(spark, "ssn bigint, id binary, gk string", values)
+    typed = table.select("ssn", F.col("id").cast("string"), F.collate("gk", "UTF8_LCASE").alias("gk"))
+    assert rows(sessions.session_summary(typed, "id", "gk"), "ssn", "distinct_row_qty") == bag((1, 2), (2, 1))
+
+
 def test_an_empty_table_has_no_latest_session(spark):
     empty = frame(spark, "ssn bigint, id int, gk string", [])
     assert not rows(sessions.latest_session(empty)) + rows(sessions.session_summary(empty, "id", "gk"))
