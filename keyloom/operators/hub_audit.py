hub_split_keys: run both aggregates behind one shuffle

Symptom: Listing the split keys of 14 MB of hubs wrote and read 58 MB of shuffle.
Evidence: The rows were shuffled by bk and gk (26 MB) and again by bk (32 MB), and neither partial aggregate removed more than 1 % of them.
Fix: Partition once by bk and run both aggregates on one sort. A scan of the key columns finds hot business keys, which keep the two shuffles so that their rows stay spread over tasks. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 175 -> 153 s, shuffle 0.62 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 434 -> 314 s, shuffle 3.70 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 177 -> 160 s, shuffle 0.62 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from keyloom.functions.keys import UNKNOWN, as_text, composite_key, quoted
 from keyloom.functions.logic import any_of
 from keyloom.operators.graph import components
-from keyloom.operators.hubs import ADDRESS, HUB_KEY, KeyFeed, at_hub, at_hubs, offer_keys
-from keyloom.operators.relational import lookup
+from keyloom.operators.hubs import ADDRESS, BY_BK, HUB_KEY, KeyFeed, at_hub, at_hubs, offer_keys
+from keyloom.operators.relational import lookup, union_all
+from keyloom.operators.skew import hot_conditions, split_hot
 from keyloom.sources.scratch import materialize
 
 
@@ -34,18 +35,26 @@ def growth(hub_rows: DataFrame) -> DataFrame:
 
 
 def split_keys(hub_rows: DataFrame) -> DataFrame:
-    """Business keys under several surrogate keys: how many, and the first and last loaded."""
-    per_gk = (
-        hub_rows.where("gk IS NOT NULL")
-        .groupBy(*HUB_KEY)
-        .agg(F.min("upd_dttm").alias("first_dttm"), F.max("upd_dttm").alias("last_dttm"))
-    )
-    per_bk = per_gk.groupBy(*ADDRESS, "bk").agg(
-        F.count("*").alias("gk_qty"),
-        F.min(F.struct("first_dttm", "gk"))["gk"].alias("first_gk"),
-        F.max(F.struct("last_dttm", "gk"))["gk"].alias("last_gk"),
-    )
-    return per_bk.where("gk_qty > 1")
+    """Business keys under several surrogate keys: how many, and the first and last loaded.
+
+    One shuffle by business key serves both aggregates. Only hot keys, which a scan finds first, take two.
+    """
+
+    def count_gks(keyed: DataFrame) -> DataFrame:
+        # Aggregates of structs work on sorted rows, so both share one sort and need no hash table.
+        per_gk = keyed.groupBy(*BY_BK, "gk").agg(
+            F.min("upd_dttm").alias("first_dttm"), F.max(F.struct("upd_dttm", "gk")).alias("last_load")
+        )
+        return per_gk.groupBy(*BY_BK).agg(
+            F.count("*").alias("gk_qty"),
+            F.min(F.struct("first_dttm", "gk"))["gk"].alias("first_gk"),
+            F.max("last_load")["gk"].alias("last_gk"),
+        )
+
+    (is_hot,) = hot_conditions(hub_rows, BY_BK)
+    usual, hot = split_hot(hub_rows.where("gk IS NOT NULL"), BY_BK, is_hot)
+    per_bk = union_all(count_gks(usual), count_gks(hot))
+    return per_bk.where("gk_qty > 1").select(*ADDRESS, "bk", "gk_qty", "first_gk", "last_gk")
 
 
 def same_as_groups(hub_rows: DataFrame) -> DataFrame:

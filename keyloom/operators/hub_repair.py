@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import surrogate_key
 from keyloom.functions.logic import nulls_last
-from keyloom.operators.hubs import ADDRESS, HUB_COLUMNS, HUB_KEY
+from keyloom.operators.hubs import ADDRESS, BY_BK, BY_GK, HUB_COLUMNS, HUB_KEY
 from keyloom.operators.relational import union_all
 from keyloom.operators.skew import hot_conditions, split_hot, with_aggregates
 from keyloom.sources.scratch import materialize
 
 KEY_MAP = (*HUB_KEY, "reason", "kept_gk", "new_gk")
 
-# Sorting is cheapest when the first column tells most rows apart.
-_BY_GK, _BY_BK = ("gk", *ADDRESS), ("bk", *ADDRESS)
-
 
 def plan_repairs(hub_rows: DataFrame) -> DataFrame:
     """Each distinct hub key with its ``kept_gk`` and ``new_gk`` and, if it has to change, the ``reason``.
@@ -30,16 +27,16 @@ def plan_repairs(hub_rows: DataFrame) -> DataFrame:
 
     The rows are shuffled twice: by gk to find its owner, and by bk to find the gk that it keeps.
     """
-    hot_gk, hot_bk = hot_conditions(hub_rows, _BY_GK, _BY_BK)
+    hot_gk, hot_bk = hot_conditions(hub_rows, BY_GK, BY_BK)
     collisions = materialize(_collisions(hub_rows, hot_gk)).withColumn("fault", F.lit("collision"))
     # The collisions meet their hub rows in the aggregate that drops repeats, which spares a join.
     usual, hot = (
-        part.groupBy(*_BY_BK, "gk").agg(F.min("upd_dttm").alias("upd_dttm"), F.max("fault").alias("fault"))
-        for part in split_hot(union_all(hub_rows.select(*HUB_COLUMNS), collisions), _BY_BK, hot_bk)
+        part.groupBy(*BY_BK, "gk").agg(F.min("upd_dttm").alias("upd_dttm"), F.max("fault").alias("fault"))
+        for part in split_hot(union_all(hub_rows.select(*HUB_COLUMNS), collisions), BY_BK, hot_bk)
     )
     loaded = F.struct(*nulls_last("upd_dttm"), "gk")
     belongs = F.expr("gk IS NOT NULL AND fault IS NULL")
-    decided = with_aggregates(usual, hot, _BY_BK, oldest=F.min(loaded), kept=F.min(F.when(belongs, loaded)))
+    decided = with_aggregates(usual, hot, BY_BK, oldest=F.min(loaded), kept=F.min(F.when(belongs, loaded)))
     reason = F.when(F.isnull("gk"), "missing").when(~belongs, F.col("fault")).when(F.expr("gk <> kept.gk"), "split")
     is_first = F.expr("gk <=> oldest.gk").alias("is_first")
     # Derived from the whole address, it is the same in every run, and no key that a load derives from a bk.
@@ -60,7 +57,7 @@ def repaired_hubs(repairs: DataFrame) -> DataFrame:
 
 def _collisions(hub_rows: DataFrame, is_hot: Column) -> DataFrame:
     """The hub keys whose gk belongs to another business key. They may repeat."""
-    usual, hot = split_hot(hub_rows.where("gk IS NOT NULL").select(*HUB_COLUMNS), _BY_GK, is_hot)
+    usual, hot = split_hot(hub_rows.where("gk IS NOT NULL").select(*HUB_COLUMNS), BY_GK, is_hot)
     hot = hot.groupBy(*HUB_KEY).agg(F.min("upd_dttm").alias("upd_dttm"))
-    owned = with_aggregates(usual, hot, _BY_GK, owner=F.min(F.struct(*nulls_last("upd_dttm"), "bk")))
+    owned = with_aggregates(usual, hot, BY_GK, owner=F.min(F.struct(*nulls_last("upd_dttm"), "bk")))
     return owned.where("NOT bk <=> owner.bk").select(*HUB_KEY)

@@ -25,6 +25,9 @@ HUB_KEY = (*ADDRESS, "bk", "gk")
 HUB_COLUMNS = (*HUB_KEY, "upd_dttm")
 OWN_GK = "gk_pk"
 
+# The groups of one key within a hub. Sorting is cheapest when the first column tells most rows apart.
+BY_GK, BY_BK = ("gk", *ADDRESS), ("bk", *ADDRESS)
+
 # The text of these types differs between engines or time zones, so it cannot be a stored key.
 _NO_KEY_TYPES = ("float", "double", "timestamp", "binary")
 

@@ -8,10 +8,12 @@ import pytest
 from keyloom.errors import Refused
 from keyloom.jobs.hub_upkeep import repair_history, repair_hubs
 from keyloom.jobs.link_load import link_tables, load_link
+from keyloom.operators.hub_audit import split_keys
 from keyloom.operators.hubs import Hub
 from keyloom.operators.links import Link, LinkEnd
 from keyloom.operators.sessions import After
 from keyloom.queries import hub_checks
+from keyloom.sources import schemas
 from keyloom.sources.hub_store import HubStore
 from tests.support import NOON, bag, frame, rows
 
@@ -39,6 +41,20 @@ def test_relationships_wait_until_their_ends_are_known(spark, tables):
         load_link(tables.warehouse, SALES, staging.drop("gk_b"))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 600])
+def test_split_keys_are_found_among_nulls_ties_and_repeats(spark, copies):
+    keys = [
+        *[("tie", "g2", NOON), ("tie", "g1", NOON), ("tie", "g3", NOON), ("tie", None, LATER)],
+        *[("back", "g2", EARLIER), ("back", "g1", NOON), ("back", "g2", LATER)],
+        *[(None, "g1", None), (None, "g1", LATER), (None, "g2", NOON), ("", "g2", None), ("", "", NOON)],
+        *[("whole", "g1", NOON), ("whole", "g1", LATER), ("whole", None, NOON), ("Whole", "g2", NOON)],
+    ]
+    elsewhere = [("whole", "g2", 2, NOON, "h"), ("whole", "g3", 1, NOON, None)]
+    hub_rows = frame(spark, schemas.HUB_KEYS, [*[(bk, gk, 1, at, "h") for bk, gk, at in keys], *elsewhere] * copies)
+    expected = [("tie", 3, "g1", "g3"), ("back", 2, "g2", "g2"), (None, 2, "g2", "g1"), ("", 2, "g2", "")]
+    assert rows(split_keys(hub_rows)) == bag(*[("h", 1, *key) for key in expected if copies])
+
+
 def test_a_repair_survives_a_stop_and_then_finds_nothing(tables, monkeypatch):
     keys = [("a", "g1", EARLIER), ("a", "g1", LATER), ("a", "g0", NOON), ("a", None, NOON), ("b", "g1", EARLIER)]
     tables.add("hub_keys", [*[(bk, gk, 1, at, "h") for bk, gk, at in keys], ("b", "g1", 2, NOON, "h")])

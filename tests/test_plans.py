@@ -14,7 +14,7 @@ from keyloom.plans.routes import route_records
 from keyloom.queries import hub_checks, hub_loads, shop
 from keyloom.sources.hub_store import HubStore
 from keyloom.sources.versioned import SessionTable
-from tests.support import plan_of, settings
+from tests.support import bag, plan_of, rows, settings
 
 # Thresholds in proportion to the test's tables, so that they count as large.
 AS_IF_LARGE = {
@@ -101,6 +101,18 @@ def test_a_repair_shuffles_the_hubs_only_by_gk_by_bk_and_for_writing(spark, samp
     assert re.findall(r"Exchange \w+\((\w+)", "".join(plans)) == ["gk", "bk", "src_stm_id"]
 
 
+def test_split_keys_are_found_with_one_shuffle_and_one_sort(spark, sample):
+    plan = plan_of(hub_checks.hub_split_keys(spark, sample.path))
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("HashAggregate")) == (1, 1, 0)
+
+
+def test_the_gks_of_a_hot_business_key_are_spread_over_tasks(hot_lines):
+    keys = "string(person_id) bk", "gk_person_id gk"
+    found = hub_audit.split_keys(hot_lines.selectExpr("'rdv.h_pe' hub_nm", "201L src_stm_id", *keys, "day upd_dttm"))
+    assert re.search(r"Exchange hashpartitioning\(bk#[^)]* gk#", plan_of(found))
+    assert rows(found, "bk", "gk_qty") == bag(("0", 30_000))
+
+
 def test_a_session_summary_shuffles_no_whole_rows(spark, lines):
     with settings(spark, {**AS_IF_LARGE, "spark.sql.debug.maxToStringFields": 100}):
         plan = plan_of(session_summary(lines, "order_id", "gk_pk", ["sku"]))
